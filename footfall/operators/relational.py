@@ -1,0 +1,21 @@
+"""Two relational idioms that the DataFrame API has no single call for."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each group in the given order. Spark trims groups before it shuffles."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join on equally named columns in which null matches null. Keys come from the left."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -1,0 +1,51 @@
+"""Checks of the event data's quality."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators import audits, visitors
+from footfall.sources.dataset import read_events, read_table
+
+
+def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each event column for null and empty values, week by week."""
+    return audits.completeness(read_events(spark, data_dir))
+
+
+def audit_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that steps, products, amounts and currencies sit in the slot of their type."""
+    return audits.value_types(read_events(spark, data_dir))
+
+
+def audit_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List implausible times, negative amounts, bad currencies and unknown steps and products."""
+    return audits.value_ranges(
+        read_events(spark, data_dir),
+        read_table(spark, data_dir, "funnel_steps"),
+        read_table(spark, data_dir, "product_catalog"),
+    )
+
+
+def audit_session_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find session ids that hold repeated rows or span several users or weeks."""
+    return audits.session_uniqueness(read_events(spark, data_dir))
+
+
+def audit_purchase_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sessions whose purchase data contradicts itself, such as a purchase of no product."""
+    return audits.purchase_consistency(read_events(spark, data_dir))
+
+
+def audit_step_order(spark: SparkSession, data_dir: str, funnel: str = "main") -> DataFrame:
+    """Find backward moves through a funnel, such as from checkout to landing."""
+    funnel_steps = read_table(spark, data_dir, "funnel_steps")
+    return audits.backward_moves(read_events(spark, data_dir), funnel_steps, funnel)
+
+
+def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover which parameter keys each event type carries, with what values and since when."""
+    return audits.key_profile(read_events(spark, data_dir))
+
+
+def automated_traffic(spark: SparkSession, data_dir: str, per_minute: int = 30) -> DataFrame:
+    """Flag the devices that send events faster than a person could, day by day."""
+    return visitors.bursts(read_events(spark, data_dir), per_minute)

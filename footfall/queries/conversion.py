@@ -1,0 +1,76 @@
+"""Weekly traffic and conversion per funnel step."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators import conversion
+from footfall.operators.outcomes import path_outcomes, session_outcomes
+from footfall.schema import NAMED_STEPS
+from footfall.sources.dataset import read_events
+
+
+def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report: per step and week number, the share of sessions that did not end there."""
+    return conversion.funnel_conversion(session_outcomes(read_events(spark, data_dir)))
+
+
+def funnel_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sessions at each of the five named steps, one column per step."""
+    return conversion.step_traffic(session_outcomes(read_events(spark, data_dir)))
+
+
+def step_conversion(spark: SparkSession, data_dir: str, step: str = "checkout") -> DataFrame:
+    """Weekly conversion of one step."""
+    return step_conversion_union(spark, data_dir, [step])
+
+
+def step_conversion_unrounded(
+    spark: SparkSession, data_dir: str, step: str = "landing"
+) -> DataFrame:
+    """Weekly conversion of one step at full precision."""
+    outcomes = session_outcomes(read_events(spark, data_dir))
+    report = conversion.step_conversion(outcomes, [step], decimals=None)
+    return report.select("total", "dropped", "conversion_rate", "step", "year", "week")
+
+
+def step_conversion_union(
+    spark: SparkSession, data_dir: str, steps: Sequence[str] = (*NAMED_STEPS, "what's-new")
+) -> DataFrame:
+    """Weekly conversion of each step in a list, from one pass over the events."""
+    return conversion.step_conversion(session_outcomes(read_events(spark, data_dir)), steps)
+
+
+def window_step_counts(spark: SparkSession, data_dir: str, step: str = "sign-up") -> DataFrame:
+    """Each session beside its week's totals for one step, to drill down from a report."""
+    return conversion.sessions_beside_totals(session_outcomes(read_events(spark, data_dir)), step)
+
+
+def event_step_conversion(spark: SparkSession, data_dir: str, step: str = "landing") -> DataFrame:
+    """Weekly conversion of one step over step paths, keeping weeks in which nobody reached it."""
+    return conversion.step_conversion_every_week(path_outcomes(read_events(spark, data_dir)), step)
+
+
+def event_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion of every step over step paths, whose week is that of their first step."""
+    return conversion.week_number_conversion(path_outcomes(read_events(spark, data_dir)))
+
+
+def step_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct users at each step per week number."""
+    return conversion.step_users(read_events(spark, data_dir))
+
+
+def whole_session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion for long histories: sessions stay whole and years stay apart."""
+    return conversion.whole_session_conversion(read_events(spark, data_dir))
+
+
+def user_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion per step counted in users instead of sessions."""
+    return conversion.user_conversion(read_events(spark, data_dir))
+
+
+def conversion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the weeks in which a step loses clearly more sessions than in the eight before."""
+    return conversion.conversion_alerts(read_events(spark, data_dir))

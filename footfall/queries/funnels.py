@@ -1,0 +1,50 @@
+"""Reports in which the order of steps matters."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators import funnels, markov, paths
+from footfall.sources.dataset import read_events, read_table
+
+
+def ordered_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each defined funnel and week, the sessions that took its steps in the right order."""
+    funnel_steps = read_table(spark, data_dir, "funnel_steps")
+    return funnels.weekly_progress(read_events(spark, data_dir), funnel_steps)
+
+
+def cross_session_funnels(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Users who get through each funnel within some days, in any sessions, and how fast."""
+    funnel_steps = read_table(spark, data_dir, "funnel_steps")
+    return funnels.device_progress(read_events(spark, data_dir), funnel_steps, days)
+
+
+def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel by traffic source and device type, with subtotals."""
+    return funnels.by_segment(read_events(spark, data_dir))
+
+
+def abandoned_checkouts(spark: SparkSession, data_dir: str, recovery_days: int = 7) -> DataFrame:
+    """Checkouts that ended without a purchase, and whether the user soon came back to buy."""
+    return funnels.abandoned_checkouts(read_events(spark, data_dir), recovery_days)
+
+
+def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sessions enter, go next and leave, with the exact median time of each move."""
+    return paths.transitions(read_events(spark, data_dir))
+
+
+def top_step_paths(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+    """The most common complete routes through the site."""
+    return paths.top_routes(read_events(spark, data_dir), count)
+
+
+def frequent_step_sequences(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01
+) -> DataFrame:
+    """Ordered patterns of steps that many sessions share, as candidates for new funnels."""
+    return paths.frequent_sequences(read_events(spark, data_dir), min_share)
+
+
+def step_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of going on to purchase from each step, allowing for loops and backward moves."""
+    return markov.purchase_chances(read_events(spark, data_dir))

@@ -1,0 +1,82 @@
+"""Jobs that load events and keep the stored tables and reports up to date."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.plans import backfill, catalog, deliveries, refresh
+from footfall.sources.dataset import read_table, table_path
+from footfall.sources.exports import load_export
+from footfall.sources.warehouse import Warehouse
+
+
+def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reload the events, rebuild sessions and the weekly reports, and deliver conversion as JSON."""
+    return refresh.refresh(_export(spark, data_dir), Warehouse.at(spark, output_dir))
+
+
+def validated_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh from the events that pass the quality checks, and summarize what was quarantined."""
+    return refresh.validated_refresh(_export(spark, data_dir), Warehouse.at(spark, output_dir))
+
+
+def ingest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the stored events table with the export, failing if anything does not fit."""
+    return Warehouse.at(spark, output_dir).replace("events", _export(spark, data_dir))
+
+
+def ingest_raw_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cast the loosely typed export to the event schema, quarantining rows that do not fit."""
+    export = spark.read.parquet(table_path(data_dir, "raw_events"))
+    return refresh.ingest_loose_export(export, Warehouse.at(spark, output_dir))
+
+
+def merge_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge later deliveries into the stored events without storing a resent event twice."""
+    return deliveries.merge_events(*_with_deliveries(spark, data_dir), Warehouse.at(spark, output_dir))
+
+
+def upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update the stored session table delivery by delivery, rebuilding only touched sessions."""
+    warehouse = Warehouse.at(spark, output_dir)
+    return deliveries.upsert_sessions(*_with_deliveries(spark, data_dir), warehouse)
+
+
+def restate_weekly_conversion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct the published conversion counts for late data, and list the figures that changed."""
+    warehouse = Warehouse.at(spark, output_dir)
+    return deliveries.restate_conversion(*_with_deliveries(spark, data_dir), warehouse)
+
+
+def resumable_weekly_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebuild: Collection[backfill.Week] = (),
+) -> DataFrame:
+    """Write the session table by year and week, skipping finished weeks unless told to rebuild."""
+    warehouse = Warehouse.at(spark, output_dir)
+    return backfill.backfill_sessions(_export(spark, data_dir), warehouse, rebuild)
+
+
+def sql_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "footfall"
+) -> DataFrame:
+    """Publish events, flattened parameters and sessions for SQL, and report their sizes."""
+    return catalog.publish(_export(spark, data_dir), Warehouse.at(spark, output_dir), database)
+
+
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_export(spark, table_path(data_dir, "web_events"))
+
+
+def _with_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _export(spark, data_dir), read_table(spark, data_dir, "event_deliveries")

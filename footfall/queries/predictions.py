@@ -1,0 +1,63 @@
+"""Jobs that fit a model and apply it. Those with a ``cutoff`` train on nothing from that day on."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.functions.dates import epoch_ms
+from footfall.models import anomalies, forecast, next_step, propensity, recommendations, segments
+from footfall.sources.dataset import read_events, read_table
+from footfall.sources.warehouse import Warehouse
+
+CUTOFF = date(2024, 10, 1)
+
+
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Tell from a session's first moment how likely it is to end in a purchase."""
+    events = read_events(spark, data_dir)
+    return propensity.predict_purchases(events, epoch_ms(cutoff), Warehouse.at(spark, output_dir))
+
+
+def next_step_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Predict at every hit which step the visitor takes next, or that they leave."""
+    events = read_events(spark, data_dir)
+    return next_step.predict_next_steps(events, epoch_ms(cutoff), Warehouse.at(spark, output_dir))
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Recommend three further products to each buyer."""
+    return recommendations.recommend_products(
+        read_events(spark, data_dir),
+        read_table(spark, data_dir, "product_catalog"),
+        epoch_ms(cutoff),
+        Warehouse.at(spark, output_dir),
+    )
+
+
+def purchase_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 11, 4)
+) -> DataFrame:
+    """Forecast each product's units for the four weeks from a Monday, beside what was sold."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return forecast.forecast_units(read_events(spark, data_dir), catalog, cutoff)
+
+
+def visitor_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cluster users into four segments by how much they visit and buy."""
+    return segments.segment_devices(read_events(spark, data_dir), Warehouse.at(spark, output_dir))
+
+
+def unusual_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_share: float = 0.01
+) -> DataFrame:
+    """Rank the sessions that stray furthest from the ordinary, each with the main reason."""
+    events = read_events(spark, data_dir)
+    return anomalies.rank_unusual_sessions(events, Warehouse.at(spark, output_dir), top_share)

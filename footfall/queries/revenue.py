@@ -1,0 +1,64 @@
+"""Revenue by product, and the traffic sources that earn it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators import attribution, markov, revenue
+from footfall.operators.sessions import build_sessions
+from footfall.sources.dataset import read_events, read_table
+from footfall.sources.warehouse import Warehouse
+
+
+def revenue_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per product and week number from sessions, sorted by week and product."""
+    return revenue.session_revenue(build_sessions(read_events(spark, data_dir)))
+
+
+def json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the weekly revenue report as JSON Lines, and read it back with each written line."""
+    report = revenue_by_product_week(spark, data_dir)
+    warehouse = Warehouse.at(spark, output_dir)
+    warehouse.replace_json("revenue_by_product_week_json", report)
+    return warehouse.read_json("revenue_by_product_week_json", report.schema)
+
+
+def event_revenue_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per product, with each amount counted for every product of its session."""
+    return revenue.paired_revenue(read_events(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain week by week why the two revenue reports differ from the amounts collected."""
+    return revenue.reconcile(read_events(spark, data_dir))
+
+
+def purchase_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one row per item bought, pairing products and amounts inside each event."""
+    lines = revenue.purchase_lines(read_events(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace("purchase_lines", lines)
+
+
+def revenue_usd_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per product, converted to USD at each day's exchange rate."""
+    quotes = read_table(spark, data_dir, "currency_rates")
+    return revenue.usd_revenue(read_events(spark, data_dir), quotes)
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and buyers per currency: by product, by category and in total."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return revenue.monthly_rollup(read_events(spark, data_dir), catalog)
+
+
+def product_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the products each week, and track their revenue against earlier weeks."""
+    return revenue.weekly_trend(read_events(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+    """Credit purchases and revenue to sources by first touch, last touch and equal shares."""
+    return attribution.attribute_purchases(read_events(spark, data_dir), lookback_days)
+
+
+def source_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each traffic source by the share of conversions that would be lost without it."""
+    return markov.removal_effects(read_events(spark, data_dir))

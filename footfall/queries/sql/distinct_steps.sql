@@ -1,0 +1 @@
+SELECT DISTINCT string_value FROM params WHERE key = 'step'

@@ -1,0 +1,2 @@
+SELECT event_timestamp, event_name, event_params, user_id, user_pseudo_id, session_id
+FROM web_events

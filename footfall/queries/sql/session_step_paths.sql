@@ -1,0 +1 @@
+SELECT * FROM step_paths

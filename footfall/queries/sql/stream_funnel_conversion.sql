@@ -1,0 +1 @@
+SELECT * EXCLUDE (year) FROM conversion_report

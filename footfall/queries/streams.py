@@ -1,0 +1,91 @@
+"""Streaming jobs over the files of an input table.
+
+Each works off the files that have arrived and returns its stored result. Run again with the same
+``output_dir``, it continues where it left off. With an ``interval`` such as "5 minutes" it keeps
+running.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.functions.params import param_count
+from footfall.sources.dataset import read_table, stream_table
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming import ingest, reports, sessions
+
+
+def stream_ingest_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Append arriving events to folders by date, exactly once, and count what each date holds."""
+    events = stream_table(spark, data_dir, "web_events")
+    stored = ingest.append_events(events, Warehouse.at(spark, output_dir), interval)
+    return stored.groupBy("event_date").agg(
+        F.count("*").alias("event_count"), F.sum(param_count()).alias("param_count")
+    )
+
+
+def stream_dedupe_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Drop resent events from the deliveries, so that each event is passed on once."""
+    deliveries = stream_table(spark, data_dir, "event_deliveries")
+    return ingest.append_distinct(deliveries, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_late_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Send timely delivered events to the live table, and late ones to a correction queue."""
+    # A backlog is taken whole, because its files need not be in the order of their deliveries.
+    deliveries = stream_table(spark, data_dir, "event_deliveries", max_batch_bytes=None)
+    return ingest.route_by_lateness(deliveries, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_session_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Maintain a table with the current state of every session."""
+    events = stream_table(spark, data_dir, "web_events")
+    return sessions.live_sessions(events, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_gap_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Maintain the visits cut at 30-minute pauses, joining those that a late event connects."""
+    events = stream_table(spark, data_dir, "web_events")
+    return sessions.live_visits(events, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_checkout_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Match checkouts with purchases in the next half hour, and report those that time out."""
+    events = stream_table(spark, data_dir, "web_events")
+    return sessions.checkout_outcomes(events, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_funnel_conversion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Maintain the main conversion report, taking back a drop when its session carries on."""
+    events = stream_table(spark, data_dir, "web_events")
+    return reports.funnel_conversion(events, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Maintain daily revenue per product category and currency."""
+    events = stream_table(spark, data_dir, "web_events")
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return reports.daily_revenue(events, catalog, Warehouse.at(spark, output_dir), interval)
+
+
+def stream_step_traffic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Maintain the traffic per step in 24-hour windows that start every six hours."""
+    events = stream_table(spark, data_dir, "web_events")
+    return reports.step_traffic(events, Warehouse.at(spark, output_dir), interval)

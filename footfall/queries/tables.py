@@ -1,0 +1,59 @@
+"""Tables and views derived from the events, by parameter, by event and by session."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators import events, sessions
+from footfall.plans.refresh import define_param_view
+from footfall.sources.dataset import read_events
+from footfall.sources.warehouse import Warehouse
+
+
+def preview_events(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """A few arbitrary events, to confirm a load without scanning it."""
+    return read_events(spark, data_dir).limit(rows)
+
+
+def unnest_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event parameter, also defined as the view ``events_unnested``."""
+    return define_param_view(read_events(spark, data_dir))
+
+
+def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step value that occurs in the data, misspelt and null ones included."""
+    return events.distinct_steps(read_events(spark, data_dir))
+
+
+def dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each distinct event once, with the number of copies it had."""
+    distinct = events.distinct_events(read_events(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace("deduplicated_events", distinct)
+
+
+def events_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the events with their known parameters as plain typed columns."""
+    wide = events.widen(read_events(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace("events_wide", wide)
+
+
+def session_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one row per session with the steps and purchases of its first week."""
+    table = sessions.build_sessions(read_events(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace("sessions", table)
+
+
+def whole_session_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one row per session over all its weeks, with its products listed separately."""
+    table = sessions.whole_sessions(read_events(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace("whole_sessions", table)
+
+
+def session_step_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered steps of each session, from its step parameters alone."""
+    return sessions.step_paths(read_events(spark, data_dir))
+
+
+def window_session_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event beside the step count, last step and purchases of its session in that week."""
+    return sessions.annotate_events(read_events(spark, data_dir))

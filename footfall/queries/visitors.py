@@ -1,0 +1,40 @@
+"""Reports about users rather than sessions."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.functions.dates import MINUTE_MS, epoch_ms
+from footfall.operators import identity, visitors
+from footfall.sources.dataset import read_events
+from footfall.sources.warehouse import Warehouse
+
+
+def gap_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits cut at pauses, for traffic whose session ids are missing, stuck or reused."""
+    return visitors.visits(read_events(spark, data_dir), gap_minutes * MINUTE_MS)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts of new users: how many return in later weeks and what they have spent."""
+    return visitors.retention(read_events(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily, 7-day and 28-day active users, with each day's new users."""
+    return visitors.active_devices(read_events(spark, data_dir))
+
+
+def time_to_first_purchase(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 16)
+) -> DataFrame:
+    """How many days users take to a first purchase, allowing for those yet to buy at the cutoff."""
+    return visitors.first_purchase_curve(read_events(spark, data_dir), epoch_ms(cutoff))
+
+
+def identity_stitching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the person behind each device, found through the accounts that devices share."""
+    people = identity.stitch(read_events(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace("people", people)
