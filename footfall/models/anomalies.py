@@ -1,9 +1,10 @@
 """Ranking sessions by how far they stray from the ordinary, to surface bots and tracking faults.
 
 The model is one histogram per trait, in powers of two. A session's *surprise* on a trait is minus
-the logarithm of the share of sessions that are at least as extreme, and its score is the sum over
-the traits (Goldstein and Dengel, "Histogram-based outlier score", KI 2012). Counting ranks rather
-than distances keeps one enormous session from defining what is normal.
+the logarithm of the share of sessions that are at least as extreme (after Goldstein and Dengel,
+"Histogram-based outlier score", KI 2012). Going by shares rather than distances keeps one enormous
+session from defining what is normal. The score is the root of the summed squares of the surprises,
+so one glaring trait outranks a long visit that is a little high on all of them.
 """
 
 from itertools import accumulate
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import MINUTE_MS
-from footfall.operators.events import int_of, key_is, text_of
-from footfall.operators.sessions import summarize_whole_sessions
-from footfall.schema import ACCOUNT, DEVICE, SESSION
+from footfall.functions.params import event_amount, has_step
+from footfall.operators.audits import event_fault
+from footfall.operators.events import dated
+from footfall.schema import ACCOUNT, DEVICE, SESSION, TIME
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
@@ -24,9 +26,8 @@ TRAITS = (
     "events_per_minute",
     "purchases",
     "largest_amount",
-    "negative_amounts",
     "script_errors",
-    "blank_params",
+    "faulty_events",
     "mixed_ids",
 )
 
@@ -42,7 +43,7 @@ def rank_unusual_sessions(
     sessions = materialize(session_traits(events))
     scored = score(warehouse.replace("session_histograms", learn_histograms(sessions)), sessions)
 
-    # Scores are rounded logarithms, so there are at most some tens of thousands of distinct ones.
+    # Scores are rounded logarithms, so there are at most some thousands of distinct ones.
     highest_first = Window.orderBy(F.desc("anomaly_score"))
     everything = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranks = (
@@ -65,21 +66,23 @@ def session_traits(events: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name) != "", F.xxhash64(name))
         return (~F.min(hashed).eqNullSafe(F.max(hashed))).cast("long")
 
-    is_blank = F.isnull("key") | (F.isnull("int_value") & F.isnull("string_value"))
-    minutes = F.floor((F.col("end_ms") - F.col("start_ms")) / MINUTE_MS)
+    minutes = F.floor((F.max(TIME) - F.min(TIME)) / MINUTE_MS)
+    facts = {"amount": event_amount(), "fault": event_fault()}
     return (
-        summarize_whole_sessions(
-            events,
-            F.count_if(text_of("step") == "purchase").alias("purchases"),
-            F.zeroifnull(F.max(F.abs(int_of("amount").cast("long")))).alias("largest_amount"),
-            F.count_if(int_of("amount") < 0).alias("negative_amounts"),
-            F.count_if(key_is("error_text")).alias("script_errors"),
-            F.count_if(is_blank).alias("blank_params"),
+        dated(events, SESSION)
+        .withColumns(facts)
+        .groupBy(SESSION)
+        .agg(
+            F.min(TIME).alias("start_ms"),
+            F.count("*").alias("event_count"),
+            minutes.alias("minutes"),
+            F.floor(F.count("*") / (minutes + 1)).alias("events_per_minute"),
+            F.count_if(has_step("purchase")).alias("purchases"),
+            F.zeroifnull(F.max(F.abs("amount"))).alias("largest_amount"),
+            F.count_if(F.col("event_name") == "script_error").alias("script_errors"),
+            F.count("fault").alias("faulty_events"),
             (varies(DEVICE) + varies(ACCOUNT)).alias("mixed_ids"),
         )
-        .withColumn("minutes", minutes)
-        .withColumn("events_per_minute", F.floor(F.col("event_count") / (minutes + 1)))
-        .select(SESSION, "start_ms", *TRAITS)
     )
 
 
@@ -107,9 +110,8 @@ def score(histograms: DataFrame, sessions: DataFrame) -> DataFrame:
 
     surprises = {trait: surprise(trait) for trait in TRAITS}
     named = (F.struct(x.alias("x"), F.lit(trait).alias("trait")) for trait, x in surprises.items())
-    return sessions.withColumns(
-        {"anomaly_score": F.round(sum(surprises.values()), 2), "reason": F.greatest(*named)["trait"]}
-    )
+    overall = F.round(F.sqrt(sum(x**2 for x in surprises.values())), 2)
+    return sessions.withColumns({"anomaly_score": overall, "reason": F.greatest(*named)["trait"]})
 
 
 def _bin(name: str) -> Column:

@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.events import text_of
-from footfall.operators.sessions import summarize_whole_sessions
+from footfall.functions.params import TEXTS, first_value, has_step
+from footfall.operators.events import dated
 from footfall.schema import ACCOUNT, SESSION, TIME
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
@@ -26,11 +26,12 @@ def predict_purchases(events: DataFrame, cutoff_ms: int, warehouse: Warehouse) -
 
     Stores the model, the scores and their quality, and returns the scores.
     """
-    examples = training_examples(events.where(F.col(TIME) < cutoff_ms))
+    sessions = materialize(first_moments(events))
+    examples = training_examples(sessions, cutoff_ms)
     location = warehouse.path("propensity_model")
     train(examples).write().overwrite().save(location)
 
-    later = first_moments(events).where(F.col("start_ms") >= cutoff_ms)
+    later = sessions.where(F.col("start_ms") >= cutoff_ms)
     scores = warehouse.replace("propensity_scores", score(PipelineModel.load(location), later))
     base_rate = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
     warehouse.replace("propensity_quality", quality(scores, base_rate))
@@ -38,33 +39,40 @@ def predict_purchases(events: DataFrame, cutoff_ms: int, warehouse: Warehouse) -
 
 
 def first_moments(events: DataFrame) -> DataFrame:
-    """Each session's ``FEATURES`` as they stood at ``start_ms``, and whether it ``purchased``."""
-    values = {key: text_of(key) for key in ("source", "device_type", "step")}
-    values["event_name"] = F.col("event_name")
-    values["signed_in"] = F.when(F.col(ACCOUNT) != "", "yes")
-
-    def at_start(value: Column) -> Column:
-        return F.min(F.struct(TIME, value.isNull(), value.alias("value")))["value"]
-
-    return summarize_whole_sessions(
-        events,
-        F.bool_or(text_of("step").eqNullSafe("purchase")).alias("purchased"),
-        *(at_start(values[name]).alias(name) for name in FEATURES),
+    """Each session's ``start_ms``, its first event's ``FEATURES`` and its first ``purchase_ms``."""
+    source = first_value("source", TEXTS)
+    opening = F.struct(
+        F.col(TIME).alias("start_ms"),
+        # Among simultaneous events, one that names a source is the true arrival.
+        source.isNull().alias("lacks_source"),
+        source.alias("source"),
+        first_value("device_type", TEXTS).alias("device_type"),
+        first_value("step", TEXTS).alias("step"),
+        "event_name",
+        F.when(F.col(ACCOUNT) != "", "yes").alias("signed_in"),
+    )
+    return (
+        dated(events, SESSION)
+        .withColumns({"opening": opening, "bought_ms": F.when(has_step("purchase"), F.col(TIME))})
+        .groupBy(SESSION)
+        .agg(F.min("opening").alias("opening"), F.min("bought_ms").alias("purchase_ms"))
+        .select(SESSION, "opening.*", "purchase_ms")
     )
 
 
-def training_examples(events: DataFrame) -> DataFrame:
-    """The distinct combinations of features and ``label``, weighted by their sessions.
+def training_examples(sessions: DataFrame, cutoff_ms: int) -> DataFrame:
+    """The combinations of features and ``label`` known before the cutoff, weighted by sessions.
 
     One featureless example of each label is added. It keeps the model defined when nobody or
     everybody bought, and makes it predict 0.5 when there is nothing to learn from.
     """
+    label = F.when(F.col("purchase_ms") < cutoff_ms, 1).otherwise(0)
     seen = (
-        first_moments(events)
-        .groupBy(*FEATURES, F.col("purchased").cast("long").alias("label"))
+        sessions.where(F.col("start_ms") < cutoff_ms)
+        .groupBy(*FEATURES, label.alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    prior = events.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS weight")
+    prior = sessions.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS weight")
     return materialize(seen.unionByName(prior, allowMissingColumns=True))
 
 
@@ -82,7 +90,7 @@ def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     """Give rows of ``first_moments`` a ``probability`` strictly between 0 and 1."""
     chance = vector_to_array(F.col("probability"))[1]
     chance = F.greatest(F.lit(_LEAST_PROBABILITY), F.least(chance, F.lit(1 - _LEAST_PROBABILITY)))
-    scored = model.transform(sessions)
+    scored = model.transform(sessions).withColumn("purchased", F.isnotnull("purchase_ms"))
     return scored.select(SESSION, "start_ms", "purchased", chance.alias("probability"))
 
 

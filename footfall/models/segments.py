@@ -18,7 +18,7 @@ COUNTS = ("sessions", "event_count", "active_days", "purchases")
 
 
 def segment_devices(
-    events: DataFrame, warehouse: Warehouse, segments: int = 4, restarts: int = 4
+    events: DataFrame, warehouse: Warehouse, segments: int = 4, restarts: int = 3
 ) -> DataFrame:
     """Each device with its ``COUNTS`` and its ``segment``, numbered from the least active.
 
@@ -68,15 +68,16 @@ def _fit_centres(
 ) -> list[list[float]]:
     """The best of several fits. Devices with equal counts enter as one weighted point."""
     profiles = materialize(devices.groupBy(*COUNTS).count().orderBy(*COUNTS))
-    if profiles.isEmpty():
-        return [[0.0] * len(features)]
     points = profiles.select(array_to_vector(F.array(*features)).alias("features"), "count")
-    fits = (
-        KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(points)
-        for seed in range(restarts)
-    )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+    centres = [row["features"] for row in points.take(segments + 1)]
+    # With no more points than segments, each point is its own centre.
+    if len(centres) > segments:
+        fits = (
+            KMeans(k=segments, weightCol="count", seed=seed, tol=0.01, solver="row").fit(points)
+            for seed in range(restarts)
+        )
+        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    return sorted((list(map(float, centre)) for centre in centres), key=sum) or [[0.0] * len(COUNTS)]
 
 
 def _nearest(features: Sequence[Column], centres: list[list[float]]) -> Column:

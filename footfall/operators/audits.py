@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import epoch_ms, report_week, week_start
+from footfall.functions.dates import calendar_year, epoch_ms, iso_week, week_start
 from footfall.functions.params import KEYS, has_key, has_step, param_count
 from footfall.operators import sessions
 from footfall.operators.events import (
@@ -103,8 +103,9 @@ def value_ranges(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame)
     ).select(F.lit("bad_time"), SESSION, TIME, time.cast("string").alias("bad_value"))
 
     vocabulary = (
-        funnel_steps.select(F.lit("step").alias("key"), F.col("step").alias("string_value"))
+        funnel_steps.select(F.lit("step"), "step")
         .union(catalog.select(F.lit("product"), "product"))
+        .toDF("key", "string_value")
     )
     rule = (
         F.when(int_of("amount") < 0, "negative_amount")
@@ -124,23 +125,31 @@ def value_ranges(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame)
 
 def session_uniqueness(events: DataFrame) -> DataFrame:
     """Session ids that hold repeated rows or span several devices, accounts or weeks."""
-    label = report_week()
-    week = label["year"] * 100 + label["week"]
-    # Three distinct counts triple their input, so reduce it to the combinations that occur first.
-    combinations = (
+    # Three distinct counts triple their input, so it is reduced to what occurs together first.
+    spreads = (
+        events.groupBy(SESSION, DEVICE, ACCOUNT, (calendar_year() * 100 + iso_week()).alias("week"))
+        .count()
+        .groupBy(SESSION)
+        .agg(
+            F.sum("count").alias("event_count"),
+            F.count_distinct(DEVICE).alias("device_count"),
+            F.count_distinct(ACCOUNT).alias("account_count"),
+            F.count_distinct("week").alias("week_count"),
+        )
+    )
+    repeats = (
         distinct_events(events)
-        .groupBy(SESSION, DEVICE, ACCOUNT, week.alias("week"))
-        .agg(F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("repeats"))
-    )
-    counts = combinations.groupBy(SESSION).agg(
-        F.sum("rows").alias("event_count"),
-        F.sum("repeats").alias("repeated_rows"),
-        F.count_distinct(DEVICE).alias("device_count"),
-        F.count_distinct(ACCOUNT).alias("account_count"),
-        F.count_distinct("week").alias("week_count"),
-    )
-    spread = F.greatest("device_count", "account_count", "week_count")
-    return counts.where((F.col("repeated_rows") > 0) | (spread > 1))
+        .where(F.col("copies") > 1)
+        .groupBy(SESSION)
+        .agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    )
+    counts = ["device_count", "account_count", "week_count"]
+    return (
+        join_null_safe(spreads, repeats, [SESSION], "left")
+        .where(F.isnotnull("repeated_rows") | (F.greatest(*counts) > 1))
+        .select(SESSION, "event_count", "repeated_rows", *counts)
+        .fillna(0, "repeated_rows")
+    )
 
 
 def purchase_consistency(events: DataFrame) -> DataFrame:

@@ -95,6 +95,7 @@ def by_segment(events: DataFrame) -> DataFrame:
     segments, steps = ("source", "device_type"), ("landing", "checkout", "purchase")
     sessions = summarize_whole_sessions(
         events,
+        [*segments, "step"],
         *(first_text(text_of(key).isNotNull()).alias(key) for key in segments),
         *((F.count_if(text_of("step") == step) > 0).alias(step) for step in steps),
     )

@@ -54,13 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where(is_link))
     passes = []
     while not edges.isEmpty():
-        ends = F.explode(F.array("a", "b")).alias("node")
-        a, b = (F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("id")) for end in "ab")
-        labels = materialize(
-            edges.select(ends, F.least(a, b).alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice")["id"].alias("label"))
-        )
+        labels = materialize(_least_neighbours(edges, seed=len(passes)))
         passes.append(labels)
         contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where(is_link)
         edges = materialize(
@@ -69,10 +63,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     result = passes.pop() if passes else edges.toDF("node", "label")
     for labels in reversed(passes):
-        result = materialize(_relabel(labels, "label", result))
+        result = _relabel(labels, "label", result)
     return result
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the one, among itself and its neighbours, that has the least hash."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+        .groupBy("node")
+        .agg(F.min("choice")["id"].alias("label"))
+    )
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     return (

@@ -32,18 +32,19 @@ def journeys(hits: DataFrame, owner: str, depth: int, short: int = SHORT_HISTORY
     the owner's hits. ``hits`` is read three times, so it should be a stored table.
     """
     busy = long_histories(hits, owner, short)
+    if not busy.isEmpty():
+        thinned = _thin_out(hits.join(busy, owner, "left_semi"), owner, depth)
+        hits = hits.join(busy, owner, "left_anti").unionByName(thinned)
+    return hits.groupBy(owner).agg(F.sort_array(F.collect_list(F.struct(*HIT_ORDER))).alias("hits"))
+
+
+def _thin_out(hits: DataFrame, owner: str, depth: int) -> DataFrame:
     usable_copies = F.sequence(F.lit(1), F.least("copies", F.lit(depth)))
-    thinned = fold_copies(hits.join(busy, owner, "left_semi"))
-    thinned = thinned.withColumn("copy", F.explode(usable_copies)).select(*hits.columns)
-    # What an hour does not need, no longer stretch needs either, so most goes in parallel.
+    thinned = fold_copies(hits).withColumn("copy", F.explode(usable_copies)).select(*hits.columns)
+    # What an hour does not need, no longer stretch needs either, so most hits go in parallel.
     for period in ([time_bucket(HOUR_MS)], [time_bucket(14 * DAY_MS)], []):
         thinned = _earliest_matches(thinned, [F.col(owner), *period], depth)
-    return (
-        hits.join(busy, owner, "left_anti")
-        .unionByName(thinned)
-        .groupBy(owner)
-        .agg(F.sort_array(F.collect_list(F.struct(*HIT_ORDER))).alias("hits"))
-    )
+    return thinned
 
 
 def _earliest_matches(hits: DataFrame, stretch: list[Column], depth: int) -> DataFrame:

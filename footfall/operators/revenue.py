@@ -32,20 +32,16 @@ def paired_revenue(events: DataFrame) -> DataFrame:
     The pairs are never formed. Amounts are totalled per session and week, products counted per
     session, and the two multiplied, so no session gives more rows than the report has.
     """
-    tallies = (
-        unnest_params(events.where(F.col(SESSION).isNotNull()))
-        .where(F.col("key").isin("amount", "product"))
-        .groupBy(
-            SESSION,
-            "key",
-            F.when(key_is("amount"), iso_week()).alias("week"),
-            text_of("product").alias("product"),
-        )
+    params = unnest_params(events)
+    amounts = (
+        params.where(key_is("amount"))
+        .groupBy(SESSION, iso_week().alias("week"))
         .agg(F.count("*").alias("params"), F.sum("int_value").alias("amount"))
     )
-    amounts = tallies.where(key_is("amount")).select(SESSION, "week", "params", "amount")
-    products = tallies.where(key_is("product")).select(
-        SESSION, "product", F.col("params").alias("mentions")
+    products = (
+        params.where(key_is("product"))
+        .groupBy(SESSION, F.col("string_value").alias("product"))
+        .agg(F.count("*").alias("mentions"))
     )
     return (
         amounts.join(products, SESSION)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import iso_week, iso_year, report_week
-from footfall.functions.params import param_count
+from footfall.functions.params import has_key, param_count
 from footfall.operators.events import PARAM_ORDER, dated, int_of, key_is, text_of, unnest_params
 from footfall.operators.relational import first_per_group, join_null_safe
 from footfall.operators.timeline import collect_in_order
@@ -31,14 +31,14 @@ def week_number(ms: str) -> dict[str, Column]:
     return {"week": iso_week(ms)}
 
 
-def session_params(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def session_params(events: DataFrame, keys: Sequence[str], *keep: str) -> DataFrame:
     """The parameters with these keys, plus each event's first one with its key and text blanked.
 
     Any parameter can create a session or decide its week, so every event has to stay represented.
     """
     is_wanted = F.col("key").isin(*keys)
     return (
-        unnest_params(events)
+        unnest_params(events, *keep)
         .where(is_wanted | (F.col("param_pos") == 0))
         .withColumns({name: F.when(is_wanted, F.col(name)) for name in ("key", "string_value")})
     )
@@ -75,9 +75,14 @@ def build_sessions(events: DataFrame) -> DataFrame:
     the same way and amounts are summed. An attribute that nothing contributes to is null.
     """
     params = session_params(events, list(REPORTED_SLOTS))
-    params = _trim_busiest(params, events.where(param_count() > 0), report_week)
+    return assemble_sessions(trim_busiest(params, events.where(param_count() > 0)))
+
+
+def assemble_sessions(params: DataFrame) -> DataFrame:
+    """The session table from ``session_params`` that have been through ``trim_busiest``."""
+    columns = {**report_week(), "first_ms": F.col(TIME), "amount": int_of("amount")}
     slices = collect_in_order(
-        params.withColumns({"first_ms": F.col(TIME), "amount": int_of("amount")}),
+        params.withColumns(columns),
         [SESSION, "year", "week"],
         PARAM_ORDER,
         lists={
@@ -102,8 +107,9 @@ def build_sessions(events: DataFrame) -> DataFrame:
 def step_paths(events: DataFrame) -> DataFrame:
     """Each session's ordered steps, with the week decided by its step parameters alone."""
     steps = unnest_params(events).where(key_is("step"))
+    steps = trim_busiest(steps, events.where(has_key("step")), week_number)
     slices = collect_in_order(
-        _trim_busiest(steps, steps, week_number).withColumn("first_ms", F.col(TIME)),
+        steps.withColumns({**week_number(TIME), "first_ms": F.col(TIME)}),
         [SESSION, "week"],
         PARAM_ORDER,
         lists={"steps": F.lit(True)},
@@ -112,23 +118,31 @@ def step_paths(events: DataFrame) -> DataFrame:
     return first_slices(slices).select(SESSION, "week", "steps")
 
 
-def _trim_busiest(params: DataFrame, activity: DataFrame, slicing: Slicing) -> DataFrame:
-    """Label ``params`` with their slice and discard the busiest sessions' later slices.
+def trim_busiest(
+    params: DataFrame,
+    activity: DataFrame,
+    slicing: Slicing = report_week,
+    spare: Column | bool = False,
+) -> DataFrame:
+    """Discard the busiest sessions' later slices in the scan, except for rows that are ``spare``.
 
-    ``first_slices`` would discard those anyway, but only after lists had been built for them.
-    ``activity`` holds the session and time of whatever can start a session.
+    ``first_slices`` would discard them anyway, but only after they had been shuffled and made into
+    lists. ``activity`` holds the session and time of everything that can start a session.
     """
+
+    def label(ms: str) -> Column:
+        return F.array(*slicing(ms).values())
+
     busiest = (
         activity.groupBy(SESSION)
         .agg(F.count("*").alias("rows"), F.min(TIME).alias("first_ms"))
         .orderBy(F.desc("rows"))
         .limit(_BUSIEST_SESSIONS)
-        .select(SESSION, F.array(*slicing("first_ms").values()).alias("kept_slice"))
+        .select(SESSION, label("first_ms").alias("kept_slice"))
     )
-    labels = slicing(TIME)
     return (
-        join_null_safe(params.withColumns(labels), F.broadcast(busiest), [SESSION], "left")
-        .where(F.col("kept_slice").isNull() | (F.col("kept_slice") == F.array(*labels)))
+        join_null_safe(params, F.broadcast(busiest), [SESSION], "left")
+        .where(F.isnull("kept_slice") | (F.col("kept_slice") == label(TIME)) | spare)
         .drop("kept_slice")
     )
 
@@ -150,14 +164,16 @@ def annotate_events(events: DataFrame) -> DataFrame:
     return join_null_safe(rows, slices, keys, "left").fillna(0, ["step_count", "product_count"])
 
 
-def summarize_whole_sessions(events: DataFrame, *aggregates: Column) -> DataFrame:
+def summarize_whole_sessions(
+    events: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
     """One row per session id over all its dated events. Works on streams too.
 
-    Gives ``start_ms``, ``end_ms``, ``event_count`` and the given aggregates over parameters.
+    Gives ``start_ms``, ``end_ms``, ``event_count`` and the aggregates over ``session_params``.
     """
     # A null entry stands in for an empty list, so that every event has a parameter at position 0.
     padded = F.when(param_count() > 0, F.col("event_params")).otherwise(F.array(F.lit(None)))
-    params = unnest_params(dated(events, SESSION).withColumn("event_params", padded))
+    params = session_params(dated(events, SESSION).withColumn("event_params", padded), keys)
     return params.groupBy(SESSION).agg(
         F.min(TIME).alias("start_ms"),
         F.max(TIME).alias("end_ms"),
@@ -171,6 +187,7 @@ def whole_sessions(events: DataFrame) -> DataFrame:
     is_step = text_of("step").isNotNull()
     return summarize_whole_sessions(
         events,
+        ["step", "product", "amount"],
         F.count_if(is_step).alias("step_count"),
         first_text(is_step).alias("first_step"),
         last_text(is_step).alias("last_step"),

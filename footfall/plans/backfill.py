@@ -43,11 +43,16 @@ def backfill_sessions(
         )
     )
     manifest = KeyedTable(warehouse, "weekly_manifest", entries.schema, _WEEK)
-    finished, occupied = _weeks_of(manifest.read()), _weeks_of(entries)
-    kept = finished - set(rebuild)
-    if kept:
-        stored = warehouse.read(TABLE, sessions.schema).where(_is_among(finished))
+    kept, occupied = _weeks_of(manifest.read()) - set(rebuild), _weeks_of(entries)
+    if manifest.next_commit() > 0:
+        stored = warehouse.read(TABLE, sessions.schema)
         _refuse_split_moves(stored, sessions, kept)
+        if rebuild:
+            reopened = manifest.read().where(_is_among(rebuild))
+            manifest.merge(manifest.next_commit(), reopened, delete_where=F.lit(True))
+        # An overwrite by partition would pass over a week that no longer has any sessions.
+        for week in _weeks_of(stored) - kept - occupied:
+            warehouse.replace(_folder(week), sessions.drop(*_WEEK).limit(0))
 
     waiting = sorted(occupied - kept, key=lambda week: (week[0] is None, week))
     for start in range(0, len(waiting), weeks_per_write):
@@ -55,13 +60,6 @@ def backfill_sessions(
         writer = sessions.where(in_turn).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(warehouse.path(TABLE), "overwrite", partitionBy=_WEEK)
         manifest.merge(manifest.next_commit(), entries.where(in_turn))
-
-    # An overwrite by partition passes over a rebuilt week that no longer has sessions.
-    if emptied := finished - kept - occupied:
-        for week in emptied:
-            warehouse.replace(_folder(week), sessions.drop(*_WEEK).limit(0))
-        obsolete = manifest.read().where(_is_among(emptied))
-        manifest.merge(manifest.next_commit(), obsolete, delete_where=F.lit(True))
     return manifest.read()
 
 

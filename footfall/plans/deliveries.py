@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from footfall.functions.dates import iso_week
 from footfall.functions.params import param_count
 from footfall.operators import conversion, outcomes
 from footfall.operators.relational import join_null_safe
-from footfall.operators.sessions import build_sessions, first_slices
-from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA, REPORTED_SLOTS, SESSION
+from footfall.operators.sessions import (
+    assemble_sessions,
+    first_slices,
+    session_params,
+    trim_busiest,
+)
+from footfall.schema import ACCOUNT, EVENT_COLUMNS, EVENT_SCHEMA, REPORTED_SLOTS, SESSION
 from footfall.sources.commits import AppendTable, KeyedTable
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
@@ -42,11 +48,17 @@ class DeliveryLog:
         self._table = AppendTable(warehouse, name, schema)
 
     def pending(self, deliveries: DataFrame) -> list[Delivery]:
-        """The deliveries that are not logged, in ascending order."""
-        sizes = deliveries.groupBy("delivery_no").count()
-        waiting = sorted(sizes.join(self.read(), "delivery_no", "left_anti").collect())
-        numbered = enumerate(waiting, start=len(self._table.commits()) + 1)
-        return [Delivery(number, rows, commit) for commit, (number, rows) in numbered]
+        """The deliveries that are not logged, in ascending order.
+
+        Raises ValueError if one turns up after a higher one has been applied.
+        """
+        applied = {row["delivery_no"] for row in self.read().collect()}
+        sizes = dict(deliveries.groupBy("delivery_no").count().collect())
+        waiting = sorted(sizes.keys() - applied)
+        if applied and waiting and waiting[0] < max(applied):
+            raise ValueError(f"Delivery {waiting[0]} came after {max(applied)}; renumber it")
+        numbered = enumerate(waiting, start=len(applied) + 1)
+        return [Delivery(number, sizes[number], commit) for commit, number in numbered]
 
     def record(self, delivery: Delivery, **counts: int) -> None:
         """Mark a delivery as applied."""
@@ -101,46 +113,44 @@ def upsert_sessions(export: DataFrame, deliveries: DataFrame, warehouse: Warehou
     """Keep the session table equal to a rebuild from all rows, and return it.
 
     A late event can move its session to an earlier week, so a stored session cannot just be added
-    to. Each delivery rebuilds the sessions it touches from their stored events and writes only
+    to. Each delivery rebuilds the sessions it touches from their stored parameters and writes only
     those, with its number as their ``last_delivery_no``.
     """
-    initial = _session_events(export.withColumn("delivery_no", F.lit(None).cast("long")))
-    history = AppendTable(warehouse, "session_events", initial.schema)
-    schema = build_sessions(initial).schema.add("last_delivery_no", LongType())
+    exported = _session_params(export)
+    history = AppendTable(warehouse, "session_params", exported.schema)
+    schema = assemble_sessions(exported).schema.add("last_delivery_no", LongType())
     sessions = KeyedTable(warehouse, "current_sessions", schema, [SESSION])
     log = DeliveryLog(warehouse, "session_deliveries")
+
+    def rebuild(commit: int, params: DataFrame, delivery_no: int | None) -> None:
+        rebuilt = assemble_sessions(trim_busiest(params, params))
+        sessions.merge(commit, rebuilt.withColumn("last_delivery_no", F.lit(delivery_no).cast("long")))
+
     if sessions.next_commit() == 0:
-        built = build_sessions(history.write(0, initial))
-        sessions.merge(0, built.withColumn("last_delivery_no", F.lit(None).cast("long")))
+        # A session's start only ever moves back, so its later weeks are never needed again. The
+        # exception is a week of late December whose label also stands for early January.
+        may_return = iso_week().isin(1, 52, 53)
+        needed = trim_busiest(exported, export.where(param_count() > 0), spare=may_return)
+        rebuild(0, history.write(0, needed), None)
     pending = log.pending(deliveries)
     if not pending:
         return sessions.read()
 
     delivered = materialize(
-        _session_events(deliveries.where(_is_among(pending))), partition_by="delivery_no"
+        _session_params(deliveries.where(_is_among(pending)), "delivery_no"), "delivery_no"
     )
     # The full history is scanned once, for all waiting deliveries together.
     earlier = materialize(_of_sessions(history.read(before=pending[0].commit), delivered))
     for delivery in pending:
         arrived = history.write(delivery.commit, delivered.where(_is_among([delivery])))
-        so_far = earlier.unionByName(delivered.where(F.col("delivery_no") <= delivery.number))
-        events = _of_sessions(so_far, arrived)
-        latest = events.groupBy(SESSION).agg(F.max("delivery_no").alias("last_delivery_no"))
-        sessions.merge(delivery.commit, join_null_safe(build_sessions(events), latest, [SESSION]))
+        so_far = delivered.where(F.col("delivery_no") <= delivery.number).drop("delivery_no")
+        rebuild(delivery.commit, _of_sessions(earlier.union(so_far), arrived), delivery.number)
         log.record(delivery)
     return sessions.read()
 
 
-def _session_events(events: DataFrame) -> DataFrame:
-    """The events that have parameters. Those that sessions ignore are blanked, keeping positions."""
-    needed = F.transform(
-        "event_params", lambda param: F.when(param["key"].isin(*REPORTED_SLOTS), param)
-    )
-    return (
-        events.where(param_count() > 0)
-        .withColumn("event_params", needed)
-        .select(*EVENT_COLUMNS, "delivery_no")
-    )
+def _session_params(events: DataFrame, *keep: str) -> DataFrame:
+    return session_params(events, list(REPORTED_SLOTS), *keep).drop("event_name", ACCOUNT)
 
 
 def restate_conversion(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -93,3 +93,14 @@ class KeyedTable:
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_null_safe(base, changes, self._keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col("deleted")))
+
+
+def read_committed(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The present content of a table that some job maintains. A keyed table needs its ``keys``."""
+    folders = finished_folders(warehouse.spark, warehouse.path(name))
+    if not folders:
+        raise FileNotFoundError(f"Nothing has been committed to {warehouse.path(name)}")
+    sample = warehouse.read(f"{name}/{folders[0]}")
+    if keys:
+        return KeyedTable(warehouse, name, sample.drop("deleted").schema, keys).read()
+    return AppendTable(warehouse, name, sample.schema).read()

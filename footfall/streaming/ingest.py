@@ -1,8 +1,12 @@
 """Streams that store events: all of them, each one once, or sorted by lateness."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from footfall.functions.dates import DAY_MS, utc_date
 from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA, TIME
@@ -12,6 +16,9 @@ from footfall.streaming.runner import run
 
 ROUTES = ("on_time", "late", "invalid")
 
+_LOG_COLUMNS = ("delivery_no", "watermark_ms", "newest_ms", *ROUTES)
+_LOG_SCHEMA = StructType([StructField(name, LongType()) for name in _LOG_COLUMNS])
+
 
 def append_events(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Append every event to the folder of its UTC ``event_date``, exactly once."""
@@ -32,12 +39,26 @@ def append_distinct(
     """
     name = "distinct_events"
     digest = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
-    first_copies = events.select(*EVENT_COLUMNS, digest.alias("digest")).dropDuplicates(["digest"])
-    writer = first_copies.drop("digest").writeStream
+    digested = _drop_nearby_copies(events.select(*EVENT_COLUMNS, digest.alias("digest")))
+    writer = digested.dropDuplicates(["digest"]).drop("digest").writeStream
     run(writer.format("parquet").option("path", warehouse.path(name)), warehouse, name, interval)
     return warehouse.read(name, EVENT_SCHEMA)
 
 
+def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one row per ``digest`` in each Arrow batch.
+
+    A streaming ``dropDuplicates`` does not combine before its shuffle, so without this a flood of
+    copies of one event would all go to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def route_by_lateness(
     deliveries: DataFrame,
     warehouse: Warehouse,
@@ -52,15 +73,9 @@ def route_by_lateness(
     must not arrive after a higher one has been routed; if one does, the stream fails.
     """
     timely = AppendTable(warehouse, "timely_events", deliveries.schema)
-    queued = AppendTable(
-        warehouse, "correction_queue", StructType(list(deliveries.schema)).add("reason", StringType())
-    )
-    counts = ", ".join(f"{route} long" for route in ROUTES)
-    log = AppendTable(
-        warehouse,
-        "routing_log",
-        StructType.fromDDL(f"delivery_no long, watermark_ms long, newest_ms long, {counts}"),
-    )
+    with_reason = StructType([*deliveries.schema, StructField("reason", StringType())])
+    queued = AppendTable(warehouse, "correction_queue", with_reason)
+    log = AppendTable(warehouse, "routing_log", _LOG_SCHEMA)
     valid_ms = F.when(F.col(TIME) <= F.unix_millis("received_at"), F.col(TIME))
     reason = (
         F.when(valid_ms.isNull(), "invalid")
@@ -71,13 +86,14 @@ def route_by_lateness(
     def route(batch: DataFrame, batch_id: int) -> None:
         arriving = batch.groupBy("delivery_no").agg(F.max(valid_ms).alias("newest_ms"))
         watermarks = _watermarks(log.read(before=batch_id), arriving, allowed_ms)
-        routed = batch.join(watermarks, "delivery_no").withColumn("reason", reason).persist()
+        routed = batch.join(F.broadcast(watermarks), "delivery_no").withColumn("reason", reason)
+        routed.persist()
         try:
             timely.write(batch_id, routed.where(F.col("reason") == "on_time"))
             queued.write(batch_id, routed.where(F.col("reason") != "on_time"))
             tally = routed.groupBy("delivery_no", "watermark_ms").agg(
                 F.max(valid_ms).alias("newest_ms"),
-                *(F.count_if(F.col("reason") == route).alias(route) for route in ROUTES),
+                *(F.count_if(F.col("reason") == name).alias(name) for name in ROUTES),
             )
             log.write(batch_id, tally)
         finally:
@@ -85,7 +101,7 @@ def route_by_lateness(
 
     run(deliveries.writeStream.foreachBatch(route), warehouse, "routing_log", interval)
     by_delivery = log.read().groupBy("delivery_no", "watermark_ms")
-    return by_delivery.agg(*(F.sum(route).alias(route) for route in ROUTES))
+    return by_delivery.agg(*(F.sum(name).alias(name) for name in ROUTES))
 
 
 def _watermarks(routed: DataFrame, arriving: DataFrame, allowed_ms: int) -> DataFrame:

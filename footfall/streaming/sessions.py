@@ -17,6 +17,7 @@ def live_sessions(events: DataFrame, warehouse: Warehouse, interval: str | None
     """Keep each session's span, size, last step and spending current, in state of a fixed size."""
     sessions = summarize_whole_sessions(
         events,
+        ["step", "amount"],
         last_text(text_of("step").isNotNull()).alias("last_step"),
         F.bool_or(text_of("step").eqNullSafe("purchase")).alias("purchased"),
         F.sum(int_of("amount")).alias("amount"),

@@ -10,6 +10,19 @@ from footfall.sources.warehouse import Warehouse
 from tests import builders, messy_shop
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--data",
+        default="messy",
+        help="data sets to check every query on, such as messy,empty,sf0.001,sf0.01,sf0.1",
+    )
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", metafunc.config.getoption("data").split(","), indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
@@ -42,8 +55,11 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return builders.write_tables(tmp_path_factory.mktemp("empty"))
+def data_dir(request: pytest.FixtureRequest, tmp_path_factory, messy_dir, shop_dir) -> str:
+    """Each of the data sets named by ``--data``."""
+    if request.param == "empty":
+        return builders.write_tables(tmp_path_factory.mktemp("empty"))
+    return messy_dir if request.param == "messy" else shop_dir(request.param)
 
 
 @pytest.fixture

@@ -1,8 +1,9 @@
 """A small random shop in which the awkward cases are the rule.
 
 Times tie and sit exactly on the edges of hours, weeks, years and every window that a query uses.
-Each column and each level of the parameter list has nulls, rows repeat, and one session and device
-holds a third of everything. All of it, the garbled text included, is made up for the tests.
+Each column and each level of the parameter list has nulls, some sessions are wholly undated, rows
+repeat, and one session and device holds a third of everything. All of it, the garbled text
+included, is made up for the tests.
 """
 
 import random
@@ -38,6 +39,7 @@ _NUMBER_TEXTS = [
     "12", " 12 ", "+007", "-0", "0" * 30 + "5", str(2**63 - 1), str(-(2**63)), str(2**63), None,
     "", " ", "\t12", "12\n", "1,000", "1.0", "1e3", "1 2", "+", "١٢", "soon", "2024-01-01",
 ]
+_DELIVERY_DAYS = {7: "2025-01-16", -2: "1969-01-01", 0: "2024-01-15", 3: "2024-10-01"}
 _FUNNELS = {
     "main": [*NAMED_STEPS, "checkout"],
     "again": ["checkout", "checkout", "landing", "checkout"],
@@ -50,12 +52,12 @@ def tables(seed: int = 0, size: int = 1500) -> dict[str, list[dict]]:
     """The rows of every input table."""
     rng = random.Random(seed)
     events = _events(rng, size) + _bursts()
-    resent = _events(rng, 20) + rng.sample(events, 20)
+    resent = [*_events(rng, 20), *rng.sample(events, 20), event("2024-01-15", 7, step="landing")]
     return {
         "web_events": events,
         "event_deliveries": [
             row
-            for number, day in [(7, "2025-01-16"), (-2, "1969-01-01"), (0, "2024-01-15"), (3, "2024-10-01")]
+            for number, day in _DELIVERY_DAYS.items()
             for row in delivered(number, _events(rng, size // 20) + rng.sample(resent, 25), day)
         ],
         "raw_events": [_raw_event(rng) for _ in range(300)],
@@ -88,6 +90,8 @@ def _events(rng: random.Random, count: int) -> list[dict]:
             "session_id": session,
         }
         row = {name: None if rng.random() < 0.04 else value for name, value in row.items()}
+        if session % 20 == 7:
+            row["event_timestamp"] = None
         rows += [row] * rng.choice([1] * 15 + [2, 3, 7])
     rng.shuffle(rows)
     return rows
