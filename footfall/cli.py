@@ -12,10 +12,8 @@ from footfall.queries.registry import QUERIES
 from footfall.sources.warehouse import Warehouse
 
 # Streams never drop state, so it has to live on disk rather than on the executors' heaps.
-_STATE_STORE = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,8 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, save_to, as_json = options.pop("query"), options.pop("save_to"), options.pop("json")
     spark = SparkSession.builder.appName(f"footfall {name}").getOrCreate()
-    if spark.conf.get(_STATE_STORE[0], None) is None:
-        spark.conf.set(*_STATE_STORE)
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
 
     result = QUERIES[name](spark, **options)
     if save_to is None:

@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions and relational idioms that the operators share. All run inside the JVM."""

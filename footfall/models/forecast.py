@@ -1,4 +1,4 @@
-"""Weekly units per product, forecast by exponential smoothing whose memory is fitted by backtest."""
+"""Weekly units per product, forecast by exponential smoothing with a backtested half-life."""
 
 from datetime import date
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import sum_or_zero
+from footfall.functions.relational import first_per_group, join_null_safe
 from footfall.operators.events import HIT_ORDER, step_hits
-from footfall.operators.relational import first_per_group, join_null_safe
 from footfall.operators.timeline import (
     fold_copies,
     max_before,

@@ -95,7 +95,7 @@ def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
 
 
 def quality(scores: DataFrame, base_rate: float) -> DataFrame:
-    """One row: the area under the ROC curve, the log loss and that of always saying ``base_rate``."""
+    """One row: area under the ROC curve, log loss, and that of always saying ``base_rate``."""
 
     def loss(chance: Column) -> Column:
         return F.sum(-F.log(F.when(F.col("purchased"), chance).otherwise(1 - chance)))

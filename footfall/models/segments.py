@@ -69,7 +69,7 @@ def _fit_centres(
     """The best of several fits. Devices with equal counts enter as one weighted point."""
     profiles = materialize(devices.groupBy(*COUNTS).count().orderBy(*COUNTS))
     points = profiles.select(array_to_vector(F.array(*features)).alias("features"), "count")
-    centres = [row["features"] for row in points.take(segments + 1)]
+    centres = [row["features"] for row in points.take(segments + 1)] or [[0] * len(features)]
     # With no more points than segments, each point is its own centre.
     if len(centres) > segments:
         fits = (
@@ -77,7 +77,7 @@ def _fit_centres(
             for seed in range(restarts)
         )
         centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
-    return sorted((list(map(float, centre)) for centre in centres), key=sum) or [[0.0] * len(COUNTS)]
+    return sorted((list(map(float, centre)) for centre in centres), key=sum)
 
 
 def _nearest(features: Sequence[Column], centres: list[list[float]]) -> Column:

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Transformations from DataFrames to DataFrames, independent of where tables are kept.
+
+Most only build a plan. Those that loop, or read an intermediate result several times, compute it
+when called; see ``footfall.sources.scratch.materialize``.
+"""

@@ -126,6 +126,6 @@ def _equal_shares(touches: DataFrame, windows: DataFrame) -> DataFrame:
         _ORDER,
         {name: sum_before(name) for name in measures},
     )
-    return timeline.where((F.col("edge") == _TOUCH) & (F.col("purchases") > 0)).select(
-        "source", *((F.col(name).cast("double") * F.col("touches")).alias(name) for name in measures)
-    )
+    earned = [(F.col(name).cast("double") * F.col("touches")).alias(name) for name in measures]
+    covered = timeline.where((F.col("edge") == _TOUCH) & (F.col("purchases") > 0))
+    return covered.select("source", *earned)

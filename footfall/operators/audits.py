@@ -2,11 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import calendar_year, epoch_ms, iso_week, week_start
+from footfall.functions.dates import (
+    DAY_MS,
+    calendar_year,
+    epoch_ms,
+    iso_week,
+    time_bucket,
+    week_start,
+)
 from footfall.functions.params import KEYS, has_key, has_step, param_count
+from footfall.functions.relational import join_null_safe
 from footfall.operators import sessions
 from footfall.operators.events import (
     HIT_ORDER,
@@ -17,7 +25,6 @@ from footfall.operators.events import (
     text_of,
     unnest_params,
 )
-from footfall.operators.relational import join_null_safe
 from footfall.operators.timeline import with_next
 from footfall.schema import ACCOUNT, DEVICE, EVENT_COLUMNS, REPORTED_SLOTS, SESSION, TIME
 
@@ -78,6 +85,7 @@ def value_types(events: DataFrame) -> DataFrame:
     has_int, has_text = F.isnotnull("int_value"), F.isnotnull("string_value")
     in_right = F.when(key_is("amount"), has_int).otherwise(has_text)
     in_wrong = F.when(key_is("amount"), has_text).otherwise(has_int)
+    reads_as_amount = text_of("amount").rlike(_RECOVERABLE_AMOUNT)
     counts = (
         unnest_params(events)
         .where(F.col("key").isin(*REPORTED_SLOTS))
@@ -88,7 +96,7 @@ def value_types(events: DataFrame) -> DataFrame:
             F.count_if(~in_right & in_wrong).alias("wrong_slot"),
             F.count_if(in_right & in_wrong).alias("both_slots"),
             F.count_if(~in_right & ~in_wrong).alias("no_value"),
-            F.count_if(~has_int & text_of("amount").rlike(_RECOVERABLE_AMOUNT)).alias("recoverable"),
+            F.count_if(~in_right & reads_as_amount).alias("recoverable"),
         )
     )
     keys = events.sparkSession.range(1).select(F.explode(F.lit(list(REPORTED_SLOTS))).alias("key"))
@@ -152,6 +160,45 @@ def session_uniqueness(events: DataFrame) -> DataFrame:
     )
 
 
+def dominant_ids(events: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """The session, device and account ids that hold at least ``min_share`` of all events.
+
+    No visitor is that busy: such an id is stuck in a cached page, shared, or a crawler's.
+    """
+    ids = [F.col(name).cast("string") for name in (SESSION, DEVICE, ACCOUNT)]
+    return (
+        events.unpivot(TIME, ids, "id_column", "id")
+        .where(F.isnotnull("id"))
+        .groupBy("id_column", "id")
+        .agg(
+            F.min(TIME).alias("first_ms"),
+            F.max(TIME).alias("last_ms"),
+            F.count("*").alias("event_count"),
+        )
+        .withColumn("event_share", F.col("event_count") / events.agg(F.count("*")).scalar())
+        .where(F.col("event_share") >= min_share)
+    )
+
+
+def delivery_delays(deliveries: DataFrame) -> DataFrame:
+    """Delivered events by whole days from event to receipt, and the share received by then.
+
+    Events that are undated, or dated after their receipt, have no delay and are left out.
+    """
+    delay_ms = F.unix_millis("received_at") - F.col(TIME)
+    # One row per day of delay, so a single partition is enough.
+    so_far = Window.orderBy("delay_days")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    events = F.sum("event_count")
+    return (
+        deliveries.withColumn("delay_ms", delay_ms)
+        .where(F.col("delay_ms") >= 0)
+        .groupBy(time_bucket(DAY_MS, "delay_ms").alias("delay_days"))
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("received_share", events.over(so_far) / events.over(everything))
+    )
+
+
 def purchase_consistency(events: DataFrame) -> DataFrame:
     """One row per session and way in which its purchase data contradicts itself."""
     slices = sessions.summarize_slices(

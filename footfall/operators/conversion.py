@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import iso_week, iso_year, week_start
 from footfall.functions.measures import conversion_rate
+from footfall.functions.relational import first_per_group, join_null_safe
 from footfall.operators.events import key_is, step_hits, unnest_params
 from footfall.operators.outcomes import hit_outcomes
-from footfall.operators.relational import first_per_group, join_null_safe
-from footfall.schema import DEVICE, NAMED_STEPS, SESSION
+from footfall.schema import DEVICE, NAMED_STEPS, SESSION, TIME
 
 
 def count_steps(outcomes: DataFrame, by: Sequence[Column | str], *extra: Column) -> DataFrame:
@@ -147,6 +147,26 @@ def user_conversion(events: DataFrame) -> DataFrame:
     return counts.select("*", conversion_rate())
 
 
+def person_conversion(events: DataFrame, people: DataFrame) -> DataFrame:
+    """``user_conversion`` counted in people, given each device's ``person_id``.
+
+    Someone who gives up on the phone and buys on the laptop that week has not dropped.
+    """
+    hits = step_hits(events, DEVICE).withColumn("week_start", week_start())
+    # Only the last hit of each step matters, which keeps a busy device small in the join.
+    latest = hits.groupBy(DEVICE, "week_start", "step", "param_pos").agg(F.max(TIME).alias(TIME))
+    outcomes = hit_outcomes(latest.join(people, DEVICE), ["person_id", "week_start"])
+    return count_steps(outcomes, ["week_start"]).select("*", conversion_rate())
+
+
+def error_impact(events: DataFrame, error_event: str = "script_error") -> DataFrame:
+    """Conversion per step of whole sessions, split by whether they ``had_error``."""
+    troubled = events.where(F.col("event_name") == error_event).groupBy(SESSION).count()
+    outcomes = hit_outcomes(step_hits(events), [SESSION]).join(troubled, SESSION, "left")
+    counts = count_steps(outcomes, [F.isnotnull("count").alias("had_error")])
+    return counts.select("step", "had_error", "total", "dropped", conversion_rate())
+
+
 def sampled_conversion(events: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Conversion per step over a sample of whole sessions.
 

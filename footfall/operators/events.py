@@ -69,7 +69,7 @@ def dated(events: DataFrame, *ids: str) -> DataFrame:
 
 
 def step_hits(events: DataFrame, owner: str = SESSION) -> DataFrame:
-    """The *hits*: step parameters that have a value, a time and an ``owner`` (session or device)."""
+    """The *hits*: step parameters with a value, a time and an ``owner`` (session or device)."""
     params = unnest_params(dated(events, owner))
     return params.where(key_is("step") & F.col("string_value").isNotNull()).select(
         owner, TIME, "param_pos", F.col("string_value").alias("step")

@@ -128,8 +128,8 @@ def expected_totals(
 
     ``chain`` has ``state``, ``next_state`` (null to end) and ``share``; every walk must be able to
     end. ``rewards`` and the result have ``state``, ``reward`` and a positive ``value``. With moves
-    Q and rewards R this is R + QR + QQR + ... Nothing is subtracted, so a reward that a state cannot
-    reach gives no row, rather than a rounding error.
+    Q and rewards R this is R + QR + QQR + ... Nothing is subtracted, so a reward that a state
+    cannot reach gives no row, rather than a rounding error.
     """
     states = chain.select("state").distinct()
     links = chain.where(F.isnotnull("next_state")).select("state", "next_state", "share")

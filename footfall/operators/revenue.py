@@ -149,7 +149,7 @@ def usd_revenue(events: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines, revenue and exact buyers per month and currency: by product, by category and in all."""
+    """Lines, revenue and buyers per month and currency: by product, by category and in all."""
     lines = purchase_lines(dated(events)).withColumn("month_start", month_start())
     month = ["month_start", "currency"]
     finest = [*month, "category", "product"]

@@ -13,18 +13,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import iso_week, iso_year, report_week
 from footfall.functions.params import has_key, param_count
+from footfall.functions.relational import busiest_keys, first_per_group, join_null_safe, join_salted
 from footfall.operators.events import PARAM_ORDER, dated, int_of, key_is, text_of, unnest_params
-from footfall.operators.relational import first_per_group, join_null_safe
 from footfall.operators.timeline import collect_in_order
 from footfall.schema import DEVICE, REPORTED_SLOTS, SESSION, TIME
 
 # Maps a time column to the named columns that identify its slice.
 Slicing = Callable[[str], dict[str, Column]]
 
-# How many of the busiest sessions shed their later slices before the shuffle. It bounds a
-# broadcast and has no effect on results.
-_BUSIEST_SESSIONS = 10_000
-
 
 def week_number(ms: str) -> dict[str, Column]:
     """The slicing of step paths, which takes the same week of different years for one."""
@@ -133,15 +129,10 @@ def trim_busiest(
     def label(ms: str) -> Column:
         return F.array(*slicing(ms).values())
 
-    busiest = (
-        activity.groupBy(SESSION)
-        .agg(F.count("*").alias("rows"), F.min(TIME).alias("first_ms"))
-        .orderBy(F.desc("rows"))
-        .limit(_BUSIEST_SESSIONS)
-        .select(SESSION, label("first_ms").alias("kept_slice"))
-    )
+    busiest = busiest_keys(activity, [SESSION], F.min(TIME).alias("first_ms"))
+    kept = busiest.select(SESSION, label("first_ms").alias("kept_slice"))
     return (
-        join_null_safe(params, F.broadcast(busiest), [SESSION], "left")
+        join_null_safe(params, kept, [SESSION], "left")
         .where(F.isnull("kept_slice") | (F.col("kept_slice") == label(TIME)) | spare)
         .drop("kept_slice")
     )
@@ -150,7 +141,7 @@ def trim_busiest(
 def annotate_events(events: DataFrame) -> DataFrame:
     """Every event beside the outcome of its session in that week.
 
-    Aggregating and joining back, unlike a window, lets Spark split a slice that is very large.
+    Aggregating and joining back, unlike a window, does not send a whole slice to one task.
     """
     keys = [SESSION, "year", "week"]
     slices = summarize_slices(
@@ -161,7 +152,7 @@ def annotate_events(events: DataFrame) -> DataFrame:
         F.sum(int_of("amount")).alias("amount"),
     ).drop("first_ms")
     rows = events.select(SESSION, TIME, "event_name").withColumns(report_week())
-    return join_null_safe(rows, slices, keys, "left").fillna(0, ["step_count", "product_count"])
+    return join_salted(rows, slices, keys).fillna(0, ["step_count", "product_count"])
 
 
 def summarize_whole_sessions(

@@ -30,11 +30,12 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 def unfold_copies(folded: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered by ``copy`` from 0. Big groups are spread out."""
     last, start = F.col("copies") - 1, F.col("_start")
+    end = F.least(last, start + _COPIES_PER_BLOCK - 1)
     return (
         folded.where(last >= 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
         .repartition(*folded.columns, start)
-        .withColumn("copy", F.explode(F.sequence(start, F.least(last, start + _COPIES_PER_BLOCK - 1))))
+        .withColumn("copy", F.explode(F.sequence(start, end)))
         .drop("_start")
     )
 

@@ -14,6 +14,7 @@ from footfall.functions.params import event_amount, has_step
 from footfall.operators.events import dated
 from footfall.operators.timeline import fold_copies, sum_before, with_running
 from footfall.schema import DEVICE, SESSION, TIME
+from footfall.sources.scratch import materialize
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 
@@ -168,7 +169,7 @@ def bursts(events: DataFrame, threshold: int = 30, window_ms: int = MINUTE_MS) -
     """
     rows = dated(events, DEVICE).select(DEVICE, TIME, time_bucket(window_ms).alias("period"))
     # A window touches two periods, and one of them holds half its events. Most traffic stops here.
-    suspect_periods = (
+    suspect_periods = materialize(
         rows.groupBy(DEVICE, "period")
         .count()
         .where(2 * F.col("count") >= threshold)

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.relational import join_null_safe
+from footfall.functions.relational import join_null_safe
 from footfall.operators.sessions import build_sessions
 from footfall.schema import SESSION
 from footfall.sources.commits import KeyedTable

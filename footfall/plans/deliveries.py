@@ -12,8 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.functions.dates import iso_week
 from footfall.functions.params import param_count
+from footfall.functions.relational import join_null_safe
 from footfall.operators import conversion, outcomes
-from footfall.operators.relational import join_null_safe
 from footfall.operators.sessions import (
     assemble_sessions,
     first_slices,
@@ -124,7 +124,8 @@ def upsert_sessions(export: DataFrame, deliveries: DataFrame, warehouse: Warehou
 
     def rebuild(commit: int, params: DataFrame, delivery_no: int | None) -> None:
         rebuilt = assemble_sessions(trim_busiest(params, params))
-        sessions.merge(commit, rebuilt.withColumn("last_delivery_no", F.lit(delivery_no).cast("long")))
+        number = F.lit(delivery_no).cast("long")
+        sessions.merge(commit, rebuilt.withColumn("last_delivery_no", number))
 
     if sessions.next_commit() == 0:
         # A session's start only ever moves back, so its later weeks are never needed again. The
@@ -174,8 +175,9 @@ def restate_conversion(export: DataFrame, deliveries: DataFrame, warehouse: Ware
         F.when(F.col("old_total") == 0, "insert")
         .when(F.col("new_total") == 0, "delete")
         .otherwise("update")
+        .alias("change_type")
     )
-    changes = warehouse.replace("conversion_changes", revised.withColumn("change_type", change_type))
+    changes = warehouse.replace("conversion_changes", revised.select("*", change_type))
     report.merge(
         1,
         changes.withColumnsRenamed({"new_total": "total", "new_dropped": "dropped"}),

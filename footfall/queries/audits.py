@@ -41,6 +41,16 @@ def audit_step_order(spark: SparkSession, data_dir: str, funnel: str = "main") -
     return audits.backward_moves(read_events(spark, data_dir), funnel_steps, funnel)
 
 
+def audit_dominant_ids(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Find the stuck or shared ids that hold an outsized share of all events."""
+    return audits.dominant_ids(read_events(spark, data_dir), min_share)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days events take to arrive, which tells when a week's report can be trusted."""
+    return audits.delivery_delays(read_table(spark, data_dir, "event_deliveries"))
+
+
 def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which parameter keys each event type carries, with what values and since when."""
     return audits.key_profile(read_events(spark, data_dir))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import conversion
+from footfall.operators import conversion, identity
 from footfall.operators.outcomes import path_outcomes, session_outcomes
 from footfall.schema import NAMED_STEPS
 from footfall.sources.dataset import read_events
@@ -71,6 +71,17 @@ def user_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.user_conversion(read_events(spark, data_dir))
 
 
+def person_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion per step counted in people, whose devices are joined through accounts."""
+    events = read_events(spark, data_dir)
+    return conversion.person_conversion(events, identity.stitch(events))
+
+
+def conversion_by_script_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each step's conversion with and without script errors, to show where they hurt."""
+    return conversion.error_impact(read_events(spark, data_dir))
+
+
 def conversion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the weeks in which a step loses clearly more sessions than in the eight before."""
     return conversion.conversion_alerts(read_events(spark, data_dir))

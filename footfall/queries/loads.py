@@ -11,7 +11,7 @@ from footfall.sources.warehouse import Warehouse
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reload the events, rebuild sessions and the weekly reports, and deliver conversion as JSON."""
+    """Reload the events, rebuild sessions and weekly reports, and deliver conversion as JSON."""
     return refresh.refresh(_export(spark, data_dir), Warehouse.at(spark, output_dir))
 
 
@@ -39,7 +39,8 @@ def merge_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge later deliveries into the stored events without storing a resent event twice."""
-    return deliveries.merge_events(*_with_deliveries(spark, data_dir), Warehouse.at(spark, output_dir))
+    warehouse = Warehouse.at(spark, output_dir)
+    return deliveries.merge_events(*_with_deliveries(spark, data_dir), warehouse)
 
 
 def upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from footfall.sources.warehouse import Warehouse
 
 
 def revenue_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and revenue per product and week number from sessions, sorted by week and product."""
+    """Weekly purchases and revenue per product from sessions, sorted by week and product."""
     return revenue.session_revenue(build_sessions(read_events(spark, data_dir)))
 
 

@@ -1,0 +1,9 @@
+SELECT step, had_error, count(*) AS total, count(*) FILTER (list_last(steps) = step) AS dropped,
+       round((total - dropped) / total * 100 * 100) / 100 AS conversion_rate
+FROM (
+    SELECT steps, unnest(list_distinct(steps)) AS step,
+           EXISTS (FROM web_events e
+                   WHERE e.session_id = s.session_id AND event_name = 'script_error') AS had_error
+    FROM whole_sessions s
+)
+GROUP BY step, had_error

@@ -1,0 +1,6 @@
+SELECT (epoch_ms(received_at) - event_timestamp) // 86400000 AS delay_days,
+       count(*) AS event_count,
+       sum(count(*)) OVER (ORDER BY delay_days) / sum(count(*)) OVER () AS received_share
+FROM event_deliveries
+WHERE event_timestamp <= epoch_ms(received_at)
+GROUP BY delay_days

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from footfall.operators.relational import first_per_group, join_null_safe
+from footfall.functions.relational import first_per_group, join_null_safe
 from footfall.sources.filesystem import finished_folders
 from footfall.sources.warehouse import Warehouse
 

@@ -20,7 +20,9 @@ _LOG_COLUMNS = ("delivery_no", "watermark_ms", "newest_ms", *ROUTES)
 _LOG_SCHEMA = StructType([StructField(name, LongType()) for name in _LOG_COLUMNS])
 
 
-def append_events(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def append_events(
+    events: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> DataFrame:
     """Append every event to the folder of its UTC ``event_date``, exactly once."""
     name = "daily_events"
     rows = events.withColumn("event_date", utc_date())
@@ -68,9 +70,9 @@ def route_by_lateness(
     """Store timely rows, and queue late and invalid ones with a ``reason``; return their counts.
 
     A row is invalid if it is undated or dated after its receipt. It is late if it lies more than
-    ``allowed_ms`` behind the newest valid row of the lower-numbered deliveries. That watermark moves
-    by delivery, not by micro-batch as Spark's does, so batching has no effect on it. Deliveries
-    must not arrive after a higher one has been routed; if one does, the stream fails.
+    ``allowed_ms`` behind the newest valid row of the lower-numbered deliveries. That watermark
+    moves by delivery, not by micro-batch as Spark's does, so batching has no effect on it. A
+    delivery must not arrive after a higher one has been routed; if it does, the stream fails.
     """
     timely = AppendTable(warehouse, "timely_events", deliveries.schema)
     with_reason = StructType([*deliveries.schema, StructField("reason", StringType())])

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import HOUR_MS, time_bucket, utc_date
 from footfall.functions.measures import conversion_rate
+from footfall.functions.relational import first_per_group, join_null_safe
 from footfall.operators import conversion, revenue
 from footfall.operators.events import dated, text_of, unnest_params
 from footfall.operators.outcomes import slice_outcomes
-from footfall.operators.relational import first_per_group, join_null_safe
 from footfall.schema import SESSION, TIME
 from footfall.sources.commits import KeyedTable
 from footfall.sources.warehouse import Warehouse
@@ -35,7 +35,8 @@ def funnel_conversion(
             old = join_null_safe(counted.read(before=batch_id), changed, [SESSION], "left_semi")
             # A slice that did not change cannot overtake the counted one. On a tie both are the
             # same slice, and the changed version is the current one.
-            versions = old.withColumn("stale", F.lit(1)).union(changed.withColumn("stale", F.lit(0)))
+            current = changed.withColumn("stale", F.lit(False))
+            versions = old.withColumn("stale", F.lit(True)).unionByName(current)
             new = first_per_group(versions, [SESSION], F.asc_nulls_last("first_ms"), "stale")
             counted.merge(batch_id, new)
             revised = (
@@ -75,7 +76,7 @@ def step_traffic(
 ) -> DataFrame:
     """Keep the hits per step in sliding windows current: by default a day, every six hours."""
     keys = ["window_start_ms", "step"]
-    # Windows are cut from the integer, as a wrong clock can overflow a timestamp and end the stream.
+    # Windows are cut from the integer: a wrong clock could overflow a timestamp and end the stream.
     starts = [(time_bucket(slide_ms) - back) * slide_ms for back in range(slides_per_window)]
     windows = (
         unnest_params(dated(events))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import MINUTE_MS, time_bucket
-from footfall.operators.events import dated, int_of, step_hits, text_of
+from footfall.operators.events import int_of, step_hits, text_of
 from footfall.operators.sessions import last_text, summarize_whole_sessions
 from footfall.operators.visitors import VISIT_GAP_MS, active_spans, number_visits
 from footfall.schema import DEVICE, SESSION, TIME
@@ -13,7 +13,9 @@ from footfall.sources.warehouse import Warehouse
 from footfall.streaming.runner import maintain_aggregate, run
 
 
-def live_sessions(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def live_sessions(
+    events: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> DataFrame:
     """Keep each session's span, size, last step and spending current, in state of a fixed size."""
     sessions = summarize_whole_sessions(
         events,

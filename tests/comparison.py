@@ -31,7 +31,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """The same rows equally often. Floats may differ by the order of their summation."""
-    actual, expected = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
+    actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for ours, theirs in zip(actual, expected, strict=False):
         assert len(ours) == len(theirs) and all(map(_is_same, ours, theirs)), f"{ours} != {theirs}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -47,7 +47,8 @@ def tuples(rows: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return [repr(v) for v in row if not isinstance(v, float)], [v for v in row if isinstance(v, float)]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _is_same(ours: object, theirs: object) -> bool:

@@ -102,7 +102,7 @@ def _param(rng: random.Random) -> dict | None:
     if rng.random() < 0.9:
         return param(key, rng.choice(_VALUES[key]))
     both_slots = {"key": key, "value": {"int_value": -3, "string_value": "purchase"}}
-    return rng.choice([None, {"key": key, "value": None}, param(key, None), param(key, 4), both_slots])
+    return rng.choice([None, {"key": key}, param(key, None), param(key, 4), both_slots])
 
 
 def _bursts() -> list[dict]:
@@ -119,7 +119,7 @@ def _raw_event(rng: random.Random) -> dict:
     def raw_param() -> dict | None:
         number = rng.choice([None, 5, 5, 2**31 - 1, -(2**31), 2**31, -(2**31) - 1])
         value = {"string_value": rng.choice([None, "x"]), "int_value": number, "double_value": 1.5}
-        return rng.choice([None, {"key": "amount", "value": None}, {"key": "amount", "value": value}])
+        return rng.choice([None, {"key": "amount"}, {"key": "amount", "value": value}])
 
     return {
         "export_date": date(2024, 1, 1),

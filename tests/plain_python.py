@@ -1,8 +1,10 @@
 """Brute-force versions of the queries that SQL cannot state, for small inputs."""
 
 import itertools
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,6 +18,13 @@ def read_rows(data_dir: str, table: str = "web_events") -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
+def periods(time: int) -> dict[str, date | None]:
+    """The first day of each kind of period that holds the time."""
+    day = date(1970, 1, 1) + timedelta(milliseconds=time)
+    monday = day - timedelta(day.weekday())
+    return {"day": day, "week": monday, "month": day.replace(day=1), "all": None}
+
+
 def texts(event: dict, key: str) -> Iterator[tuple[int, str]]:
     """Position and text of the event's parameters with this key and a text."""
     for position, param in enumerate(event["event_params"] or []):
@@ -49,8 +58,8 @@ def frequent_sequences(events: list[dict]) -> list[tuple]:
     found, frequent = [], [()]
     for _ in range(5):
         support = {
-            (*prefix, step): sum(n for route, n in weights.items() if contains(route, (*prefix, step)))
-            for prefix, step in itertools.product(frequent, steps)
+            sequence: sum(n for route, n in weights.items() if contains(route, sequence))
+            for sequence in [(*prefix, step) for prefix in frequent for step in steps]
         }
         frequent = [sequence for sequence, n in support.items() if n >= 2 and 100 * n >= total]
         found += [(list(s), support[s], support[s] / total) for s in frequent if len(s) > 1]
@@ -109,3 +118,18 @@ def people(events: list[dict]) -> list[tuple]:
             devices = [name for its_kind, name in group if its_kind == kind]
             rows.append((device, min(devices), len(devices), len(group) - len(devices)))
     return rows
+
+
+def person_conversion(events: list[dict]) -> list[tuple]:
+    person_of = {device: person for device, person, *_ in people(events)}
+    named = [event | {"person": person_of.get(event["user_pseudo_id"])} for event in events]
+    total, dropped = Counter(), Counter()
+    for hits in timelines(named, "person").values():
+        for week, in_week in itertools.groupby(hits, lambda hit: periods(hit[0])["week"]):
+            steps = [step for *_, step in in_week]
+            total.update((week, step) for step in set(steps))
+            dropped[week, steps[-1]] += 1
+    return [
+        (*key, n, dropped[key], math.floor((n - dropped[key]) / n * 100 * 100 + 0.5) / 100)
+        for key, n in total.items()
+    ]

@@ -17,10 +17,12 @@ def test_options_take_the_types_of_their_defaults():
 
     assert parse("purchase_forecast", "in", "--cutoff", "2024-06-03").cutoff == date(2024, 6, 3)
     assert parse("sampled_conversion", "in", "--fraction", "0.5").fraction == 0.5
-    assert parse("resumable_weekly_backfill", "in", "--rebuild", "[(2024, 3)]").rebuild == [(2024, 3)]
+    backfill = parse("resumable_weekly_backfill", "in", "--rebuild", "[(2024, 3)]")
+    assert backfill.rebuild == [(2024, 3)]
 
 
-def test_runs_a_query_and_saves_json(spark, tmp_path, warehouse):
+def test_runs_a_query_and_saves_json(spark, tmp_path, warehouse, request):
+    request.addfinalizer(lambda: spark.conf.unset(cli.STATE_STORE_SETTING))
     data_dir = write_tables(tmp_path / "input", web_events=walk(1, "it's", "b"))
     cli.main(["step_conversion", data_dir, "--step", "it's", "--save-to", warehouse.root, "--json"])
     [row] = spark.read.json(warehouse.path("step_conversion_result")).collect()

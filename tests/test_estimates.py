@@ -3,7 +3,6 @@
 import itertools
 import math
 from collections import Counter, defaultdict
-from datetime import date, timedelta
 
 import pytest
 
@@ -11,7 +10,7 @@ from footfall.operators import conversion, sketches
 from footfall.queries import estimates
 from tests.builders import event, walk
 from tests.comparison import assert_same_rows
-from tests.plain_python import read_rows, routes, texts, timelines
+from tests.plain_python import periods, read_rows, routes, texts, timelines
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +18,6 @@ def events(data_dir):
     return read_rows(data_dir)
 
 
-def periods(time: int) -> dict[str, date | None]:
-    day = date(1970, 1, 1) + timedelta(milliseconds=time)
-    return {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1), "all": None}
-
-
 def hits_by_period(events: list[dict]) -> dict[tuple, list[tuple]]:
     """The (device, day) of each hit per grain, start of period and step."""
     found = defaultdict(list)
@@ -97,7 +91,8 @@ def test_frequent_values(spark, data_dir, events):
     keys = {param["key"] for row in events for param in row["event_params"] or [] if param} - {None}
     exact = Counter((key, text) for row in events for key in keys for _, text in texts(row, key))
     totals = Counter(key for key, _ in exact.elements())
-    for key, text, occurrences, total in estimates.approx_frequent_values(spark, data_dir).collect():
+    frequent = estimates.approx_frequent_values(spark, data_dir)
+    for key, text, occurrences, total in frequent.collect():
         count = exact.pop((key, text))
         assert total == totals[key] and count >= 0.005 * total
         assert abs(occurrences - count) <= 0.005 * total

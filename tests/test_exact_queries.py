@@ -14,6 +14,7 @@ BRUTE_FORCE = {
     "step_purchase_probability": plain_python.purchase_chances,
     "source_removal_effects": plain_python.removal_effects,
     "identity_stitching": plain_python.people,
+    "person_funnel_conversion": plain_python.person_conversion,
 }
 
 

@@ -13,13 +13,10 @@ def test_long_chain_and_hub_each_become_one_person(frame):
     hub = [event(0, 1, device, f"b{n}") for n in range(300) for device in ("kiosk", f"own{n}")]
     # A device named like an account, and devices that share only a blank account, stay alone.
     apart = [event(0, 1, "a1"), event(0, 1, "x", ""), event(0, 1, "y", ""), event(0, 1, "", "a1")]
-    people = identity.stitch(frame(chain + hub + apart)).groupBy(
-        "person_id", "device_count", "account_count"
-    )
-    assert_same_rows(
-        people.count(),
-        [("c000", 301, 300, 301), ("kiosk", 301, 300, 301), *((d, 1, 0, 1) for d in ("a1", "x", "y"))],
-    )
+    devices = identity.stitch(frame(chain + hub + apart))
+    people = devices.groupBy("person_id", "device_count", "account_count").count()
+    alone = [(device, 1, 0, 1) for device in ("a1", "x", "y")]
+    assert_same_rows(people, [("c000", 301, 300, 301), ("kiosk", 301, 300, 301), *alone])
 
 
 def test_chain_follows_very_long_walks_and_has_exact_zeros(frame):

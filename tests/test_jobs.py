@@ -37,7 +37,8 @@ def test_validation_stores_or_quarantines_every_event(spark, messy_dir, warehous
     clean = warehouse.read("events")
     judged = clean.withColumn("outcome", F.lit("clean")).union(warehouse.read("quarantine"))
     assert_same_rows(judged.drop("outcome"), read_events(spark, messy_dir))
-    assert_same_rows(judged.groupBy("outcome").count(), summary.groupBy("outcome").sum("event_count"))
+    summarized = summary.groupBy("outcome").sum("event_count")
+    assert_same_rows(judged.groupBy("outcome").count(), summarized)
     assert_same_rows(warehouse.read("sessions"), build_sessions(clean))
 
 
@@ -94,8 +95,9 @@ def test_upsert_resumes_and_rewrites_only_touched_sessions(frame, warehouse):
         ]
     )
     # The January event moves session 1 to week 1 of 2024, which the December event is in as well.
-    rows = delivered(1, [event("2024-06-04", 1, step="june"), event("2024-06-04", None, step="new")])
-    arrivals = frame(rows + delivered(2, [event("2024-01-02", 1, step="january")]), "event_deliveries")
+    first = [event("2024-06-04", 1, step="june"), event("2024-06-04", None, step="new")]
+    second = [event("2024-01-02", 1, step="january")]
+    arrivals = frame(delivered(1, first) + delivered(2, second), "event_deliveries")
     with stopped_before_writing("session_deliveries/commit=2"):
         deliveries.upsert_sessions(export, arrivals, warehouse)
 
@@ -114,11 +116,13 @@ def test_upsert_resumes_and_rewrites_only_touched_sessions(frame, warehouse):
 def test_restated_report_equals_a_rebuild_however_often_it_is_merged(frame, warehouse):
     stored = [event("2024-01-09", n, step=step) for n, step in enumerate(["a", "b", "c"])]
     late = [event("2024-01-02", 0, step="a"), event("2024-01-10", 1, step=None)]
-    rebuilt = conversion.count_steps(outcomes.session_outcomes(frame(stored + late)), ["year", "week"])
+    everything = outcomes.session_outcomes(frame(stored + late))
+    rebuilt = conversion.count_steps(everything, ["year", "week"])
     for _ in range(2):
         arrivals = frame(delivered(1, late), "event_deliveries")
         changes = deliveries.restate_conversion(frame(stored), arrivals, warehouse)
-        assert sorted(row.change_type for row in changes.collect()) == ["delete", "insert", "update"]
+        expected = [(1, "a", "insert"), (2, "a", "delete"), (2, "b", "update")]
+        assert_same_rows(changes.select("week", "step", "change_type"), expected)
         report = read_committed(warehouse, "weekly_conversion", ["year", "week", "step"])
         assert_same_rows(report, rebuilt)
 

@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from footfall.functions.dates import DAY_MS, epoch_ms
+from footfall.functions.dates import DAY_MS, MINUTE_MS, epoch_ms
 from footfall.models import anomalies, forecast, next_step, propensity, recommendations, segments
 from footfall.queries import predictions
 from tests.builders import event, ms, walk
@@ -53,7 +53,8 @@ class TestPropensity:
         assert all(0 < row.probability < 1 for row in scores)
 
     def test_beats_the_base_rate_and_reports_so(self, spark, shop_dir, warehouse):
-        scores = predictions.purchase_propensity(spark, shop_dir("sf0.01"), warehouse.root).toPandas()
+        data_dir = shop_dir("sf0.01")
+        scores = predictions.purchase_propensity(spark, data_dir, warehouse.root).toPandas()
         buyers, others = scores.purchased.sum(), (~scores.purchased).sum()
         auc = (scores.probability.rank()[scores.purchased].mean() - (buyers + 1) / 2) / others
         loss = -np.log(scores.probability.where(scores.purchased, 1 - scores.probability)).mean()
@@ -67,7 +68,8 @@ class TestPropensity:
         assert row.probability == 0.5
 
     def test_sees_neither_later_features_nor_later_purchases(self, frame):
-        rows = [event(CUTOFF - 9, step="a"), event(CUTOFF - 1, source="x"), event(CUTOFF, step="purchase")]
+        rows = [event(CUTOFF - 9, step="a"), event(CUTOFF - 1, source="x")]
+        rows.append(event(CUTOFF, step="purchase"))
         examples = propensity.training_examples(propensity.first_moments(frame(rows)), CUTOFF)
         [example] = examples.where("step IS NOT NULL").collect()
         assert (example.step, example.source, example.label) == ("a", None, 0)
@@ -89,8 +91,8 @@ class TestNextStep:
 
     def test_beats_always_predicting_an_exit(self, spark, shop_dir):
         scores = predictions.next_step_prediction(spark, shop_dir("sf0.01")).collect()
-        gains = [(row.predicted_next == row.actual_next) - (row.actual_next is None) for row in scores]
-        assert np.mean(gains) >= 0.04
+        accuracy = np.mean([row.predicted_next == row.actual_next for row in scores])
+        assert accuracy >= np.mean([row.actual_next is None for row in scores]) + 0.04
 
     def test_uses_the_previous_step_and_no_move_across_the_cutoff(self, frame, warehouse):
         past = [row for n in range(60) for row in walk(n, *("axb" if n % 2 else "cxd"))]
@@ -154,8 +156,8 @@ class TestForecast:
 
     def test_keeps_up_with_the_baseline(self, spark, shop_dir):
         rows = predictions.purchase_forecast(spark, shop_dir("sf0.1")).toPandas()
-        error, baseline_error = ((rows[n] - rows.actual).abs().sum() for n in ("forecast", "baseline"))
-        assert rows.actual.sum() >= 500 and error <= 1.2 * baseline_error
+        error = rows[["forecast", "baseline"]].sub(rows.actual, axis=0).abs().sum()
+        assert rows.actual.sum() >= 500 and error.forecast <= 1.2 * error.baseline
 
     def test_follows_a_trend_and_ignores_the_future(self, frame):
         start = ms("2024-11-04")
@@ -190,6 +192,15 @@ class TestRecommendations:
         picks = predictions.product_recommendations(spark, shop_dir("sf0.1")).collect()
         assert len({row[0] for row in picks if row.product in later[row[0]]}) > by_popularity
 
+    def test_follows_joint_purchases_and_ignores_the_future(self, frame, warehouse):
+        baskets = ["AB"] * 20 + ["C"] * 30 + ["A", "ABCD"]
+        past = [event(0, device=f"{b}{n}", product=list(b)) for n, b in enumerate(baskets)]
+        future = [event(CUTOFF, device=f"new{n}", product=["A", "D"]) for n in range(500)]
+        catalog = frame([{"product": name, "category": name} for name in "ABCD"], "product_catalog")
+        picks = recommendations.recommend_products(frame(past + future), catalog, CUTOFF, warehouse)
+        last_two = picks.where("user_pseudo_id IN ('A50', 'ABCD51')").drop("score")
+        assert_same_rows(last_two, [("A50", 1, "B"), ("A50", 2, "C"), ("A50", 3, "D")])
+
 
 class TestUnusualSessions:
     def test_ranks_by_score(self, spark, data_dir):
@@ -200,9 +211,11 @@ class TestUnusualSessions:
 
     def test_finds_planted_sessions_and_says_why(self, shop_dir, frame, warehouse):
         crawler = [event(CUTOFF + 100 * n, -1, page="/") for n in range(400)]
-        broken = [event(CUTOFF + 9**7 * n, -2, page="/") | {"event_name": "script_error"} for n in range(12)]
+        error = {"event_name": "script_error"}
+        broken = [event(CUTOFF + 80 * MINUTE_MS * n, -2, page="/") | error for n in range(12)]
         events = frame(read_rows(shop_dir("sf0.01")) + crawler + broken)
         ranked = anomalies.rank_unusual_sessions(events, warehouse).collect()
         reasons = {row.session_id: row.reason for row in ranked}
-        assert reasons[-1] in ("events_per_minute", "event_count") and reasons[-2] == "script_errors"
+        assert reasons[-1] in ("events_per_minute", "event_count")
+        assert reasons[-2] == "script_errors"
         assert len(reasons) < 100

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.functions import dates
+from footfall.functions import dates, relational
 from footfall.functions.dates import DAY_MS, HOUR_MS
 from footfall.operators import paths, timeline
 from footfall.operators.events import HIT_ORDER, step_hits
@@ -50,6 +50,15 @@ def test_with_running_equals_one_window_per_session(hits):
     assert_same_rows(timeline.with_running(hits, [SESSION], HIT_ORDER, measures), expected)
 
 
+def test_salted_join_equals_a_plain_one(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(relational, "BUSIEST_KEYS", 20)
+    monkeypatch.setattr(relational, "ROWS_PER_LANE", 3)
+    rows = read_events(spark, messy_dir).select(SESSION, TIME).repartition(5)
+    facts = rows.where(F.col(TIME) > 0).groupBy(SESSION).count()
+    expected = relational.join_null_safe(rows, facts, [SESSION], "left")
+    assert_same_rows(relational.join_salted(rows, facts, [SESSION]), expected)
+
+
 def test_unfolding_numbers_every_copy_once(spark):
     folded = spark.sql("VALUES ('none', 0L), ('one', 1L), ('many', 250001L) AS rows(name, copies)")
     summary = (
@@ -79,7 +88,8 @@ def test_thinning_a_long_history_keeps_every_earliest_match(frame):
 
     assert thinned.keys() == whole.keys() and max(map(len, thinned.values())) < 70
     for session, sequence in itertools.product(whole, itertools.product("abcd", repeat=4)):
-        assert earliest_match(thinned[session], sequence) == earliest_match(whole[session], sequence)
+        expected = earliest_match(whole[session], sequence)
+        assert earliest_match(thinned[session], sequence) == expected
 
 
 @pytest.mark.parametrize("count", [2, 10])

@@ -25,7 +25,8 @@ def load(spark, frame, warehouse):
 
     def load_with(*without: str, **columns: str):
         replaced = {name: F.expr(expression) for name, expression in columns.items()}
-        warehouse.replace("export", frame([event(5, amount=7)]).withColumns(replaced).drop(*without))
+        export = frame([event(5, amount=7)]).withColumns(replaced).drop(*without)
+        warehouse.replace("export", export)
         return load_export(spark, warehouse.path("export"))
 
     return load_with
@@ -55,7 +56,7 @@ def test_export_with_a_missing_field_is_refused(load):
     [
         ("event_timestamp", {"event_timestamp": "'soon'"}),
         ("session_id", {"session_id": "1.5D"}),
-        ("int_value", {"event_params": amount_param("'string_value', '', 'int_value', 3000000000")}),
+        ("int_value", {"event_params": amount_param(f"'string_value', '', 'int_value', {2**31}")}),
     ],
 )
 def test_value_that_does_not_fit_fails_the_load(load, field, columns):
@@ -73,7 +74,8 @@ def test_json_records_round_trip_with_their_nulls(spark, data_dir):
     expected = run_sql(statements()["revenue_by_product_week"], data_dir)
     assert_same_table(records.drop("record"), expected)
     for *values, line in records.collect():
-        assert list(json.loads(line).items()) == list(zip(expected.column_names, values, strict=True))
+        fields = json.loads(line)
+        assert list(fields) == expected.column_names and list(fields.values()) == values
 
 
 def test_unfinished_commit_is_invisible_and_can_be_written_again(spark, warehouse):
@@ -95,7 +97,8 @@ def test_keyed_table_applies_changes_across_snapshots(spark, warehouse, monkeypa
         table.merge(commit, rows, delete_where=F.col("n") == 0)
     assert dict(table.read(before=3).collect()) == {"a": 2, None: 3}
     assert_same_rows(table.read(), [(None, 3), ("c", 4), ("b", 5)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"commit=3", "commit=4"}
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"commit=3", "commit=4"}
 
 
 def test_scratch_space_on_a_cluster_must_be_configured():

@@ -27,7 +27,7 @@ LAST_WRITES = {
 
 
 @pytest.mark.parametrize(("name", "last_write"), LAST_WRITES.items())
-def test_stream_survives_a_failure_in_its_second_batch(spark, tmp_path, warehouse, name, last_write):
+def test_stream_survives_a_failed_second_batch(spark, tmp_path, warehouse, name, last_write):
     tables = messy_shop.tables(seed=1)
     events = tables.pop("web_events")
     deliveries = sorted(tables.pop("event_deliveries"), key=lambda row: row["delivery_no"])

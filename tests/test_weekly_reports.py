@@ -2,6 +2,7 @@
 
 import pytest
 
+from footfall.functions import relational
 from footfall.operators import conversion, outcomes, revenue, sessions
 from footfall.operators.events import unnest_params
 from tests.builders import event, walk
@@ -84,7 +85,7 @@ def test_sessions_keep_their_first_week_and_glue_purchases(events):
 def test_sessions_beyond_the_broadcast_come_out_the_same(events, monkeypatch):
     builders = (sessions.build_sessions, sessions.step_paths)
     expected = [build(events).collect() for build in builders]
-    monkeypatch.setattr(sessions, "_BUSIEST_SESSIONS", 1)
+    monkeypatch.setattr(relational, "BUSIEST_KEYS", 1)
     for build, rows in zip(builders, expected, strict=True):
         assert_same_rows(build(events), rows)
 
