@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many of the busiest keys get special treatment. This bounds a broadcast and never affects a
-# result. Every other key holds less than a ten-thousandth of the rows, and takes the ordinary path.
+# A key is busy if it has more than BUSY_ROWS rows, and up to BUSIEST_KEYS of those are broadcast
+# for special treatment. Any others hold under a ten-thousandth of the rows each and take the
+# ordinary path, so neither number affects a result.
+BUSY_ROWS = 1_000
 BUSIEST_KEYS = 10_000
 
 ROWS_PER_LANE = 250_000
@@ -28,9 +30,10 @@ def join_null_safe(
 
 
 def busiest_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The keys with the most ``rows``, with any further aggregates, marked for broadcast."""
+    """The busiest keys with their number of ``rows`` and any aggregates, marked for broadcast."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *aggregates)
-    return F.broadcast(sizes.orderBy(F.desc("rows"), *keys).limit(BUSIEST_KEYS))
+    busy = sizes.where(F.col("rows") > BUSY_ROWS)
+    return F.broadcast(busy.orderBy(F.desc("rows"), *keys).limit(BUSIEST_KEYS))
 
 
 def join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,7 +73,9 @@ def training_examples(sessions: DataFrame, cutoff_ms: int) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     prior = sessions.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS weight")
-    return materialize(seen.unionByName(prior, allowMissingColumns=True))
+    # Sorting fixes the order of summation, so that equal data gives an equal model.
+    examples = seen.unionByName(prior, allowMissingColumns=True).orderBy(*FEATURES, "label")
+    return materialize(examples)
 
 
 def train(examples: DataFrame) -> PipelineModel:

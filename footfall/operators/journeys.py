@@ -11,25 +11,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DAY_MS, HOUR_MS, time_bucket
+from footfall.functions.relational import BUSY_ROWS
 from footfall.operators.events import HIT_ORDER
 from footfall.operators.timeline import fold_copies
 from footfall.sources.scratch import materialize
 
-# Up to this many hits are collected into a list as they are.
-SHORT_HISTORY = 2_000
 
-
-def long_histories(hits: DataFrame, owner: str, short: int = SHORT_HISTORY) -> DataFrame:
+def long_histories(hits: DataFrame, owner: str, short: int) -> DataFrame:
     """The owners with more than ``short`` hits, and that ``length``."""
     lengths = hits.groupBy(owner).agg(F.count("*").alias("length"))
     return materialize(lengths.where(F.col("length") > short))
 
 
-def journeys(hits: DataFrame, owner: str, depth: int, short: int = SHORT_HISTORY) -> DataFrame:
+def journeys(hits: DataFrame, owner: str, depth: int, short: int = BUSY_ROWS) -> DataFrame:
     """One row per owner with its sorted ``hits``, a list of structs of ``HIT_ORDER``.
 
     Any sequence of up to ``depth`` steps has the same earliest match in that list as among all of
-    the owner's hits. ``hits`` is read three times, so it should be a stored table.
+    the owner's hits. Histories of up to ``short`` hits are listed as they are. ``hits`` is read
+    three times, so it should be a stored table.
     """
     busy = long_histories(hits, owner, short)
     if not busy.isEmpty():

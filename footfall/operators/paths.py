@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.relational import BUSY_ROWS
 from footfall.operators.events import HIT_ORDER, step_hits
-from footfall.operators.journeys import SHORT_HISTORY, journeys, long_histories
+from footfall.operators.journeys import journeys, long_histories
 from footfall.operators.timeline import collect_in_order, fold_copies, moves, with_next
 from footfall.schema import SESSION, TIME
 from footfall.sources.scratch import materialize
@@ -74,7 +75,7 @@ def _median_gap(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def top_routes(events: DataFrame, count: int = 50, short: int = SHORT_HISTORY) -> DataFrame:
+def top_routes(events: DataFrame, count: int = 50, short: int = BUSY_ROWS) -> DataFrame:
     """The most common whole routes, with immediate repeats of a step collapsed.
 
     Ties go to the shorter route, then to the one that sorts first. Routes longer than ``short`` are

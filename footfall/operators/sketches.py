@@ -19,8 +19,13 @@ from footfall.sources.scratch import materialize
 # Distinct-count sketches have 2**14 slots, for a standard error of about 0.8%.
 _LOG_SLOTS = 14
 
-# Quantiles are read off a grid of this many ranks, each accurate to a tenth of its spacing.
-_GRID = 1_000
+# Quantiles are read off a grid of this many ranks, each accurate to half its spacing. Together that
+# is off by at most 0.2% in rank.
+_GRID = 500
+
+# Every scan task yields a large sketch for a common key, and one task merges them. Giving the scan
+# at most this many tasks keeps that merge from growing with the data.
+_SCAN_TASKS = 10_000
 
 
 def weekly_step_users(events: DataFrame) -> DataFrame:
@@ -67,6 +72,7 @@ def step_overlap(events: DataFrame) -> DataFrame:
     audiences = materialize(
         unnest_params(events.where(F.isnotnull(DEVICE)))
         .where(text_of("step").isNotNull())
+        .coalesce(_SCAN_TASKS)
         .groupBy(F.col("string_value").alias("step"))
         .agg(F.theta_sketch_agg(F.xxhash64(DEVICE), _LOG_SLOTS).alias("sketch"))
     )
@@ -93,7 +99,7 @@ def dwell_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     only the others are sketched; a rank is then looked up among the zeros or in the sketch.
     """
     positive = F.when(F.col("gap_ms") > 0, F.col("gap_ms"))
-    grid = F.expr(f"array({', '.join(f'{rank / _GRID}D' for rank in range(_GRID + 1))})")
+    grid = F.expr(f"array{tuple(rank / _GRID for rank in range(_GRID + 1))}")
     summaries = (
         step_moves(events)
         .where(F.isnotnull("gap_ms"))
@@ -101,7 +107,7 @@ def dwell_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
         .agg(
             F.sum("moves").alias("dwell_count"),
             F.count(positive).alias("sketched"),
-            F.percentile_approx(positive, grid, 10 * _GRID).alias("grid"),
+            F.percentile_approx(positive, grid, 2 * _GRID).alias("grid"),
         )
     )
 
@@ -124,6 +130,7 @@ def frequent_values(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (
         unnest_params(events)
         .where(F.isnotnull("key") & F.isnotnull("string_value"))
+        .coalesce(_SCAN_TASKS)
         .groupBy("key")
         .agg(sketch.alias("top"), F.count("*").alias("key_total"))
         .select("key", F.inline("top").alias("string_value", "occurrences"), "key_total")

@@ -1,13 +1,13 @@
 """Backfilling the session table into one folder per year and week, resumably."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.relational import join_null_safe
 from footfall.operators.sessions import build_sessions
-from footfall.schema import SESSION
+from footfall.schema import SESSION, bigint_schema
 from footfall.sources.commits import KeyedTable
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
@@ -17,7 +17,9 @@ Week = tuple[int | None, int | None]
 
 TABLE = "weekly_sessions"
 
+_STAGING = "weekly_staging"
 _WEEK = ("year", "week")
+_MANIFEST_SCHEMA = bigint_schema(*_WEEK, "sessions", "product_sessions", "amount")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -30,11 +32,15 @@ def backfill_sessions(
     """Write the weeks that are unfinished or named in ``rebuild``, and return the manifest.
 
     A week is finished once the manifest lists it, which happens after its folder is written.
-    Sessions always come from all events, since any earlier event decides a session's week.
+    Sessions come from all events, since any earlier event decides a session's week. They are staged
+    first, so a run that resumes reads no events at all.
     """
-    sessions = materialize(
-        build_sessions(events).hint("rebalance", *_WEEK).sortWithinPartitions(*_WEEK)
-    )
+    manifest = KeyedTable(warehouse, "weekly_manifest", _MANIFEST_SCHEMA, _WEEK)
+    kept = _weeks_of(manifest.read()) - set(rebuild)
+    sessions = None if rebuild else _left_over(warehouse, kept)
+    if sessions is None:
+        by_week = build_sessions(events).hint("rebalance", *_WEEK).sortWithinPartitions(*_WEEK)
+        sessions = warehouse.replace(_STAGING, by_week)
     entries = materialize(
         sessions.groupBy(*_WEEK).agg(
             F.count("*").alias("sessions"),
@@ -42,8 +48,7 @@ def backfill_sessions(
             F.sum("amount").alias("amount"),
         )
     )
-    manifest = KeyedTable(warehouse, "weekly_manifest", entries.schema, _WEEK)
-    kept, occupied = _weeks_of(manifest.read()) - set(rebuild), _weeks_of(entries)
+    occupied = _weeks_of(entries)
     if manifest.next_commit() > 0:
         stored = warehouse.read(TABLE, sessions.schema)
         _refuse_split_moves(stored, sessions, kept)
@@ -63,6 +68,14 @@ def backfill_sessions(
     return manifest.read()
 
 
+def _left_over(warehouse: Warehouse, finished: set[Week]) -> DataFrame | None:
+    """The sessions that an earlier run staged, if it stopped before finishing all their weeks."""
+    if not warehouse.has(_STAGING):
+        return None
+    staged = warehouse.read(_STAGING)
+    return staged if _weeks_of(staged) - finished else None
+
+
 def _refuse_split_moves(stored: DataFrame, sessions: DataFrame, kept: Collection[Week]) -> None:
     """Fail if new events moved a session between a week being written and one being kept.
 
@@ -92,6 +105,6 @@ def _is_among(weeks: Collection[Week]) -> Column:
     return condition
 
 
-def _folder(week: Sequence[int | None]) -> str:
+def _folder(week: Week) -> str:
     year, number = (_NULL_FOLDER if part is None else part for part in week)
     return f"{TABLE}/year={year}/week={number}"

@@ -1,14 +1,15 @@
 """Bringing stored tables up to date with the deliveries that follow the first export.
 
-The export is commit 0, and each delivery becomes the next commit. Its entry in the log is written
-last, so a run that stops continues with the first delivery that has none.
+The export is read by the first run only, and becomes commit 0. Each delivery becomes the next
+commit. Its entry in the log is written last, so a run that stops continues with the first delivery
+that has none. A delivery must be complete when it is first seen.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from footfall.functions.dates import iso_week
 from footfall.functions.params import param_count
@@ -20,7 +21,14 @@ from footfall.operators.sessions import (
     session_params,
     trim_busiest,
 )
-from footfall.schema import ACCOUNT, EVENT_COLUMNS, EVENT_SCHEMA, REPORTED_SLOTS, SESSION
+from footfall.schema import (
+    ACCOUNT,
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
+    REPORTED_SLOTS,
+    SESSION,
+    bigint_schema,
+)
 from footfall.sources.commits import AppendTable, KeyedTable
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
@@ -42,8 +50,7 @@ class DeliveryLog:
     """One row per applied delivery: ``delivery_no``, ``received`` and further named counts."""
 
     def __init__(self, warehouse: Warehouse, name: str, *counts: str):
-        columns = ("delivery_no", "received", *counts)
-        schema = StructType([StructField(column, LongType()) for column in columns])
+        schema = bigint_schema("delivery_no", "received", *counts)
         self._spark = warehouse.spark
         self._table = AppendTable(warehouse, name, schema)
 
@@ -161,10 +168,13 @@ def restate_conversion(export: DataFrame, deliveries: DataFrame, warehouse: Ware
     which holds the new figures rather than differences, so applying it twice does no harm.
     """
     week = ["year", "week"]
-    slices = materialize(outcomes.slice_outcomes(export))
+    if not warehouse.has("exported_outcomes"):
+        warehouse.replace("exported_outcomes", outcomes.slice_outcomes(export))
+    slices = warehouse.read("exported_outcomes")
     published = conversion.count_steps(first_slices(slices), week)
     report = KeyedTable(warehouse, "weekly_conversion", published.schema, [*week, "step"])
-    report.merge(0, published)
+    if report.next_commit() == 0:
+        report.merge(0, published)
 
     before = _of_sessions(slices, deliveries)
     after = outcomes.merge_slice_outcomes(before, outcomes.slice_outcomes(deliveries))

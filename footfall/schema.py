@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -69,3 +70,8 @@ RATE_SCHEMA = (
     .add("usd_rate", DecimalType(12, 6))
     .add("published_at", TimestampType())
 )
+
+
+def bigint_schema(*names: str) -> StructType:
+    """The schema of a log or manifest whose columns are all whole numbers."""
+    return StructType([StructField(name, LongType()) for name in names])

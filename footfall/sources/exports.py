@@ -19,16 +19,17 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 def load_export(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet file, folder or glob as events, accepting no loss.
 
-    A missing field raises ValueError at once. A value that does not fit its type fails the job
-    that reads it, whether or not the session is in ANSI mode.
+    Raises ValueError for a missing field or a value that does not fit its type. Both are checked
+    here and now, so that a bad export is refused before it can replace a good table. The files must
+    share one schema.
     """
     export = spark.read.parquet(location)
     _require_event_fields(export)
     if export.select(*EVENT_COLUMNS).schema.simpleString() == EVENT_SCHEMA.simpleString():
         return spark.read.schema(EVENT_SCHEMA).parquet(location).select(*EVENT_COLUMNS)
-    unfit = first_unfit_field(export)
-    complaint = F.concat(F.lit("A value does not fit the type of "), unfit)
-    return conform(export.where(F.assert_true(unfit.isNull(), complaint).isNull()))
+    if unfit := export.select(first_unfit_field(export).alias("field")).dropna().first():
+        raise ValueError(f"A value in the export does not fit the type of {unfit['field']}")
+    return conform(export)
 
 
 def conform(export: DataFrame, *keep: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.sources.filesystem import finished_folders
 from footfall.sources.scratch import fresh_location
 
 
@@ -25,6 +26,10 @@ class Warehouse:
         """Location of a table."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been written to the end."""
+        return name in finished_folders(self.spark, self.root)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a Parquet table."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -6,18 +6,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.dates import DAY_MS, utc_date
-from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA, TIME
-from footfall.sources.commits import AppendTable
+from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA, TIME, bigint_schema
+from footfall.sources.commits import AppendTable, KeyedTable
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.runner import run
+from footfall.streaming.runner import cached, run
 
 ROUTES = ("on_time", "late", "invalid")
 
-_LOG_COLUMNS = ("delivery_no", "watermark_ms", "newest_ms", *ROUTES)
-_LOG_SCHEMA = StructType([StructField(name, LongType()) for name in _LOG_COLUMNS])
+_LOG_SCHEMA = bigint_schema("delivery_no", "watermark_ms", "newest_ms", *ROUTES)
 
 
 def append_events(
@@ -77,7 +76,7 @@ def route_by_lateness(
     timely = AppendTable(warehouse, "timely_events", deliveries.schema)
     with_reason = StructType([*deliveries.schema, StructField("reason", StringType())])
     queued = AppendTable(warehouse, "correction_queue", with_reason)
-    log = AppendTable(warehouse, "routing_log", _LOG_SCHEMA)
+    log = KeyedTable(warehouse, "routing_log", _LOG_SCHEMA, ["delivery_no"])
     valid_ms = F.when(F.col(TIME) <= F.unix_millis("received_at"), F.col(TIME))
     reason = (
         F.when(valid_ms.isNull(), "invalid")
@@ -86,35 +85,37 @@ def route_by_lateness(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        logged = log.read(before=batch_id)
         arriving = batch.groupBy("delivery_no").agg(F.max(valid_ms).alias("newest_ms"))
-        watermarks = _watermarks(log.read(before=batch_id), arriving, allowed_ms)
-        routed = batch.join(F.broadcast(watermarks), "delivery_no").withColumn("reason", reason)
-        routed.persist()
-        try:
+        watermarks = F.broadcast(_watermarks(logged, arriving, allowed_ms))
+        with cached(batch.join(watermarks, "delivery_no").withColumn("reason", reason)) as routed:
             timely.write(batch_id, routed.where(F.col("reason") == "on_time"))
             queued.write(batch_id, routed.where(F.col("reason") != "on_time"))
-            tally = routed.groupBy("delivery_no", "watermark_ms").agg(
-                F.max(valid_ms).alias("newest_ms"),
-                *(F.count_if(F.col("reason") == name).alias(name) for name in ROUTES),
-            )
-            log.write(batch_id, tally)
-        finally:
-            routed.unpersist()
+            log.merge(batch_id, _add_to_log(logged, routed.withColumn("newest_ms", valid_ms)))
 
     run(deliveries.writeStream.foreachBatch(route), warehouse, "routing_log", interval)
-    by_delivery = log.read().groupBy("delivery_no", "watermark_ms")
-    return by_delivery.agg(*(F.sum(name).alias(name) for name in ROUTES))
+    return log.read().drop("newest_ms")
 
 
-def _watermarks(routed: DataFrame, arriving: DataFrame, allowed_ms: int) -> DataFrame:
-    """Each delivery's ``watermark_ms``, from the ``newest_ms`` of the routed and arriving ones."""
-    highest = routed.agg(F.max("delivery_no")).first()[0]
+def _add_to_log(logged: DataFrame, routed: DataFrame) -> DataFrame:
+    """The log with the routed rows counted in. A delivery may span several micro-batches."""
+    ones = {name: (F.col("reason") == name).cast("long") for name in ROUTES}
+    return (
+        logged.union(routed.withColumns(ones).select(*logged.columns))
+        .groupBy("delivery_no", "watermark_ms")
+        .agg(F.max("newest_ms").alias("newest_ms"), *(F.sum(name).alias(name) for name in ROUTES))
+    )
+
+
+def _watermarks(logged: DataFrame, arriving: DataFrame, allowed_ms: int) -> DataFrame:
+    """Each delivery's ``watermark_ms``, from the ``newest_ms`` of the logged and arriving ones."""
+    highest = logged.agg(F.max("delivery_no")).first()[0]
     if highest is not None and not arriving.where(F.col("delivery_no") < highest).isEmpty():
         raise ValueError(f"A lower-numbered delivery arrived after delivery {highest} was routed")
-    # One row per delivery, so a single partition is enough.
+    # One row per delivery, which is small enough for one partition and for a broadcast.
     lower = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        arriving.unionByName(routed.select(*arriving.columns))
+        arriving.unionByName(logged.select(*arriving.columns))
         .groupBy("delivery_no")
         .agg(F.max("newest_ms").alias("newest_ms"))
         .select("delivery_no", (F.max("newest_ms").over(lower) - allowed_ms).alias("watermark_ms"))

@@ -12,7 +12,7 @@ from footfall.operators.outcomes import slice_outcomes
 from footfall.schema import SESSION, TIME
 from footfall.sources.commits import KeyedTable
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.runner import maintain_aggregate, run
+from footfall.streaming.runner import cached, maintain_aggregate, run
 
 
 def funnel_conversion(
@@ -29,9 +29,8 @@ def funnel_conversion(
     schema = conversion.week_number_conversion(counted.read(before=0)).schema
     report = KeyedTable(warehouse, "live_conversion", schema, ["step", "week"])
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
             old = join_null_safe(counted.read(before=batch_id), changed, [SESSION], "left_semi")
             # A slice that did not change cannot overtake the counted one. On a tie both are the
             # same slice, and the changed version is the current one.
@@ -45,8 +44,6 @@ def funnel_conversion(
                 .select("*", conversion_rate())
             )
             report.merge(batch_id, revised, delete_where=F.col("total") == 0)
-        finally:
-            changed.unpersist()
 
     writer = slices.writeStream.outputMode("update").foreachBatch(update)
     run(writer, warehouse, "live_conversion", interval)
@@ -76,7 +73,7 @@ def step_traffic(
 ) -> DataFrame:
     """Keep the hits per step in sliding windows current: by default a day, every six hours."""
     keys = ["window_start_ms", "step"]
-    # Windows are cut from the integer: a wrong clock could overflow a timestamp and end the stream.
+    # Cut from the integer, as a wrong clock could overflow a timestamp and end the stream.
     starts = [(time_bucket(slide_ms) - back) * slide_ms for back in range(slides_per_window)]
     windows = (
         unnest_params(dated(events))

@@ -1,6 +1,7 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +21,15 @@ def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str
         query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep part of a micro-batch at hand for several writes. A lost block is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def maintain_aggregate(
     aggregate: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], interval: str | None
 ) -> DataFrame:

@@ -8,9 +8,9 @@ from footfall.operators.events import int_of, step_hits, text_of
 from footfall.operators.sessions import last_text, summarize_whole_sessions
 from footfall.operators.visitors import VISIT_GAP_MS, active_spans, number_visits
 from footfall.schema import DEVICE, SESSION, TIME
-from footfall.sources.commits import AppendTable, KeyedTable
+from footfall.sources.commits import KeyedTable
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.runner import maintain_aggregate, run
+from footfall.streaming.runner import cached, maintain_aggregate, run
 
 
 def live_sessions(
@@ -39,30 +39,34 @@ def live_visits(
     visits = KeyedTable(warehouse, "live_visits", schema, [DEVICE, "start_ms"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spans = active_spans(batch, gap_ms).drop("period")
-        stored = visits.read(before=batch_id).join(spans, DEVICE, "left_semi")
-        both = spans.unionByName(stored.withColumn("stored_as", F.col("start_ms")), True)
-        grown = (
-            number_visits(both, gap_ms)
-            .groupBy(DEVICE, "visit_no")
-            .agg(
-                F.min("start_ms").alias("new_start"),
-                F.max("end_ms").alias("end_ms"),
-                F.sum("event_count").alias("event_count"),
-                F.collect_list("stored_as").alias("old_starts"),
-                F.bool_or(F.isnull("stored_as")).alias("has_grown"),
-            )
-            .where("has_grown")
-        )
-        starts = F.array_union("old_starts", F.array("new_start"))
-        changes = grown.withColumn("start_ms", F.explode(starts))
-        visits.merge(batch_id, changes, delete_where=F.col("start_ms") != F.col("new_start"))
+        with cached(active_spans(batch, gap_ms).drop("period")) as spans:
+            stored = visits.read(before=batch_id).join(spans, DEVICE, "left_semi")
+            visits.merge(batch_id, _extend(stored, spans, gap_ms), delete_where=F.col("absorbed"))
 
     writer = events.select(DEVICE, TIME).writeStream.foreachBatch(update)
     run(writer, warehouse, "live_visits", interval)
     return visits.read()
 
 
+def _extend(stored: DataFrame, spans: DataFrame, gap_ms: int) -> DataFrame:
+    """The visits that new spans create or grow, and the stored ones they have ``absorbed``."""
+    stored = stored.withColumn("stored_as", F.col("start_ms"))
+    return (
+        number_visits(stored.unionByName(spans, allowMissingColumns=True), gap_ms)
+        .groupBy(DEVICE, "visit_no")
+        .agg(
+            F.min("start_ms").alias("new_start"),
+            F.max("end_ms").alias("end_ms"),
+            F.sum("event_count").alias("event_count"),
+            F.collect_list("stored_as").alias("old_starts"),
+            F.bool_or(F.isnull("stored_as")).alias("has_grown"),
+        )
+        .where("has_grown")
+        .withColumn("start_ms", F.explode(F.array_union("old_starts", F.array("new_start"))))
+        .withColumn("absorbed", F.col("start_ms") != F.col("new_start"))
+    )
+
+
 def checkout_outcomes(
     events: DataFrame,
     warehouse: Warehouse,
@@ -75,15 +79,16 @@ def checkout_outcomes(
     come. Both are kept in a table, and a batch revisits only the periods that it adds to.
     """
     hits = step_hits(events).where(F.col("step").isin("checkout", "purchase")).drop("param_pos")
-    seen = AppendTable(warehouse, "checkouts_and_purchases", hits.schema)
+    seen = KeyedTable(warehouse, "checkouts_and_purchases", hits.schema, hits.columns)
     schema = _match_checkouts(_by_period(hits, patience_ms), patience_ms).schema
     outcomes = KeyedTable(warehouse, "checkout_outcomes", schema, [SESSION, "checkout_ms"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = _by_period(seen.write(batch_id, batch.distinct()), patience_ms)
-        known = _by_period(seen.read(before=batch_id + 1), patience_ms)
-        affected = known.join(new, [SESSION, "period"], "left_semi").distinct()
-        outcomes.merge(batch_id, _match_checkouts(affected, patience_ms))
+        with cached(batch.distinct()) as new:
+            seen.merge(batch_id, new)
+            known = _by_period(seen.read(before=batch_id + 1), patience_ms)
+            affected = known.join(_by_period(new, patience_ms), [SESSION, "period"], "left_semi")
+            outcomes.merge(batch_id, _match_checkouts(affected, patience_ms))
 
     run(hits.writeStream.foreachBatch(update), warehouse, "checkout_outcomes", interval)
     return outcomes.read()

@@ -2,8 +2,8 @@
 
 Times tie and sit exactly on the edges of hours, weeks, years and every window that a query uses.
 Each column and each level of the parameter list has nulls, some sessions are wholly undated, rows
-repeat, and one session and device holds a third of everything. All of it, the garbled text
-included, is made up for the tests.
+repeat, and one session and device holds a third of everything, enough to count as busy. All of
+it, the garbled text included, is made up for the tests.
 """
 
 import random
@@ -48,7 +48,7 @@ _FUNNELS = {
 }
 
 
-def tables(seed: int = 0, size: int = 1500) -> dict[str, list[dict]]:
+def tables(seed: int = 0, size: int = 4000) -> dict[str, list[dict]]:
     """The rows of every input table."""
     rng = random.Random(seed)
     events = _events(rng, size) + _bursts()
@@ -77,15 +77,15 @@ def tables(seed: int = 0, size: int = 1500) -> dict[str, list[dict]]:
 def _events(rng: random.Random, count: int) -> list[dict]:
     rows = []
     for _ in range(count):
-        session = 0 if rng.random() < 1 / 3 else rng.randrange(-3, 200)
+        session = 0 if rng.random() < 1 / 3 else rng.randrange(-3, 800)
         at_home = session != 0 and rng.random() < 0.9
         day = _DAYS[session % len(_DAYS)] if at_home else rng.choice(_DAYS)
-        device = session % 60 if rng.random() < 0.95 else rng.randrange(60)
+        device = session % 240 if rng.random() < 0.95 else rng.randrange(240)
         row = {
             "event_timestamp": ms(day) + rng.choice(_OFFSETS) + rng.choice([0, 0, 0, 0, 1, -1]),
             "event_name": rng.choice(["funnel_step", "purchase", ""]),
             "event_params": [_param(rng) for _ in range(rng.choice([0, 1, 1, 2, 3, 6]))],
-            "user_id": rng.choice([None] * 30 + ["", f"d{rng.randrange(40)}"]),
+            "user_id": rng.choice([None] * 30 + ["", f"d{rng.randrange(100)}"]),
             "user_pseudo_id": "" if device == 1 else f"d{device}",
             "session_id": session,
         }

@@ -102,7 +102,7 @@ def test_frequent_values(spark, data_dir, events):
 def test_frequent_value_is_found_among_many_rare_ones(frame):
     pages = [f"/{n}" if n % 100 else "/home" for n in range(50_000)]
     rows = frame([event(0, page=pages[start : start + 50]) for start in range(0, len(pages), 50)])
-    [(_, page, occurrences, total)] = sketches.frequent_values(rows).collect()
+    [(_, page, occurrences, total)] = sketches.frequent_values(rows.repartition(7)).collect()
     assert (page, total) == ("/home", 50_000) and occurrences == pytest.approx(500, abs=250)
 
 

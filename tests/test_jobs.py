@@ -144,7 +144,8 @@ class TestBackfill:
             backfill.backfill_sessions(frame(self.EVENTS), warehouse, weeks_per_write=2)
         before = data_files(warehouse, backfill.TABLE)
 
-        assert backfill.backfill_sessions(frame(self.EVENTS), warehouse).count() == 4
+        # The staged sessions are enough to go on with, so no events are needed.
+        assert backfill.backfill_sessions(frame([]), warehouse).count() == 4
 
         untouched = before & data_files(warehouse, backfill.TABLE)
         assert {file.split("/")[1] for file in untouched} == {"week=1", "week=2"}

@@ -51,6 +51,7 @@ def test_with_running_equals_one_window_per_session(hits):
 
 
 def test_salted_join_equals_a_plain_one(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(relational, "BUSY_ROWS", 0)
     monkeypatch.setattr(relational, "BUSIEST_KEYS", 20)
     monkeypatch.setattr(relational, "ROWS_PER_LANE", 3)
     rows = read_events(spark, messy_dir).select(SESSION, TIME).repartition(5)

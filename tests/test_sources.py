@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from footfall.queries.revenue import json_records
@@ -60,8 +59,8 @@ def test_export_with_a_missing_field_is_refused(load):
     ],
 )
 def test_value_that_does_not_fit_fails_the_load(load, field, columns):
-    with pytest.raises(SparkRuntimeException, match=f"does not fit the type of {field}"):
-        load(**columns).collect()
+    with pytest.raises(ValueError, match=f"does not fit the type of {field}"):
+        load(**columns)
 
 
 def test_preview_shows_ten_stored_events(spark, messy_dir):

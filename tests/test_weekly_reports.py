@@ -82,10 +82,12 @@ def test_sessions_keep_their_first_week_and_glue_purchases(events):
     )
 
 
-def test_sessions_beyond_the_broadcast_come_out_the_same(events, monkeypatch):
+@pytest.mark.parametrize("broadcast", [4, 100])
+def test_trimming_busy_sessions_early_changes_nothing(events, monkeypatch, broadcast):
     builders = (sessions.build_sessions, sessions.step_paths)
     expected = [build(events).collect() for build in builders]
-    monkeypatch.setattr(relational, "BUSIEST_KEYS", 1)
+    monkeypatch.setattr(relational, "BUSY_ROWS", 0)
+    monkeypatch.setattr(relational, "BUSIEST_KEYS", broadcast)
     for build, rows in zip(builders, expected, strict=True):
         assert_same_rows(build(events), rows)
 
