@@ -36,7 +36,7 @@ def hits_in_context(events: DataFrame) -> DataFrame:
     """Every hit with its ``hit_no``, the ``previous`` step, and ``actual_next`` at ``next_ms``."""
     here = F.struct(*HIT_ORDER)
     around = {"earlier": sum_before("copies"), "behind": max_before(here), "ahead": min_after(here)}
-    placed = with_running(fold_copies(step_hits(events)), [SESSION], HIT_ORDER, around)
+    placed = with_running(fold_copies(step_hits(events)), SESSION, HIT_ORDER, around)
     copy = F.col("copy")
     behind = F.when(copy == 0, F.col("behind")).otherwise(here)
     ahead = F.when(copy == F.col("copies") - 1, F.col("ahead")).otherwise(here)

@@ -89,7 +89,7 @@ def _look_inside(touches: DataFrame, edges: DataFrame) -> DataFrame:
     touch = F.when(F.col("edge") == _TOUCH, F.struct(TIME, "param_pos", "source"))
     timeline = with_running(
         touches.unionByName(edges, allowMissingColumns=True),
-        [DEVICE],
+        DEVICE,
         _ORDER,
         {"seen": sum_before("touches"), "behind": max_before(touch), "ahead": min_after(touch)},
     )
@@ -122,7 +122,7 @@ def _equal_shares(touches: DataFrame, windows: DataFrame) -> DataFrame:
     )
     timeline = with_running(
         touches.unionByName(changes, allowMissingColumns=True),
-        [DEVICE],
+        DEVICE,
         _ORDER,
         {name: sum_before(name) for name in measures},
     )

@@ -124,7 +124,7 @@ def abandoned_checkouts(events: DataFrame, recovery_days: int = 7) -> DataFrame:
     # Purchases sort before the checkouts of their millisecond, so "after" means strictly later.
     later = {"next_purchase": min_after(F.when(~is_checkout, F.struct(TIME, SESSION)))}
     pairs = (
-        with_running(marks, [DEVICE], [TIME, "is_checkout"], later)
+        with_running(marks, DEVICE, [TIME, "is_checkout"], later)
         .groupBy(SESSION, DEVICE)
         .agg(F.max(F.struct(TIME, (~is_checkout).alias("bought"), "next_purchase")).alias("last"))
     )

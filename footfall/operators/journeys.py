@@ -7,11 +7,11 @@ needed. How many remain depends on ``depth`` and the number of distinct steps, n
 hits (Fleischer and Kufleitner, "Testing Simon's congruence", MFCS 2018).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY_MS, HOUR_MS, time_bucket
-from footfall.functions.relational import BUSY_ROWS
+from footfall.functions.dates import HOUR_MS, time_bucket
+from footfall.functions.relational import BUSY_ROWS, join_null_safe
 from footfall.operators.events import HIT_ORDER
 from footfall.operators.timeline import fold_copies
 from footfall.sources.scratch import materialize
@@ -38,31 +38,36 @@ def journeys(hits: DataFrame, owner: str, depth: int, short: int = BUSY_ROWS) ->
 
 
 def _thin_out(hits: DataFrame, owner: str, depth: int) -> DataFrame:
+    """Rule out whole hours first, then hits within each remaining hour, and then across hours."""
+    hourly = hits.withColumn("hour", time_bucket(HOUR_MS))
+    cell = [owner, "hour", "step"]
+    # Several steps can be taken within one hour, so a match need not advance to go on.
+    useful = _earliest_matches(hourly.select(cell).distinct(), [owner], "hour", depth, advance=0)
+    folded = fold_copies(join_null_safe(hourly, materialize(useful), cell, "left_semi"))
+
     usable_copies = F.sequence(F.lit(1), F.least("copies", F.lit(depth)))
-    thinned = fold_copies(hits).withColumn("copy", F.explode(usable_copies)).select(*hits.columns)
-    # What an hour does not need, no longer stretch needs either, so most hits go in parallel.
-    for period in ([time_bucket(HOUR_MS)], [time_bucket(14 * DAY_MS)], []):
-        thinned = _earliest_matches(thinned, [F.col(owner), *period], depth)
-    return thinned
+    thinned = folded.withColumn("copy", F.explode(usable_copies))
+    for stretch in ([owner, "hour"], [owner]):
+        place = F.row_number().over(Window.partitionBy(*stretch).orderBy(*HIT_ORDER))
+        thinned = _earliest_matches(thinned.withColumn("place", place), stretch, "place", depth)
+    return thinned.select(*hits.columns)
 
 
-def _earliest_matches(hits: DataFrame, stretch: list[Column], depth: int) -> DataFrame:
-    """The hits at which the earliest match of some sequence of up to ``depth`` steps ends.
+def _earliest_matches(
+    rows: DataFrame, stretch: list[str], place: str, depth: int, advance: int = 1
+) -> DataFrame:
+    """The rows at which the earliest match of some sequence of up to ``depth`` steps can end.
 
-    For one step these are the first hit of each step. A hit can extend a match if that match ends
-    no sooner than the previous hit of the same step, which would otherwise be taken instead.
+    For one step these are the first row of each step. A row can extend a match that ends at least
+    ``advance`` places before it, but no sooner than the previous row of the same step, which would
+    be taken instead.
     """
-    keys = {f"_key{index}": key for index, key in enumerate(stretch)}
-    in_order = Window.partitionBy(*keys).orderBy(*HIT_ORDER)
-    same_step = Window.partitionBy(*keys, "step").orderBy("_no")
-    earlier = Window.partitionBy(*keys).orderBy("_no").rowsBetween(Window.unboundedPreceding, -1)
-    marked = (
-        hits.withColumns(keys)
-        .withColumn("_no", F.row_number().over(in_order))
-        .withColumn("_previous", F.lag("_no").over(same_step))
-        .withColumn("_taken", F.isnull("_previous"))
-    )
-    extends = F.max(F.when(F.col("_taken"), F.col("_no"))).over(earlier) >= F.col("_previous")
+    same_step = Window.partitionBy(*stretch, "step").orderBy(place)
+    in_order = Window.partitionBy(*stretch).orderBy(place)
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -advance)
+    extends = F.max(F.when(F.col("taken"), F.col(place))).over(earlier) >= F.col("previous")
+    marked = rows.withColumn("previous", F.lag(place).over(same_step))
+    marked = marked.withColumn("taken", F.isnull("previous"))
     for _ in range(depth - 1):
-        marked = marked.withColumn("_taken", F.col("_taken") | extends)
-    return marked.where("_taken").select(*hits.columns)
+        marked = marked.withColumn("taken", F.col("taken") | extends)
+    return marked.where("taken").select(*rows.columns)

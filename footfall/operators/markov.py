@@ -1,56 +1,33 @@
 """Markov chains fitted to what visitors do until they buy or leave."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.chains import solve
 from footfall.operators.events import HIT_ORDER, dated, step_hits, text_of, unnest_params
 from footfall.operators.timeline import fold_copies, moves, sum_before, with_running
 from footfall.schema import DEVICE, SESSION, TIME
 from footfall.sources.scratch import materialize
 
-# A chain of up to this many states is solved as a dense matrix, a larger one by joins.
-DENSE_STATES = 2_000
 
-# Walks are followed until less than this share of them is still under way.
-_NEGLIGIBLE = 1e-15
-
-_MOVES_PER_CHECKPOINT = 8
-
-
-def purchase_chances(events: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def purchase_chances(events: DataFrame) -> DataFrame:
     """Per step, the chance of going on to purchase and the moves expected until buying or leaving.
 
     The chain is fitted to each session's hits up to its first purchase.
     """
     hits = step_hits(events).withColumn("buys", F.col("step") == "purchase")
-    chain = _fit(hits, SESSION, [*HIT_ORDER, "buys"], "step").where(F.isnotnull("state"))
-    rewards = _reward(chain.where("buys"), F.lit("purchase")).union(_reward(chain, F.lit("move")))
-    totals = (
-        expected_totals(chain, rewards, dense_states)
-        .groupBy("state")
-        .pivot("reward", ["purchase", "move"])
-        .sum("value")
-    )
+    chain = _fit(hits, SESSION, [*HIT_ORDER, "buys"], "step")
     return (
         chain.groupBy("state")
         .agg(F.sum("moves").alias("moves"))
-        .join(totals, "state")
-        .select(
-            F.col("state").alias("step"),
-            "moves",
-            F.least(F.zeroifnull("purchase"), F.lit(1.0)).alias("purchase_probability"),
-            F.col("move").alias("expected_moves"),
-        )
+        .join(solve(chain), "state")
+        .withColumnsRenamed({"state": "step", "chance": "purchase_probability"})
     )
 
 
-def removal_effects(events: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_effects(events: DataFrame) -> DataFrame:
     """Per traffic source, the share of conversions lost if everyone reaching it left instead.
 
     The chain is fitted to each device's sources up to its first purchase. The conversions lost are
@@ -63,33 +40,18 @@ def removal_effects(events: DataFrame, dense_states: int = DENSE_STATES) -> Data
         .select(DEVICE, TIME, buys.alias("buys"), "param_pos", text_of("source").alias("source"))
         .where(F.col("buys") | F.isnotnull("source"))
     )
-    fitted = _fit(marks, DEVICE, [TIME, "buys", "param_pos", "source"], "source")
-    chain = fitted.where(F.isnotnull("state"))
-    starts = fitted.where(F.isnull("state")).select(F.col("next_state").alias("state"), "share")
-
-    chances = expected_totals(chain, _reward(chain.where("buys"), F.lit("purchase")), dense_states)
-    visits = expected_totals(chain, _reward(chain, F.col("state")), dense_states)
-    from_start = F.sum(F.col("share") * F.col("value"))
-    from_itself = F.sum(F.when(F.col("state") == F.col("reward"), F.col("value")))
-    reach = (
-        visits.join(starts, "state", "left")
-        .groupBy("reward")
-        .agg((from_start / from_itself).alias("reach"))
-        .withColumnRenamed("reward", "state")
-    )
-    overall = chances.join(starts, "state").agg(from_start).scalar()
-    lost = F.zeroifnull(F.col("reach") * F.col("value"))
+    chain = _fit(marks, DEVICE, [TIME, "buys", "param_pos", "source"], "source")
+    solution = solve(chain, with_reach=True)
+    starts = chain.where(F.isnull("state")).select(F.col("next_state").alias("state"), "share")
+    overall = starts.join(solution, "state").agg(F.sum(F.col("share") * F.col("chance")))
+    lost = F.least(F.col("reach") * F.col("chance"), "overall")
     return (
         chain.groupBy("state")
         .agg(F.sum("moves").alias("touches"))
-        .join(reach, "state", "left")
-        .join(chances, "state", "left")
-        .withColumn("overall", overall)
-        .select(
-            F.col("state").alias("source"),
-            "touches",
-            F.try_divide(F.least(lost, "overall"), "overall").alias("removal_effect"),
-        )
+        .join(solution, "state")
+        .withColumn("overall", overall.scalar())
+        .withColumn("removal_effect", F.try_divide(lost, "overall"))
+        .select(F.col("state").alias("source"), "touches", "removal_effect")
     )
 
 
@@ -100,7 +62,7 @@ def _fit(marks: DataFrame, owner: str, order: Sequence[str], state: str) -> Data
     ``buys``, the number of ``moves`` and their ``share`` of all moves from that state.
     """
     purchases = {"purchases": sum_before(F.col("buys").cast("long") * F.col("copies"))}
-    walks = with_running(fold_copies(marks), [owner], order, purchases)
+    walks = with_running(fold_copies(marks), owner, order, purchases)
     walked = moves(walks.where(F.col("purchases") == 0), owner, order)
     # A purchase ends the walk, and an owner whose first mark is one never starts walking.
     counts = (
@@ -114,73 +76,3 @@ def _fit(marks: DataFrame, owner: str, order: Sequence[str], state: str) -> Data
     )
     leaving = F.sum("moves").over(Window.partitionBy("state"))
     return materialize(counts.withColumn("share", F.col("moves") / leaving))
-
-
-def _reward(chain: DataFrame, name: Column) -> DataFrame:
-    """A reward of 1 for each of these moves, as its expected ``value`` per state."""
-    return chain.groupBy("state", name.alias("reward")).agg(F.sum("share").alias("value"))
-
-
-def expected_totals(
-    chain: DataFrame, rewards: DataFrame, dense_states: int = DENSE_STATES
-) -> DataFrame:
-    """What a walk from each state collects of each reward until it ends, on average.
-
-    ``chain`` has ``state``, ``next_state`` (null to end) and ``share``; every walk must be able to
-    end. ``rewards`` and the result have ``state``, ``reward`` and a positive ``value``. With moves
-    Q and rewards R this is R + QR + QQR + ... Nothing is subtracted, so a reward that a state
-    cannot reach gives no row, rather than a rounding error.
-    """
-    states = chain.select("state").distinct()
-    links = chain.where(F.isnotnull("next_state")).select("state", "next_state", "share")
-    if states.count() <= dense_states:
-        return _sum_by_squaring(links, rewards)
-    return _sum_by_joins(links, rewards)
-
-
-def _sum_by_squaring(links: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Sum the series in a matrix, doubling the number of terms with every pass."""
-    edges, gains = links.toArrow().to_pandas(), rewards.toArrow().to_pandas()
-    states = pd.Index(sorted({*edges["state"], *edges["next_state"], *gains["state"]}))
-    names = pd.Index(sorted({*gains["reward"]}))
-    power, totals = np.zeros((len(states), len(states))), np.zeros((len(states), len(names)))
-    row = states.get_indexer
-    power[row(edges["state"]), row(edges["next_state"])] = edges["share"]
-    totals[row(gains["state"]), names.get_indexer(gains["reward"])] = gains["value"]
-
-    terms = 1
-    while terms < len(states) or power.sum(axis=1).max(initial=0) > _NEGLIGIBLE:
-        totals += power @ totals
-        power = power @ power
-        terms *= 2
-
-    at, of = np.nonzero(totals)
-    result = {
-        "state": pa.array(states[at], pa.string()),
-        "reward": pa.array(names[of], pa.string()),
-        "value": totals[at, of],
-    }
-    return links.sparkSession.createDataFrame(pa.table(result))
-
-
-def _sum_by_joins(links: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Sum the series term by term, keeping the matrices sparse and distributed."""
-
-    def add_up(rows: DataFrame, value: Column) -> DataFrame:
-        return rows.groupBy("state", "reward").agg(F.sum(value).alias("value"))
-
-    def one_move_earlier(term: DataFrame) -> DataFrame:
-        arrivals = links.join(term.withColumnRenamed("state", "next_state"), "next_state")
-        return add_up(arrivals, F.col("share") * F.col("value"))
-
-    # Summing the first few terms once lets every later checkpoint advance by as many.
-    terms = [rewards]
-    while len(terms) < _MOVES_PER_CHECKPOINT:
-        terms.append(one_move_earlier(terms[-1]))
-    totals = block = materialize(add_up(reduce(DataFrame.union, terms), F.col("value")))
-    while not block.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        for _ in range(_MOVES_PER_CHECKPOINT):
-            block = one_move_earlier(block)
-        block = materialize(block)
-        totals = materialize(add_up(totals.union(block), F.col("value")))
-    return totals

@@ -116,32 +116,25 @@ def min_after(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Running],
-    bucket: Column | None = None,
+    rows: DataFrame, key: str, order: Sequence[str], measures: Mapping[str, Running]
 ) -> DataFrame:
-    """Add one column per measure. Keys must not be null.
+    """Add one column per measure. The key must not be null.
 
-    Where the first sort column is not a time, pass a ``bucket`` that never falls as it rises.
+    Each measure runs within the row's hour, and is combined with the other hours' totals.
     """
-    cell = [*keys, "_bucket"]
-    rows = rows.withColumn("_bucket", time_bucket(HOUR_MS, order[0]) if bucket is None else bucket)
-    totals = rows.groupBy(*cell).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-    )
-    carried = totals.select(
-        *cell,
-        *(m.over(name, keys, ["_bucket"]).alias(f"_{name}") for name, m in measures.items()),
-    ).dropna("all", subset=[f"_{name}" for name in measures])
+    cell = [key, "_hour"]
+    totals = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+    outside = {f"_{name}": m.over(name, [key], ["_hour"]) for name, m in measures.items()}
+    inside = {name: m.over(m.value, cell, order) for name, m in measures.items()}
+    combined = {name: m.combine(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
+
+    hourly = rows.withColumn("_hour", time_bucket(HOUR_MS, order[0]))
+    carried = hourly.groupBy(*cell).agg(*totals).withColumns(outside).drop(*measures)
     return (
-        rows.withColumns({name: m.over(m.value, cell, order) for name, m in measures.items()})
-        .join(carried, cell, "left")
-        .withColumns(
-            {name: m.combine(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
-        )
-        .drop("_bucket", *(f"_{name}" for name in measures))
+        hourly.withColumns(inside)
+        .join(carried.dropna("all", subset=list(outside)), cell, "left")
+        .withColumns(combined)
+        .select(*rows.columns, *measures)
     )
 
 

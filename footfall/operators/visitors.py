@@ -182,7 +182,7 @@ def bursts(events: DataFrame, threshold: int = 30, window_ms: int = MINUTE_MS) -
     leave = F.struct((F.col(TIME) + window_ms).alias("at_ms"), (-F.col("copies")).alias("change"))
     changes = instants.select(DEVICE, F.inline(F.array(enter, leave)))
     peaks = (
-        with_running(changes, [DEVICE], ["at_ms", "change"], {"inside": sum_before("change")})
+        with_running(changes, DEVICE, ["at_ms", "change"], {"inside": sum_before("change")})
         .where(F.col("change") > 0)
         .groupBy(DEVICE, utc_date("at_ms").alias("event_date"))
         .agg(F.max(F.col("inside") + F.col("change")).alias("peak_burst"))

@@ -38,7 +38,8 @@ def publish(events: DataFrame, warehouse: Warehouse, database: str = "footfall")
         rows.write.saveAsTable(table, "parquet", "overwrite", path=warehouse.path(name))
         return spark.table(table)
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", {"root": warehouse.root})
+    folder = warehouse.path(f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": folder})
     save("sessions", build_sessions(save("events", events)))
     spark.sql(_DEFINE_PARAM_VIEW.format(database=database))
     sizes = (_MEASURE_RELATION.format(database=database, relation=name) for name in RELATIONS)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from footfall.sources.filesystem import finished_folders
 from footfall.sources.scratch import fresh_location
 
+# Resuming relies on the _SUCCESS marker, which some clusters turn off by default.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -37,7 +40,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a Parquet table, and return the stored table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.option(_MARK_SUCCESS, True).mode("overwrite").parquet(self.path(name))
         return self.read(name, rows.schema)
 
     def replace_json(self, name: str, rows: DataFrame) -> None:

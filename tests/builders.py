@@ -87,4 +87,7 @@ def add_file(data_dir: str, table: str, rows: list[dict]) -> None:
     """Let one more file arrive in a table's folder."""
     folder = Path(table_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file half written, and Spark skips hidden ones.
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)

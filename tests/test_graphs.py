@@ -2,8 +2,8 @@
 
 import pytest
 
-from footfall.operators import identity, markov
-from tests import plain_python
+from footfall.operators import chains, identity, markov
+from footfall.sources.scratch import materialize
 from tests.builders import event, walk
 from tests.comparison import assert_same_rows
 
@@ -32,8 +32,19 @@ def test_source_that_cannot_convert_has_no_effect(frame):
     assert markov.removal_effects(frame(rows[1:])).collect() == [("blog", 1, None)]
 
 
-def test_chain_too_large_for_a_matrix_gives_the_same_answer(frame):
-    routes = [("a", "b", "purchase", "c"), ("a", "a", "b"), ("b", "a"), ("c",), *[("a",)] * 40]
-    rows = [row for session, route in enumerate(routes) for row in walk(session, *route)]
-    by_joins = markov.purchase_chances(frame(rows), dense_states=0)
-    assert_same_rows(by_joins, plain_python.purchase_chances(rows))
+def test_chain_too_large_for_a_matrix_gives_the_same_answer(spark, monkeypatch):
+    moves = [
+        (None, "a", False, 0.75),
+        (None, "c", False, 0.25),
+        ("a", "a", False, 0.05),
+        ("a", "b", False, 0.05),
+        ("a", None, False, 0.9),
+        ("b", "a", False, 0.25),
+        ("b", "c", False, 0.25),
+        ("b", None, True, 0.5),
+        ("c", None, False, 1.0),
+    ]
+    chain = materialize(spark.createDataFrame(moves, ["state", "next_state", "buys", "share"]))
+    as_matrix = chains.solve(chain, with_reach=True)
+    monkeypatch.setattr(chains, "MATRIX_STATES", 2)
+    assert_same_rows(chains.solve(chain, with_reach=True), as_matrix)

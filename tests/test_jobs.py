@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.functions import relational
 from footfall.operators import conversion, outcomes
 from footfall.operators.sessions import build_sessions
 from footfall.plans import backfill, deliveries, refresh
@@ -86,7 +87,8 @@ def test_merge_without_the_broadcast_tells_kinds_of_null_apart(frame, warehouse,
     assert_same_rows(log, [(1, 5, 3, 2, 5)])
 
 
-def test_upsert_resumes_and_rewrites_only_touched_sessions(frame, warehouse):
+def test_upsert_resumes_and_rewrites_only_touched_sessions(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(relational, "BUSY_ROWS", 1)
     export = frame(
         [
             event("2024-06-03", 1, step="june"),

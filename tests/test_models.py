@@ -11,7 +11,7 @@ from footfall.functions.dates import DAY_MS, MINUTE_MS, epoch_ms
 from footfall.models import anomalies, forecast, next_step, propensity, recommendations, segments
 from footfall.queries import predictions
 from tests.builders import event, ms, walk
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.plain_python import read_rows, texts, timelines
 
 CUTOFF = epoch_ms(predictions.CUTOFF)
@@ -33,11 +33,15 @@ def buys(row: dict) -> bool:
 def products_by_device(data_dir: str) -> tuple[set, dict, dict]:
     """The catalog, and each buyer's catalog products from before and after the cutoff."""
     catalog = {row["product"] for row in read_rows(data_dir, "product_catalog")}
+    mentions = """
+        SELECT user_pseudo_id, event_timestamp, param.value.string_value
+        FROM (SELECT *, unnest(event_params) AS param FROM web_events)
+        WHERE param.key = 'product' AND user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL
+    """
     owned, later = defaultdict(set), defaultdict(set)
-    for device, marks in timelines(read_rows(data_dir), "user_pseudo_id", "product").items():
-        for time, _, product in marks:
-            if product in catalog:
-                (owned if time < CUTOFF else later)[device].add(product)
+    for device, time, product in tuples(run_sql(mentions, data_dir)):
+        if product in catalog:
+            (owned if time < CUTOFF else later)[device].add(product)
     return catalog, owned, later
 
 

@@ -47,7 +47,7 @@ def test_with_running_equals_one_window_per_session(hits):
         F.max(purchase_ms).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.min(purchase_ms).over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
-    assert_same_rows(timeline.with_running(hits, [SESSION], HIT_ORDER, measures), expected)
+    assert_same_rows(timeline.with_running(hits, SESSION, HIT_ORDER, measures), expected)
 
 
 def test_salted_join_equals_a_plain_one(spark, messy_dir, monkeypatch):

@@ -1,5 +1,8 @@
 """Streams reach the batch answer whatever the arrival order, also across failures and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.queries import streams
@@ -61,6 +64,20 @@ def test_backlog_is_split_and_earlier_counts_are_withdrawn(spark, tmp_path, ware
     assert warehouse.read("live_conversion/commit=0").count() == 1
 
 
+def test_stream_with_an_interval_keeps_running_until_stopped(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "input", web_events=[event(1)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streams.stream_session_table, spark, data_dir, warehouse.root, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            add_file(data_dir, "web_events", [event(2, step="purchase")])
+            query.processAllAvailable()
+            query.stop()
+    assert job.result().collect() == [(1, 1, 2, 2, "purchase", True, None)]
+
+
 def test_routing_keeps_every_row_and_refuses_deliveries_out_of_order(spark, tmp_path, warehouse):
     later = [event(day) for day in ("2025-01-07", "2025-01-06 23:59:59.999", "2025-03-02", None)]
     rows = delivered(2, [event("2025-01-10")]) + delivered(3, later)
