@@ -50,18 +50,14 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     linked = rows.withColumn("_hour", time_bucket(HOUR_MS, order[0])).withColumns(
         {"next": following.over(in_hour), "is_first": F.row_number().over(in_hour) == 1}
     )
-    # Only the first and last row of each hour meet; rows between them stay with their hour.
-    is_inner = ~F.col("is_first") & F.col("next").isNotNull()
-    on_edges = Window.partitionBy(key, "_hour").orderBy(*order)
-    return (
-        linked.withColumn("_hour", F.when(is_inner, F.col("_hour")))
-        .withColumns(
-            {
-                "next": F.coalesce("next", following.over(on_edges)),
-                "is_first": F.col("is_first") & (F.row_number().over(on_edges) == 1),
-            }
-        )
-        .drop("_hour")
+    # The first and last row of every hour get a null here, so they meet in one window per key.
+    # The rows between them are settled already and stay with their hour.
+    inner_hour = F.when(~F.col("is_first") & F.col("next").isNotNull(), F.col("_hour"))
+    on_edges = Window.partitionBy(key, "_inner_hour").orderBy(*order)
+    return linked.withColumn("_inner_hour", inner_hour).select(
+        *rows.columns,
+        F.coalesce("next", following.over(on_edges)).alias("next"),
+        (F.col("is_first") & (F.row_number().over(on_edges) == 1)).alias("is_first"),
     )
 
 

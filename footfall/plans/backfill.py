@@ -9,7 +9,6 @@ from footfall.functions.relational import join_null_safe
 from footfall.operators.sessions import build_sessions
 from footfall.schema import SESSION, bigint_schema
 from footfall.sources.commits import KeyedTable
-from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 # A year and a week number; both are None for undated sessions.
@@ -37,18 +36,12 @@ def backfill_sessions(
     """
     manifest = KeyedTable(warehouse, "weekly_manifest", _MANIFEST_SCHEMA, _WEEK)
     kept = _weeks_of(manifest.read()) - set(rebuild)
-    sessions = None if rebuild else _left_over(warehouse, kept)
-    if sessions is None:
+    if rebuild or not _has_staged_work(warehouse, kept):
         by_week = build_sessions(events).hint("rebalance", *_WEEK).sortWithinPartitions(*_WEEK)
-        sessions = warehouse.replace(_STAGING, by_week)
-    entries = materialize(
-        sessions.groupBy(*_WEEK).agg(
-            F.count("*").alias("sessions"),
-            F.count("product").alias("product_sessions"),
-            F.sum("amount").alias("amount"),
-        )
-    )
-    occupied = _weeks_of(entries)
+        warehouse.replace(_STAGING, by_week)
+    sessions = warehouse.read(_STAGING)
+    waiting = sorted(_weeks_of(sessions) - kept, key=lambda week: (week[0] is None, week))
+
     if manifest.next_commit() > 0:
         stored = warehouse.read(TABLE, sessions.schema)
         _refuse_split_moves(stored, sessions, kept)
@@ -56,24 +49,28 @@ def backfill_sessions(
             reopened = manifest.read().where(_is_among(rebuild))
             manifest.merge(manifest.next_commit(), reopened, delete_where=F.lit(True))
         # An overwrite by partition would pass over a week that no longer has any sessions.
-        for week in _weeks_of(stored) - kept - occupied:
+        for week in _weeks_of(stored) - kept - set(waiting):
             warehouse.replace(_folder(week), sessions.drop(*_WEEK).limit(0))
 
-    waiting = sorted(occupied - kept, key=lambda week: (week[0] is None, week))
     for start in range(0, len(waiting), weeks_per_write):
-        in_turn = _is_among(waiting[start : start + weeks_per_write])
-        writer = sessions.where(in_turn).write.option("partitionOverwriteMode", "dynamic")
+        rows = sessions.where(_is_among(waiting[start : start + weeks_per_write]))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(warehouse.path(TABLE), "overwrite", partitionBy=_WEEK)
-        manifest.merge(manifest.next_commit(), entries.where(in_turn))
+        manifest.merge(manifest.next_commit(), _manifest_entries(rows))
     return manifest.read()
 
 
-def _left_over(warehouse: Warehouse, finished: set[Week]) -> DataFrame | None:
-    """The sessions that an earlier run staged, if it stopped before finishing all their weeks."""
-    if not warehouse.has(_STAGING):
-        return None
-    staged = warehouse.read(_STAGING)
-    return staged if _weeks_of(staged) - finished else None
+def _has_staged_work(warehouse: Warehouse, finished: set[Week]) -> bool:
+    """Whether an earlier run staged its sessions and stopped before finishing all their weeks."""
+    return warehouse.has(_STAGING) and not _weeks_of(warehouse.read(_STAGING)) <= finished
+
+
+def _manifest_entries(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*_WEEK).agg(
+        F.count("*").alias("sessions"),
+        F.count("product").alias("product_sessions"),
+        F.sum("amount").alias("amount"),
+    )
 
 
 def _refuse_split_moves(stored: DataFrame, sessions: DataFrame, kept: Collection[Week]) -> None:

@@ -1,7 +1,7 @@
 """What each exact query returns, stated once more in plain DuckDB SQL.
 
-These statements are written for clarity, with no regard for scale, and the tests compare the Spark
-queries with them. Each may use the relations in ``_shared.sql``.
+A statement lies beside its query as ``<name>.sql`` and may use ``shared_relations.sql``. It is
+written for clarity, with no regard for scale, and the tests compare the Spark query with it.
 """
 
 from importlib.resources import files
@@ -9,10 +9,13 @@ from importlib.resources import files
 
 def statements() -> dict[str, str]:
     """A self-contained statement per query name, over views named like the input tables."""
+    package = files(__package__)
+    shared = package.joinpath("shared_relations.sql").read_text(encoding="utf-8")
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__package__).iterdir()
+        for topic in package.iterdir()
+        if topic.is_dir()
+        for file in topic.iterdir()
         if file.name.endswith(".sql")
     }
-    shared = texts.pop("_shared")
     return {name: f"{shared}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

@@ -29,7 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that anything that depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "America/New_York")
