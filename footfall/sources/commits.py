@@ -71,28 +71,29 @@ class KeyedTable:
         return max(self._changes.commits(), default=-1) + 1
 
     def merge(self, commit: int, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or update ``rows``, at most one per key, or delete where the condition holds."""
+        """Insert or update ``rows``, at most one per key, or delete where the condition holds.
+
+        ``rows`` is evaluated exactly once, as the micro-batch of a stateful stream has to be.
+        """
         deleted = F.lit(False) if delete_where is None else delete_where
         changes = rows.select(*self._columns, deleted.alias("deleted"))
         if commit % SNAPSHOT_INTERVAL == 0:
-            changes = self._overlay(self._state(commit), changes)
+            if self._changes.commits(before=commit):
+                stored = self.read(commit).withColumns({"deleted": F.lit(False), "_age": F.lit(1)})
+                versions = changes.withColumn("_age", F.lit(0)).union(stored)
+                changes = first_per_group(versions, self._keys, "_age")
+            changes = changes.where(~F.col("deleted"))
         self._changes.write(commit, changes)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it held before the given commit."""
-        return self._state(before).drop("deleted")
-
-    def _state(self, before: int | None) -> DataFrame:
         commits = self._changes.commits(before)
         start = max((commit for commit in commits if commit % SNAPSHOT_INTERVAL == 0), default=-1)
         snapshot = self._changes.read_commits([commit for commit in commits if commit == start])
         later = self._changes.read_commits([commit for commit in commits if commit > start])
-        latest = first_per_group(later, self._keys, F.desc("commit"))
-        return self._overlay(snapshot.drop("commit"), latest.drop("commit"))
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(base, changes, self._keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("deleted")))
+        changed = first_per_group(later, self._keys, F.desc("commit")).where(~F.col("deleted"))
+        untouched = join_null_safe(snapshot, later, self._keys, "left_anti")
+        return untouched.union(changed).select(*self._columns)
 
 
 def read_committed(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) -> DataFrame:

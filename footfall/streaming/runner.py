@@ -25,7 +25,9 @@ def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep part of a micro-batch at hand for several writes. A lost block is recomputed."""
     try:
-        yield rows.persist()
+        # Filling the cache first keeps two branches of one plan from both computing it.
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -7,6 +7,7 @@ import pytest
 
 from footfall.queries import streams
 from footfall.queries.sql import statements
+from footfall.sources import commits
 from footfall.sources.commits import read_committed
 from footfall.sources.dataset import read_table, stream_table
 from footfall.streaming import reports
@@ -30,7 +31,10 @@ LAST_WRITES = {
 
 
 @pytest.mark.parametrize(("name", "last_write"), LAST_WRITES.items())
-def test_stream_survives_a_failed_second_batch(spark, tmp_path, warehouse, name, last_write):
+def test_stream_survives_a_failed_second_batch(
+    spark, tmp_path, warehouse, monkeypatch, name, last_write
+):
+    monkeypatch.setattr(commits, "SNAPSHOT_INTERVAL", 2)
     tables = messy_shop.tables(seed=1)
     events = tables.pop("web_events")
     deliveries = sorted(tables.pop("event_deliveries"), key=lambda row: row["delivery_no"])
