@@ -3,6 +3,7 @@
 import argparse
 import ast
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -20,6 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one query, and show or save its result."""
     options = vars(build_parser().parse_args(argv))
     name, save_to, as_json = options.pop("query"), options.pop("save_to"), options.pop("json")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"footfall {name}").getOrCreate()
     if spark.conf.get(STATE_STORE_SETTING, None) is None:
         spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
@@ -43,12 +46,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save-to", metavar="DIR", help=f"write to DIR/{name}_result")
         command.add_argument("--json", action="store_true", help="save JSON Lines, not Parquet")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_converter(parameter.default),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+            if parameter.name == "output_dir":
+                command.add_argument(flag, required=True, help="folder for the job's tables")
+            else:
+                convert = _converter(default)
+                command.add_argument(flag, type=convert, default=default, help="[%(default)s]")
     return parser
 
 

@@ -1,5 +1,6 @@
 """A job's output location, holding one folder per named table."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from footfall.sources.filesystem import finished_folders
 from footfall.sources.scratch import fresh_location
 
+logger = logging.getLogger(__name__)
+
 # Resuming relies on the _SUCCESS marker, which some clusters turn off by default.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -41,11 +44,13 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a Parquet table, and return the stored table."""
         rows.write.option(_MARK_SUCCESS, True).mode("overwrite").parquet(self.path(name))
+        logger.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema)
 
     def replace_json(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a JSON Lines folder, writing null fields out."""
         rows.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
+        logger.info("Wrote %s", self.path(name))
 
     def read_json(self, name: str, schema: StructType) -> DataFrame:
         """Parse JSON Lines, keeping each line in ``record``. A line that does not fit fails."""

@@ -17,7 +17,7 @@ def test_options_take_the_types_of_their_defaults():
 
     assert parse("purchase_forecast", "in", "--cutoff", "2024-06-03").cutoff == date(2024, 6, 3)
     assert parse("sampled_conversion", "in", "--fraction", "0.5").fraction == 0.5
-    backfill = parse("resumable_weekly_backfill", "in", "--rebuild", "[(2024, 3)]")
+    backfill = parse("resumable_weekly_backfill", "in", "--output-dir=out", "--rebuild=[(2024, 3)]")
     assert backfill.rebuild == [(2024, 3)]
 
 
