@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where(is_link))
     passes = []
     while not edges.isEmpty():
-        labels = materialize(_least_neighbours(edges, seed=len(passes)))
+        # Each hash serves two passes, which is enough for a star of any size to vanish.
+        labels = materialize(_least_neighbours(edges, seed=len(passes) // 2))
         passes.append(labels)
         contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where(is_link)
         edges = materialize(

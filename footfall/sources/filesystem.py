@@ -12,13 +12,21 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    filesystem, path = _resolve(spark, location)
-    if filesystem.exists(path):
-        raise FileExistsError(location)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+class TemporaryFolder:
+    """A folder that this object creates, and that goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._filesystem, self._path = _resolve(spark, location)
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,11 +1,18 @@
 """Working space in the folder that all of the cluster shares, ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.filesystem import make_temporary_folder
+from footfall.sources.filesystem import TemporaryFolder
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups, sized from the first row on, keep the reader's batches small for any row size.
+_PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:
@@ -13,6 +20,11 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/footfall-{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder under the shared one, which lasts until the run ends."""
+    return TemporaryFolder(spark, fresh_location(spark, "work"))
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from a written copy, which lasts until the run ends.
 
@@ -20,13 +32,42 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     survives the loss of any executor. Being Parquet, it also tells the planner its true size, so
     it is broadcast to a join exactly when it is small enough.
     """
+    return write_through(rows, scratch_folder(rows.sparkSession).location, partition_by)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large copy that is only needed inside a ``with`` block."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield write_through(rows, folder.location)
+    finally:
+        folder.remove()
+
+
+def write_through(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to an empty location and read them back, freeing the shuffles behind them."""
     spark = rows.sparkSession
-    location = fresh_location(spark, "work")
-    make_temporary_folder(spark, location)
-    rows.write.mode("append").parquet(location, partitionBy=partition_by)
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        writer = rows.write.options(**_PARQUET_OPTIONS).mode("append")
+        writer.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
