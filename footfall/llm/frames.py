@@ -1,6 +1,7 @@
 """DataFrame idioms that several corpus operators share. None of them runs Python in a task."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,11 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames with the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -74,7 +80,7 @@ def sieve(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     bitmap = ids.groupBy(word.alias(word_name)).agg(F.bit_or(only_bit).alias(bits_name))
 
     marked = docs.join(F.broadcast(bitmap), word == F.col(word_name), "left")
-    passes = F.getbit(bits_name, place).eqNullSafe(1) & F.col("doc_id").isNotNull()
+    passes = F.getbit(bits_name, place).eqNullSafe(1)
     return tuple(marked.where(side).drop(word_name, bits_name) for side in (passes, ~passes))
 
 
@@ -84,8 +90,8 @@ def join_few(docs: DataFrame, few: DataFrame) -> DataFrame:
 
 
 def drop_few(docs: DataFrame, few: DataFrame) -> DataFrame:
-    """``docs`` without the small part whose ``doc_id`` is in a stored table."""
+    """``docs`` without the small part whose ``doc_id``, null included, is in a stored table."""
     doubtful, others = sieve(docs, few)
     name = spare_name(docs, "dropped_id")
     dropped = few.select(F.col("doc_id").alias(name))
-    return others.union(doubtful.join(dropped, F.col("doc_id") == F.col(name), "left_anti"))
+    return others.union(doubtful.join(dropped, F.equal_null("doc_id", name), "left_anti"))

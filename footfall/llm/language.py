@@ -19,6 +19,8 @@ UNDETERMINED = "und"
 
 # A long text would soon find its matches in itself, so it is compressed in pieces.
 _PIECE_BYTES = 2048
+# Zstandard stores a piece as it is unless that saves some bytes, and short texts would all tie.
+_PADDING = b" " * 64
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 4,
@@ -52,13 +54,11 @@ class LanguageModel:
         def guess_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = [_compressor(content) for content in self.dictionaries.values()]
             for part in text_slices(pa.record_batch({"text": texts}) for texts in batches):
-                known = pc.match_substring_regex(part["text"], r"\pL").to_pylist()
-                letters = pc.replace_substring_regex(pc.utf8_lower(part["text"]), r"[^\pL\pM ]+ ?", " ")
                 guesses = [
-                    self._choose([_size(compressor, text) for compressor in compressors], min_margin)
-                    if has_letter and compressors
+                    self._choose([_size(each, text) for each in compressors], min_margin)
+                    if text and compressors
                     else (UNDETERMINED, 0.0, 0.0, False)
-                    for text, has_letter in zip(letters.cast(pa.binary()).to_pylist(), known)
+                    for text in _letters(part["text"])
                 ]
                 yield pa.array(guesses, _GUESS)
 
@@ -129,6 +129,13 @@ def _best_per_language(rows: DataFrame, count: int, *order: Column | str) -> Dat
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _letters(texts: pa.Array) -> list[bytes | None]:
+    """Each text written like a dictionary, as spaced words in lower case; None without a letter."""
+    words = pc.replace_substring_regex(pc.utf8_lower(texts), r" ?[^\pL\pM ][^\pL\pM]*", " ")
+    words = pc.binary_join_element_wise("", words, " ")
+    return pc.if_else(pc.match_substring_regex(texts, r"\pL"), words, None).cast("binary").to_pylist()
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -137,5 +144,5 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
-    starts = range(0, len(text), _PIECE_BYTES)
-    return sum(len(compressor.compress(text[start : start + _PIECE_BYTES])) for start in starts)
+    pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
+    return sum(len(compressor.compress(piece + _PADDING)) for piece in pieces)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import language, sharding
+from footfall.llm import decontamination, language, packing, sharding, toxicity
 from footfall.llm.tables import in_fold, read
+from footfall.llm.tokenizing import tokenizer_path
 
 SHARDS = 24
+END_ID = 2
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +38,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels that are not held out."""
+    docs, held_out = read(spark, data_dir), in_fold(1, 3)
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds most of a benchmark item, in any order, and which one."""
+    benchmark = read(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(read(spark, data_dir), benchmark)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 4096 tokens, and list each piece with a checksum."""
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.pack(read(spark, data_dir), tokenizer, END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
