@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, language, packing, sharding, toxicity
+from footfall.llm import decontamination, language, near_duplicates, packing, sharding, toxicity
 from footfall.llm.tables import in_fold, read
 from footfall.llm.tokenizing import tokenizer_path
 
@@ -60,3 +60,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = packing.pack(read(spark, data_dir), tokenizer, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    similarity = near_duplicates.Similarity(words=4, percent=80)
+    return near_duplicates.group_near_duplicates(read(spark, data_dir), similarity).drop("n_rows")
