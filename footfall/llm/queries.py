@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, language, near_duplicates, packing, sharding, toxicity
+from footfall.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    sharding,
+    token_files,
+    toxicity,
+)
+from footfall.llm.ngrams.corpus import encode
+from footfall.llm.ngrams.model import NgramModel
 from footfall.llm.tables import in_fold, read
 from footfall.llm.tokenizing import tokenizer_path
+from footfall.sources.scratch import scratch_folder
 
 SHARDS = 24
 END_ID = 2
@@ -66,3 +77,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
     similarity = near_duplicates.Similarity(words=4, percent=80)
     return near_duplicates.group_near_duplicates(read(spark, data_dir), similarity).drop("n_rows")
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every document's probability under a trigram model of the nine tenths not held out."""
+    held_out = in_fold(0, 10)
+    corpus = encode(read(spark, data_dir), trains=~held_out)
+    scores = NgramModel.fit(corpus, output_dir or scratch_folder(spark).location).score(corpus)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def token_file_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the documents as coded token ids, and read back each one's place and checksum."""
+    folder = output_dir or scratch_folder(spark).location
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(read(spark, data_dir), folder, tokenizer, END_ID)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
