@@ -6,6 +6,12 @@ They go through Hadoop, so they work wherever Spark itself can read and write.
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a Spark write has completed."""
     filesystem, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")

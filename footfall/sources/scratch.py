@@ -32,7 +32,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     survives the loss of any executor. Being Parquet, it also tells the planner its true size, so
     it is broadcast to a join exactly when it is small enough.
     """
-    return write_through(rows, scratch_folder(rows.sparkSession).location, partition_by)
+    return _write_through(rows, scratch_folder(rows.sparkSession).location, partition_by)
 
 
 @contextmanager
@@ -40,12 +40,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large copy that is only needed inside a ``with`` block."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield write_through(rows, folder.location)
+        yield _write_through(rows, folder.location)
     finally:
         folder.remove()
 
 
-def write_through(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+def _write_through(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to an empty location and read them back, freeing the shuffles behind them."""
     spark = rows.sparkSession
     with setting(spark, _FREE_SHUFFLES, "true"):

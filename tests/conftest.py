@@ -2,13 +2,17 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+import footfall
 from footfall.sources.warehouse import Warehouse
 from tests import builders, messy_shop
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
@@ -29,6 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.executorEnv.PYTHONPATH", str(Path(footfall.__file__).parents[1]))
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that anything that depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -48,6 +55,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_dir() -> Callable[[str], str]:
     """The folder of the sample shop's tables at a scale such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
