@@ -29,6 +29,7 @@ from footfall.llm.ngrams.corpus import END, Corpus, Unigrams
 from footfall.llm.ngrams.trie import MISSING, Trie, path_nodes, path_order
 from footfall.llm.packets import Columns, Route, gather, receive, spread, unpack
 from footfall.llm.words import BASE
+from footfall.sources.filesystem import exists
 from footfall.sources.scratch import materialize
 
 # A stored logarithm is a byte q that means q**2 units, which is finest for the small values that
@@ -87,13 +88,15 @@ class NgramModel:
         Repeated texts count as often as they occur. With nothing to train on, every token has
         probability 1, as the unknown word is then the only one.
         """
+        spark = corpus.blocks.sparkSession
+        if exists(spark, f"{folder}/vocabulary"):
+            raise FileExistsError(f"{folder} already holds a model")
         corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
         estimator = _Estimator(Unigrams.of(corpus.vocabulary), smoothing)
         shards = max(1, math.ceil(estimator.unigrams.total / tokens_per_shard))
         counts = gather(Route(shards, _pair_hash).send(corpus.blocks, _count_trigrams))
         built = materialize(counts.mapInArrow(partial(_build, estimator, folder), "id long"))
 
-        spark = built.sparkSession
         unused = spark.range(shards).join(built, "id", "left_anti")
         settings = {"shards": shards, **asdict(smoothing)}
         columns = (F.lit(value).alias(name) for name, value in settings.items())
@@ -260,8 +263,11 @@ def _score_unigrams(
         "base_score": np.log10(estimator.probabilities()),
         "backoff": np.log10(priors / (counts + priors)),
     }
+    # The context of a text's first token is no pair of words. It occurs once for every text.
+    terms["backoff"][END] -= np.log10(1 + counts[END] / estimator.smoothing.trigram)
     for block, words in _blocks(batches):
-        bounds, steps = np.append(0, np.flatnonzero(words == END) + 1), estimator.unigrams.step(words)
+        bounds = np.append(0, np.flatnonzero(words == END) + 1)
+        steps = estimator.unigrams.step(words)
         yield pa.record_batch(
             {
                 "row": block["first_row"].as_py() + np.arange(len(bounds) - 1),
