@@ -40,7 +40,7 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
-    points, owners = _ring(docs.sparkSession, shards, virtual_nodes)
+    points, owners = ring_nodes(docs.sparkSession, shards, virtual_nodes)
     hashed = docs.select(
         F.struct("*").alias("row"),
         F.xxhash64(key).alias("position"),
@@ -66,7 +66,7 @@ def assign_shards(
     return ring.select(placed.alias("row")).select("row.*")
 
 
-def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[list[int], list[int]]:
+def ring_nodes(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[list[int], list[int]]:
     """The nodes' positions, ascending, and their shards. No node depends on the shard count."""
     shard, node = F.floor(F.col("id") / virtual_nodes), F.col("id") % virtual_nodes
     nodes = spark.range(shards * virtual_nodes, numPartitions=1)

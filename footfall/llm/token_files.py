@@ -22,6 +22,7 @@ from footfall.llm.frames import id_and_text, running_totals
 from footfall.llm.huffman import HuffmanCode, code_lengths
 from footfall.llm.packets import pack, unpack
 from footfall.llm.tokenizing import load_encoder
+from footfall.sources.filesystem import exists
 from footfall.sources.scratch import materialize, materialized
 
 _MANIFEST = "file string, first_doc_id long, n_ids long, start long"
@@ -72,6 +73,8 @@ def write_token_files(
     equal ids in the order of a hash of their texts. No rows give an empty manifest. A document is
     never split between files, however long it is.
     """
+    if exists(docs.sparkSession, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     order = ["doc_id", F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     tokenized = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
