@@ -2,120 +2,156 @@
 
 A chain has one row per kind of move: from ``state`` (null at the start) to ``next_state`` (null at
 the end), whether that move ``buys``, and its ``share`` of the moves from that state. Every walk
-must be able to end. The solution has one row per state:
-
-- ``chance``: that a walk from the state ends by buying; exactly 0 where none can.
-- ``expected_moves``: until a walk from the state ends.
-- ``reach``: the chance that a walk from the start ever gets to the state.
-
-All three follow from the expected visits I + Q + QQ + ..., where Q holds the shares between states.
+must be able to end.
+
+All answers are entries of the expected visits I + Q + QQ + ..., where Q holds the shares. That
+matrix is never formed. States are eliminated in batches, the least connected first, and the walks
+through them become direct moves between the states that are left. Going back through the batches
+then gives, for each move, the visits to its source from its target, and nothing else (Erisman and
+Tinney, "On computing certain elements of the inverse of a sparse matrix", 1975). The number of
+batches depends on how the states are connected, not on how long walks are.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import materialize
 
-# A chain within both limits is solved as a matrix of at most 200 MB, and a larger one by joins.
-MATRIX_STATES = 5_000
-MATRIX_ROWS = 2_000_000
-
-# Joins follow the walks until less than this share of them is still under way.
-_NEGLIGIBLE = 1e-15
-
-_MOVES_PER_CHECKPOINT = 8
-
-
-def solve(chain: DataFrame, with_reach: bool = False) -> DataFrame:
-    """Solve a stored chain. ``reach`` is by far the costliest part, and only given on request."""
-    states, rows = chain.agg(F.count_distinct("state"), F.count("*")).first()
-    if states <= MATRIX_STATES and rows <= MATRIX_ROWS:
-        solution = _solve_as_matrix(chain)
-        return solution if with_reach else solution.drop("reach")
-    solution = _ends_by_joins(chain)
-    return solution.join(_reach_by_joins(chain), "state") if with_reach else solution
-
-
-def _solve_as_matrix(chain: DataFrame) -> DataFrame:
-    moves = chain.toArrow().to_pandas()
-    states = pd.Index(sorted(set(moves["state"].dropna())))
-    # A null state gets index -1, so the last row holds the start and the last column the purchases.
-    shares = np.zeros((len(states) + 1, len(states) + 1))
-    moves = moves[moves["next_state"].notna() | moves["buys"]]
-    origins, targets = states.get_indexer(moves["state"]), states.get_indexer(moves["next_state"])
-    shares[origins, targets] = moves["share"]
-    between, start, buy = shares[:-1, :-1], shares[-1, :-1], shares[:-1, -1]
-
-    visits = np.linalg.inv(np.eye(len(states)) - between)
-    solution = {
-        "state": pa.array(states, pa.string()),
-        "chance": np.where(_leads_to(buy > 0, between), visits @ buy, 0).clip(0, 1),
-        "expected_moves": visits.sum(axis=1),
-        "reach": (start @ visits / visits.diagonal()).clip(0, 1),
-    }
-    return chain.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _leads_to(goals: np.ndarray, between: np.ndarray) -> np.ndarray:
-    """Which states have any path to a goal. The inverse may hold rounding noise for the others."""
-    found = frontier = goals
-    while frontier.any():
-        frontier = between[:, frontier].any(axis=1) & ~found
-        found = found | frontier
-    return found
-
-
-def _ends_by_joins(chain: DataFrame) -> DataFrame:
-    rewards = _reward(chain.where("buys"), F.lit("buy")).union(_reward(chain, F.lit("move")))
-    totals = _collected(chain, rewards).groupBy("state").pivot("reward", ["buy", "move"]).sum()
-    chance = F.least(F.zeroifnull("buy"), F.lit(1.0))
-    return totals.select("state", chance.alias("chance"), F.col("move").alias("expected_moves"))
-
-
-def _reach_by_joins(chain: DataFrame) -> DataFrame:
-    """The visits to a state from the start, divided by the visits that follow from one."""
-    starts = chain.where(F.isnull("state")).select(F.col("next_state").alias("state"), "share")
-    from_start = F.sum(F.col("share") * F.col("value"))
-    from_itself = F.sum(F.when(F.col("state") == F.col("reward"), F.col("value")))
+# States are told from the three nodes that are never eliminated by this first character. Every
+# state leads to the node "move" for sure, so that its visits count the moves.
+_STATE = "="
+_START, _BUY, _MOVE = "start", "buy", "move"
+_EDGE = ["source", "target"]
+
+
+def solve(chain: DataFrame, group_size: int = 500) -> DataFrame:
+    """One row per ``state`` of a stored chain. No task inverts more than ``group_size`` states.
+
+    - ``chance``: that a walk from the state ends by buying; exactly 0 where none can.
+    - ``expected_moves``: until a walk from the state ends.
+    - ``reach``: the chance that a walk from the start ever gets to the state.
+    """
+    edges, batches = _edges(chain), []
+    while not edges.where(F.col("source").startswith(_STATE)).isEmpty():
+        grouped = materialize(_choose_groups(_add_up(edges), group_size, seed=len(batches)))
+        leaving = grouped.where(F.isnotnull("group")).groupBy("group")
+        columns = "source string, target string, share double, group string"
+        shortcuts = materialize(leaving.applyInPandas(_shortcuts, columns))
+        batches.append((leaving, shortcuts))
+        edges = grouped.where(F.isnull("group")).unionByName(shortcuts)
+
+    is_loop = F.col("source") == F.col("target")
+    visits = _add_up(edges).select(*_EDGE, is_loop.cast("double").alias("visits"))
+    for leaving, shortcuts in reversed(batches):
+        groups = leaving.cogroup(shortcuts.join(visits, _EDGE).groupBy("group"))
+        visits = visits.union(materialize(groups.applyInPandas(_visits, visits.schema)))
+    return _answers(visits)
+
+
+def _add_up(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(_EDGE).agg(F.sum("share").alias("share"))
+
+
+def _edges(chain: DataFrame) -> DataFrame:
+    """The moves, and as moves of share 0 the reverse of each entry that the answers need."""
+    state = F.concat(F.lit(_STATE), "state")
+    target = F.coalesce(F.concat(F.lit(_STATE), "next_state"), F.when(F.col("buys"), _BUY))
+    moves = chain.select(F.coalesce(state, F.lit(_START)), target, "share").toDF(*_EDGE, "share")
+    asked = [(_MOVE, state), (_BUY, state), (state, _START), (state, state)]
+    added = [(state, _MOVE, 1), *((*edge, 0) for edge in asked)]
+    structs = (F.struct(*map(F.lit, edge)).cast(moves.schema.simpleString()) for edge in added)
+    states = chain.select("state").dropna().distinct()
+    return moves.dropna().union(states.select(F.inline(F.array(*structs))))
+
+
+def _choose_groups(edges: DataFrame, size: int, seed: int) -> DataFrame:
+    """Mark the edges of the next batch with their ``group``. No edge joins two groups.
+
+    The ``size`` states with the fewest edges form one group. Every other state that has fewer
+    edges than all its neighbours is a group by itself. A hash settles ties.
+    """
+    links = edges.where(F.col("source").startswith(_STATE) & F.col("target").startswith(_STATE))
+    around = links.select(_EDGE).union(links.select(_EDGE[::-1])).toDF("node", "neighbour")
+    rank = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "neighbour"), "neighbour").alias("rank")
+    ranks = around.groupBy("neighbour").agg(rank)
+    fewest = ranks.orderBy("rank").limit(size).select("neighbour", F.lit(""))
+    lone = around.join(ranks, "neighbour").groupBy("node").agg(F.min("rank")["neighbour"].alias("group"))
+    groups = lone.where("node = group").union(fewest).groupBy("node").agg(F.min("group"))
     return (
-        _collected(chain, _reward(chain, F.col("state")))
-        .join(starts, "state", "left")
-        .groupBy("reward")
-        .agg(F.zeroifnull(from_start / from_itself).alias("reach"))
-        .withColumnRenamed("reward", "state")
+        edges.join(groups.toDF("source", "from_group"), "source", "left")
+        .join(groups.toDF("target", "to_group"), "target", "left")
+        .select(*_EDGE, "share", F.coalesce("from_group", "to_group").alias("group"))
     )
 
 
-def _reward(moves: DataFrame, name: Column) -> DataFrame:
-    """A ``reward`` of 1 for each of these moves, as its expected ``value`` per state."""
-    return _add_up(moves.where(F.isnotnull("state")).withColumn("reward", name), F.col("share"))
-
-
-def _collected(chain: DataFrame, rewards: DataFrame) -> DataFrame:
-    """How much of each reward a walk from each state collects: R + QR + QQR + ..."""
-    links = chain.select("state", "next_state", "share").dropna()
-
-    def one_move_earlier(term: DataFrame) -> DataFrame:
-        arrivals = links.join(term.withColumnRenamed("state", "next_state"), "next_state")
-        return _add_up(arrivals, F.col("share") * F.col("value"))
-
-    # Summing the first few terms once lets every later checkpoint advance by as many.
-    terms = [rewards]
-    while len(terms) < _MOVES_PER_CHECKPOINT:
-        terms.append(one_move_earlier(terms[-1]))
-    totals = block = materialize(_add_up(reduce(DataFrame.union, terms), F.col("value")))
-    while not block.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        for _ in range(_MOVES_PER_CHECKPOINT):
-            block = one_move_earlier(block)
-        block = materialize(block)
-        totals = materialize(_add_up(totals.union(block), F.col("value")))
-    return totals
+class _Group:
+    """A group's states, the ``entries`` that lead to them and the ``exits`` they lead to."""
+
+    def __init__(self, edges: pd.DataFrame) -> None:
+        # Only the group's own states have their loop among its edges.
+        self.states = pd.Index(edges.source[edges.source == edges.target]).sort_values()
+        self.entries = pd.Index(edges.source).difference(self.states)
+        self.exits = pd.Index(edges.target).difference(self.states)
+        self.rows = self.states.append(self.entries).get_indexer(edges.source)
+        self.columns = self.states.append(self.exits).get_indexer(edges.target)
+        n = len(self.states)
+        shares, present = np.zeros((2, n + len(self.entries), n + len(self.exits)))
+        shares[self.rows, self.columns], present[self.rows, self.columns] = edges.share, 1
+
+        reaches = present[:n, :n]
+        for _ in range(n.bit_length()):
+            reaches = np.sign(reaches @ reaches)
+        # The inverse may hold rounding noise where no walk leads.
+        self.within = np.linalg.inv(np.eye(n) - shares[:n, :n]).clip(0) * reaches
+        self.inward, self.outward = shares[n:, :n], shares[:n, n:]
+        self.connected = present[n:, :n] @ reaches @ present[:n, n:]
+
+
+def _shortcuts(edges: pd.DataFrame) -> pd.DataFrame:
+    """The moves that replace all walks through a group."""
+    group = _Group(edges)
+    entries, exits = group.connected.nonzero()
+    return pd.DataFrame(
+        {
+            "source": group.entries[entries],
+            "target": group.exits[exits],
+            "share": (group.inward @ group.within @ group.outward)[entries, exits],
+            "group": edges.group[0],
+        }
+    )
 
 
-def _add_up(rows: DataFrame, value: Column) -> DataFrame:
-    return rows.groupBy("state", "reward").agg(F.sum(value).alias("value"))
+def _visits(edges: pd.DataFrame, shortcuts: pd.DataFrame) -> pd.DataFrame:
+    """For each of a group's edges the visits to its source from its target, given the shortcuts'."""
+    group = _Group(edges)
+    returns = np.zeros((len(group.exits), len(group.entries)))
+    places = group.exits.get_indexer(shortcuts.target), group.entries.get_indexer(shortcuts.source)
+    returns[places] = shortcuts.visits
+    to_entries = np.vstack([group.within @ group.outward @ returns, returns])
+    to_states = to_entries @ (group.inward @ group.within)
+    to_states[: len(group.states)] += group.within
+    return edges[_EDGE].assign(visits=np.hstack([to_states, to_entries])[group.columns, group.rows])
+
+
+def _answers(visits: DataFrame) -> DataFrame:
+    source, target = F.col("source"), F.col("target")
+    entries = {
+        "chance": source == _BUY,
+        "expected_moves": source == _MOVE,
+        "from_start": target == _START,
+        "from_itself": source == target,
+    }
+    state = F.when(source.startswith(_STATE), source).otherwise(target)
+    return (
+        visits.where(state.startswith(_STATE))
+        .groupBy(F.substr(state, F.lit(2)).alias("state"))
+        .agg(*(F.max(F.when(it, F.col("visits"))).alias(name) for name, it in entries.items()))
+        .select(
+            "state",
+            F.least("chance", F.lit(1.0)).alias("chance"),
+            "expected_moves",
+            F.least(F.col("from_start") / F.col("from_itself"), F.lit(1.0)).alias("reach"),
+        )
+    )

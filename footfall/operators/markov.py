@@ -22,7 +22,7 @@ def purchase_chances(events: DataFrame) -> DataFrame:
     return (
         chain.groupBy("state")
         .agg(F.sum("moves").alias("moves"))
-        .join(solve(chain), "state")
+        .join(solve(chain).drop("reach"), "state")
         .withColumnsRenamed({"state": "step", "chance": "purchase_probability"})
     )
 
@@ -41,7 +41,7 @@ def removal_effects(events: DataFrame) -> DataFrame:
         .where(F.col("buys") | F.isnotnull("source"))
     )
     chain = _fit(marks, DEVICE, [TIME, "buys", "param_pos", "source"], "source")
-    solution = solve(chain, with_reach=True)
+    solution = solve(chain)
     starts = chain.where(F.isnull("state")).select(F.col("next_state").alias("state"), "share")
     overall = starts.join(solution, "state").agg(F.sum(F.col("share") * F.col("chance")))
     lost = F.least(F.col("reach") * F.col("chance"), "overall")

@@ -1,5 +1,6 @@
 """Identity stitching and Markov chains on shapes that random data does not produce."""
 
+import numpy as np
 import pytest
 
 from footfall.operators import chains, identity, markov
@@ -32,19 +33,34 @@ def test_source_that_cannot_convert_has_no_effect(frame):
     assert markov.removal_effects(frame(rows[1:])).collect() == [("blog", 1, None)]
 
 
-def test_chain_too_large_for_a_matrix_gives_the_same_answer(spark, monkeypatch):
-    moves = [
-        (None, "a", False, 0.75),
-        (None, "c", False, 0.25),
-        ("a", "a", False, 0.05),
-        ("a", "b", False, 0.05),
-        ("a", None, False, 0.9),
-        ("b", "a", False, 0.25),
-        ("b", "c", False, 0.25),
-        ("b", None, True, 0.5),
-        ("c", None, False, 1.0),
-    ]
-    chain = materialize(spark.createDataFrame(moves, ["state", "next_state", "buys", "share"]))
-    as_matrix = chains.solve(chain, with_reach=True)
-    monkeypatch.setattr(chains, "MATRIX_STATES", 2)
-    assert_same_rows(chains.solve(chain, with_reach=True), as_matrix)
+def solve(spark, moves: list[tuple], **options: int):
+    chain = spark.createDataFrame(moves, "state string, next_state string, buys boolean, share double")
+    return chains.solve(materialize(chain), **options)
+
+
+@pytest.mark.parametrize("group_size", [12, 500])
+def test_elimination_in_any_batches_equals_the_inverse(spark, group_size):
+    rng, n = np.random.default_rng(0), 40
+    shares = rng.random((n, n + 2)) * (rng.random((n, n + 2)) < 0.05)
+    shares[:, -1], shares[::9, -2] = 0.1, 0.3
+    shares /= shares.sum(axis=1, keepdims=True)
+    names = ["", "start", "buy", *map(str, range(3, n)), None, None]
+    moves = [(names[i], names[j], bool(j == n), float(shares[i, j])) for i, j in np.argwhere(shares)]
+    moves += [(None, name, False, 0.25) for name in names[:4]]
+
+    visits = sum(np.linalg.matrix_power(shares[:, :n], length) for length in range(800))
+    reach = visits[:4].mean(axis=0) / visits.diagonal()
+    expected = zip(names, *np.array([visits @ shares[:, n], visits.sum(axis=1), reach]).tolist())
+    assert_same_rows(solve(spark, moves, group_size=group_size), list(expected))
+
+
+def test_fair_walk_over_thousands_of_states(spark):
+    # The gambler's ruin: from state k the chance of reaching n is k / n, after k (n - k) moves.
+    n = 6000
+    moves = [(None, "1", False, 1.0)]
+    for k in range(1, n):
+        moves += [(str(k), str(to) if 0 < to < n else None, to == n, 0.5) for to in (k - 1, k + 1)]
+    rows = solve(spark, moves).collect()
+    k, *answers = np.array(rows, float).T
+    assert len(rows) == n - 1
+    assert np.allclose(answers, [k / n, k * (n - k), 1 / k], rtol=1e-8, atol=0)
