@@ -21,6 +21,12 @@ def epoch_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def minus_ms(later: Column, earlier: Column | int) -> Column:
+    """A difference of times that stops at the ends of the range, where a wrong clock would overflow."""
+    limit = F.when(later > earlier, 2**63 - 1).when(later < earlier, -(2**63))
+    return F.coalesce(F.try_subtract(later, F.lit(earlier)), limit)
+
+
 def time_bucket(width_ms: int, ms: str = TIME) -> Column:
     """Number of the ``width_ms`` long interval holding the time; negative before 1970."""
     return F.floor(F.col(ms) / width_ms)

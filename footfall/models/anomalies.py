@@ -12,10 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import MINUTE_MS
+from footfall.functions.dates import MINUTE_MS, minus_ms
 from footfall.functions.params import event_amount, has_step
 from footfall.operators.audits import event_fault
-from footfall.operators.events import dated
 from footfall.schema import ACCOUNT, DEVICE, SESSION, TIME
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
@@ -32,10 +31,8 @@ TRAITS = (
 )
 
 
-def rank_unusual_sessions(
-    events: DataFrame, warehouse: Warehouse, top_share: float = 0.01
-) -> DataFrame:
-    """The highest-scoring ``top_share`` of sessions, ties included, and store the histograms.
+def rank_unusual_sessions(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rank every session, the most unusual first, and store the histograms.
 
     Each comes with its ``anomaly_rank``, its ``anomaly_score``, the trait that is the main
     ``reason``, and all its traits.
@@ -45,13 +42,10 @@ def rank_unusual_sessions(
 
     # Scores are rounded logarithms, so there are at most some thousands of distinct ones.
     highest_first = Window.orderBy(F.desc("anomaly_score"))
-    everything = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranks = (
         scored.groupBy("anomaly_score")
         .count()
         .withColumn("ahead", F.sum("count").over(highest_first) - F.col("count"))
-        .withColumn("room", top_share * F.sum("count").over(everything))
-        .where((F.col("ahead") < F.col("room")) & (F.col("anomaly_score") > 0))
         .select("anomaly_score", (F.col("ahead") + 1).alias("anomaly_rank"))
     )
     return scored.join(F.broadcast(ranks), "anomaly_score").select(
@@ -66,17 +60,17 @@ def session_traits(events: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name) != "", F.xxhash64(name))
         return (~F.min(hashed).eqNullSafe(F.max(hashed))).cast("long")
 
-    minutes = F.floor((F.max(TIME) - F.min(TIME)) / MINUTE_MS)
+    minutes = F.zeroifnull(F.floor(minus_ms(F.max(TIME), F.min(TIME)) / MINUTE_MS))
     facts = {"amount": event_amount(), "fault": event_fault()}
     return (
-        dated(events, SESSION)
+        events.where(F.isnotnull(SESSION))
         .withColumns(facts)
         .groupBy(SESSION)
         .agg(
             F.min(TIME).alias("start_ms"),
             F.count("*").alias("event_count"),
             minutes.alias("minutes"),
-            F.floor(F.count("*") / (minutes + 1)).alias("events_per_minute"),
+            F.floor(F.count(TIME) / (minutes + 1)).alias("events_per_minute"),
             F.count_if(has_step("purchase")).alias("purchases"),
             F.zeroifnull(F.max(F.abs("amount"))).alias("largest_amount"),
             F.count_if(F.col("event_name") == "script_error").alias("script_errors"),

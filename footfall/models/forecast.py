@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY_MS, epoch_ms
+from footfall.functions.dates import DAY_MS, epoch_ms, minus_ms
 from footfall.operators.events import dated, key_is, unnest_params
 from footfall.schema import TIME
 from footfall.sources.scratch import materialize
@@ -27,7 +27,7 @@ def forecast_units(
     """
     products = catalog.select("product")
     # Weeks are numbered from ``first_week``, so the training weeks are the negative ones.
-    week = F.floor((F.col(TIME) - epoch_ms(first_week)) / (7 * DAY_MS))
+    week = F.floor(minus_ms(F.col(TIME), epoch_ms(first_week)) / (7 * DAY_MS))
     sales = materialize(
         unnest_params(dated(events))
         .where(key_is("product"))

@@ -7,7 +7,7 @@ shuffle every distinct value.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_start, utc_date, week_start
@@ -23,9 +23,12 @@ _LOG_SLOTS = 14
 # is off by at most 0.2% in rank.
 _GRID = 500
 
-# Every scan task yields a large sketch for a common key, and one task merges them. Giving the scan
-# at most this many tasks keeps that merge from growing with the data.
-_SCAN_TASKS = 10_000
+# Every scan task yields a large sketch for a common key. They are merged in this many lanes first,
+# so that no task has to merge those of a million.
+_LANES = 1024
+
+# Pairs of steps are formed on a grid with this many cells a side, one join key per cell.
+_GRID_SIDE = 8
 
 
 def weekly_step_users(events: DataFrame) -> DataFrame:
@@ -72,21 +75,21 @@ def step_overlap(events: DataFrame) -> DataFrame:
     audiences = materialize(
         unnest_params(events.where(F.isnotnull(DEVICE)))
         .where(text_of("step").isNotNull())
-        .coalesce(_SCAN_TASKS)
-        .groupBy(F.col("string_value").alias("step"))
+        .withColumn("lane", F.spark_partition_id() % _LANES)
+        .groupBy(F.col("string_value").alias("step"), "lane")
         .agg(F.theta_sketch_agg(F.xxhash64(DEVICE), _LOG_SLOTS).alias("sketch"))
+        .groupBy("step")
+        .agg(F.theta_union_agg("sketch", _LOG_SLOTS).alias("sketch"))
     )
-    earlier = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = (
-        audiences.select(F.collect_list("step").over(earlier).alias("earlier"), "step")
-        .select(F.explode("earlier").alias("step_a"), F.col("step").alias("step_b"))
-        .repartition("step_a", "step_b")
-    )
+    own, every = F.pmod(F.hash("step"), F.lit(_GRID_SIDE)), F.explode(F.lit([*range(_GRID_SIDE)]))
+    firsts = audiences.select("step", "sketch", own, every).toDF("step_a", "a", "row", "column")
+    seconds = audiences.select("step", "sketch", every, own).toDF("step_b", "b", "row", "column")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_SLOTS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        pairs.join(audiences.toDF("step_a", "a"), "step_a")
-        .join(audiences.toDF("step_b", "b"), "step_b")
+        firsts.repartition(_GRID_SIDE**2, "row", "column")
+        .join(seconds.hint("merge"), ["row", "column"])
+        .where(F.col("step_a") < F.col("step_b"))
         .select("step_a", "step_b", either.alias("either_users"), both.alias("both_users"))
         .withColumn("both_users", F.least("both_users", "either_users"))
     )
@@ -126,13 +129,17 @@ def frequent_values(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     A frequent-items sketch counts to within a quarter of ``min_share``, so the cut is made midway.
     """
     top, tracked = math.ceil(2 / min_share), math.ceil(15 / min_share)
-    sketch = F.call_function("approx_top_k", F.col("string_value"), F.lit(top), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("string_value"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     return (
         unnest_params(events)
         .where(F.isnotnull("key") & F.isnotnull("string_value"))
-        .coalesce(_SCAN_TASKS)
+        .withColumn("lane", F.spark_partition_id() % _LANES)
+        .groupBy("key", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("key_total"))
         .groupBy("key")
-        .agg(sketch.alias("top"), F.count("*").alias("key_total"))
+        .agg(merged.alias("sketch"), F.sum("key_total").alias("key_total"))
+        .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(top)))
         .select("key", F.inline("top").alias("string_value", "occurrences"), "key_total")
         .where(F.col("occurrences") >= 0.75 * min_share * F.col("key_total"))
     )

@@ -56,8 +56,8 @@ def visitor_segments(
 
 
 def unusual_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_share: float = 0.01
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank the sessions that stray furthest from the ordinary, each with the main reason."""
+    """Rank all sessions by how far they stray from the ordinary, each with the main reason."""
     events = read_events(spark, data_dir)
-    return anomalies.rank_unusual_sessions(events, Warehouse.at(spark, output_dir), top_share)
+    return anomalies.rank_unusual_sessions(events, Warehouse.at(spark, output_dir))

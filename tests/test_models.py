@@ -219,7 +219,16 @@ class TestUnusualSessions:
         broken = [event(CUTOFF + 80 * MINUTE_MS * n, -2, page="/") | error for n in range(12)]
         events = frame(read_rows(shop_dir("sf0.01")) + crawler + broken)
         ranked = anomalies.rank_unusual_sessions(events, warehouse).collect()
-        reasons = {row.session_id: row.reason for row in ranked}
+        reasons = {row.session_id: row.reason for row in ranked if row.anomaly_rank <= 50}
         assert reasons[-1] in ("events_per_minute", "event_count")
         assert reasons[-2] == "script_errors"
         assert len(reasons) < 100
+
+    def test_ranks_many_bots_first_and_counts_undated_events_as_faults(self, frame, warehouse):
+        people = [event(MINUTE_MS * n, s, page="/") for s in range(950) for n in range(1 + s % 3)]
+        bots = [event(100 * n, -bot, page="/") for bot in range(1, 51) for n in range(8 * bot)]
+        clockless = [event(None, 1000, page="/")] * 2
+        ranked = anomalies.rank_unusual_sessions(frame(people + bots + clockless), warehouse)
+        top = {row.session_id: row.reason for row in ranked.where("anomaly_rank <= 51").collect()}
+        assert top.keys() == {*range(-50, 0), 1000} and top[1000] == "faulty_events"
+        assert ranked.count() == 1001
