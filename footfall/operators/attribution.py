@@ -9,7 +9,7 @@ lies inside each window and which windows cover each touch.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY_MS
+from footfall.functions.dates import DAY_MS, minus_ms
 from footfall.functions.measures import sum_or_zero
 from footfall.functions.params import event_amount, has_step
 from footfall.operators.events import dated, text_of, unnest_params
@@ -70,7 +70,7 @@ def _touches_and_window_edges(events: DataFrame, lookback_ms: int) -> tuple[Data
     )
     windows = marks.where(F.col("purchases") > 0).select(
         DEVICE,
-        (F.col(TIME) - lookback_ms).alias("open_ms"),
+        minus_ms(F.col(TIME), lookback_ms).alias("open_ms"),
         F.col(TIME).alias("close_ms"),
         "purchases",
         "revenue",

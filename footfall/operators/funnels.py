@@ -7,7 +7,7 @@ occur in that order, each on a hit of its own, with any other hits between them.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY_MS, week_start
+from footfall.functions.dates import DAY_MS, minus_ms, week_start
 from footfall.operators.events import dated, step_hits, text_of, unnest_params
 from footfall.operators.journeys import journeys
 from footfall.operators.sessions import first_text, summarize_whole_sessions
@@ -86,7 +86,7 @@ def _match(events: DataFrame, funnel_steps: DataFrame, owner: str) -> DataFrame:
             F.aggregate("hits", F.array().cast("array<bigint>"), advance).alias("times"),
         )
         .select("*", F.posexplode_outer("times").alias("position", "reached_ms"))
-        .withColumn("elapsed_ms", F.col("reached_ms") - F.get("times", 0))
+        .withColumn("elapsed_ms", minus_ms(F.col("reached_ms"), F.get("times", 0)))
     )
 
 
@@ -129,7 +129,7 @@ def abandoned_checkouts(events: DataFrame, recovery_days: int = 7) -> DataFrame:
         .agg(F.max(F.struct(TIME, (~is_checkout).alias("bought"), "next_purchase")).alias("last"))
     )
     checkout_ms, purchase = F.col("last")[TIME], F.col("last.next_purchase")
-    recovery = F.when(purchase[TIME] - checkout_ms <= recovery_days * DAY_MS, purchase)
+    recovery = F.when(minus_ms(purchase[TIME], checkout_ms) <= recovery_days * DAY_MS, purchase)
     return pairs.where(~F.col("last.bought")).select(
         SESSION,
         DEVICE,

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import minus_ms
 from footfall.functions.relational import BUSY_ROWS
 from footfall.operators.events import HIT_ORDER, step_hits
 from footfall.operators.journeys import journeys, long_histories
@@ -27,7 +28,7 @@ def step_moves(events: DataFrame) -> DataFrame:
         origin["step"].alias("from_step"),
         target["step"].alias("to_step"),
         origin[TIME].alias("from_ms"),
-        (target[TIME] - origin[TIME]).alias("gap_ms"),
+        minus_ms(target[TIME], origin[TIME]).alias("gap_ms"),
         "moves",
     )
 

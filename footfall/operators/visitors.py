@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY_MS, MINUTE_MS, time_bucket, utc_date, week_start
+from footfall.functions.dates import DAY_MS, MINUTE_MS, minus_ms, time_bucket, utc_date, week_start
 from footfall.functions.measures import sum_or_zero
 from footfall.functions.params import event_amount, has_step
 from footfall.operators.events import dated
@@ -40,7 +40,7 @@ def number_visits(spans: DataFrame, gap_ms: int) -> DataFrame:
     in_order = Window.partitionBy(DEVICE).orderBy("start_ms", "end_ms")
     active_until = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("after_gap", F.col("start_ms") - active_until > gap_ms)
+        spans.withColumn("after_gap", minus_ms(F.col("start_ms"), active_until) > gap_ms)
         .withColumn("visit_no", 1 + F.count_if("after_gap").over(in_order))
         .drop("after_gap")
     )
@@ -148,7 +148,7 @@ def first_purchase_curve(events: DataFrame, cutoff_ms: int) -> DataFrame:
             F.min(TIME).alias("first_ms"),
             F.min(F.when(has_step("purchase"), F.col(TIME))).alias("purchase_ms"),
         )
-        .withColumn("waited_ms", F.coalesce("purchase_ms", F.lit(cutoff_ms)) - F.col("first_ms"))
+        .withColumn("waited_ms", minus_ms(F.nvl("purchase_ms", F.lit(cutoff_ms)), F.col("first_ms")))
     )
     days = devices.groupBy(time_bucket(DAY_MS, "waited_ms").alias("day_no")).agg(
         F.count("purchase_ms").alias("purchased"),
@@ -179,7 +179,7 @@ def bursts(events: DataFrame, threshold: int = 30, window_ms: int = MINUTE_MS) -
 
     # Events enter the window and leave it again, which makes the burst a running sum.
     enter = F.struct(F.col(TIME).alias("at_ms"), F.col("copies").alias("change"))
-    leave = F.struct((F.col(TIME) + window_ms).alias("at_ms"), (-F.col("copies")).alias("change"))
+    leave = F.struct(minus_ms(F.col(TIME), -window_ms).alias("at_ms"), (-F.col("copies")).alias("change"))
     changes = instants.select(DEVICE, F.inline(F.array(enter, leave)))
     peaks = (
         with_running(changes, DEVICE, ["at_ms", "change"], {"inside": sum_before("change")})
