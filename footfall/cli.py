@@ -12,10 +12,6 @@ from pyspark.sql import SparkSession
 from footfall.queries.registry import QUERIES
 from footfall.sources.warehouse import Warehouse
 
-# Streams never drop state, so it has to live on disk rather than on the executors' heaps.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one query, and show or save its result."""
@@ -24,8 +20,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"footfall {name}").getOrCreate()
-    if spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
 
     result = QUERIES[name](spark, **options)
     if save_to is None:

@@ -7,6 +7,8 @@ skip the other slot.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.schema import EVENT_COLUMNS
+
 KEYS = "event_params.key"
 INTS = "event_params.value.int_value"
 TEXTS = "event_params.value.string_value"
@@ -49,5 +51,10 @@ def event_amount() -> Column:
     return F.when(has_key("amount"), total)
 
 
+def event_digest() -> Column:
+    """SHA-256 of all six columns: 32 bytes that stand in for an event of many kilobytes."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
+
+
 def _entries(slot: str) -> Column:
     return F.arrays_zip(F.col(KEYS).alias("key"), F.col(slot).alias("value"))

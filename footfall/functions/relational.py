@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 BUSY_ROWS = 1_000
 BUSIEST_KEYS = 10_000
 
-ROWS_PER_LANE = 250_000
-
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each group in the given order. Spark trims groups before it shuffles."""
@@ -31,20 +29,26 @@ def join_null_safe(
 
 def busiest_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The busiest keys with their number of ``rows`` and any aggregates, marked for broadcast."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *aggregates)
-    busy = sizes.where(F.col("rows") > BUSY_ROWS)
-    return F.broadcast(busy.orderBy(F.desc("rows"), *keys).limit(BUSIEST_KEYS))
+    return _busiest(rows.groupBy(*keys).agg(F.count("*").alias("rows"), *aggregates), keys)
 
 
 def join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A null-safe left join that deals a busy key's rows out to lanes, each with its facts."""
-    sizes = busiest_keys(rows, keys).withColumnRenamed("rows", "_rows")
-    lanes = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_LANE), F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        return join_null_safe(side, sizes, keys, "left").withColumn("_lane", lane).drop("_rows")
-
-    # Unlike a random number, the partition id is the same when a lost task runs again.
-    rows = with_lane(rows, F.spark_partition_id() % lanes)
-    facts = with_lane(facts, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return join_null_safe(rows, facts, [*keys, "_lane"], "left").drop("_lane")
+    """A null-safe left join of a scan with stored facts, which give each key's number of ``rows``.
+
+    The busiest keys get their facts from a broadcast. Each of their rows then passes the shuffle
+    under a salt of its own, so even identical ones spread evenly over the tasks.
+    """
+    fields = F.struct(*facts.drop(*keys, "rows").columns)
+    rows = join_null_safe(rows, _busiest(facts, keys).select(*keys, fields.alias("_busy")), keys, "left")
+    # Unlike a random number, a row's place in a scan is the same when a lost task runs again.
+    salt = F.when(F.isnotnull("_busy"), F.xxhash64(F.monotonically_increasing_id())).otherwise(0)
+    # A literal 0 would be folded into a filter, and the salt would leave the join keys.
+    others = facts.select(*keys, F.least("rows", F.lit(0)).alias("_salt"), fields.alias("_other"))
+    joined = join_null_safe(rows.withColumn("_salt", salt), others, [*keys, "_salt"], "left")
+    joined = joined.withColumn("_facts", F.coalesce("_busy", "_other"))
+    return joined.select(*rows.drop("_busy").columns, "_facts.*")
+
+
+def _busiest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    busy = sizes.where(F.col("rows") > BUSY_ROWS)
+    return F.broadcast(busy.orderBy(F.desc("rows"), *keys).limit(BUSIEST_KEYS))

@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import iso_week, iso_year, report_week
+from footfall.functions.dates import HOUR_MS, iso_week, iso_year, report_week, time_bucket
 from footfall.functions.params import has_key, param_count
 from footfall.functions.relational import busiest_keys, first_per_group, join_null_safe, join_salted
 from footfall.operators.events import PARAM_ORDER, dated, int_of, key_is, text_of, unnest_params
-from footfall.operators.timeline import collect_in_order
+from footfall.operators.timeline import OrderedLists, collect_in_order
 from footfall.schema import DEVICE, REPORTED_SLOTS, SESSION, TIME
+from footfall.sources.scratch import materialize
 
 # Maps a time column to the named columns that identify its slice.
 Slicing = Callable[[str], dict[str, Column]]
@@ -71,88 +72,128 @@ def build_sessions(events: DataFrame) -> DataFrame:
     the same way and amounts are summed. An attribute that nothing contributes to is null.
     """
     params = session_params(events, list(REPORTED_SLOTS))
-    return assemble_sessions(trim_busiest(params, events.where(param_count() > 0)))
+    return assemble_sessions(params, events.where(param_count() > 0))
 
 
-def assemble_sessions(params: DataFrame) -> DataFrame:
-    """The session table from ``session_params`` that have been through ``trim_busiest``."""
-    columns = {**report_week(), "first_ms": F.col(TIME), "amount": int_of("amount")}
-    slices = collect_in_order(
-        params.withColumns(columns),
-        [SESSION, "year", "week"],
-        PARAM_ORDER,
-        lists={
-            "steps": key_is("step"),
-            "products": text_of("product").isNotNull(),
-            "currencies": text_of("currency").isNotNull(),
-        },
-        totals={"first_ms": F.min, DEVICE: F.min, "amount": F.sum},
-    )
-    return first_slices(slices).select(
+def assemble_sessions(params: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """The session table from ``session_params``.
+
+    ``activity`` may be a cheaper source of the same session ids and times, such as their events.
+    """
+    lists = {
+        "steps": key_is("step"),
+        "products": text_of("product").isNotNull(),
+        "currencies": text_of("currency").isNotNull(),
+    }
+    aggregates = OrderedLists(PARAM_ORDER, lists, {DEVICE: F.min, "amount": F.sum})
+    rows = params.withColumn("amount", int_of("amount"))
+    return _first_slice_lists(rows, activity or params, report_week, aggregates).select(
         SESSION,
         DEVICE,
         "week",
         "year",
         F.when(F.size("steps") > 0, F.col("steps")).alias("steps"),
-        F.when(F.size("products") > 0, F.array_join("products", "")).alias("product"),
+        _joined("products").alias("product"),
         "amount",
-        F.when(F.size("currencies") > 0, F.array_join("currencies", "")).alias("currency"),
+        _joined("currencies").alias("currency"),
     )
 
 
 def step_paths(events: DataFrame) -> DataFrame:
     """Each session's ordered steps, with the week decided by its step parameters alone."""
     steps = unnest_params(events).where(key_is("step"))
-    steps = trim_busiest(steps, events.where(has_key("step")), week_number)
-    slices = collect_in_order(
-        steps.withColumns({**week_number(TIME), "first_ms": F.col(TIME)}),
+    aggregates = OrderedLists(PARAM_ORDER, {"steps": F.lit(True)}, {})
+    return _first_slice_lists(steps, events.where(has_key("step")), week_number, aggregates)
+
+
+def session_purchases(events: DataFrame) -> DataFrame:
+    """``week``, ``product`` and ``amount`` of the session table, for the sessions with either.
+
+    The kept slice follows from the sessions' starts, so only purchases are made into lists.
+    """
+    buying = events.where(has_key("product") | has_key("amount"))
+    params = unnest_params(buying).where(F.col("key").isin("product", "amount"))
+    kept = in_first_slices(params, session_starts(events.where(param_count() > 0)))
+    purchases = collect_in_order(
+        kept.withColumns({**week_number(TIME), "amount": int_of("amount")}),
         [SESSION, "week"],
         PARAM_ORDER,
-        lists={"steps": F.lit(True)},
-        totals={"first_ms": F.min},
+        lists={"products": text_of("product").isNotNull()},
+        totals={"amount": F.sum},
     )
-    return first_slices(slices).select(SESSION, "week", "steps")
+    return purchases.select(SESSION, "week", _joined("products").alias("product"), "amount")
 
 
-def trim_busiest(
-    params: DataFrame,
-    activity: DataFrame,
-    slicing: Slicing = report_week,
-    spare: Column | bool = False,
-) -> DataFrame:
-    """Discard the busiest sessions' later slices in the scan, except for rows that are ``spare``.
+def session_starts(activity: DataFrame) -> DataFrame:
+    """Each session's ``first_ms``, from the rows that can start a session."""
+    return activity.groupBy(SESSION).agg(F.min(TIME).alias("first_ms"))
 
-    ``first_slices`` would discard them anyway, but only after they had been shuffled and made into
-    lists. ``activity`` holds the session and time of everything that can start a session.
-    """
+
+def in_first_slices(
+    params: DataFrame, starts: DataFrame, slicing: Slicing = report_week, spare: Column | bool = False
+) -> DataFrame:
+    """Discard the later slices, except for ``spare`` rows, of the sessions listed in ``starts``."""
 
     def label(ms: str) -> Column:
         return F.array(*slicing(ms).values())
 
-    busiest = busiest_keys(activity, [SESSION], F.min(TIME).alias("first_ms"))
-    kept = busiest.select(SESSION, label("first_ms").alias("kept_slice"))
-    return (
-        join_null_safe(params, kept, [SESSION], "left")
-        .where(F.isnull("kept_slice") | (F.col("kept_slice") == label(TIME)) | spare)
-        .drop("kept_slice")
+    kept = starts.select(SESSION, label("first_ms").alias("kept_slice"))
+    return join_null_safe(params, kept, [SESSION], "left").where(
+        F.isnull("kept_slice") | (F.col("kept_slice") == label(TIME)) | spare
     )
 
 
+def _first_slice_lists(
+    params: DataFrame, activity: DataFrame, slicing: Slicing, aggregates: OrderedLists
+) -> DataFrame:
+    """The aggregates over the slice that each session keeps, for which most take one shuffle.
+
+    The busiest sessions lose their later slices in the scan already. What is left of them is dealt
+    out by the hour, and only their sorted hours take a second shuffle.
+    """
+    labels = slicing(TIME)
+    busiest = busiest_keys(activity, [SESSION], F.min(TIME).alias("first_ms"))
+    hour = F.when(F.isnotnull("kept_slice"), F.zeroifnull(time_bucket(HOUR_MS)))
+    dealt = in_first_slices(params, busiest, slicing).withColumn("_hour", hour)
+    dealt = dealt.repartition(SESSION, "_hour")
+
+    def pieces(chosen: Column, *more: Column) -> DataFrame:
+        # Naming the partition keeps the filter above the shuffle, so both kinds share one scan.
+        rows = dealt.where(F.when(F.spark_partition_id() >= 0, chosen)).withColumns(labels)
+        return rows.groupBy(SESSION, "_hour", *labels).agg(*aggregates.of_rows(), *more)
+
+    slices = pieces(F.isnull("_hour"), F.min(TIME).alias("first_ms"))
+    ordinary = first_per_group(slices, [SESSION, "_hour"], F.asc_nulls_last("first_ms"))
+    busy = pieces(F.isnotnull("_hour")).groupBy(SESSION, *labels).agg(*aggregates.of_hours())
+    return ordinary.select(*busy.columns).union(busy)
+
+
+def _joined(texts: str) -> Column:
+    return F.when(F.size(texts) > 0, F.array_join(texts, ""))
+
+
 def annotate_events(events: DataFrame) -> DataFrame:
     """Every event beside the outcome of its session in that week.
 
     Aggregating and joining back, unlike a window, does not send a whole slice to one task.
     """
-    keys = [SESSION, "year", "week"]
     slices = summarize_slices(
-        unnest_params(events).where(F.col("key").isin("step", "product", "amount")),
+        session_params(_with_a_param(events), ["step", "product", "amount"]),
+        F.count_if(F.col("param_pos") == 0).alias("rows"),
         F.count_if(key_is("step")).alias("step_count"),
         last_text(key_is("step")).alias("last_step"),
         F.count_if(key_is("product")).alias("product_count"),
         F.sum(int_of("amount")).alias("amount"),
-    ).drop("first_ms")
+    )
     rows = events.select(SESSION, TIME, "event_name").withColumns(report_week())
-    return join_salted(rows, slices, keys).fillna(0, ["step_count", "product_count"])
+    joined = join_salted(rows, materialize(slices.drop("first_ms")), [SESSION, "year", "week"])
+    return joined.fillna(0, ["step_count", "product_count"])
+
+
+def _with_a_param(events: DataFrame) -> DataFrame:
+    """Let a null entry stand in for an empty list, so that every event has a first parameter."""
+    padded = F.when(param_count() > 0, F.col("event_params")).otherwise(F.array(F.lit(None)))
+    return events.withColumn("event_params", padded)
 
 
 def summarize_whole_sessions(
@@ -162,9 +203,7 @@ def summarize_whole_sessions(
 
     Gives ``start_ms``, ``end_ms``, ``event_count`` and the aggregates over ``session_params``.
     """
-    # A null entry stands in for an empty list, so that every event has a parameter at position 0.
-    padded = F.when(param_count() > 0, F.col("event_params")).otherwise(F.array(F.lit(None)))
-    params = session_params(dated(events, SESSION).withColumn("event_params", padded), keys)
+    params = session_params(_with_a_param(dated(events, SESSION)), keys)
     return params.groupBy(SESSION).agg(
         F.min(TIME).alias("start_ms"),
         F.max(TIME).alias("end_ms"),

@@ -134,6 +134,33 @@ def with_running(
     )
 
 
+@dataclass(frozen=True)
+class OrderedLists:
+    """Aggregates into sorted lists of the last ``order`` column, nulls kept.
+
+    ``lists`` maps each list's name to the condition on its rows. ``totals`` maps further columns to
+    an aggregate that can be applied twice, such as a sum or minimum. Each list has to fit in one
+    row, so this is only for results that are lists by definition.
+    """
+
+    order: Sequence[str]
+    lists: Mapping[str, Column]
+    totals: Mapping[str, Aggregate]
+
+    def of_rows(self) -> list[Column]:
+        """The aggregates over rows."""
+        lists = (_sorted_values(rows, *self.order).alias(n) for n, rows in self.lists.items())
+        return [*lists, *self._totals()]
+
+    def of_hours(self) -> list[Column]:
+        """The aggregates over results of ``of_rows`` for each ``_hour``."""
+        lists = (F.flatten(_sorted_values(F.size(n) > 0, "_hour", n)).alias(n) for n in self.lists)
+        return [*lists, *self._totals()]
+
+    def _totals(self) -> list[Column]:
+        return [aggregate(name).alias(name) for name, aggregate in self.totals.items()]
+
+
 def collect_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -141,23 +168,11 @@ def collect_in_order(
     lists: Mapping[str, Column],
     totals: Mapping[str, Aggregate] | None = None,
 ) -> DataFrame:
-    """One row per key with sorted lists of the last ``order`` column, nulls kept.
+    """``OrderedLists`` per key. Hours are sorted in parallel, and only their values joined up."""
+    aggregates = OrderedLists(order, lists, totals or {})
+    hours = rows.groupBy(*keys, time_bucket(HOUR_MS, order[0]).alias("_hour"))
+    return hours.agg(*aggregates.of_rows()).groupBy(*keys).agg(*aggregates.of_hours())
 
-    ``lists`` maps each list's name to the condition on its rows. ``totals`` maps further columns to
-    an aggregate that can be applied twice, such as a sum or minimum. Hours are sorted in parallel,
-    which leaves only their bare values to be joined up. Each list still has to fit in one row, so
-    this is only for results that are lists by definition.
-    """
-    extras = [aggregate(name).alias(name) for name, aggregate in (totals or {}).items()]
 
-    def sorted_values(condition: Column, *fields: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))[fields[-1]]
-
-    hours = rows.groupBy(*keys, time_bucket(HOUR_MS, order[0]).alias("_hour")).agg(
-        *(sorted_values(condition, *order).alias(name) for name, condition in lists.items()),
-        *extras,
-    )
-    return hours.groupBy(*keys).agg(
-        *(F.flatten(sorted_values(F.size(name) > 0, "_hour", name)).alias(name) for name in lists),
-        *extras,
-    )
+def _sorted_values(condition: Column, *fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))[fields[-1]]

@@ -5,10 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import report_week
+from footfall.functions.params import param_count
 from footfall.functions.relational import join_null_safe
-from footfall.operators.sessions import build_sessions
+from footfall.operators.sessions import build_sessions, session_starts
 from footfall.schema import SESSION, bigint_schema
 from footfall.sources.commits import KeyedTable
+from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 # A year and a week number; both are None for undated sessions.
@@ -31,20 +34,24 @@ def backfill_sessions(
     """Write the weeks that are unfinished or named in ``rebuild``, and return the manifest.
 
     A week is finished once the manifest lists it, which happens after its folder is written.
-    Sessions come from all events, since any earlier event decides a session's week. They are staged
-    first, so a run that resumes reads no events at all.
+    Any earlier event decides a session's week, so a narrow scan of all events finds each session's
+    start. Only the sessions of the weeks to be written are assembled. They are staged first, so a
+    run that resumes reads no events at all.
     """
     manifest = KeyedTable(warehouse, "weekly_manifest", _MANIFEST_SCHEMA, _WEEK)
     kept = _weeks_of(manifest.read()) - set(rebuild)
     if rebuild or not _has_staged_work(warehouse, kept):
-        by_week = build_sessions(events).hint("rebalance", *_WEEK).sortWithinPartitions(*_WEEK)
-        warehouse.replace(_STAGING, by_week)
+        starts = session_starts(events.where(param_count() > 0))
+        weeks = materialize(starts.withColumns(report_week("first_ms")).drop("first_ms"))
+        if kept:
+            _refuse_split_moves(warehouse.read(TABLE, weeks.schema), weeks, kept)
+        wanted = _sessions_in(_weeks_of(weeks) - kept, events, weeks)
+        warehouse.replace(_STAGING, wanted.hint("rebalance", *_WEEK).sortWithinPartitions(*_WEEK))
     sessions = warehouse.read(_STAGING)
     waiting = sorted(_weeks_of(sessions) - kept, key=lambda week: (week[0] is None, week))
 
     if manifest.next_commit() > 0:
         stored = warehouse.read(TABLE, sessions.schema)
-        _refuse_split_moves(stored, sessions, kept)
         if rebuild:
             reopened = manifest.read().where(_is_among(rebuild))
             manifest.merge(manifest.next_commit(), reopened, delete_where=F.lit(True))
@@ -60,6 +67,12 @@ def backfill_sessions(
     return manifest.read()
 
 
+def _sessions_in(wanted: Collection[Week], events: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The sessions of some weeks, from those weeks' events alone. ``weeks`` has each session's."""
+    sessions = build_sessions(events.withColumns(report_week()).where(_is_among(wanted)))
+    return join_null_safe(sessions, weeks.where(_is_among(wanted)), [SESSION], "left_semi")
+
+
 def _has_staged_work(warehouse: Warehouse, finished: set[Week]) -> bool:
     """Whether an earlier run staged its sessions and stopped before finishing all their weeks."""
     return warehouse.has(_STAGING) and not _weeks_of(warehouse.read(_STAGING)) <= finished

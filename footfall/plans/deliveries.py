@@ -12,30 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from footfall.functions.dates import iso_week
-from footfall.functions.params import param_count
 from footfall.functions.relational import join_null_safe
 from footfall.operators import conversion, outcomes
 from footfall.operators.sessions import (
     assemble_sessions,
     first_slices,
+    in_first_slices,
     session_params,
-    trim_busiest,
+    session_starts,
 )
-from footfall.schema import (
-    ACCOUNT,
-    EVENT_COLUMNS,
-    EVENT_SCHEMA,
-    REPORTED_SLOTS,
-    SESSION,
-    bigint_schema,
-)
-from footfall.sources.commits import AppendTable, KeyedTable
+from footfall.schema import ACCOUNT, EVENT_COLUMNS, REPORTED_SLOTS, SESSION, bigint_schema
+from footfall.sources.commits import AppendTable, KeyedTable, key_part, parts_of
+from footfall.sources.event_store import EventStore
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
-# Up to this many delivered events are looked up through a broadcast of their 8-byte hashes.
-BROADCAST_HASHES = 10_000_000
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -82,22 +73,22 @@ def merge_events(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse)
     """Add one copy of each delivered event that is not stored yet, and return the log.
 
     Events have no id, so they are the same when all six columns are. However many deliveries are
-    waiting, the stored table is searched once: a new event goes to the first that holds it.
+    waiting, the stored digests are searched once: a new event goes to the first that holds it.
     """
-    events = AppendTable(warehouse, "merged_events", EVENT_SCHEMA)
+    store = EventStore(warehouse, "merged_events")
     log = DeliveryLog(warehouse, "merged_deliveries", "inserted", "skipped", "stored_rows")
-    if not events.commits():
-        events.write(0, export)
+    if store.is_new():
+        store.write(0, export)
     pending = log.pending(deliveries)
     if not pending:
         return log.read()
 
-    stored = events.read(before=pending[0].commit)
     delivered = deliveries.where(_is_among(pending))
-    new = materialize(_not_yet_stored(delivered, stored, pending), partition_by="delivery_no")
-    stored_rows = stored.count()
+    arrivals = delivered.groupBy(*EVENT_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
+    new = materialize(store.unknown(arrivals, pending[0].commit), partition_by="delivery_no")
+    stored_rows = store.events.read(before=pending[0].commit).count()
     for delivery in pending:
-        inserted = events.write(delivery.commit, new.where(_is_among([delivery]))).count()
+        inserted = store.write(delivery.commit, new.where(_is_among([delivery]))).count()
         stored_rows += inserted
         log.record(
             delivery, inserted=inserted, skipped=delivery.rows - inserted, stored_rows=stored_rows
@@ -105,17 +96,6 @@ def merge_events(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse)
     return log.read()
 
 
-def _not_yet_stored(delivered: DataFrame, stored: DataFrame, pending: list[Delivery]) -> DataFrame:
-    if sum(delivery.rows for delivery in pending) <= BROADCAST_HASHES:
-        # This only spares stored rows the shuffle. The comparison below is on the full events.
-        fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
-        wanted = F.broadcast(delivered.select(fingerprint).distinct())
-        stored = stored.select("*", fingerprint).join(wanted, "fingerprint", "left_semi")
-    arrivals = delivered.groupBy(*EVENT_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
-    known = stored.select(*EVENT_COLUMNS).distinct()
-    return join_null_safe(arrivals, known, EVENT_COLUMNS, "left_anti")
-
-
 def upsert_sessions(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the session table equal to a rebuild from all rows, and return it.
 
@@ -124,13 +104,13 @@ def upsert_sessions(export: DataFrame, deliveries: DataFrame, warehouse: Warehou
     those, with its number as their ``last_delivery_no``.
     """
     exported = _session_params(export)
-    history = AppendTable(warehouse, "session_params", exported.schema)
+    history = AppendTable(warehouse, "session_params", exported.schema, key_part(SESSION))
     schema = assemble_sessions(exported).schema.add("last_delivery_no", LongType())
     sessions = KeyedTable(warehouse, "current_sessions", schema, [SESSION])
     log = DeliveryLog(warehouse, "session_deliveries")
 
     def rebuild(commit: int, params: DataFrame, delivery_no: int | None) -> None:
-        rebuilt = assemble_sessions(trim_busiest(params, params))
+        rebuilt = assemble_sessions(params)
         number = F.lit(delivery_no).cast("long")
         sessions.merge(commit, rebuilt.withColumn("last_delivery_no", number))
 
@@ -138,7 +118,7 @@ def upsert_sessions(export: DataFrame, deliveries: DataFrame, warehouse: Warehou
         # A session's start only ever moves back, so its later weeks are never needed again. The
         # exception is a week of late December whose label also stands for early January.
         may_return = iso_week().isin(1, 52, 53)
-        needed = trim_busiest(exported, export.where(param_count() > 0), spare=may_return)
+        needed = in_first_slices(exported, session_starts(exported), spare=may_return)
         rebuild(0, history.write(0, needed), None)
     pending = log.pending(deliveries)
     if not pending:
@@ -147,8 +127,9 @@ def upsert_sessions(export: DataFrame, deliveries: DataFrame, warehouse: Warehou
     delivered = materialize(
         _session_params(deliveries.where(_is_among(pending)), "delivery_no"), "delivery_no"
     )
-    # The full history is scanned once, for all waiting deliveries together.
-    earlier = materialize(_of_sessions(history.read(before=pending[0].commit), delivered))
+    # The parts that all waiting deliveries touch are read once, for all of them together.
+    touched = history.read(pending[0].commit, parts_of(delivered, key_part(SESSION)))
+    earlier = materialize(_of_sessions(touched, delivered))
     for delivery in pending:
         arrived = history.write(delivery.commit, delivered.where(_is_among([delivery])))
         so_far = delivered.where(F.col("delivery_no") <= delivery.number).drop("delivery_no")

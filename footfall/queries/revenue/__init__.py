@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import attribution, markov, revenue
-from footfall.operators.sessions import build_sessions
+from footfall.operators.sessions import session_purchases
 from footfall.sources.dataset import read_events, read_table
 from footfall.sources.warehouse import Warehouse
 
 
 def revenue_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly purchases and revenue per product from sessions, sorted by week and product."""
-    return revenue.session_revenue(build_sessions(read_events(spark, data_dir)))
+    return revenue.session_revenue(session_purchases(read_events(spark, data_dir)))
 
 
 def json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,67 +3,116 @@
 A commit is one ordinary Spark write to the folder ``commit=N``, and counts once Spark has marked it
 with ``_SUCCESS``. A job computes commit N from the commits before N only. If it stops midway it
 can therefore simply write N again, which replaces that folder and never doubles a row.
+
+A table that jobs look things up in is divided into *parts*, by day or by a hash of a key. Its rows
+are stored part by part, so Parquet's statistics let a read skip all but the parts it asks for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from footfall.functions.dates import DAY_MS, time_bucket
 from footfall.functions.relational import first_per_group, join_null_safe
+from footfall.schema import TIME
 from footfall.sources.filesystem import finished_folders
 from footfall.sources.warehouse import Warehouse
 
-# Every commit of a keyed table whose number is a multiple of this holds the whole table.
-SNAPSHOT_INTERVAL = 32
+PARTS = 4096
+
+# A keyed table's commit whose number is a multiple of a power of this stands for as many commits.
+FOLD = 16
+
+
+def key_part(key: str) -> Column:
+    """The part for a key that says nothing of time."""
+    return F.pmod(F.xxhash64(key), F.lit(PARTS))
+
+
+def day_part(ms: str = TIME) -> Column:
+    """The part for the day of a time. Undated rows share one."""
+    return F.pmod(F.zeroifnull(time_bucket(DAY_MS, ms)), F.lit(PARTS))
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[int]:
+    """The parts that rows touch, of which there can be no more than ``PARTS``."""
+    return [number for (number,) in rows.select(part).distinct().collect()]
+
+
+def days_around(rows: DataFrame, ms: str, reach_ms: int) -> list[int]:
+    """The parts of all days that can hold a time within ``reach_ms`` of one of the rows'."""
+    days = -(-reach_ms // DAY_MS)
+    own = parts_of(rows, day_part(ms))
+    return sorted({(part + shift) % PARTS for part in own for shift in range(-days, days + 1)})
 
 
 class AppendTable:
-    """A table that is the union of its commits."""
+    """A table that is the union of its commits. ``part`` gives the part of a row, if it has any."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, part: Column | None = None
+    ):
         self._warehouse = warehouse
-        self._name = name
+        self.name = name
         self._schema = schema
+        self._part = part
 
     def commits(self, before: int | None = None) -> list[int]:
         """The finished commits in ascending order."""
-        folders = finished_folders(self._warehouse.spark, self._warehouse.path(self._name))
+        folders = finished_folders(self._warehouse.spark, self._warehouse.path(self.name))
         numbers = (int(folder.removeprefix("commit=")) for folder in folders)
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, commit: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of a commit, and return the stored rows."""
-        folder = f"{self._name}/commit={commit}"
-        return self._warehouse.replace(folder, rows.select(*self._schema.names))
+        rows = rows.select(*self._schema.names)
+        if self._part is not None:
+            rows = rows.withColumn("part", self._part)
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part")
+        return self._warehouse.replace(f"{self.name}/commit={commit}", rows).drop("part")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or what it held before the given commit."""
-        return self.read_commits(self.commits(before)).drop("commit")
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or what it held before the given commit; all of it, or some parts."""
+        return self.read_commits(self.commits(before), parts).drop("commit")
 
-    def read_commits(self, commits: Sequence[int]) -> DataFrame:
+    def read_commits(self, commits: Sequence[int], parts: Collection[int] | None = None) -> DataFrame:
         """The rows of some commits, each with its number in ``commit``."""
-        spark, root = self._warehouse.spark, self._warehouse.path(self._name)
-        schema = StructType(list(self._schema)).add("commit", LongType())
-        if not commits:
+        spark, root = self._warehouse.spark, self._warehouse.path(self.name)
+        schema = StructType(list(self._schema)).add("part", LongType()).add("commit", LongType())
+        if not commits or (parts is not None and not parts):
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(1).select(*columns).limit(0)
+            return spark.range(1).select(*columns).drop("part").limit(0)
         folders = (f"{root}/commit={commit}" for commit in commits)
-        return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        if parts is not None:
+            # As text, because ``isin`` would make a call to the JVM for every number.
+            rows = rows.where(f"part IN ({', '.join(f'{part:d}L' for part in parts)})")
+        return rows.drop("part")
 
 
 class KeyedTable:
     """A table with one row per key, whose commits hold only the rows that changed.
 
-    Reads start from the latest snapshot, so their cost does not grow with the table's age.
+    Every ``FOLD``-th commit takes in the changes since the last such one, every ``FOLD``-th of
+    those the changes since the last of its kind, and so on. A read therefore opens few folders, a
+    change is rewritten a logarithmic number of times, and the first commit never is. ``part`` must
+    follow from the keys.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        part: Column | None = None,
+    ):
         self._keys = list(keys)
         self._columns = schema.names
         self._changes = AppendTable(
-            warehouse, name, StructType(list(schema)).add("deleted", BooleanType())
+            warehouse, name, StructType(list(schema)).add("deleted", BooleanType()), part
         )
 
     def next_commit(self) -> int:
@@ -76,24 +125,33 @@ class KeyedTable:
         ``rows`` is evaluated exactly once, as the micro-batch of a stateful stream has to be.
         """
         deleted = F.lit(False) if delete_where is None else delete_where
-        changes = rows.select(*self._columns, deleted.alias("deleted"))
-        if commit % SNAPSHOT_INTERVAL == 0:
-            if self._changes.commits(before=commit):
-                stored = self.read(commit).withColumns({"deleted": F.lit(False), "_age": F.lit(1)})
-                versions = changes.withColumn("_age", F.lit(0)).union(stored)
-                changes = first_per_group(versions, self._keys, "_age")
-            changes = changes.where(~F.col("deleted"))
+        changes = rows.select(*self._columns, deleted.alias("deleted"), F.lit(commit).alias("commit"))
+        if folded := [other for other in self._needed(commit) if other > commit - _span(commit)]:
+            changes = self._latest(changes.union(self._changes.read_commits(folded)))
         self._changes.write(commit, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or what it held before the given commit."""
-        commits = self._changes.commits(before)
-        start = max((commit for commit in commits if commit % SNAPSHOT_INTERVAL == 0), default=-1)
-        snapshot = self._changes.read_commits([commit for commit in commits if commit == start])
-        later = self._changes.read_commits([commit for commit in commits if commit > start])
-        changed = first_per_group(later, self._keys, F.desc("commit")).where(~F.col("deleted"))
-        untouched = join_null_safe(snapshot, later, self._keys, "left_anti")
-        return untouched.union(changed).select(*self._columns)
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or what it held before the given commit; all of it, or some parts."""
+        commits = self._needed(before)
+        first, later = (self._changes.read_commits(c, parts) for c in (commits[:1], commits[1:]))
+        rows = join_null_safe(first, later, self._keys, "left_anti").union(self._latest(later))
+        return rows.where(~F.col("deleted")).select(*self._columns)
+
+    def _needed(self, before: int | None) -> list[int]:
+        """The commits that no later one stands for, in ascending order."""
+        needed = []
+        for commit in reversed(self._changes.commits(before)):
+            if not needed or commit <= needed[-1] - _span(needed[-1]):
+                needed.append(commit)
+        return needed[::-1]
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self._keys, F.desc("commit"))
+
+
+def _span(commit: int) -> int:
+    """How many commits one stands for, itself included."""
+    return FOLD * _span(commit // FOLD) if commit and commit % FOLD == 0 else 1
 
 
 def read_committed(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +159,7 @@ def read_committed(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) ->
     folders = finished_folders(warehouse.spark, warehouse.path(name))
     if not folders:
         raise FileNotFoundError(f"Nothing has been committed to {warehouse.path(name)}")
-    sample = warehouse.read(f"{name}/{folders[0]}")
+    sample = warehouse.read(f"{name}/{folders[0]}").drop("part")
     if keys:
         return KeyedTable(warehouse, name, sample.drop("deleted").schema, keys).read()
     return AppendTable(warehouse, name, sample.schema).read()

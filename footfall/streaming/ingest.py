@@ -1,16 +1,13 @@
 """Streams that store events: all of them, each one once, or sorted by lateness."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from footfall.functions.dates import DAY_MS, utc_date
-from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA, TIME, bigint_schema
+from footfall.functions.dates import DAY_MS, minus_ms, utc_date
+from footfall.schema import EVENT_COLUMNS, TIME, bigint_schema
 from footfall.sources.commits import AppendTable, KeyedTable
+from footfall.sources.event_store import EventStore
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.runner import cached, run
 
@@ -25,8 +22,8 @@ def append_events(
     """Append every event to the folder of its UTC ``event_date``, exactly once."""
     name = "daily_events"
     rows = events.withColumn("event_date", utc_date())
-    # Rebalancing gathers a day's stragglers into one file and splits a day that is too large.
-    writer = rows.hint("rebalance", "event_date").writeStream.partitionBy("event_date")
+    # A live batch is nearly all one date, so there is no shuffle: each task writes what it reads.
+    writer = rows.writeStream.partitionBy("event_date")
     run(writer.format("parquet").option("path", warehouse.path(name)), warehouse, name, interval)
     return warehouse.read(name, rows.schema)
 
@@ -36,28 +33,17 @@ def append_distinct(
 ) -> DataFrame:
     """Append the first copy of each event, however long after it the repeats come.
 
-    An event can run to many kilobytes, so it is remembered by its 32-byte SHA-256 digest.
-    """
-    name = "distinct_events"
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
-    digested = _drop_nearby_copies(events.select(*EVENT_COLUMNS, digest.alias("digest")))
-    writer = digested.dropDuplicates(["digest"]).drop("digest").writeStream
-    run(writer.format("parquet").option("path", warehouse.path(name)), warehouse, name, interval)
-    return warehouse.read(name, EVENT_SCHEMA)
-
-
-def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Keep one row per ``digest`` in each Arrow batch.
-
-    A streaming ``dropDuplicates`` does not combine before its shuffle, so without this a flood of
-    copies of one event would all go to the same task.
+    Copies within a batch combine before the shuffle, which a streaming ``dropDuplicates`` would
+    not do, and earlier batches are remembered by the stored digests of their events.
     """
+    store = EventStore(warehouse, "distinct_events")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch_id, store.unknown(batch.distinct(), before=batch_id))
 
-    return rows.mapInArrow(thin, rows.schema)
+    writer = events.select(*EVENT_COLUMNS).writeStream.foreachBatch(append)
+    run(writer, warehouse, "distinct_events", interval)
+    return store.events.read()
 
 
 def route_by_lateness(
@@ -118,5 +104,6 @@ def _watermarks(logged: DataFrame, arriving: DataFrame, allowed_ms: int) -> Data
         arriving.unionByName(logged.select(*arriving.columns))
         .groupBy("delivery_no")
         .agg(F.max("newest_ms").alias("newest_ms"))
-        .select("delivery_no", (F.max("newest_ms").over(lower) - allowed_ms).alias("watermark_ms"))
+        .withColumn("watermark_ms", minus_ms(F.max("newest_ms").over(lower), allowed_ms))
+        .drop("newest_ms")
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import HOUR_MS, time_bucket, utc_date
+from footfall.functions.dates import HOUR_MS, minus_ms, utc_date
 from footfall.functions.measures import conversion_rate
 from footfall.functions.relational import first_per_group, join_null_safe
 from footfall.operators import conversion, revenue
 from footfall.operators.events import dated, text_of, unnest_params
 from footfall.operators.outcomes import slice_outcomes
 from footfall.schema import SESSION, TIME
-from footfall.sources.commits import KeyedTable
+from footfall.sources.commits import KeyedTable, key_part, parts_of
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.runner import cached, maintain_aggregate, run
 
@@ -25,25 +25,29 @@ def funnel_conversion(
     its successor is added.
     """
     slices = slice_outcomes(events).select(SESSION, "first_ms", "week", "reached", "last_step")
-    counted = KeyedTable(warehouse, "counted_outcomes", slices.schema, [SESSION])
+    counted = KeyedTable(warehouse, "counted_outcomes", slices.schema, [SESSION], key_part(SESSION))
     schema = conversion.week_number_conversion(counted.read(before=0)).schema
     report = KeyedTable(warehouse, "live_conversion", schema, ["step", "week"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            old = join_null_safe(counted.read(before=batch_id), changed, [SESSION], "left_semi")
-            # A slice that did not change cannot overtake the counted one. On a tie both are the
-            # same slice, and the changed version is the current one.
-            current = changed.withColumn("stale", F.lit(False))
-            versions = old.withColumn("stale", F.lit(True)).unionByName(current)
-            new = first_per_group(versions, [SESSION], F.asc_nulls_last("first_ms"), "stale")
-            counted.merge(batch_id, new)
-            revised = (
-                conversion.revise_counts(report.read(before=batch_id), old, new, ["week"])
-                .withColumnsRenamed({"new_total": "total", "new_dropped": "dropped"})
-                .select("*", conversion_rate())
-            )
-            report.merge(batch_id, revised, delete_where=F.col("total") == 0)
+            nearby = counted.read(batch_id, parts_of(changed, key_part(SESSION)))
+            with cached(join_null_safe(nearby, changed, [SESSION], "left_semi")) as old:
+                recount(old, changed, batch_id)
+
+    def recount(old: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        # A slice that did not change cannot overtake the counted one. On a tie both are the same
+        # slice, and the changed version is the current one.
+        current = changed.withColumn("stale", F.lit(False))
+        versions = old.withColumn("stale", F.lit(True)).unionByName(current)
+        new = first_per_group(versions, [SESSION], F.asc_nulls_last("first_ms"), "stale")
+        counted.merge(batch_id, new)
+        revised = (
+            conversion.revise_counts(report.read(before=batch_id), old, new, ["week"])
+            .withColumnsRenamed({"new_total": "total", "new_dropped": "dropped"})
+            .select("*", conversion_rate())
+        )
+        report.merge(batch_id, revised, delete_where=F.col("total") == 0)
 
     writer = slices.writeStream.outputMode("update").foreachBatch(update)
     run(writer, warehouse, "live_conversion", interval)
@@ -74,7 +78,8 @@ def step_traffic(
     """Keep the hits per step in sliding windows current: by default a day, every six hours."""
     keys = ["window_start_ms", "step"]
     # Cut from the integer, as a wrong clock could overflow a timestamp and end the stream.
-    starts = [(time_bucket(slide_ms) - back) * slide_ms for back in range(slides_per_window)]
+    age = F.pmod(TIME, F.lit(slide_ms))
+    starts = [minus_ms(F.col(TIME), age + back * slide_ms) for back in range(slides_per_window)]
     windows = (
         unnest_params(dated(events))
         .withColumn("step", text_of("step"))

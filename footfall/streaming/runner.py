@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.sources.commits import KeyedTable
+from footfall.sources.scratch import setting
 from footfall.sources.warehouse import Warehouse
 
+# Streams never drop state, so unless the session says otherwise it lives on disk, not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> None:
     """Run until all that has arrived is done, or every ``interval`` ("5 minutes") until stopped."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     checkpoint = warehouse.path(f"checkpoints/{name}")
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    spark = warehouse.spark
+    with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

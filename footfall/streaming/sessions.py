@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import MINUTE_MS, time_bucket
+from footfall.functions.dates import DAY_MS, MINUTE_MS, minus_ms, time_bucket
 from footfall.operators.events import int_of, step_hits, text_of
 from footfall.operators.sessions import last_text, summarize_whole_sessions
 from footfall.operators.visitors import VISIT_GAP_MS, active_spans, number_visits
 from footfall.schema import DEVICE, SESSION, TIME
-from footfall.sources.commits import KeyedTable
+from footfall.sources.commits import KeyedTable, day_part, days_around
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.runner import cached, maintain_aggregate, run
 
+# The part for the few visits that last over a day, which an event of any date may belong to.
+_LONG_VISITS = -1
+
 
 def live_sessions(
     events: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -33,15 +36,18 @@ def live_visits(
     """Keep each device's visits current, joining those that a late event connects.
 
     Spark's session windows either drop late events or emit every visit again in each batch, so the
-    stored visits serve as the state instead.
+    stored visits serve as the state instead. A batch reads those that start around its own days.
     """
     schema = active_spans(events, gap_ms).drop("period").schema
-    visits = KeyedTable(warehouse, "live_visits", schema, [DEVICE, "start_ms"])
+    is_long = minus_ms(F.col("end_ms"), F.col("start_ms")) > DAY_MS
+    part = F.when(is_long, _LONG_VISITS).otherwise(day_part("start_ms"))
+    visits = KeyedTable(warehouse, "live_visits", schema, [DEVICE, "start_ms", "end_ms"], part)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(active_spans(batch, gap_ms).drop("period")) as spans:
-            stored = visits.read(before=batch_id).join(spans, DEVICE, "left_semi")
-            visits.merge(batch_id, _extend(stored, spans, gap_ms), delete_where=F.col("absorbed"))
+            parts = [_LONG_VISITS, *days_around(spans, "start_ms", DAY_MS + 2 * gap_ms)]
+            stored = visits.read(batch_id, parts).join(spans, DEVICE, "left_semi")
+            visits.merge(batch_id, _extend(stored, spans, gap_ms), delete_where=F.col("outgrown"))
 
     writer = events.select(DEVICE, TIME).writeStream.foreachBatch(update)
     run(writer, warehouse, "live_visits", interval)
@@ -49,21 +55,21 @@ def live_visits(
 
 
 def _extend(stored: DataFrame, spans: DataFrame, gap_ms: int) -> DataFrame:
-    """The visits that new spans create or grow, and the stored ones they have ``absorbed``."""
-    stored = stored.withColumn("stored_as", F.col("start_ms"))
+    """The visits that new spans create or add to, and the stored ones they have ``outgrown``."""
+    stored = stored.withColumn("stored_as", F.struct("start_ms", "end_ms"))
+    extent = F.struct(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
     return (
         number_visits(stored.unionByName(spans, allowMissingColumns=True), gap_ms)
         .groupBy(DEVICE, "visit_no")
         .agg(
-            F.min("start_ms").alias("new_start"),
-            F.max("end_ms").alias("end_ms"),
+            extent.alias("extent"),
             F.sum("event_count").alias("event_count"),
-            F.collect_list("stored_as").alias("old_starts"),
+            F.collect_list("stored_as").alias("old_extents"),
             F.bool_or(F.isnull("stored_as")).alias("has_grown"),
         )
         .where("has_grown")
-        .withColumn("start_ms", F.explode(F.array_union("old_starts", F.array("new_start"))))
-        .withColumn("absorbed", F.col("start_ms") != F.col("new_start"))
+        .select("*", F.inline(F.array_union("old_extents", F.array("extent"))))
+        .withColumn("outgrown", F.struct("start_ms", "end_ms") != F.col("extent"))
     )
 
 
@@ -76,17 +82,18 @@ def checkout_outcomes(
     """Match each checkout with its session's first purchase within ``patience_ms``.
 
     A checkout stands as ``timed_out`` until such a purchase arrives, in whichever order the two
-    come. Both are kept in a table, and a batch revisits only the periods that it adds to.
+    come. Both are kept in a table by day, and a batch revisits only the periods that it adds to.
     """
     hits = step_hits(events).where(F.col("step").isin("checkout", "purchase")).drop("param_pos")
-    seen = KeyedTable(warehouse, "checkouts_and_purchases", hits.schema, hits.columns)
+    seen = KeyedTable(warehouse, "checkouts_and_purchases", hits.schema, hits.columns, day_part())
     schema = _match_checkouts(_by_period(hits, patience_ms), patience_ms).schema
     outcomes = KeyedTable(warehouse, "checkout_outcomes", schema, [SESSION, "checkout_ms"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as new:
             seen.merge(batch_id, new)
-            known = _by_period(seen.read(before=batch_id + 1), patience_ms)
+            nearby = seen.read(batch_id + 1, days_around(new, TIME, 3 * patience_ms))
+            known = _by_period(nearby, patience_ms)
             affected = known.join(_by_period(new, patience_ms), [SESSION, "period"], "left_semi")
             outcomes.merge(batch_id, _match_checkouts(affected, patience_ms))
 
@@ -104,7 +111,7 @@ def _by_period(hits: DataFrame, patience_ms: int) -> DataFrame:
 def _match_checkouts(hits: DataFrame, patience_ms: int) -> DataFrame:
     from_here_on = Window.partitionBy(SESSION, "period").orderBy(F.desc(TIME))
     upcoming = F.min(F.when(F.col("step") == "purchase", F.col(TIME))).over(from_here_on)
-    in_time = F.col("upcoming") - F.col(TIME) <= patience_ms
+    in_time = minus_ms(F.col("upcoming"), F.col(TIME)) <= patience_ms
     return (
         hits.withColumn("upcoming", upcoming)
         .where(F.col("step") == "checkout")

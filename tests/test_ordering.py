@@ -53,10 +53,10 @@ def test_with_running_equals_one_window_per_session(hits):
 def test_salted_join_equals_a_plain_one(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(relational, "BUSY_ROWS", 0)
     monkeypatch.setattr(relational, "BUSIEST_KEYS", 20)
-    monkeypatch.setattr(relational, "ROWS_PER_LANE", 3)
     rows = read_events(spark, messy_dir).select(SESSION, TIME).repartition(5)
-    facts = rows.where(F.col(TIME) > 0).groupBy(SESSION).count()
-    expected = relational.join_null_safe(rows, facts, [SESSION], "left")
+    sessions = rows.where(F.col(TIME) > 0).groupBy(SESSION)
+    facts = sessions.agg(F.count("*").alias("rows"), F.max(TIME).alias("last_ms"))
+    expected = relational.join_null_safe(rows, facts, [SESSION], "left").drop("rows")
     assert_same_rows(relational.join_salted(rows, facts, [SESSION]), expected)
 
 

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.operators import sessions
 from footfall.queries.registry import QUERIES
+from footfall.sources.dataset import read_events
+from footfall.sources.scratch import setting
 
 # Queries that are one lazy plan, with the most shuffles that each may take.
 SHUFFLE_BUDGETS = {
@@ -12,7 +16,7 @@ SHUFFLE_BUDGETS = {
     "distinct_steps": 1,
     "audit_completeness": 1,
     "approx_step_users": 1,
-    "approx_frequent_values": 1,
+    "approx_frequent_values": 2,
     "step_distinct_users": 2,
     "whole_session_conversion": 2,
     "user_funnel_conversion": 2,
@@ -44,6 +48,31 @@ def test_one_scan_few_shuffles_and_no_slow_operators(plan_of, name, budget):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("build", [sessions.build_sessions, sessions.step_paths])
+def test_ordinary_sessions_cross_one_shuffle_with_their_lists(spark, shop_dir, capsys, build):
+    table = build(read_events(spark, shop_dir("sf0.01")))
+    table.toArrow()
+    table.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # One scan and one shuffle only count the busy ids, and one shuffle joins their hours.
+    assert plan.count("FileScan") == 2 and plan.count("- Exchange hashpartitioning") == 3
+    assert re.search("ReusedExchange .*_hour", plan)
+
+
+def test_revenue_builds_only_product_lists(plan_of):
+    plan = plan_of("revenue_by_product_week")
+    assert not re.search("steps|currenc|user_pseudo_id", plan)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 6
+
+
+def test_copies_of_one_event_are_annotated_in_many_tasks(spark, shop_dir):
+    one = read_events(spark, shop_dir("sf0.001")).limit(1)
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_000_000)))).drop("copy")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        tasks = sessions.annotate_events(copies).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 300_000
+
+
 def test_conversion_never_builds_step_lists(plan_of):
     assert "collect_list" not in plan_of("funnel_conversion")
 

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -19,7 +20,7 @@ from tests.failures import stopped_before_writing
 # The table that each stream writes last in a micro-batch; None where Spark's file sink writes.
 LAST_WRITES = {
     "stream_ingest_events": None,
-    "stream_dedupe_deliveries": None,
+    "stream_dedupe_deliveries": "distinct_events_digests",
     "stream_late_events": "routing_log",
     "stream_session_table": "live_sessions",
     "stream_gap_sessions": "live_visits",
@@ -34,7 +35,7 @@ LAST_WRITES = {
 def test_stream_survives_a_failed_second_batch(
     spark, tmp_path, warehouse, monkeypatch, name, last_write
 ):
-    monkeypatch.setattr(commits, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(commits, "FOLD", 2)
     tables = messy_shop.tables(seed=1)
     events = tables.pop("web_events")
     deliveries = sorted(tables.pop("event_deliveries"), key=lambda row: row["delivery_no"])
@@ -66,6 +67,7 @@ def test_backlog_is_split_and_earlier_counts_are_withdrawn(spark, tmp_path, ware
 
     assert_same_rows(report, [(1, 0, 100.0, "a", 1), (1, 1, 0.0, "b", 1)])
     assert warehouse.read("live_conversion/commit=0").count() == 1
+    assert "RocksDB" in Path(warehouse.path("checkpoints/live_conversion/offsets/0")).read_text()
 
 
 def test_stream_with_an_interval_keeps_running_until_stopped(spark, tmp_path, warehouse):
