@@ -13,7 +13,7 @@ from footfall.functions.dates import (
     time_bucket,
     week_start,
 )
-from footfall.functions.params import KEYS, has_key, has_step, param_count
+from footfall.functions.params import KEYS, event_digest, has_key, has_step, param_count
 from footfall.functions.relational import join_null_safe
 from footfall.operators import sessions
 from footfall.operators.events import (
@@ -32,8 +32,8 @@ from footfall.schema import ACCOUNT, DEVICE, EVENT_COLUMNS, REPORTED_SLOTS, SESS
 PLAUSIBLE_FROM = date(2020, 1, 1)
 PLAUSIBLE_UNTIL = date(2030, 1, 1)
 
-_CURRENCY_CODE = r"\A[A-Z]{3}\z"
-_RECOVERABLE_AMOUNT = r"\A-?[0-9]{1,9}\z"
+CURRENCY_CODE = r"\A[A-Z]{3}\z"
+RECOVERABLE_AMOUNT = r"\A-?[0-9]{1,9}\z"
 
 
 def event_fault() -> Column:
@@ -85,7 +85,7 @@ def value_types(events: DataFrame) -> DataFrame:
     has_int, has_text = F.isnotnull("int_value"), F.isnotnull("string_value")
     in_right = F.when(key_is("amount"), has_int).otherwise(has_text)
     in_wrong = F.when(key_is("amount"), has_text).otherwise(has_int)
-    reads_as_amount = text_of("amount").rlike(_RECOVERABLE_AMOUNT)
+    reads_as_amount = text_of("amount").rlike(RECOVERABLE_AMOUNT)
     counts = (
         unnest_params(events)
         .where(F.col("key").isin(*REPORTED_SLOTS))
@@ -117,7 +117,7 @@ def value_ranges(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame)
     )
     rule = (
         F.when(int_of("amount") < 0, "negative_amount")
-        .when(~text_of("currency").rlike(_CURRENCY_CODE), "bad_currency")
+        .when(~text_of("currency").rlike(CURRENCY_CODE), "bad_currency")
         .when(text_of("step").isNotNull(), "unknown_step")
         .when(text_of("product").isNotNull(), "unknown_product")
     )
@@ -180,23 +180,28 @@ def dominant_ids(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
-def delivery_delays(deliveries: DataFrame) -> DataFrame:
-    """Delivered events by whole days from event to receipt, and the share received by then.
+def delivery_delays(deliveries: DataFrame, export: DataFrame) -> DataFrame:
+    """New events by whole days from event to first receipt, and the share received by then.
 
-    Events that are undated, or dated after their receipt, have no delay and are left out.
+    A resent event changes no report, so it does not count, nor does one that the export holds.
+    Events that are undated, implausibly old or dated after their receipt have no known delay. They
+    are counted in a row with null ``delay_days``, and have no part in the shares.
     """
-    delay_ms = F.unix_millis("received_at") - F.col(TIME)
-    # One row per day of delay, so a single partition is enough.
-    so_far = Window.orderBy("delay_days")
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    events = F.sum("event_count")
-    return (
-        deliveries.withColumn("delay_ms", delay_ms)
-        .where(F.col("delay_ms") >= 0)
+    digest = event_digest().alias("digest")
+    received = F.unix_millis(F.min("received_at"))
+    is_plausible = F.col(TIME).between(epoch_ms(PLAUSIBLE_FROM), received)
+    delays = (
+        deliveries.groupBy(TIME, digest)
+        .agg(F.when(is_plausible, received - F.col(TIME)).alias("delay_ms"))
+        .join(export.select(digest).distinct(), "digest", "left_anti")
         .groupBy(time_bucket(DAY_MS, "delay_ms").alias("delay_days"))
         .agg(F.count("*").alias("event_count"))
-        .withColumn("received_share", events.over(so_far) / events.over(everything))
     )
+    # One row per day of delay, so a single partition is enough.
+    so_far = Window.orderBy("delay_days")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    timed = F.sum(F.when(F.isnotnull("delay_days"), F.col("event_count")))
+    return delays.withColumn("received_share", timed.over(so_far) / timed.over(everything))
 
 
 def purchase_consistency(events: DataFrame) -> DataFrame:

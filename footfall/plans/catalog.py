@@ -1,20 +1,25 @@
 """Publishing events, parameters and sessions in Spark's catalog, for analysts who use SQL."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footfall.operators.events import int_of
 from footfall.operators.sessions import build_sessions
+from footfall.sources.exports import UnfitExport, load_export
+from footfall.sources.filesystem import qualified
 from footfall.sources.warehouse import Warehouse
 
 RELATIONS = ("events", "events_unnested", "sessions")
 
 # A catalog view outlives the Spark session, so it has to be SQL text rather than a DataFrame.
 _DEFINE_PARAM_VIEW = """
-    CREATE OR REPLACE VIEW {database}.events_unnested AS
+    CREATE OR REPLACE VIEW {view} AS
     SELECT event_timestamp, event_name, param.key, param.value.int_value, param.value.string_value,
            user_id, user_pseudo_id, session_id, param_pos
-    FROM {database}.events
+    FROM {table}
     LATERAL VIEW posexplode(event_params) AS param_pos, param
 """
 
@@ -26,21 +31,70 @@ _MEASURE_RELATION = """
     FROM {database}.{relation}
 """
 
+_LOAD_REPORT = """
+    load_no int, export_name string, export_rows long, unfit_rows long, outcome string,
+    table_rows long, view_rows long, amount long
+"""
+
 
 def publish(events: DataFrame, warehouse: Warehouse, database: str = "footfall") -> DataFrame:
     """Create or replace the two tables and the view in ``database``, and return their sizes."""
-    if not re.fullmatch(r"\w+", database, re.ASCII):
-        raise ValueError(f"Not a database name: {database!r}")
     spark = warehouse.spark
-
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        table = f"{database}.{name}"
-        rows.write.saveAsTable(table, "parquet", "overwrite", path=warehouse.path(name))
-        return spark.table(table)
-
+    table, view, sessions = (_quoted(f"{database}.{name}") for name in RELATIONS)
     folder = warehouse.path(f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": folder})
-    save("sessions", build_sessions(save("events", events)))
-    spark.sql(_DEFINE_PARAM_VIEW.format(database=database))
+    _replace_table(sessions, build_sessions(_replace_table(table, events, warehouse)), warehouse)
+    spark.sql(_DEFINE_PARAM_VIEW.format(table=table, view=view))
     sizes = (_MEASURE_RELATION.format(database=database, relation=name) for name in RELATIONS)
     return spark.sql("UNION ALL".join(sizes))
+
+
+def reload_events(location: str, table: str, view: str, warehouse: Warehouse) -> None:
+    """Replace a catalog table with an export, all or nothing, and define its parameter view.
+
+    Raises UnfitExport if the export cannot be loaded without loss.
+    """
+    table, view = _quoted(table), _quoted(view)
+    _replace_table(table, load_export(warehouse.spark, location), warehouse)
+    warehouse.spark.sql(_DEFINE_PARAM_VIEW.format(table=table, view=view))
+
+
+def reload_in_turn(
+    exports: Mapping[str, str], table: str, view: str, warehouse: Warehouse
+) -> DataFrame:
+    """Try to load each named location, and report what the table and view held afterwards.
+
+    Their figures are null for as long as no load has ever succeeded.
+    """
+    spark, report = warehouse.spark, []
+    for number, (name, location) in enumerate(exports.items(), start=1):
+        try:
+            reload_events(location, table, view, warehouse)
+            outcome = spark.table(table).count(), 0, "replaced"
+        except UnfitExport as refusal:
+            outcome = refusal.rows, refusal.unfit_rows, "failed"
+        held = None, None, None
+        if spark.catalog.tableExists(view):
+            params = spark.table(view).agg(F.count("*"), F.sum(int_of("amount")))
+            held = spark.table(table).count(), *params.first()
+        report.append((number, name, *outcome, *held))
+    return spark.createDataFrame(report, _LOAD_REPORT).coalesce(1)
+
+
+def _replace_table(table: str, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write a new version, and only then point the table to it, which the catalog does at once."""
+    spark, location = warehouse.spark, warehouse.new_version(table.replace("`", ""))
+    rows.write.parquet(location)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, "parquet")
+    elif spark.table(table).schema.simpleString() == rows.schema.simpleString():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": qualified(spark, location)})
+    else:
+        raise ValueError(f"{table} is a table with other columns")
+    return spark.table(table)
+
+
+def _quoted(name: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
+        raise ValueError(f"Not a name for a table or view: {name!r}")
+    return ".".join(f"`{part}`" for part in name.split("."))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import week_start
 from footfall.functions.params import event_amount
-from footfall.operators import conversion, revenue
+from footfall.operators import conversion, repairs, revenue
 from footfall.operators.audits import event_fault
 from footfall.operators.events import distinct_events, unnest_params
 from footfall.operators.outcomes import stored_outcomes
@@ -13,7 +13,7 @@ from footfall.operators.sessions import build_sessions
 from footfall.operators.timeline import unfold_copies
 from footfall.schema import EVENT_COLUMNS
 from footfall.sources.exports import REJECT_REASON, conform, first_unfit_field
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, materialized
 from footfall.sources.warehouse import Warehouse
 
 PARAM_VIEW = "events_unnested"
@@ -25,13 +25,15 @@ def define_param_view(events: DataFrame, name: str = PARAM_VIEW) -> DataFrame:
     return events.sparkSession.table(name)
 
 
-def refresh(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh(
+    events: DataFrame, warehouse: Warehouse, table: str = "events", view: str = PARAM_VIEW
+) -> DataFrame:
     """Replace the events, the sessions and the three weekly reports; return the conversion report.
 
     Each stage reads the stored result of the one before, so sessions are built once.
     """
-    events = warehouse.replace("events", events)
-    define_param_view(events)
+    events = warehouse.replace(table, events)
+    define_param_view(events, view)
     sessions = warehouse.replace("sessions", build_sessions(events))
     outcomes = stored_outcomes(sessions)
     warehouse.replace("revenue_by_product_week", revenue.session_revenue(sessions))
@@ -70,6 +72,17 @@ def validated_refresh(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("validation_summary", summary)
 
 
+def repaired_refresh(
+    events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Refresh from the mended events and log each repair. Returns them with their ``repairs``."""
+    with materialized(repairs.repair(events, funnel_steps, catalog)) as repaired:
+        warehouse.replace("repair_log", repairs.repair_log(repaired))
+        counted = repaired.select(*EVENT_COLUMNS, F.size("changes").alias("repairs"))
+        refresh(counted, warehouse, "repaired_events")
+    return warehouse.read("repaired_events", counted.schema)
+
+
 def ingest_loose_export(export: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the rows that fit the event schema, and quarantine the others as they came.
 

@@ -48,7 +48,8 @@ def audit_dominant_ids(spark: SparkSession, data_dir: str, min_share: float = 0.
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days events take to arrive, which tells when a week's report can be trusted."""
-    return audits.delivery_delays(read_table(spark, data_dir, "event_deliveries"))
+    deliveries = read_table(spark, data_dir, "event_deliveries")
+    return audits.delivery_delays(deliveries, read_events(spark, data_dir))
 
 
 def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,70 @@
-"""Jobs that load events and keep the stored tables and reports up to date."""
+"""Jobs that load events and keep the stored tables and reports up to date.
 
-from collections.abc import Collection
+A job with an ``export`` argument reads that file, folder or glob in place of ``web_events``.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import backfill, catalog, deliveries, refresh
+from footfall.plans import backfill, catalog, deliveries, refresh, star
 from footfall.sources.dataset import read_table, table_path
 from footfall.sources.exports import load_export
 from footfall.sources.warehouse import Warehouse
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export: str | None = None,
+    table: str = "events",
+    view: str = refresh.PARAM_VIEW,
+) -> DataFrame:
     """Reload the events, rebuild sessions and weekly reports, and deliver conversion as JSON."""
-    return refresh.refresh(_export(spark, data_dir), Warehouse.at(spark, output_dir))
+    warehouse = Warehouse.at(spark, output_dir)
+    return refresh.refresh(_export(spark, data_dir, export), warehouse, table, view)
 
 
 def validated_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export: str | None = None
 ) -> DataFrame:
     """Refresh from the events that pass the quality checks, and summarize what was quarantined."""
-    return refresh.validated_refresh(_export(spark, data_dir), Warehouse.at(spark, output_dir))
+    warehouse = Warehouse.at(spark, output_dir)
+    return refresh.validated_refresh(_export(spark, data_dir, export), warehouse)
+
+
+def repair_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export: str | None = None
+) -> DataFrame:
+    """Mend misspelt values, amounts sent as text and times in seconds, and refresh from that."""
+    listed = (read_table(spark, data_dir, name) for name in ("funnel_steps", "product_catalog"))
+    warehouse = Warehouse.at(spark, output_dir)
+    return refresh.repaired_refresh(_export(spark, data_dir, export), *listed, warehouse)
 
 
-def ingest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_events(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export: str | None = None,
+    table: str = "events",
+) -> DataFrame:
     """Replace the stored events table with the export, failing if anything does not fit."""
-    return Warehouse.at(spark, output_dir).replace("events", _export(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace(table, _export(spark, data_dir, export))
+
+
+def atomic_reload(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exports: Sequence[str] = ("web_events", "raw_events", "event_deliveries"),
+    table: str = "reloaded_events",
+    view: str = "reloaded_params",
+) -> DataFrame:
+    """Load exports in turn into a catalog table and view, keeping the last good one on failure."""
+    locations = {name: table_path(data_dir, name) for name in exports}
+    return catalog.reload_in_turn(locations, table, view, Warehouse.at(spark, output_dir))
 
 
 def ingest_raw_export(
@@ -49,6 +89,13 @@ def upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return deliveries.upsert_sessions(*_with_deliveries(spark, data_dir), warehouse)
 
 
+def star_schema_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load events and deliveries as facts and lookups with stable ids, and list the members."""
+    return star.load_star(*_with_deliveries(spark, data_dir), Warehouse.at(spark, output_dir))
+
+
 def restate_weekly_conversion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -75,8 +122,8 @@ def sql_views(
     return catalog.publish(_export(spark, data_dir), Warehouse.at(spark, output_dir), database)
 
 
-def _export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_export(spark, table_path(data_dir, "web_events"))
+def _export(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
+    return load_export(spark, export or table_path(data_dir, "web_events"))
 
 
 def _with_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

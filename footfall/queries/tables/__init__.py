@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import events, sessions
-from footfall.plans.refresh import define_param_view
+from footfall.plans.refresh import PARAM_VIEW, define_param_view
 from footfall.sources.dataset import read_events
 from footfall.sources.warehouse import Warehouse
 
@@ -13,9 +13,9 @@ def preview_events(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
     return read_events(spark, data_dir).limit(rows)
 
 
-def unnest_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event parameter, also defined as the view ``events_unnested``."""
-    return define_param_view(read_events(spark, data_dir))
+def unnest_params(spark: SparkSession, data_dir: str, view: str = PARAM_VIEW) -> DataFrame:
+    """One row per event parameter, also defined as a view for SQL."""
+    return define_param_view(read_events(spark, data_dir), view)
 
 
 def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,54 @@ Collectors disagree on types and on field order, and add fields of their own. Fi
 matched by name, never by position as a struct cast would, and the extra ones are dropped.
 """
 
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from footfall.functions.params import INTS
 from footfall.schema import ACCOUNT, DEVICE, EVENT_COLUMNS, EVENT_SCHEMA, SESSION, TIME
+from footfall.sources.footers import group_by_schema, read_files
 
 REJECT_REASON = "reject_reason"
 
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 
+class UnfitExport(ValueError):
+    """An export that cannot be loaded without loss. Of its ``rows``, ``unfit_rows`` are at fault."""
+
+    def __init__(self, reason: str, rows: int, unfit_rows: int):
+        super().__init__(reason)
+        self.rows, self.unfit_rows = rows, unfit_rows
+
+
 def load_export(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet file, folder or glob as events, accepting no loss.
 
-    Raises ValueError for a missing field or a value that does not fit its type. Both are checked
-    here and now, so that a bad export is refused before it can replace a good table. The files must
-    share one schema.
+    Each file is read with its own schema. Raises UnfitExport, here and now, if any of them lacks a
+    field or has a value that does not fit its type.
     """
-    export = spark.read.parquet(location)
-    _require_event_fields(export)
-    if export.select(*EVENT_COLUMNS).schema.simpleString() == EVENT_SCHEMA.simpleString():
-        return spark.read.schema(EVENT_SCHEMA).parquet(location).select(*EVENT_COLUMNS)
-    if unfit := export.select(first_unfit_field(export).alias("field")).dropna().first():
-        raise ValueError(f"A value in the export does not fit the type of {unfit['field']}")
-    return conform(export)
+    everything = spark.read.parquet(location)
+    groups = group_by_schema(spark, everything.inputFiles())
+    parts = [read_files(spark, files) for files in groups] if len(groups) > 1 else [everything]
+
+    faults, conformed = Counter(), []
+    for part in parts:
+        if missing := _missing_fields(part):
+            faults[f"The export lacks {missing}"] += part.count()
+        elif part.select(*EVENT_COLUMNS).schema.simpleString() == EVENT_SCHEMA.simpleString():
+            conformed.append(part.select(*EVENT_COLUMNS))
+        else:
+            unfit = part.select(first_unfit_field(part).alias("field")).dropna()
+            for field, rows in unfit.groupBy("field").count().collect():
+                faults[f"A value in the export does not fit the type of {field}"] += rows
+            conformed.append(conform(part))
+    if faults:
+        raise UnfitExport("; ".join(sorted(faults)), everything.count(), faults.total())
+    return reduce(lambda events, more: events.union(more), conformed)
 
 
 def conform(export: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +83,8 @@ def conform(export: DataFrame, *keep: str) -> DataFrame:
 
 def first_unfit_field(export: DataFrame) -> Column:
     """Name of the row's first field whose value ``conform`` would lose; null if all fit."""
-    _require_event_fields(export)
+    if missing := _missing_fields(export):
+        raise ValueError(f"The export lacks {missing}")
     types = _field_types(export.schema)
 
     def is_lost(value: Column, field: str, target: str) -> Column:
@@ -81,10 +104,8 @@ def _to_integer(value: Column, source: DataType, target: str) -> Column:
     return F.when(is_exact, number)
 
 
-def _require_event_fields(export: DataFrame) -> None:
-    missing = _field_types(EVENT_SCHEMA).keys() - _field_types(export.schema).keys()
-    if missing:
-        raise ValueError(f"The export lacks {', '.join(sorted(missing))}")
+def _missing_fields(export: DataFrame) -> str:
+    return ", ".join(sorted(_field_types(EVENT_SCHEMA).keys() - _field_types(export.schema).keys()))
 
 
 def _field_types(data_type: DataType, path: tuple[str, ...] = ()) -> dict[str, DataType]:

@@ -12,12 +12,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and whole path, so that it means the same to anyone."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a Spark write has completed."""
     filesystem, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 class TemporaryFolder:
     """A folder that this object creates, and that goes when the application ends at the latest."""
 

@@ -1,13 +1,16 @@
 """A job's output location, holding one folder per named table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sources.filesystem import finished_folders
+from footfall.sources.filesystem import TemporaryFolder, exists, finished_folders, rename
 from footfall.sources.scratch import fresh_location
 
 logger = logging.getLogger(__name__)
@@ -41,19 +44,37 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def new_version(self, name: str) -> str:
+        """An unused location under ``versions/`` for a table. Locations sort by their time."""
+        return self.path(f"versions/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}")
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a Parquet table, and return the stored table."""
-        rows.write.option(_MARK_SUCCESS, True).mode("overwrite").parquet(self.path(name))
-        logger.info("Wrote %s", self.path(name))
+        """Make ``rows`` the whole content of a Parquet table, and return the stored table.
+
+        A write that fails leaves the table as it was. One that succeeds keeps the earlier content
+        under ``versions/``, to go back to.
+        """
+        self._write(name, rows.write.option(_MARK_SUCCESS, True).parquet)
         return self.read(name, rows.schema)
 
     def replace_json(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a JSON Lines folder, writing null fields out."""
-        rows.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
-        logger.info("Wrote %s", self.path(name))
+        """Like ``replace``, for a folder of JSON Lines with their null fields written out."""
+        self._write(name, rows.write.option("ignoreNullFields", False).json)
 
     def read_json(self, name: str, schema: StructType) -> DataFrame:
         """Parse JSON Lines, keeping each line in ``record``. A line that does not fit fails."""
         lines = self.spark.read.text(self.path(name)).toDF("record")
         parsed = F.from_json("record", schema, {"mode": "FAILFAST"})
         return lines.withColumn("fields", parsed).select("fields.*", "record")
+
+    def _write(self, name: str, write: Callable[[str], None]) -> None:
+        table = self.path(name)
+        if exists(self.spark, table):
+            draft = TemporaryFolder(self.spark, self.path(f"draft-{uuid4().hex}"))
+            write(f"{draft.location}/table")
+            rename(self.spark, table, self.new_version(name))
+            rename(self.spark, f"{draft.location}/table", table)
+            draft.remove()
+        else:
+            write(table)
+        logger.info("Wrote %s", table)

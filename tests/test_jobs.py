@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions import relational
-from footfall.operators import conversion, outcomes
+from footfall.operators import conversion, outcomes, repairs
 from footfall.operators.sessions import build_sessions
-from footfall.plans import backfill, deliveries, refresh
+from footfall.plans import backfill, deliveries, refresh, star
 from footfall.queries import loads
 from footfall.queries.sql import statements
 from footfall.sources.commits import read_committed
@@ -43,6 +43,32 @@ def test_validation_stores_or_quarantines_every_event(spark, messy_dir, warehous
     assert_same_rows(warehouse.read("sessions"), build_sessions(clean))
 
 
+def test_repairs_are_logged_reported_and_final(frame, warehouse):
+    steps = frame([{"step": step} for step in ("landing", "landing", "Up", "uP")], "funnel_steps")
+    catalog = frame([{"product": "Thé"}], "product_catalog")
+    # The faults are made up for the test. The last value under each key cannot be mended.
+    faulty = {"step": [" LANDING", "up"], "product": ["thé ", "THÉ"], "currency": ["usd", "us"]}
+    mended = {"step": ["landing", "up"], "product": ["Thé", "THÉ"], "currency": ["USD", "us"]}
+    export = frame([event(1_577_836_800, **faulty, amount=["-07", "1.5"]), event(1_577_836_799)])
+
+    stored = refresh.repaired_refresh(export, steps, catalog, warehouse)
+
+    expected = [event(1_577_836_800_000, **mended, amount=[-7, "1.5"]), event(1_577_836_799)]
+    assert_same_rows(stored.drop("repairs"), frame(expected))
+    assert_same_rows(
+        warehouse.read("repair_log").select("param_pos", "field", "old_value", "new_value"),
+        [
+            (None, "event_timestamp", "1577836800", "1577836800000"),
+            (0, "step", " LANDING", "landing"),
+            (2, "product", "thé ", "Thé"),
+            (4, "currency", "usd", "USD"),
+            (6, "amount", "-07", "-7"),
+        ],
+    )
+    assert_same_rows(warehouse.read("revenue_by_product_week"), [("ThéTHÉ", 1, 1, -7)])
+    assert repairs.repair_log(repairs.repair(stored, steps, catalog)).isEmpty()
+
+
 def test_rejected_raw_rows_are_quarantined_as_they_came(spark, messy_dir, warehouse):
     raw = spark.read.parquet(table_path(messy_dir, "raw_events"))
     loads.ingest_raw_export(spark, messy_dir, warehouse.root)
@@ -78,8 +104,7 @@ def test_merge_resumes_and_stores_each_delivered_event_once(frame, warehouse):
         deliveries.merge_events(export, frame(delivered(3, [old]), "event_deliveries"), warehouse)
 
 
-def test_merge_without_the_broadcast_tells_kinds_of_null_apart(frame, warehouse, monkeypatch):
-    monkeypatch.setattr(deliveries, "BROADCAST_HASHES", 0)
+def test_merge_tells_kinds_of_null_apart(frame, warehouse):
     lists = [None, [], [None], [{}], [{"value": {}}]]
     rows = [event(None, None, None) | {"event_params": params} for params in lists]
     arrivals = frame(delivered(1, rows), "event_deliveries")
@@ -129,6 +154,33 @@ def test_restated_report_equals_a_rebuild_however_often_it_is_merged(frame, ware
         assert_same_rows(report, rebuilt)
 
 
+def test_star_schema_keeps_its_ids_across_a_stop_and_loses_no_value(frame, warehouse):
+    export = frame([event(1, 7, "", step=["a", None], amount=5), event(2, None, None)])
+    rows = delivered(3, [event(3, 7, "d", "a", step="a")] * 2) + delivered(8, [event(4, product="a")])
+    arrivals = frame(rows, "event_deliveries")
+    with stopped_before_writing("param_facts/commit=2"):
+        star.load_star(export, arrivals, warehouse)
+    early = warehouse.read("members/commit=1").drop("part").collect()
+
+    members = star.load_star(export, arrivals, warehouse).collect()
+
+    by_load = [("session", "7", None, 3), ("device", "", None, 1), ("step", "a", None, 3)]
+    by_load += [("device", "d", 3, 2), ("account", "a", 3, 2)]
+    by_load += [("session", "1", 8, 1), ("device", "device", 8, 1), ("product", "a", 8, 1)]
+    assert_same_rows([(*row[:2], *row[3:]) for row in members], by_load)
+    by_id = {row.member_id: row for row in members}
+    assert [by_id[n].first_delivery_no for n in sorted(by_id)] == [row[2] for row in by_load]
+    assert min(by_id) > 0 and all(by_id[row.member_id][:4] == row for row in early)
+
+    facts, details = (read_committed(warehouse, name) for name in ("event_facts", "param_facts"))
+    first = details.join(facts.where("event_timestamp = 1"), ["load_no", "event_no"]).collect()
+    values = {None: None} | {number: row.member_value for number, row in by_id.items()}
+    rebuilt = [(r.param_pos, r.key, values[r.member_id], r.int_value, values[r.session]) for r in first]
+    assert sorted(rebuilt) == [(0, "step", "a", None, "7"), (1, "step", None, None, "7"), (2, "amount", None, 5, "7")]
+    with pytest.raises(ValueError, match="not stored"):
+        star.checked_uses(facts, details, warehouse.read("members/commit=0"))
+
+
 class TestBackfill:
     EVENTS = [
         event(time, session, amount=session)

@@ -4,9 +4,11 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.queries.loads import atomic_reload, ingest_events
 from footfall.queries.revenue import json_records
 from footfall.queries.sql import statements
 from footfall.queries.tables import preview_events
@@ -14,7 +16,7 @@ from footfall.sources import commits, scratch
 from footfall.sources.commits import AppendTable, KeyedTable, read_committed
 from footfall.sources.dataset import read_events
 from footfall.sources.exports import load_export
-from tests.builders import event
+from tests.builders import delivered, event, write_tables
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 
 
@@ -63,6 +65,75 @@ def test_value_that_does_not_fit_fails_the_load(load, field, columns):
         load(**columns)
 
 
+@pytest.fixture
+def export_folder(frame, tmp_path):
+    """Makes a folder of a sound file and one more, whose columns are replaced or left out."""
+
+    def write(other: str, **columns: str | None) -> str:
+        sound = frame([event(5, amount=7)])
+        changed = sound.withColumns({name: F.expr(sql) for name, sql in columns.items() if sql})
+        changed = changed.drop(*(name for name, sql in columns.items() if not sql))
+        (tmp_path / "export").mkdir()
+        for name, rows in (("middle", sound), (other, changed)):
+            pq.write_table(rows.toArrow(), tmp_path / "export" / f"{name}.parquet")
+        return str(tmp_path / "export")
+
+    return write
+
+
+@pytest.mark.parametrize("bad_file", ["first", "the last"])
+@pytest.mark.parametrize(
+    ("fault", "columns"),
+    [
+        ("lacks session_id", {"session_id": None}),
+        ("lacks event_params.value.string_value", {"event_params": amount_param("'int_value', 7")}),
+        ("type of event_timestamp", {"event_timestamp": "'soon'"}),
+    ],
+)
+def test_any_bad_file_fails_the_load_and_keeps_the_table(
+    spark, frame, warehouse, export_folder, bad_file, fault, columns
+):
+    earlier = warehouse.replace("clicks", frame([event(1)])).collect()
+    with pytest.raises(ValueError, match=fault):
+        ingest_events(spark, "", warehouse.root, export_folder(bad_file, **columns), "clicks")
+    assert warehouse.read("clicks").collect() == earlier
+
+
+def test_files_of_different_but_fitting_types_load_together(spark, frame, export_folder):
+    folder = export_folder("odd [name] 100%", event_timestamp="'5'", extra="true")
+    assert_same_rows(load_export(spark, folder), frame([event(5, amount=7)] * 2))
+
+
+def test_files_are_checked_in_a_store_that_only_spark_can_open(spark, export_folder):
+    folder = export_folder("the last", session_id=None)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./in", f"file://{folder}")
+    with pytest.raises(ValueError, match="lacks session_id"):
+        load_export(spark, "viewfs://shop/in")
+
+
+def test_write_that_fails_midway_keeps_the_table(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace("numbers", spark.range(100).selectExpr("1 div (id - 99) AS id"))
+    assert warehouse.read("numbers").count() == 3
+    assert warehouse.replace("numbers", spark.range(5)).count() == 5
+    assert warehouse.read("versions/numbers/*").count() == 3
+
+
+def test_failed_reload_keeps_the_named_table_and_view(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        web_events=[event(1, amount=[5, 6], page="/")],
+        raw_events=[{"session_id": text} for text in ("1", "one", "1.5")],
+        event_deliveries=delivered(1, [event(2, page="/")] * 2),
+    )
+    assert atomic_reload(spark, data_dir, table="order", view="select").collect() == [
+        (1, "web_events", 1, 0, "replaced", 1, 3, 11),
+        (2, "raw_events", 3, 2, "failed", 1, 3, 11),
+        (3, "event_deliveries", 2, 0, "replaced", 2, 2, None),
+    ]
+
+
 def test_preview_shows_ten_stored_events(spark, messy_dir):
     preview = preview_events(spark, messy_dir)
     assert preview.count() == 10 and preview.exceptAll(read_events(spark, messy_dir)).isEmpty()
@@ -87,17 +158,19 @@ def test_unfinished_commit_is_invisible_and_can_be_written_again(spark, warehous
     assert_same_rows(read_committed(warehouse, "numbers"), spark.range(5))
 
 
-def test_keyed_table_applies_changes_across_snapshots(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(commits, "SNAPSHOT_INTERVAL", 3)
-    history = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": 0}, {None: 3}, {"a": 0, "c": 4}, {"b": 5}]
+def test_keyed_table_folds_its_changes_without_rewriting_other_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(commits, "FOLD", 2)
+    history = [{"a": 1, "b": 1, None: 1, "idle": 1}, {"a": 2, "b": 0}, {None: 3}, {"a": 0, "c": 4}]
+    history += [{"b": 5}, {"c": 6}]
     changes = [spark.createDataFrame(list(c.items()), "name string, n int") for c in history]
     table = KeyedTable(warehouse, "counts", changes[0].schema, ["name"])
     for commit, rows in enumerate(changes):
         table.merge(commit, rows, delete_where=F.col("n") == 0)
-    assert dict(table.read(before=3).collect()) == {"a": 2, None: 3}
-    assert_same_rows(table.read(), [(None, 3), ("c", 4), ("b", 5)])
+    assert dict(table.read(before=3).collect()) == {"a": 2, None: 3, "idle": 1}
+    assert_same_rows(table.read(), [(None, 3), ("c", 6), ("b", 5), ("idle", 1)])
     folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders_read == {"commit=3", "commit=4"}
+    assert folders_read == {"commit=0", "commit=4", "commit=5"}
+    assert warehouse.read("counts/commit=4").where("name = 'idle'").isEmpty()
 
 
 def test_scratch_space_on_a_cluster_must_be_configured():
