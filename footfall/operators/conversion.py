@@ -159,14 +159,6 @@ def person_conversion(events: DataFrame, people: DataFrame) -> DataFrame:
     return count_steps(outcomes, ["week_start"]).select("*", conversion_rate())
 
 
-def error_impact(events: DataFrame, error_event: str = "script_error") -> DataFrame:
-    """Conversion per step of whole sessions, split by whether they ``had_error``."""
-    troubled = events.where(F.col("event_name") == error_event).groupBy(SESSION).count()
-    outcomes = hit_outcomes(step_hits(events), [SESSION]).join(troubled, SESSION, "left")
-    counts = count_steps(outcomes, [F.isnotnull("count").alias("had_error")])
-    return counts.select("step", "had_error", "total", "dropped", conversion_rate())
-
-
 def sampled_conversion(events: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Conversion per step over a sample of whole sessions.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import conversion, identity
+from footfall.operators import changes, conversion, errors, identity
 from footfall.operators.outcomes import path_outcomes, session_outcomes
 from footfall.schema import NAMED_STEPS
 from footfall.sources.dataset import read_events
@@ -78,10 +78,15 @@ def person_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_by_script_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each step's conversion with and without script errors, to show where they hurt."""
-    return conversion.error_impact(read_events(spark, data_dir))
+    """How often visitors go on after a script error at each step, against like ones without."""
+    return errors.error_impact(read_events(spark, data_dir))
 
 
 def conversion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the weeks in which a step loses clearly more sessions than in the eight before."""
     return conversion.conversion_alerts(read_events(spark, data_dir))
+
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traffic segments account for each step's change in conversion from the week before."""
+    return changes.conversion_effects(read_events(spark, data_dir))

@@ -1,9 +1,25 @@
-SELECT step, had_error, count(*) AS total, count(*) FILTER (list_last(steps) = step) AS dropped,
-       round((total - dropped) / total * 100 * 100) / 100 AS conversion_rate
-FROM (
-    SELECT steps, unnest(list_distinct(steps)) AS step,
-           EXISTS (FROM web_events e
-                   WHERE e.session_id = s.session_id AND event_name = 'script_error') AS had_error
-    FROM whole_sessions s
+WITH stay_starts AS (
+    SELECT session_id, event_timestamp, arg_max(step, hit_no) AS step,
+           lead(event_timestamp) OVER (PARTITION BY session_id ORDER BY event_timestamp) AS end_ms
+    FROM hits
+    GROUP BY session_id, event_timestamp
+),
+stays AS (
+    SELECT step, (end_ms IS NOT NULL)::INTEGER AS went_on,
+           count(*) FILTER (event_name = 'script_error') AS errors, count(*) - errors AS others
+    FROM session_events ASOF JOIN stay_starts s USING (session_id, event_timestamp)
+    GROUP BY session_id, s.event_timestamp, step, end_ms
+),
+compared AS (
+    SELECT step, errors, went_on,
+           CASE WHEN errors > 0
+               THEN avg(went_on) FILTER (errors = 0) OVER (PARTITION BY step, others)
+           END AS expected
+    FROM stays
 )
-GROUP BY step, had_error
+SELECT step, count(*) FILTER (errors > 0) AS error_stays, count(expected) AS matched_stays,
+       avg(went_on) FILTER (expected IS NOT NULL) * 100 AS error_rate,
+       avg(expected) * 100 AS expected_rate,
+       round(coalesce(sum(expected - went_on), 0), 6) AS lost_stays
+FROM compared
+GROUP BY step
