@@ -79,7 +79,11 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: Budget = Budg
     turns = turns.select(
         F.col("conv_id").cast("long"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(
+            F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (
+                "role", "text"
+            )
+        ),
     )
     return (
         _sections(turns, budget)

@@ -28,7 +28,12 @@ _FILTER_BITS = 22
 _INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _TILE = pa.struct({"doc_word": pa.int64(), "item_word": pa.int64(), "words": pa.int64()})
 _MATCH = pa.schema(
-    {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
+    {
+        "doc_id": pa.int64(),
+        "item_id": pa.int64(),
+        "coverage": pa.float64(),
+        "tiles": pa.list_(_TILE),
+    }
 )
 
 
@@ -74,8 +79,10 @@ def find_overlaps(
     return union_all(found)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, and its best item's ``coverage`` and ``item_id``.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """Per row: ``doc_id``, ``contaminated``, and its best item's ``coverage`` and ``item_id``.
 
     Equally covered items go by the least id. A clean document has coverage 0 and no item. Rows that
     share a ``doc_id``, null included, are one document and share its verdict.
@@ -97,7 +104,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
+) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
     return drop_few(docs, find_overlaps(docs, benchmark, tiling))
 

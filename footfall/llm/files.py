@@ -41,5 +41,6 @@ def load_arrays(folder: str, name: str) -> list[np.ndarray]:
             npy.read_magic(stream)
             (count,), _, dtype = npy.read_array_header_1_0(stream)
             size = count * dtype.itemsize
-            arrays.append(np.frombuffer(stream.read_buffer(size + -size % _ALIGNMENT), dtype, count))
+            padded = stream.read_buffer(size + -size % _ALIGNMENT)
+            arrays.append(np.frombuffer(padded, dtype, count))
     return arrays

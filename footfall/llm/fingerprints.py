@@ -71,15 +71,16 @@ def compare_versions(
         return F.collect_list(F.when(F.col("version") == version, F.col(name)))
 
     def difference(version: int) -> Column:
-        sides = [F.sort_array(F.flatten(gathered(version, s))).alias(s) for s in ("removed", "added")]
+        sides = [
+            F.sort_array(F.flatten(gathered(version, s))).alias(s) for s in ("removed", "added")
+        ]
         return F.struct(*sides, (CELLS * F.count_if(F.col("version") == version)).alias("cells"))
 
     def comparison(version: int) -> Column:
         found = F.col("differences")[version]
         shared, either = F.size("old") - F.size(found.removed), F.size("old") + F.size(found.added)
-        return found.withField("fingerprint", _fingerprint_of(F.col("versions")[version])).withField(
-            "likeness", F.coalesce(F.try_divide(shared, either), F.lit(1.0))
-        )
+        found = found.withField("fingerprint", _fingerprint_of(F.col("versions")[version]))
+        return found.withField("likeness", F.coalesce(F.try_divide(shared, either), F.lit(1.0)))
 
     differences = F.array(*map(difference, range(len(versions)))).alias("differences")
     return rows.join(_reconcile(pairs).groupBy("row").agg(differences), "row").select(
@@ -90,7 +91,7 @@ def compare_versions(
 
 
 def _reconcile(pairs: DataFrame) -> DataFrame:
-    """The digests ``removed`` and ``added`` between ``old`` and ``new``, one row per peeled table."""
+    """The digests ``removed`` and ``added`` between ``old`` and ``new``, a row per table."""
     solved = []
     for attempt in count():
         peeled = _peel(_subtract(_sketch(F.col("old")), _sketch(F.col("new"))))
@@ -171,13 +172,16 @@ def _peel(cells: Column) -> Column:
 
     def one_round(now: Column, _: Column) -> Column:
         rest = _subtract(now.cells, _subtract(_sketch(now.next_removed), _sketch(now.next_added)))
-        removed, added = F.concat(now.removed, now.next_removed), F.concat(now.added, now.next_added)
+        removed = F.concat(now.removed, now.next_removed)
+        added = F.concat(now.added, now.next_added)
         goes_on = F.size(now.next_removed) + F.size(now.next_added) > 0
         return F.when(goes_on, _let(rest, lambda left: state(left, removed, added))).otherwise(now)
 
     def verdict(end: Column) -> Column:
         is_empty = F.forall(end.cells, lambda cell: (cell["count"] == 0) & (cell.digests == 0))
-        return F.struct(is_empty.alias("complete"), end.removed.alias("removed"), end.added.alias("added"))
+        return F.struct(
+            is_empty.alias("complete"), end.removed.alias("removed"), end.added.alias("added")
+        )
 
     start = _let(cells, lambda bound: state(bound, long_array([]), long_array([])))
     return F.aggregate(long_array(range(_MOST_ROUNDS)), start, one_round, verdict)

@@ -30,7 +30,12 @@ _COMPRESSION = {
     "window_log": 18,
 }
 _GUESS = pa.struct(
-    {"lang_pred": pa.string(), "score": pa.float64(), "margin": pa.float64(), "accepted": pa.bool_()}
+    {
+        "lang_pred": pa.string(),
+        "score": pa.float64(),
+        "margin": pa.float64(),
+        "accepted": pa.bool_(),
+    }
 )
 
 
@@ -133,7 +138,8 @@ def _letters(texts: pa.Array) -> list[bytes | None]:
     """Each text written like a dictionary, as spaced words in lower case; None without a letter."""
     words = pc.replace_substring_regex(pc.utf8_lower(texts), r" ?[^\pL\pM ][^\pL\pM]*", " ")
     words = pc.binary_join_element_wise("", words, " ")
-    return pc.if_else(pc.match_substring_regex(texts, r"\pL"), words, None).cast("binary").to_pylist()
+    has_letter = pc.match_substring_regex(texts, r"\pL")
+    return pc.if_else(has_letter, words, None).cast("binary").to_pylist()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

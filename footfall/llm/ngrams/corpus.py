@@ -29,7 +29,7 @@ _TABULATED_IDS = 1 << 18
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored ``blocks`` of texts, and the ``vocabulary`` of ``word``, ``count`` and ``id`` they use.
+    """Stored ``blocks`` of texts, and their ``vocabulary`` of ``word``, ``count`` and ``id``.
 
     A block has the ``doc_ids`` of its texts, whether each ``trains``, and as ``tokens`` a packet of
     their word ids, with ``END`` after each text. Its texts are numbered from ``first_row`` on.
@@ -94,10 +94,9 @@ def encode(
         entries = entries.select("first_row", "pos", "col.*").toDF("first_row", "code", "word", "n")
         if vocabulary is None:
             vocabulary = materialize(_number_words(entries, local))
-        known = entries.join(vocabulary.hint("shuffle_hash"), "word").select("first_row", "code", "id")
-        pairs = local.drop("words", "counts").groupBy("first_row").cogroup(
-            known.toDF("block", "code", "id").groupBy("block")
-        )
+        known = entries.join(vocabulary.hint("shuffle_hash"), "word")
+        known = known.select(F.col("first_row").alias("block"), "code", "id").groupBy("block")
+        pairs = local.drop("words", "counts").groupBy("first_row").cogroup(known)
         return Corpus(materialize(pairs.applyInArrow(_translate, _TEXTS)), vocabulary)
 
 

@@ -33,7 +33,8 @@ class EliasFano:
         lows, _ = write_fields(values & (1 << width) - 1, np.full(size, width, np.uint8))
         unary = np.zeros(((last >> width) + size) // 64 * 64 + 128, bool)
         unary[(values >> width) + np.arange(size)] = True
-        return np.array([size, width, last]), lows, np.packbits(unary, bitorder="little").view("<u8")
+        highs = np.packbits(unary, bitorder="little").view("<u8")
+        return np.array([size, width, last]), lows, highs
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         return (self._ones.select(indexes) - indexes) << self._width | self._low(indexes)

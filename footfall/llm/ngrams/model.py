@@ -70,7 +70,7 @@ class _Estimator:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``folder``: its ``vocabulary``, its ``tries``, and last of all its ``settings``."""
+    """A model in ``folder``: ``vocabulary``, ``tries`` and, written last, ``settings``."""
 
     spark: SparkSession
     folder: str
@@ -100,7 +100,8 @@ class NgramModel:
         unused = spark.range(shards).join(built, "id", "left_anti")
         settings = {"shards": shards, **asdict(smoothing)}
         columns = (F.lit(value).alias(name) for name, value in settings.items())
-        unused.select(F.collect_list("id").alias("empty"), *columns).write.json(f"{folder}/settings")
+        summary = unused.select(F.collect_list("id").alias("empty"), *columns)
+        summary.write.json(f"{folder}/settings")
         return cls(spark, folder)
 
     @property

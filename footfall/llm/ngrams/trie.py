@@ -67,7 +67,7 @@ def path_nodes(paths: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 
 def path_order(paths: Sequence[np.ndarray]) -> np.ndarray:
-    """The order that sorts paths. Sorting packed numbers is several times faster than ``lexsort``."""
+    """The order that sorts paths. Sorting packed numbers is much faster than ``lexsort``."""
     keys = paths[0]
     for ids in paths[1:]:
         width = int(ids.max()).bit_length()

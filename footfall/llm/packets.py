@@ -65,7 +65,7 @@ class Route:
     fan_out: int = 4096
 
     def send(self, rows: DataFrame, source: Source) -> DataFrame:
-        """Rows of ``place`` and ``packet`` for what ``source`` makes of ``rows``, yet to be grouped."""
+        """Ungrouped rows of ``place`` and ``packet`` for what ``source`` makes of ``rows``."""
         stride = 1
         while stride * self.fan_out < self.places:
             stride *= self.fan_out

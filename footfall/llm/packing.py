@@ -81,7 +81,9 @@ def pack(
     return rows.mapInArrow(task, from_arrow_schema(_PLACED))
 
 
-def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> Iterator[list[Piece]]:
+def fill_sequences(
+    pieces: Iterable[Piece], limits: Limits, pool_size: int
+) -> Iterator[list[Piece]]:
     """Fill one sequence after the other from a pool that is topped up as pieces leave it."""
     waiting = iter(pieces)
     pool = list(islice(waiting, pool_size))

@@ -65,16 +65,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(read(spark, data_dir), benchmark)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens, and list each piece with a checksum."""
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     pieces = packing.pack(read(spark, data_dir), tokenizer, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    """Group documents that share 80% of their four-word shingles, and keep the first of each."""
     similarity = near_duplicates.Similarity(words=4, percent=80)
     return near_duplicates.group_near_duplicates(read(spark, data_dir), similarity).drop("n_rows")
 

@@ -5,7 +5,6 @@ shingle, all of them, and a text without words has none.
 """
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from footfall.llm.batches import row_numbers, run_bounds, scramble, slices
@@ -16,7 +15,7 @@ _HASHES_AT_ONCE = 1 << 15
 
 
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's set as ragged numbers that are equal, within the batch, for equal shingles only."""
+    """Each text's set as ragged numbers, one for each distinct shingle of the batch."""
     codes, remaining = words.codes.astype(np.int64), words.remaining()
     numbers = codes
     for ahead in range(1, width):

@@ -47,7 +47,9 @@ class Ftrl:
     l1: float = 6.0
     l2: float = 0.01
 
-    def learn(self, examples: Iterable[tuple[np.ndarray, np.ndarray, int]], size: int) -> np.ndarray:
+    def learn(
+        self, examples: Iterable[tuple[np.ndarray, np.ndarray, int]], size: int
+    ) -> np.ndarray:
         """The weights after one pass over examples of distinct indexes, values and a 0/1 label."""
         weights, sums, squares = np.zeros((3, size))
         for indexes, values, label in examples:
@@ -123,7 +125,9 @@ def fit_toxicity(
         return ToxicityModel(dict(weights.collect()))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """For every row, repeated or not: ``doc_id``, ``score``, and ``predicted``, 1 if toxic."""
     scores = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -163,7 +167,8 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         previous = None
         for batch in batches:
-            flat, bounds = batch["features"].values.to_numpy(), batch["features"].offsets.to_pylist()
+            features = batch["features"]
+            flat, bounds = features.values.to_numpy(), features.offsets.to_pylist()
             rows = zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), strict=True)
             for (doc_id, label), (start, end) in zip(rows, pairwise(bounds), strict=True):
                 if doc_id != previous:

@@ -46,7 +46,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case and without punctuation."""
+    """The runs of letters, marks and digits of any script, in lower case."""
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
 
 

@@ -15,7 +15,7 @@ from tests.llm.samples import CLASHING_COLUMNS
 
 @pytest.fixture
 def documents(spark: SparkSession) -> Callable[..., DataFrame]:
-    """Turns texts into documents, numbered unless ids are given, with columns that get in the way."""
+    """Turns texts into documents, numbered unless ids are given, with clashing columns."""
 
     def build(texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **more: list):
         columns = {

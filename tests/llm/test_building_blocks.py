@@ -69,7 +69,12 @@ def test_route_of_several_hops_delivers_every_entry_to_its_place(spark):
 
 
 def test_array_file_can_be_written_again_and_is_mapped_not_copied(tmp_path):
-    arrays = [np.arange(5), np.empty(0, np.uint8), np.array([True, False]), np.arange(99, dtype="u1")]
+    arrays = [
+        np.arange(5),
+        np.empty(0, np.uint8),
+        np.array([True, False]),
+        np.arange(99, dtype="u1"),
+    ]
     for _ in range(2):
         save_arrays(tmp_path.as_uri(), "file", arrays)
     loaded = load_arrays(str(tmp_path), "file")

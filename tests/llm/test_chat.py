@@ -38,7 +38,7 @@ def test_windows_fill_the_budget_and_limit_their_history(tokens, windows):
     assert list(chat.choose_windows(tokens, 0, 10, budget)) == windows
 
 
-def test_every_turn_comes_back_once_and_every_answer_is_a_target_once(spark, byte_tokenizer, plain_ids):
+def test_each_turn_comes_back_and_each_answer_is_a_target_once(spark, byte_tokenizer, plain_ids):
     dialogue = [(["user", "assistant"][n % 2], prose(n, 1 + n * 5 % 12)) for n in range(70)]
     conversations = {
         1: [("system", "Be brief."), *dialogue],
@@ -48,7 +48,12 @@ def test_every_turn_comes_back_once_and_every_answer_is_a_target_once(spark, byt
         None: [("tool", "42"), (None, "no role"), *dialogue[:20]],
     }
     rows = [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
-    ties = [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "b"), (None, "assistant", "0")]
+    ties = [
+        (0, "assistant", "a"),
+        (0, "assistant", "a"),
+        (0, "user", "b"),
+        (None, "assistant", "0"),
+    ]
     rows += [(5, *row) for row in ties]
     conversations[5] = [row[1:] for row in ties]
     extra = dict.fromkeys(["section", "count", "rank", "borrowed"], F.lit("extra"))

@@ -32,7 +32,9 @@ def test_tiles_equal_brute_force_on_texts_full_of_ties():
     rng = random.Random(0)
     for _ in range(150):
         text, pattern = (rng.choices([1, 2, 3], k=rng.randrange(size)) for size in (40, 25))
-        tiles = decontamination.greedy_tiles(scramble(np.array(text)), scramble(np.array(pattern)), 3)
+        tiles = decontamination.greedy_tiles(
+            scramble(np.array(text)), scramble(np.array(pattern)), 3
+        )
         assert tiles == tile_by_brute_force(text, pattern, 3)
 
 
@@ -55,7 +57,8 @@ def test_planted_items_are_found_in_any_order_and_clean_documents_kept(spark, do
     docs = documents([text for text, _, _ in cases])
     expected = [(n, share > 0, share, found) for n, (_, share, found) in enumerate(cases)]
     assert_same_rows(decontamination.flag_contaminated(docs, benchmark), expected)
-    assert sorted(decontamination.drop_contaminated(docs, benchmark).collect()) == docs.collect()[5:]
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert sorted(kept.collect()) == docs.collect()[5:]
 
 
 def test_benchmark_in_several_blocks_gives_every_match_with_its_tiles(spark, documents):

@@ -11,7 +11,9 @@ def lines(numbers: range) -> str:
 
 
 def test_differences_of_any_size_are_recovered_and_only_large_ones_retried(documents):
-    pairs = [(lines(range(n)), lines(range(k, n + k // 2))) for n in (1, 9, 60) for k in range(0, 70, 3)]
+    pairs = [
+        (lines(range(n)), lines(range(k, n + k // 2))) for n in (1, 9, 60) for k in range(0, 70, 3)
+    ]
     pairs += zip(ODD_ROWS, ["", None, *ODD_ROWS[1:]])
     pairs += [(lines(range(5000)), lines(range(1, 5001)))]
     old, new = zip(*pairs)
@@ -30,7 +32,9 @@ def test_differences_of_any_size_are_recovered_and_only_large_ones_retried(docum
 
 def test_two_fingerprints_alone_give_a_small_difference_and_admit_a_large_one(documents):
     docs = documents([lines(range(300))] * 3, new=[lines(range(2, 301)), lines(range(90)), None])
-    found = fingerprints.fingerprint_difference(*map(fingerprints.fingerprint, (docs.text, docs.new)))
+    found = fingerprints.fingerprint_difference(
+        *map(fingerprints.fingerprint, (docs.text, docs.new))
+    )
     gone, come = (F.lit(lines(numbers)) for numbers in (range(2), range(300, 301)))
     small, *large = docs.select(found, *map(fingerprints.paragraph_digests, (gone, come))).collect()
     assert small[0].complete and not any(row[0].complete for row in large)

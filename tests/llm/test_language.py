@@ -1,7 +1,6 @@
 """Language identification: held-out accuracy, rejection, and odd rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.llm import language, queries
 from footfall.llm.tables import read
@@ -13,10 +12,12 @@ NORTH, SOUTH = "sk vor hald ek stig nor".split(), "ña lui zo qué bai ma".split
 
 def test_held_out_documents_get_their_language(spark, shop_dir):
     folder = shop_dir("sf0.01")
-    guesses = queries.document_languages(spark, folder).join(read(spark, folder), "doc_id").collect()
+    docs = read(spark, folder)
+    guesses = queries.document_languages(spark, folder).join(docs, "doc_id").collect()
     held_out = [row for row in guesses if row.held_out]
-    assert len(guesses) == read(spark, folder).count() > 2 * len(held_out) > 0
-    assert sum(row.lang_pred == row.lang and row.accepted for row in held_out) > 0.98 * len(held_out)
+    assert len(guesses) == docs.count() > 2 * len(held_out) > 0
+    right = sum(row.lang_pred == row.lang and row.accepted for row in held_out)
+    assert right > 0.98 * len(held_out)
     assert all(0 <= row.score <= 1 for row in guesses)
 
 

@@ -29,7 +29,8 @@ def score_by_brute_force(training: list, texts: list, smoothing: Smoothing) -> l
         prior = smoothing.bigram * (contexts[v,] + 1) ** smoothing.growth
         alone = (grams[w,] + 0.1) / mass
         given_v = (grams[v, w] + prior * alone) / (contexts[v,] + prior)
-        given_uv = (grams[u, v, w] + smoothing.trigram * given_v) / (contexts[u, v] + smoothing.trigram)
+        prior = smoothing.trigram
+        given_uv = (grams[u, v, w] + prior * given_v) / (contexts[u, v] + prior)
         return 1, grams[w,] > 0, math.log10(alone), math.log10(given_uv)
 
     return [(len(seen), *np.sum([terms(*gram) for gram in trigrams(t)], axis=0)) for t in texts]
@@ -38,7 +39,8 @@ def score_by_brute_force(training: list, texts: list, smoothing: Smoothing) -> l
 def assert_scores(scores, ids: list, expected: list[tuple]) -> None:
     rows = sorted(scores.collect(), key=lambda row: str(row.doc_id))
     for row, (doc_id, numbers) in zip(rows, sorted(zip(map(str, ids), expected)), strict=True):
-        assert (str(row.doc_id), row.train_tokens, row.n_tokens, row.n_known) == (doc_id, *numbers[:3])
+        assert str(row.doc_id) == doc_id
+        assert (row.train_tokens, row.n_tokens, row.n_known) == numbers[:3]
         assert row.base_score == pytest.approx(numbers[3])
         # Each token's two or three stored logarithms are rounded to a byte.
         assert row.score == pytest.approx(numbers[4], abs=0.05 + 0.015 * row.n_tokens)
@@ -75,7 +77,8 @@ def test_sharded_model_equals_brute_force_on_old_and_new_texts(spark, tmp_path,
     assert len(list(tmp_path.glob("tries/*/*"))) == 7
     assert_scores(model.score(corpus), ids, score_by_brute_force(training, texts, smoothing))
 
-    reopened, new = NgramModel(spark, str(tmp_path)), ["never seen", prose(3, 50), prose(77, 50), None]
+    reopened = NgramModel(spark, str(tmp_path))
+    new = ["never seen", prose(3, 50), prose(77, 50), None]
     scores = reopened.score(encode(documents(new), vocabulary=reopened.vocabulary))
     assert_scores(scores, range(4), score_by_brute_force(training, new, smoothing))
 

@@ -29,7 +29,9 @@ def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(documents, word_tok
         for doc_id, ids in zip(ODD_IDS, ([*plain_ids(word_tokenizer, t), 2] for t in ODD_ROWS))
         for start in range(0, len(ids), 4096)
     ]
-    found = [(p.doc_id, p.start, p.doc_tokens, np.frombuffer(p.ids, "<u4").tolist()) for p in pieces]
+    found = [
+        (p.doc_id, p.start, p.doc_tokens, np.frombuffer(p.ids, "<u4").tolist()) for p in pieces
+    ]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 

@@ -45,8 +45,12 @@ def test_one_more_shard_or_a_few_more_rows_move_few_rows(spark):
 
 
 def test_weighted_load_exceeds_capacity_by_less_than_one_row(spark):
-    docs = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 90 + 1).alias("size"))
-    rows = sharding.assign_shards(docs, 6, weight=F.col("size"), slack=0.02, virtual_nodes=3).collect()
+    docs = spark.range(2000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 90 + 1).alias("size")
+    )
+    rows = sharding.assign_shards(
+        docs, 6, weight=F.col("size"), slack=0.02, virtual_nodes=3
+    ).collect()
     assert_gapless(rows)
     loads = [sum(row.size for row in rows if row.shard == shard) for shard in range(6)]
     assert max(loads) < 1.02 * sum(loads) / 6 + 91

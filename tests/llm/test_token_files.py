@@ -34,7 +34,9 @@ def test_each_block_decodes_by_itself_from_its_checkpoint(vocabulary):
     assert np.array_equal(code.decode(data, checkpoints[[130]], 100), ids[13_000:13_100])
 
 
-def test_odd_rows_come_back_in_order_across_files(spark, tmp_path, documents, byte_tokenizer, plain_ids):
+def test_odd_rows_come_back_in_order_across_files(
+    spark, tmp_path, documents, byte_tokenizer, plain_ids
+):
     rows = [*zip(ODD_IDS, ODD_ROWS), *((n * 37 % 100 - 200, prose(n, 300)) for n in range(100))]
     docs, folder = documents([text for _, text in rows], [n for n, _ in rows]), str(tmp_path)
     token_files.write_token_files(docs, folder, byte_tokenizer, 2, block_size=64, ids_per_file=9000)
