@@ -22,7 +22,7 @@ def epoch_ms(day: date) -> int:
 
 
 def minus_ms(later: Column, earlier: Column | int) -> Column:
-    """A difference of times that stops at the ends of the range, where a wrong clock would overflow."""
+    """A difference of times that stops at the ends of the range instead of overflowing."""
     limit = F.when(later > earlier, 2**63 - 1).when(later < earlier, -(2**63))
     return F.coalesce(F.try_subtract(later, F.lit(earlier)), limit)
 

@@ -39,7 +39,8 @@ def join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataF
     under a salt of its own, so even identical ones spread evenly over the tasks.
     """
     fields = F.struct(*facts.drop(*keys, "rows").columns)
-    rows = join_null_safe(rows, _busiest(facts, keys).select(*keys, fields.alias("_busy")), keys, "left")
+    busy = _busiest(facts, keys).select(*keys, fields.alias("_busy"))
+    rows = join_null_safe(rows, busy, keys, "left")
     # Unlike a random number, a row's place in a scan is the same when a lost task runs again.
     salt = F.when(F.isnotnull("_busy"), F.xxhash64(F.monotonically_increasing_id())).otherwise(0)
     # A literal 0 would be folded into a filter, and the salt would leave the join keys.

@@ -77,7 +77,8 @@ def _choose_groups(edges: DataFrame, size: int, seed: int) -> DataFrame:
     rank = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "neighbour"), "neighbour").alias("rank")
     ranks = around.groupBy("neighbour").agg(rank)
     fewest = ranks.orderBy("rank").limit(size).select("neighbour", F.lit(""))
-    lone = around.join(ranks, "neighbour").groupBy("node").agg(F.min("rank")["neighbour"].alias("group"))
+    least = F.min("rank")["neighbour"].alias("group")
+    lone = around.join(ranks, "neighbour").groupBy("node").agg(least)
     groups = lone.where("node = group").union(fewest).groupBy("node").agg(F.min("group"))
     return (
         edges.join(groups.toDF("source", "from_group"), "source", "left")
@@ -124,7 +125,7 @@ def _shortcuts(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _visits(edges: pd.DataFrame, shortcuts: pd.DataFrame) -> pd.DataFrame:
-    """For each of a group's edges the visits to its source from its target, given the shortcuts'."""
+    """For each edge of a group, the visits to its source from its target."""
     group = _Group(edges)
     returns = np.zeros((len(group.exits), len(group.entries)))
     places = group.exits.get_indexer(shortcuts.target), group.entries.get_indexer(shortcuts.source)

@@ -61,7 +61,9 @@ def _stays(events: DataFrame, error_event: str) -> DataFrame:
         dated(events, SESSION)
         .withColumn("hit", F.when(has_key("step"), F.array_max(hits)))
         .groupBy(SESSION, TIME)
-        .agg(F.max("hit").alias("hit"), F.count_if(is_error).alias("errors"), F.count("*").alias("n"))
+        .agg(
+            F.max("hit").alias("hit"), F.count_if(is_error).alias("errors"), F.count("*").alias("n")
+        )
     )
     around = {"previous": max_before("hit"), "next_ms": min_after(F.col("hit")[TIME])}
     return (

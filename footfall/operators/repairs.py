@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_ms
-from footfall.operators.audits import CURRENCY_CODE, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, RECOVERABLE_AMOUNT
+from footfall.operators.audits import (
+    CURRENCY_CODE,
+    PLAUSIBLE_FROM,
+    PLAUSIBLE_UNTIL,
+    RECOVERABLE_AMOUNT,
+)
 from footfall.schema import DEVICE, EVENT_COLUMNS, SESSION, TIME
 
 # The listed steps and products go to every task, so there is a limit to how many they may be.
@@ -26,7 +31,7 @@ def repair(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame) -> Da
     events = events.withColumns({name: _spellings(table, name) for name, table in lists.items()})
 
     def mend(param: Column) -> Column:
-        key, number, text = param["key"], param["value"]["int_value"], param["value"]["string_value"]
+        key, number, text = param.key, param.value.int_value, param.value.string_value
         is_amount = (key == "amount") & number.isNull() & text.rlike(RECOVERABLE_AMOUNT)
         mended = F.when(is_amount, None)
         mended = mended.when((key == "currency") & _fold(text).rlike(CURRENCY_CODE), _fold(text))
@@ -42,13 +47,16 @@ def repair(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame) -> Da
 
     def param_change(new: Column, place: Column) -> Column:
         old, value = F.get("old_params", place)["value"]["string_value"], new["value"]
-        entry = change(place, new["key"], old, F.nvl(value["string_value"], value["int_value"].cast("string")))
-        return F.when(~old.eqNullSafe(value["string_value"]), entry)
+        now = F.nvl(value.string_value, value.int_value.cast("string"))
+        return F.when(~old.eqNullSafe(value.string_value), change(place, new.key, old, now))
 
     time, old_time = F.col(TIME), F.col("old_time")
-    in_seconds = time.between(epoch_ms(PLAUSIBLE_FROM) // 1000, epoch_ms(PLAUSIBLE_UNTIL) // 1000 - 1)
+    first, end = (epoch_ms(day) // 1000 for day in (PLAUSIBLE_FROM, PLAUSIBLE_UNTIL))
+    in_seconds = (time >= first) & (time < end)
     time_change = F.when(time != old_time, change(F.lit(None), F.lit(TIME), old_time, time))
-    changes = F.array_append(F.nvl(F.transform("event_params", param_change), F.array()), time_change)
+    changes = F.array_append(
+        F.nvl(F.transform("event_params", param_change), F.array()), time_change
+    )
     return events.withColumns(
         {
             "old_time": time,

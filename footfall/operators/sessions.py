@@ -130,7 +130,10 @@ def session_starts(activity: DataFrame) -> DataFrame:
 
 
 def in_first_slices(
-    params: DataFrame, starts: DataFrame, slicing: Slicing = report_week, spare: Column | bool = False
+    params: DataFrame,
+    starts: DataFrame,
+    slicing: Slicing = report_week,
+    spare: Column | bool = False,
 ) -> DataFrame:
     """Discard the later slices, except for ``spare`` rows, of the sessions listed in ``starts``."""
 

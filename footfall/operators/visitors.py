@@ -148,7 +148,8 @@ def first_purchase_curve(events: DataFrame, cutoff_ms: int) -> DataFrame:
             F.min(TIME).alias("first_ms"),
             F.min(F.when(has_step("purchase"), F.col(TIME))).alias("purchase_ms"),
         )
-        .withColumn("waited_ms", minus_ms(F.nvl("purchase_ms", F.lit(cutoff_ms)), F.col("first_ms")))
+        .withColumn("end_ms", F.coalesce("purchase_ms", F.lit(cutoff_ms)))
+        .withColumn("waited_ms", minus_ms(F.col("end_ms"), F.col("first_ms")))
     )
     days = devices.groupBy(time_bucket(DAY_MS, "waited_ms").alias("day_no")).agg(
         F.count("purchase_ms").alias("purchased"),
@@ -179,7 +180,9 @@ def bursts(events: DataFrame, threshold: int = 30, window_ms: int = MINUTE_MS) -
 
     # Events enter the window and leave it again, which makes the burst a running sum.
     enter = F.struct(F.col(TIME).alias("at_ms"), F.col("copies").alias("change"))
-    leave = F.struct(minus_ms(F.col(TIME), -window_ms).alias("at_ms"), (-F.col("copies")).alias("change"))
+    leave = F.struct(
+        minus_ms(F.col(TIME), -window_ms).alias("at_ms"), (-F.col("copies")).alias("change")
+    )
     changes = instants.select(DEVICE, F.inline(F.array(enter, leave)))
     peaks = (
         with_running(changes, DEVICE, ["at_ms", "change"], {"inside": sum_before("change")})

@@ -88,7 +88,9 @@ def _replace_table(table: str, rows: DataFrame, warehouse: Warehouse) -> DataFra
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, location, "parquet")
     elif spark.table(table).schema.simpleString() == rows.schema.simpleString():
-        spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": qualified(spark, location)})
+        spark.sql(
+            f"ALTER TABLE {table} SET LOCATION :location", {"location": qualified(spark, location)}
+        )
     else:
         raise ValueError(f"{table} is a table with other columns")
     return spark.table(table)

@@ -49,7 +49,8 @@ def load_star(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse) ->
         log.record(delivery)
 
     members = tables["members"].read()
-    uses = tables["member_uses"].read().groupBy("member_id").agg(F.sum("fact_count").alias("fact_count"))
+    uses = tables["member_uses"].read()
+    uses = uses.groupBy("member_id").agg(F.sum("fact_count").alias("fact_count"))
     return members.join(uses, "member_id").select(*members.columns, "fact_count")
 
 

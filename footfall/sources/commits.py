@@ -77,7 +77,9 @@ class AppendTable:
         """The table, or what it held before the given commit; all of it, or some parts."""
         return self.read_commits(self.commits(before), parts).drop("commit")
 
-    def read_commits(self, commits: Sequence[int], parts: Collection[int] | None = None) -> DataFrame:
+    def read_commits(
+        self, commits: Sequence[int], parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows of some commits, each with its number in ``commit``."""
         spark, root = self._warehouse.spark, self._warehouse.path(self.name)
         schema = StructType(list(self._schema)).add("part", LongType()).add("commit", LongType())
@@ -125,7 +127,9 @@ class KeyedTable:
         ``rows`` is evaluated exactly once, as the micro-batch of a stateful stream has to be.
         """
         deleted = F.lit(False) if delete_where is None else delete_where
-        changes = rows.select(*self._columns, deleted.alias("deleted"), F.lit(commit).alias("commit"))
+        changes = rows.select(
+            *self._columns, deleted.alias("deleted"), F.lit(commit).alias("commit")
+        )
         if folded := [other for other in self._needed(commit) if other > commit - _span(commit)]:
             changes = self._latest(changes.union(self._changes.read_commits(folded)))
         self._changes.write(commit, changes)

@@ -21,7 +21,7 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 
 class UnfitExport(ValueError):
-    """An export that cannot be loaded without loss. Of its ``rows``, ``unfit_rows`` are at fault."""
+    """An export of so many ``rows`` that cannot be loaded because of its ``unfit_rows``."""
 
     def __init__(self, reason: str, rows: int, unfit_rows: int):
         super().__init__(reason)

@@ -34,7 +34,9 @@ def test_source_that_cannot_convert_has_no_effect(frame):
 
 
 def solve(spark, moves: list[tuple], **options: int):
-    chain = spark.createDataFrame(moves, "state string, next_state string, buys boolean, share double")
+    chain = spark.createDataFrame(
+        moves, "state string, next_state string, buys boolean, share double"
+    )
     return chains.solve(materialize(chain), **options)
 
 
@@ -45,7 +47,9 @@ def test_elimination_in_any_batches_equals_the_inverse(spark, group_size):
     shares[:, -1], shares[::9, -2] = 0.1, 0.3
     shares /= shares.sum(axis=1, keepdims=True)
     names = ["", "start", "buy", *map(str, range(3, n)), None, None]
-    moves = [(names[i], names[j], bool(j == n), float(shares[i, j])) for i, j in np.argwhere(shares)]
+    moves = [
+        (names[i], names[j], bool(j == n), float(shares[i, j])) for i, j in np.argwhere(shares)
+    ]
     moves += [(None, name, False, 0.25) for name in names[:4]]
 
     visits = sum(np.linalg.matrix_power(shares[:, :n], length) for length in range(800))

@@ -40,7 +40,10 @@ def test_scan_skips_the_pages_of_other_parts(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("job", "state"),
-    [(deliveries.merge_events, "merged_events_digests"), (deliveries.upsert_sessions, "session_params")],
+    [
+        (deliveries.merge_events, "merged_events_digests"),
+        (deliveries.upsert_sessions, "session_params"),
+    ],
 )
 def test_delivery_reads_only_the_parts_it_touches(frame, warehouse, rows_read, job, state):
     job(frame(HISTORY), frame(delivered(1, LATE), "event_deliveries"), warehouse)
@@ -55,7 +58,9 @@ def test_delivery_reads_only_the_parts_it_touches(frame, warehouse, rows_read, j
         ("stream_funnel_conversion", "counted_outcomes"),
     ],
 )
-def test_micro_batch_reads_only_the_parts_it_touches(spark, tmp_path, warehouse, rows_read, name, state):
+def test_micro_batch_reads_only_the_parts_it_touches(
+    spark, tmp_path, warehouse, rows_read, name, state
+):
     data_dir = write_tables(tmp_path / "input", web_events=HISTORY)
     getattr(streams, name)(spark, data_dir, warehouse.root)
     add_file(data_dir, "web_events", LATE)
@@ -80,7 +85,9 @@ def test_late_event_finds_a_visit_that_started_days_before(spark, tmp_path, ware
 def test_rebuilding_one_week_assembles_only_that_week(frame, warehouse, monkeypatch):
     backfill.backfill_sessions(frame(HISTORY[:21]), warehouse)
     assembled, build = [], backfill.build_sessions
-    monkeypatch.setattr(backfill, "build_sessions", lambda rows: assembled.append(rows) or build(rows))
+    monkeypatch.setattr(
+        backfill, "build_sessions", lambda rows: assembled.append(rows) or build(rows)
+    )
     for weeks in ([(2024, 3)], []):
         assert backfill.backfill_sessions(frame(HISTORY[:21]), warehouse, weeks).count() == 3
     assert [events.count() for events in assembled] == [7, 0]

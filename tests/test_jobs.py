@@ -156,7 +156,9 @@ def test_restated_report_equals_a_rebuild_however_often_it_is_merged(frame, ware
 
 def test_star_schema_keeps_its_ids_across_a_stop_and_loses_no_value(frame, warehouse):
     export = frame([event(1, 7, "", step=["a", None], amount=5), event(2, None, None)])
-    rows = delivered(3, [event(3, 7, "d", "a", step="a")] * 2) + delivered(8, [event(4, product="a")])
+    rows = delivered(3, [event(3, 7, "d", "a", step="a")] * 2) + delivered(
+        8, [event(4, product="a")]
+    )
     arrivals = frame(rows, "event_deliveries")
     with stopped_before_writing("param_facts/commit=2"):
         star.load_star(export, arrivals, warehouse)
@@ -175,8 +177,14 @@ def test_star_schema_keeps_its_ids_across_a_stop_and_loses_no_value(frame, wareh
     facts, details = (read_committed(warehouse, name) for name in ("event_facts", "param_facts"))
     first = details.join(facts.where("event_timestamp = 1"), ["load_no", "event_no"]).collect()
     values = {None: None} | {number: row.member_value for number, row in by_id.items()}
-    rebuilt = [(r.param_pos, r.key, values[r.member_id], r.int_value, values[r.session]) for r in first]
-    assert sorted(rebuilt) == [(0, "step", "a", None, "7"), (1, "step", None, None, "7"), (2, "amount", None, 5, "7")]
+    rebuilt = [
+        (r.param_pos, r.key, values[r.member_id], r.int_value, values[r.session]) for r in first
+    ]
+    assert sorted(rebuilt) == [
+        (0, "step", "a", None, "7"),
+        (1, "step", None, None, "7"),
+        (2, "amount", None, 5, "7"),
+    ]
     with pytest.raises(ValueError, match="not stored"):
         star.checked_uses(facts, details, warehouse.read("members/commit=0"))
 

@@ -1,4 +1,4 @@
-"""Reports and audits on a few events at their rules' boundaries, with answers worked out by hand."""
+"""Reports and audits at their rules' boundaries, with answers worked out by hand."""
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -143,14 +143,25 @@ def test_cohort_week_ends_at_sunday_midnight(run):
 def test_rolling_windows_span_exactly_7_and_28_days(run):
     seen = [(1, "a"), (7, ""), (8, ""), (28, "c"), (29, "c")]
     events = [event(f"2024-01-{day:02}", device=device) for day, device in seen]
-    expected = [(1, 1, 1, 1, 1), (7, 1, 2, 2, 1), (8, 1, 1, 2, 0), (28, 1, 1, 3, 1), (29, 1, 1, 2, 0)]
+    expected = [
+        (1, 1, 1, 1, 1),
+        (7, 1, 2, 2, 1),
+        (8, 1, 1, 2, 0),
+        (28, 1, 1, 3, 1),
+        (29, 1, 1, 2, 0),
+    ]
     report = run("rolling_active_users", events)
     assert_same_rows(report, [(date(2024, 1, day), *counts) for day, *counts in expected])
 
 
 def test_purchase_at_the_cutoff_is_not_seen(run):
     cutoff = ms("2025-01-16")
-    waits = {"quick": (9, DAY_MS - 1), "next day": (9, DAY_MS), "cut": (1, DAY_MS), "slow": (9, 3 * DAY_MS)}
+    waits = {
+        "quick": (9, DAY_MS - 1),
+        "next day": (9, DAY_MS),
+        "cut": (1, DAY_MS),
+        "slow": (9, 3 * DAY_MS),
+    }
     events = []
     for device, (days, wait) in waits.items():
         first = cutoff - days * DAY_MS
@@ -177,13 +188,23 @@ def test_completeness_tells_null_from_empty(run):
 def test_value_types_count_each_way_of_filling_the_slots(run):
     row = event(0, amount=[5, "-999999999", "1234567890", "5 ", None])
     row["event_params"].append({"key": "amount", "value": {"int_value": 1, "string_value": "1"}})
-    assert_same_rows(run("audit_value_types", [row]).where("key = 'amount'"), [("amount", 6, 1, 3, 1, 1, 1)])
+    assert_same_rows(
+        run("audit_value_types", [row]).where("key = 'amount'"), [("amount", 6, 1, 3, 1, 1, 1)]
+    )
 
 
 def test_value_ranges_at_their_limits(run):
     first, end = ms("2020-01-01"), ms("2030-01-01")
     events = [event(time) for time in (first - 1, end - 1, end)]
-    events += [event(first, amount=[0, -1], currency=["USD", "USD\n"], step=["a", "A", None], product=["Tea", ""])]
+    events += [
+        event(
+            first,
+            amount=[0, -1],
+            currency=["USD", "USD\n"],
+            step=["a", "A", None],
+            product=["Tea", ""],
+        )
+    ]
     found = [("negative_amount", "-1"), ("bad_currency", "USD\n"), ("unknown_step", "A")]
     expected = [(rule, 1, first, value) for rule, value in [*found, ("unknown_product", "")]]
     expected += [("bad_time", 1, time, str(time)) for time in (first - 1, end)]
@@ -193,7 +214,12 @@ def test_value_ranges_at_their_limits(run):
 
 def test_session_uniqueness_finds_each_kind_of_mix(run):
     events = [event(START, 1), event(None, 1), event(START, 2), event(START, 2)]
-    events += [event(START - 1, 3), event(START, 3), event(0, None, "", "x"), event(0, None, "a", "y")]
+    events += [
+        event(START - 1, 3),
+        event(START, 3),
+        event(0, None, "", "x"),
+        event(0, None, "a", "y"),
+    ]
     expected = [(2, 2, 1, 1, 0, 1), (3, 2, 0, 1, 0, 2), (None, 2, 0, 2, 2, 1)]
     assert_same_rows(run("audit_session_uniqueness", events), expected)
 
@@ -205,9 +231,15 @@ def test_purchase_consistency_sees_only_the_first_week(run):
         event(START + WEEK_MS, 2, product="A", currency="USD"),
         event(START, 3, product="A", currency=["USD", "usd"]),
     ]
-    findings = [(2, "purchase_without_product"), (2, "amount_without_currency"), (3, "mixed_currency")]
+    findings = [
+        (2, "purchase_without_product"),
+        (2, "amount_without_currency"),
+        (3, "mixed_currency"),
+    ]
     findings += [(3, "product_without_purchase"), (3, "product_without_amount")]
-    assert_same_rows(run("audit_purchase_consistency", events), [(*row, 2024, 2) for row in findings])
+    assert_same_rows(
+        run("audit_purchase_consistency", events), [(*row, 2024, 2) for row in findings]
+    )
 
 
 def test_step_order_skips_unknown_steps_and_repeats(run):
@@ -216,7 +248,12 @@ def test_step_order_skips_unknown_steps_and_repeats(run):
 
 
 def test_dominant_id_needs_a_thousandth_of_all_events(run):
-    events = [event(5, 1, None), event(9, 1, None), event(0, 2, None), *[event(0, None, None)] * 1997]
+    events = [
+        event(5, 1, None),
+        event(9, 1, None),
+        event(0, 2, None),
+        *[event(0, None, None)] * 1997,
+    ]
     assert_same_rows(run("audit_dominant_ids", events), [("session_id", "1", 5, 9, 2, 0.001)])
 
 
