@@ -4,24 +4,24 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from footfall.queries.registry import QUERIES
+from footfall.queries.registry import QUERIES, Query
 from footfall.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES) -> None:
     """Run one query, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(queries).parse_args(argv))
     name, save_to, as_json = options.pop("query"), options.pop("save_to"), options.pop("json")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"footfall {name}").getOrCreate()
 
-    result = QUERIES[name](spark, **options)
+    result = queries[name](spark, **options)
     if save_to is None:
         result.show()
     elif as_json:
@@ -30,11 +30,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         Warehouse(spark, save_to).replace(f"{name}_result", result)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query] = QUERIES) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream analytics on Spark.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save-to", metavar="DIR", help=f"write to DIR/{name}_result")

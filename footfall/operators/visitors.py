@@ -52,7 +52,7 @@ def visits(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     Only a device's active spans are sorted, never its events.
     """
     period = [DEVICE, "period"]
-    pieces = (
+    pieces = materialize(
         dated(events, DEVICE)
         .groupBy(DEVICE, time_bucket(gap_ms).alias("period"), SESSION)
         .agg(
@@ -62,7 +62,8 @@ def visits(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
             F.bool_or(has_step("purchase")).alias("purchased"),
         )
     )
-    numbered = number_visits(active_spans(events, gap_ms), gap_ms)
+    extent = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    numbered = number_visits(pieces.groupBy(period).agg(*extent), gap_ms)
     return (
         pieces.join(numbered.select(*period, "visit_no"), period)
         .groupBy(DEVICE, "visit_no")

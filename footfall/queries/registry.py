@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,22 +19,19 @@ from footfall.queries import (
     visitors,
 )
 
-MODULES = (
-    loads,
-    tables,
-    conversion,
-    funnels,
-    revenue,
-    visitors,
-    audits,
-    estimates,
-    streams,
-    predictions,
-)
+Query = Callable[..., DataFrame]
+
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+QUERIES = queries_of(
+    loads, tables, conversion, funnels, revenue, visitors, audits, estimates, streams, predictions
+)
