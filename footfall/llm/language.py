@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_slices
+from footfall.llm.frames import long_array
 
 UNDETERMINED = "und"
 
@@ -91,12 +92,16 @@ def fit_languages(
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in sizes.take(max_languages + 1)]
+    languages = dict(sizes.take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
 
-    labelled = labelled.withColumn("draw", F.xxhash64("doc_id"))
-    drawn = _best_per_language(labelled.select("lang", "draw"), sample_documents, "draw")
+    # The scan lets about twice the sample through, so no task sorts a whole language.
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53)
+    names = F.lit(list(languages)).cast("array<string>")
+    size = F.map_from_arrays(names, long_array(languages.values()))[F.col("lang")]
+    likely = labelled.where(F.col("draw") * size < 2 * sample_documents).select("lang", "draw")
+    drawn = _best_per_language(likely, sample_documents, "draw")
     # Long runs of letters are cut, which makes words for scripts that have no spaces.
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{1,24}"), 0)
     counts = (
