@@ -3,17 +3,27 @@
 A file is its arrays in NumPy's ``.npy`` format, one after the other, each padded to 64 bytes.
 """
 
+import re
 from collections.abc import Iterable
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib import format as npy
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
+
+from footfall.sources.filesystem import qualified
 
 _ALIGNMENT = 64
 
 
+def task_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Spark understands it, spelled so that PyArrow finds it from any executor."""
+    return quote(re.sub("^s3a:", "s3:", qualified(spark, folder)), safe=":/@")
+
+
 def save_arrays(folder: str, name: str, arrays: Iterable[np.ndarray]) -> None:
     """Write one-dimensional arrays to a file.
 

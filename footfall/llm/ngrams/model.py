@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import bounds_of, run_bounds, scramble
-from footfall.llm.files import load_arrays, save_arrays
+from footfall.llm.files import load_arrays, save_arrays, task_uri
 from footfall.llm.ngrams.corpus import END, Corpus, Unigrams
 from footfall.llm.ngrams.trie import MISSING, Trie, path_nodes, path_order
 from footfall.llm.packets import Columns, Route, gather, receive, spread, unpack
@@ -95,7 +95,8 @@ class NgramModel:
         estimator = _Estimator(Unigrams.of(corpus.vocabulary), smoothing)
         shards = max(1, math.ceil(estimator.unigrams.total / tokens_per_shard))
         counts = gather(Route(shards, _pair_hash).send(corpus.blocks, _count_trigrams))
-        built = materialize(counts.mapInArrow(partial(_build, estimator, folder), "id long"))
+        build = partial(_build, estimator, task_uri(spark, folder))
+        built = materialize(counts.mapInArrow(build, "id long"))
 
         unused = spark.range(shards).join(built, "id", "left_anti")
         settings = {"shards": shards, **asdict(smoothing)}
@@ -120,7 +121,8 @@ class NgramModel:
         estimator = _Estimator(Unigrams.of(self.vocabulary), Smoothing(**settings))
 
         questions = spread(Route(shards, _pair_hash).send(corpus.blocks, _list_trigrams))
-        answers = Route(shards, _row_hash).send(questions, partial(_look_up, self.folder, empty))
+        look_up = partial(_look_up, task_uri(self.spark, self.folder), empty)
+        answers = Route(shards, _row_hash).send(questions, look_up)
         units = materialize(spread(answers).mapInArrow(_add_up, "row long, units long"))
         units = units.groupBy("row").agg(F.sum("units").alias("units"))
         texts = corpus.blocks.mapInArrow(

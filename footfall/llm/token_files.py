@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.batches import SLICE_BYTES, binary_array, bounds_of, slices, text_slices
-from footfall.llm.files import load_arrays, save_arrays
+from footfall.llm.files import load_arrays, save_arrays, task_uri
 from footfall.llm.frames import id_and_text, running_totals
 from footfall.llm.huffman import HuffmanCode, code_lengths
 from footfall.llm.packets import pack, unpack
@@ -84,7 +84,7 @@ def write_token_files(
         counts = drafts.select(F.posexplode("counts")).where("col > 0").groupBy("pos").sum("col")
         ids, totals = (column.to_numpy() for column in counts.toArrow().columns)
         lengths = code_lengths(np.bincount(ids, totals), max_code_bits)
-        write = partial(_write_files, folder, lengths, block_size)
+        write = partial(_write_files, task_uri(docs.sparkSession, folder), lengths, block_size)
         columns = "file string, first_doc_id long, n_ids long"
         files = materialize(drafts.drop("counts").mapInArrow(write, columns))
     manifest = running_totals(files, ["file"], start=F.col("n_ids"))
@@ -96,7 +96,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     files = manifest.repartition(max(1, manifest.count()))
     columns = "doc_id long, start long, n_tokens long, ids binary"
-    return files.mapInArrow(partial(_read_files, folder), columns)
+    return files.mapInArrow(partial(_read_files, task_uri(spark, folder)), columns)
 
 
 def _tokenize(

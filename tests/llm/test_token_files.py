@@ -38,7 +38,8 @@ def test_odd_rows_come_back_in_order_across_files(
     spark, tmp_path, documents, byte_tokenizer, plain_ids
 ):
     rows = [*zip(ODD_IDS, ODD_ROWS), *((n * 37 % 100 - 200, prose(n, 300)) for n in range(100))]
-    docs, folder = documents([text for _, text in rows], [n for n, _ in rows]), str(tmp_path)
+    docs = documents([text for _, text in rows], [n for n, _ in rows])
+    folder = str(tmp_path / "100% of ids")
     token_files.write_token_files(docs, folder, byte_tokenizer, 2, block_size=64, ids_per_file=9000)
 
     expected, everything = [], []
