@@ -81,6 +81,21 @@ def pack(
     return rows.mapInArrow(task, from_arrow_schema(_PLACED))
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
+    """One row per ``sequence_id``: its padded ``ids``, and its ``segments`` in order."""
+    fields = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(fields)).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.rpad(ids, 4 * limits.tokens, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+            F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
+        )
+    )
+
+
 def fill_sequences(
     pieces: Iterable[Piece], limits: Limits, pool_size: int
 ) -> Iterator[list[Piece]]:

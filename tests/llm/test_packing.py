@@ -52,6 +52,15 @@ def test_instruction_data_keeps_all_three_limits(documents, word_tokenizer, plai
     assert learned == {n: [*plain_ids(word_tokenizer, text), 2] for n, text in enumerate(answers)}
 
 
+def test_sequence_is_its_pieces_and_then_padding(documents, word_tokenizer, plain_ids):
+    limits, long, short = Limits(tokens=8), "one two three", "four"
+    pieces = packing.pack(documents([short, long]).coalesce(1), word_tokenizer, 2, limits)
+    [sequence] = packing.assemble_sequences(pieces, 300, limits).collect()
+    expected = [*plain_ids(word_tokenizer, long), 2, *plain_ids(word_tokenizer, short), 2, 300, 300]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+    assert sequence.segments == [(0, 4, 4, 1, 0), (4, 2, 2, 0, 0)]
+
+
 def test_dot_product_pairs_pieces_that_complement_each_other():
     long_prompt, long_answer = Piece(0, 1, 0, 60, 5, 60, b""), Piece(0, 2, 0, 40, 35, 40, b"")
     pieces = [long_prompt] * 10 + [long_answer] * 10
