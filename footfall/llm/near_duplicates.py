@@ -10,7 +10,7 @@ are confirmed on their full shingle sets.
 A group of copies may be a third of the corpus, so its pairs are never listed:
 
 1. Documents with equal sets are represented by one of them.
-2. Every document left is compared with one *hub*, the most typical document in its prefix lists.
+2. Every document left is compared with one *hub*, the most typical document of most of its lists.
    That settles most groups with one comparison per member.
 3. What may still be linked is cut into *blocks* of bounded size, and two blocks meet in a task if
    they share a prefix token. The task reports only as many links as connect its documents.
@@ -82,7 +82,7 @@ def group_near_duplicates(
         documents = materialize(_with_representatives(signed))
         prefixes = materialize(_prefixes(signed, documents, similarity))
 
-    texts = join_few(docs, _with_hubs(prefixes)).where(F.col("version") == F.col("own_version"))
+    texts = join_few(docs, _with_hubs(prefixes, similarity)).where("version = own_version")
     suspects = materialize(texts.dropDuplicates(["doc_id"]).drop("version", "own_version"))
     verdicts = materialize(_compare_with_hubs(suspects, similarity))
     links = verdicts.where("near_hub").select("doc_id", "hub")
@@ -167,7 +167,7 @@ def _prefixes(signed: DataFrame, documents: DataFrame, similarity: Similarity) -
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.struct("count", "token")))["token"].alias("tokens"),
-            F.sum("count").alias("typicality"),
+            F.sum(F.round(1000 * F.log("count")).cast("long")).alias("typicality"),
         )
         .where(spare >= 0)
         .withColumn("prefix", F.slice("tokens", 1, spare + 1))
@@ -175,13 +175,17 @@ def _prefixes(signed: DataFrame, documents: DataFrame, similarity: Similarity) -
     )
 
 
-def _with_hubs(prefixes: DataFrame) -> DataFrame:
-    """Add the ``hub``: of all documents in a document's prefix lists, the one colliding most."""
+def _with_hubs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``hub``, for which each of a document's lists votes with its most typical member.
+
+    Twice the prefix votes. That reaches past the chance edits that split a group of copies into
+    many small ones, and still stops short of most boilerplate.
+    """
+    voters = F.size("prefix") + similarity.coordinates - similarity.min_collisions + 1
     rank = F.struct("typicality", "doc_id").alias("rank")
-    postings = prefixes.select("doc_id", rank, F.explode("prefix").alias("token"))
-    leaders = materialize(postings.groupBy("token").agg(F.max("rank").alias("leader")))
-    hubs = postings.join(leaders, "token").groupBy("doc_id").agg(F.max("leader").alias("leader"))
-    hubs = hubs.select("doc_id", F.col("leader.doc_id").alias("hub"))
+    votes = prefixes.select("doc_id", rank, F.explode(F.slice("tokens", 1, voters)).alias("token"))
+    leaders = materialize(votes.groupBy("token").agg(F.max("rank")["doc_id"].alias("leader")))
+    hubs = votes.join(leaders, "token").groupBy("doc_id").agg(F.mode("leader", True).alias("hub"))
     return materialize(prefixes.drop("typicality").join(hubs, "doc_id"))
 
 
