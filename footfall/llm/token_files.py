@@ -81,8 +81,8 @@ def write_token_files(
         partial(_tokenize, tokenizer, end_id, ids_per_file), from_arrow_schema(_DRAFT)
     )
     with materialized(tokenized) as drafts:
-        counts = drafts.select(F.posexplode("counts")).where("col > 0").groupBy("pos").sum("col")
-        ids, totals = (column.to_numpy() for column in counts.toArrow().columns)
+        counts = drafts.select("counts").mapInArrow(_add_counts, "id long, count long")
+        ids, totals = map(np.asarray, counts.groupBy("id").sum("count").toArrow().columns)
         lengths = code_lengths(np.bincount(ids, totals), max_code_bits)
         write = partial(_write_files, task_uri(docs.sparkSession, folder), lengths, block_size)
         columns = "file string, first_doc_id long, n_ids long"
@@ -118,6 +118,13 @@ def _tokenize(
         yield pa.record_batch([[place], [doc_ids], [lengths], [counts], [packets]], _DRAFT)
 
 
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each id that occurs in a task's drafts."""
+    drafts = (counts.values.to_numpy() for batch in batches for counts in batch["counts"])
+    totals = sum(drafts, np.zeros(1, np.int64))
+    yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+
 def _write_files(
     folder: str, lengths: np.ndarray, block_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
