@@ -23,7 +23,7 @@ from footfall.sources.scratch import materialize
 _ROWS, _ROW_BITS = 4, 3
 CELLS = _ROWS << _ROW_BITS
 _GROWTH = 4
-_MOST_ROUNDS = 12
+_MOST_PASSES = 12
 _CELL = "struct<count: long, digests: long, checks: long>"
 
 
@@ -159,7 +159,7 @@ def _subtract(cells: Column, others: Column) -> Column:
 
 
 def _peel(cells: Column) -> Column:
-    """Take lone digests out of a difference, round by round, and see if that empties it."""
+    """Take lone digests out of a difference, pass by pass, and see if that empties it."""
 
     def lone(cells: Column, sign: int) -> Column:
         pure = F.filter(cells, lambda c: (c["count"] == sign) & (c.checks == _check(c.digests)))
@@ -170,21 +170,21 @@ def _peel(cells: Column) -> Column:
         fields |= {"next_removed": lone(cells, 1), "next_added": lone(cells, -1)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def one_round(now: Column, _: Column) -> Column:
+    def one_pass(now: Column, _: Column) -> Column:
         rest = _subtract(now.cells, _subtract(_sketch(now.next_removed), _sketch(now.next_added)))
         removed = F.concat(now.removed, now.next_removed)
         added = F.concat(now.added, now.next_added)
         goes_on = F.size(now.next_removed) + F.size(now.next_added) > 0
         return F.when(goes_on, _let(rest, lambda left: state(left, removed, added))).otherwise(now)
 
-    def verdict(end: Column) -> Column:
+    def outcome(end: Column) -> Column:
         is_empty = F.forall(end.cells, lambda cell: (cell["count"] == 0) & (cell.digests == 0))
         return F.struct(
             is_empty.alias("complete"), end.removed.alias("removed"), end.added.alias("added")
         )
 
     start = _let(cells, lambda bound: state(bound, long_array([]), long_array([])))
-    return F.aggregate(long_array(range(_MOST_ROUNDS)), start, one_round, verdict)
+    return F.aggregate(long_array(range(_MOST_PASSES)), start, one_pass, outcome)
 
 
 def _fingerprint_of(digests: Column) -> Column:
