@@ -35,7 +35,8 @@ def build_parser(queries: Mapping[str, Query] = QUERIES) -> argparse.ArgumentPar
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream analytics on Spark.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in queries.items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+        summary = query.__doc__.replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=query.__doc__)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save-to", metavar="DIR", help=f"write to DIR/{name}_result")
         command.add_argument("--json", action="store_true", help="save JSON Lines, not Parquet")
