@@ -33,6 +33,18 @@ def text_slices(
         yield from (batch[part] for part in slices(sizes, limit))
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Like ``text_slices``, but also join small batches until they have ``limit`` bytes."""
+    held = []
+    for part in text_slices(batches, min(limit, SLICE_BYTES)):
+        held.append(part)
+        if sum(batch.nbytes for batch in held) >= limit:
+            block, held = pa.concat_batches(held), []
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text in UTF-8; a null has none."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from footfall.functions.relational import join_null_safe
 from footfall.llm.batches import bounds_of, text_slices
 from footfall.llm.chat_template import ASSISTANT, SYSTEM, render
-from footfall.llm.frames import running_totals
+from footfall.llm.frames import running_totals, use_small_batches
 from footfall.llm.tokenizing import load_encoder
 from footfall.sources.scratch import materialize
 
@@ -76,6 +76,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: Budget = Budg
     by ``turn``, nulls last, and then by role and text; repeated rows are repeated turns. No rows
     give no windows.
     """
+    use_small_batches(turns.sparkSession)
     turns = turns.select(
         F.col("conv_id").cast("long"),
         "turn",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.batches import row_numbers, run_bounds, take_rows, text_slices
-from footfall.llm.frames import drop_few, id_and_text, running_totals, union_all
+from footfall.llm.frames import drop_few, running_totals, texts_for_tasks, union_all
 from footfall.llm.words import BASE, run_hashes, split_terms
 from footfall.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def find_overlaps(
     for (block,) in items.select("block").distinct().collect():
         members = items.where(F.col("block") == block).select("item_id", "text").toArrow()
         index = spark.sparkContext.broadcast(SeedIndex(members, tiling))
-        found.append(materialize(id_and_text(docs).mapInArrow(partial(_search, index), schema)))
+        found.append(materialize(texts_for_tasks(docs).mapInArrow(partial(_search, index), schema)))
         index.destroy()
     return union_all(found)
 

@@ -4,16 +4,28 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import SLICE_BYTES
 from footfall.sources.scratch import materialize
 
 _SIEVE_BITS = 1 << 26
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """The two columns that operators read, in the types that their tasks expect."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches that are sent to Python, unless the session has a limit of its own.
+
+    Spark's default lets a batch of texts grow to 64 MB, of which each task holds several copies
+    outside the heap. The limit is read when a query runs, so it has to stay set.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(SLICE_BYTES)))
+
+
+def texts_for_tasks(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """``doc_id`` and ``text`` in the types that Python tasks expect, and in small batches."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
@@ -50,7 +62,7 @@ def rank_among(value: Column, bounds: Sequence[int]) -> Column:
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add a column per keyword: the sum of its whole numbers over all earlier rows in ``order``.
 
-    Ranges of the order are summed in parallel, and only one total per range reaches the driver.
+    Ranges of the order are summed in parallel, and only one total per range is collected.
     ``rows`` is evaluated twice, so it should be stored or cheap.
     """
     part = spare_name(rows, "part")

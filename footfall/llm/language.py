@@ -10,11 +10,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_slices
-from footfall.llm.frames import long_array
+from footfall.llm.frames import long_array, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -68,6 +68,7 @@ class LanguageModel:
                 ]
                 yield pa.array(guesses, _GUESS)
 
+        use_small_batches(SparkSession.active())
         return guess_language(text.cast("string"))
 
     def _choose(self, sizes: list[int], min_margin: float) -> tuple[str, float, float, bool]:

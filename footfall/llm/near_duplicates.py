@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from footfall.llm.batches import list_array, take_rows, text_slices
-from footfall.llm.frames import id_and_text, join_few, sieve, spare_name
+from footfall.llm.frames import join_few, sieve, spare_name, texts_for_tasks
 from footfall.llm.shingles import shingle_hashes, shingle_sets, signatures
 from footfall.llm.words import split_words
 from footfall.operators.identity import connected_components
@@ -76,7 +76,7 @@ def group_near_duplicates(
     with nothing. The ``n_rows`` rows that share an id are one document, which has the text with
     the greatest hash; that of the null id is linked with nothing. No rows give no rows.
     """
-    docs = id_and_text(docs).withColumn("version", F.xxhash64("text"))
+    docs = texts_for_tasks(docs).withColumn("version", F.xxhash64("text"))
     columns = "doc_id long, version long, n_shingles long, digest binary, tokens array<long>"
     with materialized(docs.mapInArrow(partial(_sign, similarity), columns)) as signed:
         documents = materialize(_with_representatives(signed))

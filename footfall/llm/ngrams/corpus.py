@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import list_array, slices, text_slices
-from footfall.llm.frames import id_and_text, running_totals
+from footfall.llm.batches import list_array, slices, text_blocks
+from footfall.llm.frames import running_totals, texts_for_tasks
 from footfall.llm.packets import ENTRIES_AT_ONCE, pack, unpack
 from footfall.llm.words import split_words
 from footfall.sources.scratch import materialize, materialized
@@ -83,7 +83,7 @@ def encode(
     Words are the runs between ASCII white space, with A-Z in lower case. A null text is empty, and
     a null in ``trains`` is false. Every row is a text, whether its ``doc_id`` is null or repeated.
     """
-    texts = id_and_text(
+    texts = texts_for_tasks(
         docs,
         F.lit(trains).eqNullSafe(True).alias("trains"),
         F.monotonically_increasing_id().alias("row"),
@@ -104,7 +104,7 @@ def _split(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     def as_list(values: pa.Array | np.ndarray) -> pa.Array:
         return list_array(values, [0, len(values)])
 
-    for part in text_slices(batches, block_bytes):
+    for part in text_blocks(batches, block_bytes):
         words = split_words(part["text"])
         trains = np.repeat(part["trains"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
         counts = np.bincount(words.codes[trains], minlength=len(words.vocabulary))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.batches import text_slices
-from footfall.llm.frames import id_and_text
+from footfall.llm.frames import texts_for_tasks
 from footfall.llm.tokenizing import load_encoder
 
 _PIECES_PER_BATCH = 1024
@@ -72,7 +72,7 @@ def pack(
     is null or repeated, and no rows give no rows. Of equally fitting pieces, the first in the pool
     is taken.
     """
-    rows = id_and_text(
+    rows = texts_for_tasks(
         docs,
         (F.lit(None) if prompt is None else F.col(prompt)).cast("string").alias("prompt"),
         F.spark_partition_id().alias("partition"),

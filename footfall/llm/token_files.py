@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.batches import SLICE_BYTES, binary_array, bounds_of, slices, text_slices
 from footfall.llm.files import load_arrays, save_arrays, task_uri
-from footfall.llm.frames import id_and_text, running_totals
+from footfall.llm.frames import running_totals, texts_for_tasks
 from footfall.llm.huffman import HuffmanCode, code_lengths
 from footfall.llm.packets import pack, unpack
 from footfall.llm.tokenizing import load_encoder
@@ -76,7 +76,7 @@ def write_token_files(
     if exists(docs.sparkSession, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     order = ["doc_id", F.xxhash64("text")]
-    ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts_for_tasks(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     tokenized = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
         partial(_tokenize, tokenizer, end_id, ids_per_file), from_arrow_schema(_DRAFT)
     )

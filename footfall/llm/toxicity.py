@@ -13,11 +13,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import list_array, row_numbers, run_bounds, text_slices
-from footfall.llm.frames import id_and_text, union_all
+from footfall.llm.frames import texts_for_tasks, union_all, use_small_batches
 from footfall.llm.words import BASE, hash_strings, split_terms
 from footfall.sources.scratch import materialized
 
@@ -51,7 +51,7 @@ class Ftrl:
         self, examples: Iterable[tuple[np.ndarray, np.ndarray, int]], size: int
     ) -> np.ndarray:
         """The weights after one pass over examples of distinct indexes, values and a 0/1 label."""
-        weights, sums, squares = np.zeros((3, size))
+        weights, sums, squares = np.zeros((3, size), np.float32)
         for indexes, values, label in examples:
             current = weights[indexes]
             error = _sigmoid(current @ values) - label
@@ -85,6 +85,7 @@ class ToxicityModel:
                 logits = np.add.reduceat(terms[features], bounds[:-1], dtype=np.float64)
                 yield pa.array(_sigmoid(logits))
 
+        use_small_batches(SparkSession.active())
         return toxicity(text.cast("string"))
 
 
@@ -113,7 +114,7 @@ def fit_toxicity(
         .limit(max_examples)
     )
     examples = (
-        id_and_text(docs)
+        texts_for_tasks(docs)
         .join(F.broadcast(sample), "doc_id")
         .mapInArrow(_hash_examples, "doc_id long, toxic boolean, features array<int>")
         .repartition(1)
@@ -177,7 +178,7 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
     weights = learner.learn(examples(), _BIAS + 1)
     features = np.flatnonzero(weights)
-    yield pa.record_batch({"feature": features, "weight": weights[features]})
+    yield pa.record_batch({"feature": features, "weight": weights[features].astype(float)})
 
 
 def _values(features: np.ndarray) -> np.ndarray:
