@@ -1,5 +1,7 @@
 """Full loads: from an export to the stored events, sessions and weekly reports."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,14 @@ def refresh(
     define_param_view(events, view)
     sessions = warehouse.replace("sessions", build_sessions(events))
     outcomes = stored_outcomes(sessions)
-    warehouse.replace("revenue_by_product_week", revenue.session_revenue(sessions))
-    warehouse.replace("funnel_step_counts", conversion.step_traffic(outcomes))
-    report = warehouse.replace("funnel_conversion", conversion.funnel_conversion(outcomes))
+    reports = {
+        "revenue_by_product_week": revenue.session_revenue(sessions),
+        "funnel_step_counts": conversion.step_traffic(outcomes),
+        "funnel_conversion": conversion.funnel_conversion(outcomes),
+    }
+    # Each report ends in stages too small to occupy a cluster, so they run side by side.
+    with ThreadPoolExecutor() as pool:
+        *_, report = pool.map(warehouse.replace, reports, reports.values())
     warehouse.replace_json("funnel_conversion_json", report)
     return report
 
