@@ -2,9 +2,11 @@
 
 A BPE tokenizer never merges across the end of a word, and a corpus repeats its words. So texts are
 cut at word ends, and the tokenizer sees only the fragments that this process has not met lately.
+A fragment that is a plain word needs no splitting, and goes straight to the tokenizer's BPE model.
 """
 
 import os
+import re
 import string
 from functools import lru_cache
 from itertools import chain, islice
@@ -16,10 +18,14 @@ from tokenizers import Tokenizer
 
 from footfall.llm.batches import binary_array, bounds_of, take_rows, text_bytes
 
-_REMEMBERED_FRAGMENTS = 500_000
+_REMEMBERED_FRAGMENTS = 300_000
 _LONGEST_REMEMBERED = 64
 _FRAGMENTS_PER_CALL = 4096
 
+# A space and Latin-1 letters, which tokenizers normalize one by one and never split.
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_LETTERS = "".join(c for c in map(chr, range(256)) if _PLAIN_WORD.fullmatch(f" {c}"))
+
 # A tokenizer that encodes this differently in fragments than as a whole is given whole texts.
 _PROBE = "It's 12,345.6 (or so)!\n\n  Déjà vu,\tSTRASSE...ok?\r\nthe end-to-end test of the.end "
 
@@ -46,10 +52,11 @@ class Encoder:
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts = _word_ends(unbroken="".join(added))
-        probe = " ".join([_PROBE, *added, _PROBE])
+        self._spelling = self._learn_spelling()
+        probe = " ".join([_PROBE, *added, _PLAIN_LETTERS, "camelCase", _PROBE])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0].tolist() != whole:
-            self._cuts[:] = False
+            self._cuts[:], self._spelling = False, None
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts as a ragged array, each followed by ``end_id``. Null is empty."""
@@ -87,11 +94,28 @@ class Encoder:
         return np.frombuffer(b"".join(encoded), "<u4"), bounds_of(sizes // 4)
 
     def _ask_tokenizer(self, fragments: np.ndarray) -> np.ndarray:
-        texts = list(map(bytes.decode, fragments))
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids = [
+            [token.id for token in merge(text.translate(spelling))]
+            if spelling and _PLAIN_WORD.fullmatch(text)
+            else self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in map(bytes.decode, fragments)
+        ]
         flat = np.fromiter(chain.from_iterable(ids), "<u4")
         return binary_array(flat, bounds_of(list(map(len, ids)))).to_numpy(zero_copy_only=False)
 
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the steps before the BPE model make of each character of a plain word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepare(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer is not None else text
+            return text if splitter is None else splitter.pre_tokenize_str(text)[0][0]
+
+        space = prepare(" a")[:-1]
+        letters = {letter: prepare(f" {letter}")[len(space) :] for letter in _PLAIN_LETTERS}
+        return str.maketrans({" ": space, **letters})
+
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
