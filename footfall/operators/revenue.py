@@ -29,22 +29,23 @@ def session_revenue(session_table: DataFrame) -> DataFrame:
 def paired_revenue(events: DataFrame) -> DataFrame:
     """Revenue per product and week number when each amount counts for every product of its session.
 
-    The pairs are never formed. Amounts are totalled per session and week, products counted per
-    session, and the two multiplied, so no session gives more rows than the report has.
+    The pairs are never formed. One scan totals amounts per session and week and counts products per
+    session. The two are then multiplied, so no session gives more rows than the report has.
     """
-    params = unnest_params(events)
-    amounts = (
-        params.where(key_is("amount"))
-        .groupBy(SESSION, iso_week().alias("week"))
-        .agg(F.count("*").alias("params"), F.sum("int_value").alias("amount"))
-    )
-    products = (
-        params.where(key_is("product"))
-        .groupBy(SESSION, F.col("string_value").alias("product"))
-        .agg(F.count("*").alias("mentions"))
-    )
+    is_amount = key_is("amount")
+    totals = (
+        unnest_params(events.where(F.isnotnull(SESSION) & (has_key("product") | has_key("amount"))))
+        .where(F.col("key").isin("product", "amount"))
+        .withColumns({"week": F.when(is_amount, iso_week()), "product": text_of("product")})
+        .groupBy(SESSION, "key", "week", "product")
+        .agg(F.count("*").alias("params"), F.sum(int_of("amount")).alias("amount"))
+    )
+    # A session has at most 53 week numbers and the null one, so this list is always short.
+    weeks = F.collect_list(F.when(is_amount, F.struct("week", "params", "amount")))
     return (
-        amounts.join(products, SESSION)
+        totals.withColumn("weeks", weeks.over(Window.partitionBy(SESSION)))
+        .where(key_is("product"))
+        .select("product", F.col("params").alias("mentions"), F.inline("weeks"))
         .groupBy("product", "week")
         .agg(
             F.sum(F.col("amount") * F.col("mentions")).alias("revenue"),

@@ -23,6 +23,7 @@ SHUFFLE_BUDGETS = {
     "funnel_by_segment": 2,
     "funnel_conversion": 3,
     "event_funnel_conversion": 3,
+    "event_revenue_by_product_week": 3,
     "revenue_reconciliation": 3,
     "funnel_step_counts": 4,
     "step_conversion_union": 4,
