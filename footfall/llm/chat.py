@@ -77,15 +77,9 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: Budget = Budg
     give no windows.
     """
     use_small_batches(turns.sparkSession)
-    turns = turns.select(
-        F.col("conv_id").cast("long"),
-        "turn",
-        *(
-            F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (
-                "role", "text"
-            )
-        ),
-    )
+    spoken = [F.col(name).cast("string") for name in ("role", "text")]
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", *spoken)
+    turns = turns.fillna("", ["role", "text"])
     return (
         _sections(turns, budget)
         .repartition("conv_id", "section")
