@@ -3,6 +3,10 @@
 It is trained with FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches",
 KDD 2013). Each weight has its own learning rate, so rare words are learned quickly, and the L1
 term leaves nearly all weights at exactly zero, so the model that is sent to the tasks is small.
+
+A feature's value is the log of how much more often toxic texts have it than clean ones (Wang and
+Manning, "Baselines and bigrams", ACL 2012). With few labels, that steers the blame for a toxic text
+to its insults and away from the ordinary words around them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,6 +17,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +39,9 @@ _DISTANCES = (1, 2)
 # Most pairs occur once. They count less than words, or the model would learn texts by heart.
 _PAIR_VALUE = 0.25
 # A word also counts cut to these lengths, so that its inflected forms share what is learned.
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = range(3, 8)
+# Every feature starts with this many neutral sightings, so that a few real ones prove little.
+_PRIOR_SIGHTINGS = 10
 # An example that is already predicted this well changes nothing, and is not worth an update.
 _SETTLED = 1e-3
 
@@ -44,7 +52,7 @@ class Ftrl:
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 2.0
     l2: float = 0.01
 
     def learn(
@@ -68,7 +76,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero weights by feature: some hundreds as a rule, and 2**22 + 1 at the very most."""
+    """What features add to the log odds: some hundreds as a rule, 2**22 + 1 at the very most."""
 
     weights: dict[int, float]
 
@@ -77,9 +85,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            features = np.array(list(self.weights), np.int64)
-            terms = np.zeros(_BIAS + 1, np.float32)
-            terms[features] = _values(features) * list(self.weights.values())
+            terms = _by_feature(list(self.weights), list(self.weights.values()))
             for part in text_slices(pa.record_batch({"text": texts}) for texts in batches):
                 features, bounds = hash_features(part["text"])
                 logits = np.add.reduceat(terms[features], bounds[:-1], dtype=np.float64)
@@ -99,11 +105,12 @@ def fit_toxicity(
     """Learn ``labels.toxic`` from the whole texts of up to ``max_examples`` labelled documents.
 
     The sample is drawn and ordered by a hash of ``doc_id``, so the model does not depend on the
-    partitioning. Features are hashed in parallel, and streamed through the one task that learns.
+    partitioning. Features are hashed in parallel, and streamed through one task: once to be
+    counted, and ``epochs`` times to be learned.
 
     Null ids and null labels teach nothing, a null text is empty, and repeated rows count once. A
     document labelled both ways is toxic. Without examples there are no weights and all scores are
-    0.5.
+    0.5; with examples of one kind only, every text gets the same score.
     """
     sample = (
         labels.dropna(subset="toxic")
@@ -121,9 +128,13 @@ def fit_toxicity(
         .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "features")
     )
     with materialized(examples) as epoch:
+        telling = epoch.coalesce(1).mapInArrow(_value_features, "feature long, value float")
+        values = docs.sparkSession.sparkContext.broadcast(_by_feature(*telling.toArrow().columns))
         passes = union_all([epoch] * epochs).coalesce(1)
-        weights = passes.mapInArrow(partial(_learn, learner), "feature long, weight double")
-        return ToxicityModel(dict(weights.collect()))
+        weights = passes.mapInArrow(partial(_learn, learner, values), "feature long, weight double")
+        model = ToxicityModel(dict(weights.collect()))
+    values.destroy()
+    return model
 
 
 def score_toxicity(
@@ -148,7 +159,8 @@ def hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     keys = [rows[:-1] | _BIAS, row | hashes >> shift]
     for length in _STEM_LENGTHS:
-        stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, length))[words.codes]
+        cut = pc.dictionary_encode(pc.utf8_slice_codeunits(words.vocabulary, 0, length))
+        stems = hash_strings(cut.dictionary)[cut.indices.to_numpy()][words.codes]
         keys.append((row | stems >> shift)[stems != hashes])
     for ahead in _DISTANCES:
         pairs = ((hashes[:-ahead] + ahead) * BASE + hashes[ahead:]) * BASE
@@ -164,25 +176,57 @@ def _hash_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield part.select(["doc_id", "toxic"]).append_column("features", features)
 
 
-def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    """The features and the label of each document, from the first of its rows."""
+    previous = None
+    for batch in batches:
+        features = batch["features"]
+        flat, bounds = features.values.to_numpy(), features.offsets.to_pylist()
+        rows = zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), strict=True)
+        for (doc_id, label), (start, end) in zip(rows, pairwise(bounds), strict=True):
+            if doc_id != previous:
+                yield flat[start:end].astype(np.intp), int(label)
+            previous = doc_id
+
+
+def _value_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bias, and the features that toxic texts have more than their share of, with values."""
+    clean, toxic = counts = np.zeros((2, _BIAS), np.int32)
+    for features, label in _examples(batches):
+        counts[label, features[:-1]] += 1
+    features = np.flatnonzero(toxic * clean.any())
+    share = toxic.sum() / max(1, counts.sum())
+    values = np.log(toxic[features] / share + _PRIOR_SIGHTINGS)
+    values -= np.log(clean[features] / (1 - share) + _PRIOR_SIGHTINGS)
+    values[features >= _FIRST_PAIR] *= _PAIR_VALUE
+    yield pa.record_batch(
+        {
+            "feature": np.append(features[values > 0], _BIAS),
+            "value": np.append(values[values > 0], 1).astype(np.float32),
+        }
+    )
+
+
+def _learn(
+    learner: Ftrl, shared_values: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    values = shared_values.value
+
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        previous = None
-        for batch in batches:
-            features = batch["features"]
-            flat, bounds = features.values.to_numpy(), features.offsets.to_pylist()
-            rows = zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), strict=True)
-            for (doc_id, label), (start, end) in zip(rows, pairwise(bounds), strict=True):
-                if doc_id != previous:
-                    yield flat[start:end].astype(np.intp), _values(flat[start:end]), label
-                previous = doc_id
-
-    weights = learner.learn(examples(), _BIAS + 1)
-    features = np.flatnonzero(weights)
-    yield pa.record_batch({"feature": features, "weight": weights[features].astype(float)})
-
-
-def _values(features: np.ndarray) -> np.ndarray:
-    return np.where(features & _FIRST_PAIR, _PAIR_VALUE, 1.0)
+        for features, label in _examples(batches):
+            telling = features[values[features] > 0]
+            yield telling, values[telling], label
+
+    terms = learner.learn(examples(), _BIAS + 1) * values
+    features = np.flatnonzero(terms)
+    yield pa.record_batch({"feature": features, "weight": terms[features].astype(float)})
+
+
+def _by_feature(features: ArrayLike, numbers: ArrayLike) -> np.ndarray:
+    """A table of 16 MB with these features' numbers, and 0 for all others."""
+    table = np.zeros(_BIAS + 1, np.float32)
+    table[np.asarray(features, np.intp)] = numbers
+    return table
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ def test_held_out_documents_are_ranked_and_clean_ones_left_alone(spark, shop_dir
     score, toxic = rows["score"].to_numpy(), rows["toxic"].to_numpy() == 1
     assert (score[toxic, None] > score[~toxic]).mean() > 0.97
     assert np.array_equal(rows["predicted"], score >= 0.7)
-    assert (score[toxic] >= 0.7).mean() > 0.7 and (score[~toxic] >= 0.7).mean() < 0.01
+    assert (score[toxic] >= 0.7).mean() > 0.8 and (score[~toxic] >= 0.7).mean() < 0.01
 
 
 def test_learner_follows_the_published_update_one_coordinate_at_a_time():
@@ -69,3 +69,12 @@ def test_without_examples_every_score_is_even(spark, documents):
     model = toxicity.fit_toxicity(documents([]), spark.createDataFrame([], LABELS))
     assert toxicity.score_toxicity(documents([]), model).isEmpty()
     assert toxicity.score_toxicity(documents(["any"]), model).collect() == [(0, 0.5, 0)]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_kind_give_every_text_their_label(spark, documents, label):
+    docs = documents([prose(seed, 20) for seed in range(30)])
+    labels = spark.createDataFrame([(doc_id, label) for doc_id in range(20)], LABELS)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    [(_, predicted)] = scores.drop("doc_id").distinct().collect()
+    assert predicted == label
