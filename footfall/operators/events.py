@@ -82,7 +82,10 @@ def distinct_steps(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row for each set of events that are equal in all six columns, with its ``copies``."""
+    """One row for each set of events that are equal in all six columns, with its ``copies``.
+
+    A task holds all of its distinct events in memory, so compute this under ``small_tasks``.
+    """
     return fold_copies(events.select(*EVENT_COLUMNS))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import events, sessions
 from footfall.plans.refresh import PARAM_VIEW, define_param_view
 from footfall.sources.dataset import read_events
+from footfall.sources.tasks import small_tasks
 from footfall.sources.warehouse import Warehouse
 
 
@@ -25,8 +26,10 @@ def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each distinct event once, with the number of copies it had."""
-    distinct = events.distinct_events(read_events(spark, data_dir))
-    return Warehouse.at(spark, output_dir).replace("deduplicated_events", distinct)
+    export = read_events(spark, data_dir)
+    with small_tasks(export):
+        distinct = events.distinct_events(export)
+        return Warehouse.at(spark, output_dir).replace("deduplicated_events", distinct)
 
 
 def events_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
