@@ -16,6 +16,7 @@ from footfall.operators.timeline import unfold_copies
 from footfall.schema import EVENT_COLUMNS
 from footfall.sources.exports import REJECT_REASON, conform, first_unfit_field
 from footfall.sources.scratch import materialize, materialized
+from footfall.sources.tasks import small_tasks
 from footfall.sources.warehouse import Warehouse
 
 PARAM_VIEW = "events_unnested"
@@ -56,7 +57,12 @@ def validated_refresh(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     Of equal sound events one is ``clean`` and the rest are each a ``repeat``. Returns the stored
     summary: events and amounts per week and outcome.
     """
-    screened = materialize(distinct_events(events).withColumn("fault", event_fault()))
+    with small_tasks(events):
+        screened = materialize(distinct_events(events).withColumn("fault", event_fault()))
+        return _publish_screened(screened, warehouse)
+
+
+def _publish_screened(screened: DataFrame, warehouse: Warehouse) -> DataFrame:
     is_sound = F.isnull("fault")
     clean = screened.where(is_sound).withColumns({"outcome": F.lit("clean"), "copies": F.lit(1)})
     held_back = screened.withColumns(

@@ -56,3 +56,9 @@ def test_shuffles_widen_with_the_scan_and_settings_are_restored(spark, backlog):
 
 def test_events_are_deduplicated_in_small_tasks(scan_tasks):
     assert scan_tasks("dedupe_events") >= FEWEST_TASKS
+
+
+def test_events_are_validated_in_small_tasks(scan_tasks, monkeypatch):
+    # Reading the footers takes many tasks too, which must not pass for the scan of the events.
+    monkeypatch.setattr("footfall.sources.exports.group_by_schema", lambda spark, files: [files])
+    assert scan_tasks("validated_refresh") >= FEWEST_TASKS
