@@ -8,6 +8,7 @@ from footfall.functions.dates import DAY_MS, minus_ms, utc_date
 from footfall.schema import EVENT_COLUMNS, TIME, bigint_schema
 from footfall.sources.commits import AppendTable, KeyedTable
 from footfall.sources.event_store import EventStore
+from footfall.sources.tasks import small_scans
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.runner import cached, run
 
@@ -23,8 +24,10 @@ def append_events(
     name = "daily_events"
     rows = events.withColumn("event_date", utc_date())
     # A live batch is nearly all one date, so there is no shuffle: each task writes what it reads.
-    writer = rows.writeStream.partitionBy("event_date")
-    run(writer.format("parquet").option("path", warehouse.path(name)), warehouse, name, interval)
+    # It sorts all of that by date in memory first, which is why it must not read much.
+    writer = rows.writeStream.partitionBy("event_date").format("parquet")
+    with small_scans(events.sparkSession):
+        run(writer.option("path", warehouse.path(name)), warehouse, name, interval)
     return warehouse.read(name, rows.schema)
 
 

@@ -62,3 +62,10 @@ def test_events_are_validated_in_small_tasks(scan_tasks, monkeypatch):
     # Reading the footers takes many tasks too, which must not pass for the scan of the events.
     monkeypatch.setattr("footfall.sources.exports.group_by_schema", lambda spark, files: [files])
     assert scan_tasks("validated_refresh") >= FEWEST_TASKS
+
+
+def test_arriving_events_are_sorted_by_date_in_small_tasks(spark, backlog, warehouse):
+    [day] = QUERIES["stream_ingest_events"](spark, backlog, warehouse.root).collect()
+    assert day.event_count == 2 * FILES
+    # All events have one date, so each task writes one file.
+    assert len(warehouse.read("daily_events").inputFiles()) >= FEWEST_TASKS
