@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import audits, visitors
 from footfall.sources.dataset import read_events, read_table
+from footfall.sources.scratch import materialize
+from footfall.sources.tasks import small_tasks
 
 
 def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,9 @@ def audit_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_session_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find session ids that hold repeated rows or span several users or weeks."""
-    return audits.session_uniqueness(read_events(spark, data_dir))
+    events = read_events(spark, data_dir)
+    with small_tasks(events):
+        return materialize(audits.session_uniqueness(events))
 
 
 def audit_purchase_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,7 @@ def test_arriving_events_are_sorted_by_date_in_small_tasks(spark, backlog, wareh
     assert day.event_count == 2 * FILES
     # All events have one date, so each task writes one file.
     assert len(warehouse.read("daily_events").inputFiles()) >= FEWEST_TASKS
+
+
+def test_repeated_rows_are_audited_in_small_tasks(scan_tasks):
+    assert scan_tasks("audit_session_uniqueness") >= FEWEST_TASKS
