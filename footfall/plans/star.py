@@ -4,18 +4,21 @@
 parameter; an event is known by its ``load_no`` and ``event_no``. The export is load 0 and each
 delivery the next, logged last as in ``deliveries``, so a stopped run resumes and none is applied
 twice. References are found by plain equi-joins between stored tables, which Spark splits on a busy
-key, or broadcasts where a lookup is small.
+key, or broadcasts where a lookup is small. In a load, each fact and each earlier member crosses at
+most one shuffle, apart from the members that the load mentions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.relational import join_null_safe
 from footfall.operators.events import unnest_params
 from footfall.plans.deliveries import DeliveryLog
 from footfall.schema import ACCOUNT, DEVICE, EVENT_COLUMNS, SESSION, TIME
 from footfall.sources.commits import AppendTable, key_part, parts_of
 from footfall.sources.scratch import materialize, materialized
+from footfall.sources.tasks import small_tasks
 from footfall.sources.warehouse import Warehouse
 
 EVENT_LOOKUPS = {"session": SESSION, "device": DEVICE, "account": ACCOUNT}
@@ -23,6 +26,8 @@ PARAM_LOOKUPS = ("step", "product", "currency")
 
 _MEMBER = ["lookup_name", "member_value"]
 _EVENT = ["load_no", "event_no"]
+_BLOCK = ["load_no", "block"]
+_IDS = list(EVENT_LOOKUPS.values())
 _TABLES = {
     "members": "lookup_name string, member_value string, member_id long, first_delivery_no long",
     "event_facts": f"load_no int, event_no long, {TIME} long, event_name string,"
@@ -58,26 +63,25 @@ def _load(
     tables: dict[str, AppendTable], commit: int, events: DataFrame, delivery_no: int | None
 ) -> None:
     numbers = F.lit(commit).alias("load_no"), F.monotonically_increasing_id().alias("event_no")
-    with materialized(events.select(*numbers, *EVENT_COLUMNS)) as numbered:
+    with small_tasks(events), materialized(events.select(*numbers, *EVENT_COLUMNS)) as numbered:
         params = unnest_params(numbered, *_EVENT)
         mentions = _mentions(numbered, params)
         members = _extend_members(tables["members"], commit, mentions, delivery_no)
-        with materialized(mentions.join(members, _MEMBER).drop("member_value")) as links:
-            facts = tables["event_facts"].write(commit, _event_facts(numbered, links))
-            details = tables["param_facts"].write(commit, _param_facts(params, links))
-    tables["member_uses"].write(commit, checked_uses(facts, details, members))
+        with materialized(_identities(numbered, members)) as identities:
+            resolved = join_null_safe(numbered, identities, _IDS, "left")
+            facts = tables["event_facts"].write(commit, resolved)
+        # Stored apart from the large lookups, these are usually small enough for a broadcast.
+        with materialized(members.where(F.col("lookup_name").isin(*PARAM_LOOKUPS))) as terms:
+            details = tables["param_facts"].write(commit, _param_facts(params, terms))
+        tables["member_uses"].write(commit, checked_uses(facts, details, members))
 
 
 def _mentions(events: DataFrame, params: DataFrame) -> DataFrame:
     """One row for each value that an event or a parameter has in a lookup."""
     ids = [F.col(column).cast("string").alias(name) for name, column in EVENT_LOOKUPS.items()]
-    of_params = params.where(F.col("key").isin(*PARAM_LOOKUPS))
-    of_params = of_params.select(*_EVENT, "param_pos", "int_value", "key", "string_value")
-    return (
-        of_params.toDF(*of_params.columns[:-2], *_MEMBER)
-        .unionByName(events.unpivot(_EVENT, ids, *_MEMBER), allowMissingColumns=True)
-        .dropna(subset="member_value")
-    )
+    of_params = params.where(F.col("key").isin(*PARAM_LOOKUPS)).select("key", "string_value")
+    of_events = events.unpivot([], ids, *_MEMBER)
+    return of_params.toDF(*_MEMBER).union(of_events).dropna(subset="member_value")
 
 
 def _extend_members(
@@ -86,27 +90,32 @@ def _extend_members(
     """Number the new values above all earlier ones, and return the ids of all mentioned values."""
     values = materialize(mentions.select(_MEMBER).distinct())
     nearby = members.read(commit, parts_of(values, key_part("member_value")))
+    known = materialize(nearby.join(values, _MEMBER, "left_semi"))
     highest = members.read(commit).agg(F.zeroifnull(F.max("member_id"))).scalar()
-    new = values.join(nearby, _MEMBER, "left_anti").withColumns(
+    new = values.join(known, _MEMBER, "left_anti").withColumns(
         {
             "member_id": highest + 1 + F.monotonically_increasing_id(),
             "first_delivery_no": F.lit(delivery_no).cast("long"),
         }
     )
-    return nearby.union(members.write(commit, new)).drop("first_delivery_no")
+    return known.union(members.write(commit, new)).drop("first_delivery_no")
 
 
-def _event_facts(events: DataFrame, links: DataFrame) -> DataFrame:
-    ids = (
-        F.max(F.when(F.col("lookup_name") == name, F.col("member_id"))).alias(name)
-        for name in EVENT_LOOKUPS
-    )
-    return events.join(links.where(F.isnull("param_pos")).groupBy(_EVENT).agg(*ids), _EVENT, "left")
+def _identities(events: DataFrame, members: DataFrame) -> DataFrame:
+    """Each combination of session, device and account that occurs, with its three member ids."""
+    identities = events.select(_IDS).distinct()
+    for name, column in EVENT_LOOKUPS.items():
+        lookup = members.where(F.col("lookup_name") == name)
+        lookup = lookup.select("member_value", F.col("member_id").alias(name))
+        valued = identities.withColumn("member_value", F.col(column).cast("string"))
+        identities = valued.join(lookup, "member_value", "left").drop("member_value")
+    return identities
 
 
-def _param_facts(params: DataFrame, links: DataFrame) -> DataFrame:
+def _param_facts(params: DataFrame, members: DataFrame) -> DataFrame:
     refers = F.col("key").isin(*PARAM_LOOKUPS) & F.isnotnull("string_value")
-    referring = links.where(F.isnotnull("param_pos")).withColumnRenamed("lookup_name", "key")
+    lookups = members.withColumnsRenamed({"lookup_name": "key", "member_value": "string_value"})
+    referring = params.where(refers).join(lookups, ["key", "string_value"]).drop("string_value")
     return params.where(~refers.eqNullSafe(True)).unionByName(referring, allowMissingColumns=True)
 
 
@@ -115,6 +124,16 @@ def checked_uses(facts: DataFrame, details: DataFrame, members: DataFrame) -> Da
     references = facts.select(F.explode(F.array(*EVENT_LOOKUPS))).union(details.select("member_id"))
     uses = materialize(references.dropna().groupBy("col").count().toDF("member_id", "fact_count"))
     strays = uses.join(members, "member_id", "left_anti").select("member_id")
-    if not strays.union(details.join(facts, _EVENT, "left_anti").select("event_no")).isEmpty():
+    blocks = _event_bits(details, "wanted").join(_event_bits(facts, "stored"), _BLOCK, "left")
+    missing = F.col("wanted").bitwiseAND(F.bitwise_not(F.zeroifnull("stored")))
+    if not strays.union(blocks.where(~missing.eqNullSafe(0)).select("block")).isEmpty():
         raise ValueError("A stored fact refers to a member or an event that is not stored")
     return uses
+
+
+def _event_bits(rows: DataFrame, name: str) -> DataFrame:
+    """The exact set of events that rows name, as a bit for each in blocks of 64 event numbers."""
+    place = F.col("event_no").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    blocks = rows.withColumn("block", F.shiftright("event_no", 6))
+    return blocks.groupBy(_BLOCK).agg(F.bit_or(bit).alias(name))
