@@ -3,6 +3,8 @@
 A *ragged* array is a flat array with ``bounds``: row i is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -23,7 +25,11 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches, between rows, into parts with about ``limit`` bytes in their text columns."""
+    """Cut batches, between rows, into parts with about ``limit`` bytes in their text columns.
+
+    Memory that the process has freed is released before the first part and after the last.
+    """
+    release_memory()
     for batch in batches:
         sizes = sum(
             byte_lengths(column)
@@ -31,6 +37,19 @@ def text_slices(
             if column.type in (pa.string(), pa.large_string())
         )
         yield from (batch[part] for part in slices(sizes, limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed.
+
+    Their allocators each keep it for themselves, and Spark reuses its Python workers, so a worker
+    would carry the peaks of all earlier jobs into every later one.
+    """
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates from the C library's heap, which glibc shrinks only at its top unless asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

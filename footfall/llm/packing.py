@@ -22,7 +22,8 @@ from footfall.llm.batches import text_slices
 from footfall.llm.frames import texts_for_tasks
 from footfall.llm.tokenizing import load_encoder
 
-_PIECES_PER_BATCH = 1024
+# The longest pieces leave the pool first and together; at 4096 tokens each, this many take 2 MB.
+_PIECES_PER_BATCH = 128
 _NUMBERS = ("sequence_id", "offset", "doc_id", "start", "length", "loss_tokens", "doc_tokens")
 _PLACED = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
 

@@ -9,18 +9,20 @@ import os
 import re
 import string
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from footfall.llm.batches import binary_array, bounds_of, take_rows, text_bytes
+from footfall.llm.batches import binary_array, bounds_of, byte_lengths, take_rows, text_bytes
 
 _REMEMBERED_FRAGMENTS = 300_000
 _LONGEST_REMEMBERED = 64
 _FRAGMENTS_PER_CALL = 4096
+# Fragments are remembered in Arrow arrays, as Python objects would take several times the memory.
+_ENCODED = pa.schema({"fragment": pa.binary(), "ids": pa.binary()})
 
 # A space and Latin-1 letters, which tokenizers normalize one by one and never split.
 _PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -48,7 +50,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch([[], []], _ENCODED)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts = _word_ends(unbroken="".join(added))
@@ -62,7 +64,7 @@ class Encoder:
         """The ids of the texts as a ragged array, each followed by ``end_id``. Null is empty."""
         data, text_bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         if self._cuts.any():
             # A space also ends a word after U+00C0 to U+07FF, none of which is white space.
             is_cut[2:-1] |= (data[2:] == ord(" ")) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
@@ -70,39 +72,43 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         fragments = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = self._encode_distinct(fragments.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._encode_distinct(fragments.dictionary)
         ids, bounds = take_rows(*encoded, fragments.indices.to_numpy())
         bounds = bounds[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_distinct(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_distinct(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        met = self._known.filter(pc.is_in(self._known["fragment"], fragments))
+        missing = fragments.filter(pc.invert(pc.is_in(fragments, met["fragment"])))
+        new = [
+            self._ask_tokenizer(missing[first : first + _FRAGMENTS_PER_CALL])
+            for first in range(0, len(missing), _FRAGMENTS_PER_CALL)
+        ]
+        encoded = pa.concat_batches([met, *new])
+        if new:
+            self._remember(encoded[len(met) :])
+        data, bounds = text_bytes(encoded["ids"].take(pc.index_in(fragments, encoded["fragment"])))
+        return data.view("<u4"), bounds // 4
+
+    def _remember(self, new: pa.RecordBatch) -> None:
         if len(self._known) > _REMEMBERED_FRAGMENTS:
             # Common fragments turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_FRAGMENTS // 2))
-        encoded = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            new = fragments[places]
-            for place, fragment, ids in zip(places, new, self._ask_tokenizer(new), strict=True):
-                encoded[place] = ids
-                if len(fragment) <= _LONGEST_REMEMBERED:
-                    self._known[fragment] = ids
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.frombuffer(b"".join(encoded), "<u4"), bounds_of(sizes // 4)
-
-    def _ask_tokenizer(self, fragments: np.ndarray) -> np.ndarray:
+            self._known = self._known[: _REMEMBERED_FRAGMENTS // 2]
+        short = new.filter(byte_lengths(new["fragment"]) <= _LONGEST_REMEMBERED)
+        self._known = pa.concat_batches([self._known, short])
+
+    def _ask_tokenizer(self, fragments: pa.Array) -> pa.RecordBatch:
         merge, spelling = self._tokenizer.model.tokenize, self._spelling
         ids = [
             [token.id for token in merge(text.translate(spelling))]
             if spelling and _PLAIN_WORD.fullmatch(text)
             else self._tokenizer.encode(text, add_special_tokens=False).ids
-            for text in map(bytes.decode, fragments)
+            for text in map(bytes.decode, fragments.to_numpy(zero_copy_only=False))
         ]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4")
-        return binary_array(flat, bounds_of(list(map(len, ids)))).to_numpy(zero_copy_only=False)
+        flat, bounds = np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids)))
+        return pa.record_batch([fragments, binary_array(flat, bounds)], _ENCODED)
 
     def _learn_spelling(self) -> dict[int, str]:
         """What the steps before the BPE model make of each character of a plain word."""

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import list_array, row_numbers, run_bounds, text_slices
+from footfall.llm.batches import SLICE_BYTES, list_array, row_numbers, run_bounds, text_slices
 from footfall.llm.frames import texts_for_tasks, union_all, use_small_batches
 from footfall.llm.words import BASE, hash_strings, split_terms
 from footfall.sources.scratch import materialized
@@ -44,6 +44,8 @@ _STEM_LENGTHS = range(3, 8)
 _PRIOR_SIGHTINGS = 10
 # An example that is already predicted this well changes nothing, and is not worth an update.
 _SETTLED = 1e-3
+# Each word makes up to eight features, so less text is worked on at once than in other operators.
+_HASHED_BYTES = SLICE_BYTES // 4
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             terms = _by_feature(list(self.weights), list(self.weights.values()))
-            for part in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+            rows = (pa.record_batch({"text": texts}) for texts in batches)
+            for part in text_slices(rows, _HASHED_BYTES):
                 features, bounds = hash_features(part["text"])
                 logits = np.add.reduceat(terms[features], bounds[:-1], dtype=np.float64)
                 yield pa.array(_sigmoid(logits))
@@ -171,7 +174,7 @@ def hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, _HASHED_BYTES):
         features = list_array(*hash_features(part["text"]))
         yield part.select(["doc_id", "toxic"]).append_column("features", features)
 
