star_schema_load: give all waiting loads their ids together

Symptom: Loading 3.5 million events read 70.9 million rows, and each delivery cost more as the stored lookups grew.
Evidence: Every delivery scanned all stored members twice, shuffled them and repeated the three id joins. Every load unnested its parameters twice for their facts, and scanned the stored facts twice to count and verify references.
Fix: Members are searched, numbered and joined once for up to 32 waiting loads, which are still stored and logged one by one. Parameter facts take one scan when the terms are few, and references are counted and verified in one scan.
Effect: at 1 GB of input CPU 1753 -> 1372 s, shuffle 3.62 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 4.52 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7919 -> 6955 s, shuffle 33.92 -> 29.54 GB, spill 0.00 -> 0.00 GB, read 42.23 -> 27.32 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1823 -> 1770 s, shuffle 4.47 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 4.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -4,26 +4,37 @@
 parameter; an event is known by its ``load_no`` and ``event_no``. The export is load 0 and each
 delivery the next, logged last as in ``deliveries``, so a stopped run resumes and none is applied
 twice. References are found by plain equi-joins between stored tables, which Spark splits on a busy
-key, or broadcasts where a lookup is small. In a load, each fact and each earlier member crosses at
-most one shuffle, apart from the members that the load mentions.
+key, or broadcasts where a lookup is small. Waiting loads get their ids together, in one search of
+the stored members, and are then stored, checked and logged one by one.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.relational import join_null_safe
 from footfall.operators.events import unnest_params
-from footfall.plans.deliveries import DeliveryLog
+from footfall.plans.deliveries import Delivery, DeliveryLog
 from footfall.schema import ACCOUNT, DEVICE, EVENT_COLUMNS, SESSION, TIME
 from footfall.sources.commits import AppendTable, key_part, parts_of
 from footfall.sources.scratch import materialize, materialized
-from footfall.sources.tasks import small_tasks
+from footfall.sources.tasks import small_tasks, unsorted_writes
 from footfall.sources.warehouse import Warehouse
 
 EVENT_LOOKUPS = {"session": SESSION, "device": DEVICE, "account": ACCOUNT}
 PARAM_LOOKUPS = ("step", "product", "currency")
 
+# So many waiting loads get their ids together, which bounds the plan and the working copies.
+LOADS_AT_ONCE = 32
+
+# Up to so many steps, products and currencies are expected to reach their join as a broadcast.
+FEW_TERMS = 10_000
+
 _MEMBER = ["lookup_name", "member_value"]
 _EVENT = ["load_no", "event_no"]
 _BLOCK = ["load_no", "block"]
@@ -38,6 +49,15 @@ _TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class _Load:
+    """The events that are to become a commit. Those of the export have no ``delivery``."""
+
+    commit: int
+    events: DataFrame
+    delivery: Delivery | None = None
+
+
 def load_star(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply the loads that are waiting, and return every member with its ``fact_count``."""
     parts = {"members": key_part("member_value")}
@@ -46,12 +66,15 @@ def load_star(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse) ->
         for name, columns in _TABLES.items()
     }
     log = DeliveryLog(warehouse, "star_deliveries")
+    loads, source = [], deliveries
     if not tables["member_uses"].commits():
-        _load(tables, 0, export, None)
+        loads, source = [_Load(0, export)], _stacked(export, deliveries)
     for delivery in log.pending(deliveries):
         rows = deliveries.where(F.col("delivery_no") == delivery.number)
-        _load(tables, delivery.commit, rows, delivery.number)
-        log.record(delivery)
+        loads.append(_Load(delivery.commit, rows, delivery))
+    with small_tasks(source):
+        for start in range(0, len(loads), LOADS_AT_ONCE):
+            _load(tables, log, loads[start : start + LOADS_AT_ONCE])
 
     members = tables["members"].read()
     uses = tables["member_uses"].read()
@@ -59,21 +82,46 @@ def load_star(export: DataFrame, deliveries: DataFrame, warehouse: Warehouse) ->
     return members.join(uses, "member_id").select(*members.columns, "fact_count")
 
 
-def _load(
-    tables: dict[str, AppendTable], commit: int, events: DataFrame, delivery_no: int | None
-) -> None:
-    numbers = F.lit(commit).alias("load_no"), F.monotonically_increasing_id().alias("event_no")
-    with small_tasks(events), materialized(events.select(*numbers, *EVENT_COLUMNS)) as numbered:
-        params = unnest_params(numbered, *_EVENT)
-        mentions = _mentions(numbered, params)
-        members = _extend_members(tables["members"], commit, mentions, delivery_no)
-        with materialized(_identities(numbered, members)) as identities:
-            resolved = join_null_safe(numbered, identities, _IDS, "left")
-            facts = tables["event_facts"].write(commit, resolved)
+def _load(tables: dict[str, AppendTable], log: DeliveryLog, loads: Sequence[_Load]) -> None:
+    with ExitStack() as copies:
+        # Each load's copy of its events goes as soon as its facts are stored.
+        held = {load.commit: copies.enter_context(ExitStack()) for load in loads}
+        numbered = [held[load.commit].enter_context(_numbered(load)) for load in loads]
+        with _listed_values(loads[0].commit, numbered) as values:
+            known, new = _extend_members(tables["members"], loads[0].commit, values)
+        members = _stacked(known, new).select(*_MEMBER, "member_id")
+        first_ids = dict(new.groupBy("load_no").min("member_id").collect())
+        identities = _identities(_stacked(*numbered), members).hint("rebalance", "load_no")
+        identities = copies.enter_context(materialized(identities, partition_by="load_no"))
         # Stored apart from the large lookups, these are usually small enough for a broadcast.
-        with materialized(members.where(F.col("lookup_name").isin(*PARAM_LOOKUPS))) as terms:
-            details = tables["param_facts"].write(commit, _param_facts(params, terms))
-        tables["member_uses"].write(commit, checked_uses(facts, details, members))
+        terms = members.where(F.col("lookup_name").isin(*PARAM_LOOKUPS))
+        terms = copies.enter_context(materialized(terms))
+        few_terms = terms.count() <= FEW_TERMS
+
+        for load, events in zip(loads, numbered, strict=True):
+            commit, is_own = load.commit, F.col("load_no") == load.commit
+            delivery_no = F.lit(load.delivery.number if load.delivery else None).cast("long")
+            added = new.where(is_own).withColumn("first_delivery_no", delivery_no)
+            added = tables["members"].write(commit, added)
+            ids = identities.where(is_own).drop("load_no")
+            facts = tables["event_facts"].write(commit, join_null_safe(events, ids, _IDS, "left"))
+            params = unnest_params(events, *_EVENT)
+            details = tables["param_facts"].write(commit, _param_facts(params, terms, few_terms))
+            held[commit].close()
+            earlier = _earlier_members(ids, terms, first_ids.get(commit))
+            stored = _stacked(added, earlier) if commit else added
+            tables["member_uses"].write(commit, checked_uses(facts, details, stored))
+            if load.delivery:
+                log.record(load.delivery)
+
+
+def _numbered(load: _Load) -> AbstractContextManager[DataFrame]:
+    numbers = F.lit(load.commit).alias("load_no"), F.monotonically_increasing_id().alias("event_no")
+    return materialized(load.events.select(*numbers, *EVENT_COLUMNS))
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def _mentions(events: DataFrame, params: DataFrame) -> DataFrame:
@@ -84,56 +132,108 @@ def _mentions(events: DataFrame, params: DataFrame) -> DataFrame:
     return of_params.toDF(*_MEMBER).union(of_events).dropna(subset="member_value")
 
 
+@contextmanager
+def _listed_values(commit: int, loads: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """A working copy of the distinct values in each load from ``commit`` on, by ``load_no``."""
+    with ExitStack() as copies:
+        lists = []
+        for load_no, events in enumerate(loads, start=commit):
+            values = materialized(_mentions(events, unnest_params(events)).distinct())
+            lists.append(copies.enter_context(values).withColumn("load_no", F.lit(load_no)))
+        yield _stacked(*lists)
+
+
 def _extend_members(
-    members: AppendTable, commit: int, mentions: DataFrame, delivery_no: int | None
-) -> DataFrame:
-    """Number the new values above all earlier ones, and return the ids of all mentioned values."""
-    values = materialize(mentions.select(_MEMBER).distinct())
-    nearby = members.read(commit, parts_of(values, key_part("member_value")))
-    known = materialize(nearby.join(values, _MEMBER, "left_semi"))
-    highest = members.read(commit).agg(F.zeroifnull(F.max("member_id"))).scalar()
-    new = values.join(known, _MEMBER, "left_anti").withColumns(
-        {
-            "member_id": highest + 1 + F.monotonically_increasing_id(),
-            "first_delivery_no": F.lit(delivery_no).cast("long"),
-        }
-    )
-    return known.union(members.write(commit, new)).drop("first_delivery_no")
+    members: AppendTable, commit: int, values: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The members for ``values`` that were stored before ``commit``, and the new ones.
+
+    A new one has the first ``load_no`` that mentions it, and an id above those of earlier loads.
+    """
+    # Sorted by its number alone, a whole load would go to one task.
+    placed = values.withColumn("place", F.monotonically_increasing_id())
+    new = placed.groupBy(_MEMBER).agg(*(F.min(name).alias(name) for name in ("load_no", "place")))
+    known = members.read(commit)
+    highest = known.agg(F.zeroifnull(F.max("member_id"))).scalar()
+    if commit:
+        nearby = members.read(commit, parts_of(values, key_part("member_value")))
+        known = materialize(nearby.join(values, _MEMBER, "left_semi"))
+        new = new.join(known, _MEMBER, "left_anti")
+    new = new.orderBy("load_no", "place").drop("place")
+    new = new.withColumn("member_id", highest + 1 + F.monotonically_increasing_id())
+    with unsorted_writes(new.sparkSession, folders=len(EVENT_LOOKUPS) + len(PARAM_LOOKUPS)):
+        return known, materialize(new, partition_by="lookup_name")
 
 
 def _identities(events: DataFrame, members: DataFrame) -> DataFrame:
-    """Each combination of session, device and account that occurs, with its three member ids."""
-    identities = events.select(_IDS).distinct()
+    """Each combination of session, device and account in each load, with its three member ids."""
+    identities = events.select("load_no", *_IDS).distinct()
     for name, column in EVENT_LOOKUPS.items():
         lookup = members.where(F.col("lookup_name") == name)
         lookup = lookup.select("member_value", F.col("member_id").alias(name))
-        valued = identities.withColumn("member_value", F.col(column).cast("string"))
-        identities = valued.join(lookup, "member_value", "left").drop("member_value")
+        # Rows without a value match nothing. A stand-in keeps them from meeting in one task.
+        value = F.coalesce(F.col(column).cast("string"), F.hash(*_IDS).cast("string"))
+        matches = (value == F.col("member_value")) & F.isnotnull(column)
+        identities = identities.join(lookup, matches, "left").drop("member_value")
     return identities
 
 
-def _param_facts(params: DataFrame, members: DataFrame) -> DataFrame:
+def _param_facts(params: DataFrame, members: DataFrame, few_terms: bool) -> DataFrame:
+    """Parameters with ids for their terms. If the join may shuffle, the others go around it."""
     refers = F.col("key").isin(*PARAM_LOOKUPS) & F.isnotnull("string_value")
     lookups = members.withColumnsRenamed({"lookup_name": "key", "member_value": "string_value"})
+    if few_terms:
+        resolved = params.join(lookups, ["key", "string_value"], "left")
+        other_text = F.when(refers, None).otherwise(F.col("string_value"))
+        return resolved.withColumn("string_value", other_text)
     referring = params.where(refers).join(lookups, ["key", "string_value"]).drop("string_value")
     return params.where(~refers.eqNullSafe(True)).unionByName(referring, allowMissingColumns=True)
 
 
+def _earlier_members(identities: DataFrame, terms: DataFrame, first_id: int | None) -> DataFrame:
+    """The members below the first that a load adds, if it adds any, to which it may refer.
+
+    Each was either read from the stored members, or found there by the check of its own load.
+    """
+    ids = identities.select(F.explode(F.array(*EVENT_LOOKUPS)).alias("member_id"))
+    ids = ids.dropna().union(terms.select("member_id"))
+    return ids if first_id is None else ids.where(F.col("member_id") < first_id)
+
+
 def checked_uses(facts: DataFrame, details: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``fact_count`` in a load. Raises ValueError if a reference leads nowhere."""
-    references = facts.select(F.explode(F.array(*EVENT_LOOKUPS))).union(details.select("member_id"))
-    uses = materialize(references.dropna().groupBy("col").count().toDF("member_id", "fact_count"))
-    strays = uses.join(members, "member_id", "left_anti").select("member_id")
-    blocks = _event_bits(details, "wanted").join(_event_bits(facts, "stored"), _BLOCK, "left")
-    missing = F.col("wanted").bitwiseAND(F.bitwise_not(F.zeroifnull("stored")))
-    if not strays.union(blocks.where(~missing.eqNullSafe(0)).select("block")).isEmpty():
+    """Each member's ``fact_count`` in a load. Raises ValueError if a reference leads nowhere.
+
+    One scan gathers the bits that are ``wanted`` and those that are ``stored``. A member has a
+    single bit, and a block of events one for each.
+    """
+    of_facts = _event_bits(_references(facts, *EVENT_LOOKUPS), "stored")
+    bits = _stacked(
+        of_facts.withColumn("wanted", F.when(F.isnotnull("member_id"), 1)),
+        _event_bits(_references(details, "member_id"), "wanted").fillna(1, "wanted"),
+        members.select("member_id", F.lit(1).alias("stored")),
+    )
+    missing = F.bit_or("wanted").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("stored"))))
+    targets = bits.groupBy("member_id", *_BLOCK).agg(
+        F.count("wanted").alias("fact_count"), (missing != 0).alias("is_missing")
+    )
+    is_used = F.isnotnull("member_id") & (F.col("fact_count") > 0)
+    uses = materialize(targets.where(is_used | F.col("is_missing")).drop(*_BLOCK))
+    if not uses.where("is_missing").isEmpty():
         raise ValueError("A stored fact refers to a member or an event that is not stored")
-    return uses
+    return uses.drop("is_missing")
+
+
+def _references(facts: DataFrame, *ids: str) -> DataFrame:
+    """For each fact, a row that names only its event and one for each ``member_id`` that it has."""
+    targets = [F.lit(None).cast("long").alias("event"), *ids]
+    is_event = F.col("target") == "event"
+    rows = facts.unpivot(_EVENT, targets, "target", "id").where(is_event | F.isnotnull("id"))
+    event = (F.when(is_event, F.col(name)).alias(name) for name in _EVENT)
+    return rows.select(F.col("id").alias("member_id"), *event)
 
 
 def _event_bits(rows: DataFrame, name: str) -> DataFrame:
-    """The exact set of events that rows name, as a bit for each in blocks of 64 event numbers."""
+    """Rows with the event that they name as a bit in a ``block`` of 64 event numbers."""
     place = F.col("event_no").bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    blocks = rows.withColumn("block", F.shiftright("event_no", 6))
-    return blocks.groupBy(_BLOCK).agg(F.bit_or(bit).alias(name))
+    return rows.withColumns({"block": F.shiftright("event_no", 6), name: bit}).drop("event_no")

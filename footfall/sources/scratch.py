@@ -36,11 +36,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large copy that is only needed inside a ``with`` block."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _write_through(rows, folder.location)
+        yield _write_through(rows, folder.location, partition_by)
     finally:
         folder.remove()
 

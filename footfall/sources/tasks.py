@@ -44,6 +44,12 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
             yield
 
 
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Let a task write to a few ``folders`` side by side, instead of sorting its rows by folder."""
+    # Spark goes back to sorting as soon as this number of open files is reached.
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders + 1))
+
+
 def _at_most(spark: SparkSession, name: str, limit: int) -> AbstractContextManager[None]:
     """Lower a size setting such as "128m" to ``limit`` bytes. A smaller one stays."""
     number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get(name).strip().lower()).groups()

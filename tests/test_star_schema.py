@@ -6,9 +6,10 @@ import pytest
 
 from footfall.plans import star
 from footfall.sources import scratch
-from footfall.sources.commits import read_committed
-from tests.builders import event
+from footfall.sources.commits import AppendTable, read_committed
+from tests.builders import delivered, event, param
 from tests.comparison import assert_same_rows
+from tests.work import measured
 
 
 def test_ids_are_looked_up_once_for_all_events_that_share_them(frame, warehouse, monkeypatch):
@@ -48,3 +49,59 @@ def test_a_parameter_without_its_event_is_found_among_stored_neighbours(spark, s
     assert star.checked_uses(facts(stored), facts(stored), members).collect() == [(1, 20)]
     with pytest.raises(ValueError, match="not stored"):
         star.checked_uses(facts(stored), facts([*stored, stray]), members)
+
+
+def test_facts_are_scanned_few_times_and_members_once_for_all_deliveries(spark, frame, warehouse):
+    size = 2000
+    export = frame([event(0, session, step="a") for session in range(size)])
+    with measured(spark) as work:
+        star.load_star(export, frame([], "event_deliveries"), warehouse)
+    # Events, parameters, combinations of ids and members are all as many here.
+    assert work.rows_read < 16 * size
+
+    rows = [row for number in (1, 2, 3) for row in delivered(number, [event(1, number, step="a")])]
+    with measured(spark) as work:
+        star.load_star(export, frame(rows, "event_deliveries"), warehouse)
+    # One scan finds the mentioned members, and one the highest id.
+    assert size <= work.rows_read < 2.5 * size
+
+
+@pytest.mark.parametrize(("at_once", "few_terms"), [(star.LOADS_AT_ONCE, star.FEW_TERMS), (2, 0)])
+def test_odd_and_repeated_rows_keep_their_facts(frame, warehouse, monkeypatch, at_once, few_terms):
+    monkeypatch.setattr(star, "LOADS_AT_ONCE", at_once)
+    monkeypatch.setattr(star, "FEW_TERMS", few_terms)
+    # These broken parameter lists are made up for the test.
+    odd = [None, param(None, "a"), {"key": "step", "value": None}, param("step", "")]
+    blank = event(None, None, None)
+    export = [blank, blank | {"event_params": None}, event(1, 7) | {"event_params": odd}]
+    resent = event(2, 7, None, "", step="", product="a", page="a")
+    arrivals = delivered(0, [resent, resent]) + delivered(4, [resent, blank])
+
+    members = star.load_star(frame(export), frame(arrivals, "event_deliveries"), warehouse)
+
+    expected = [("session", "7", None, 4), ("device", "device", None, 1), ("step", "", None, 4)]
+    expected += [("account", "", 0, 3), ("product", "a", 0, 3)]
+    assert_same_rows(members.drop("member_id"), expected)
+    assert read_committed(warehouse, "event_facts").count() == len(export + arrivals)
+    details = read_committed(warehouse, "param_facts").join(members, "member_id", "left")
+    assert_same_rows(
+        details.select("param_pos", "key", "string_value", "member_value"),
+        [(0, None, None, None), (1, None, "a", None), (2, "step", None, None)]
+        + [(3, "step", None, "")]
+        + [(0, "step", None, ""), (1, "product", None, "a"), (2, "page", "a", None)] * 3,
+    )
+
+
+def test_a_delivery_whose_member_was_not_stored_is_not_logged(frame, warehouse, monkeypatch):
+    write = AppendTable.write
+
+    def losing(table, commit, rows):
+        kept = rows.where("member_value != '8'") if table.name == "members" else rows
+        return write(table, commit, kept)
+
+    monkeypatch.setattr(AppendTable, "write", losing)
+    arrivals = frame(delivered(1, [event(2, 7), event(2, 8)]), "event_deliveries")
+    with pytest.raises(ValueError, match="not stored"):
+        star.load_star(frame([event(1, 7)]), arrivals, warehouse)
+    with pytest.raises(FileNotFoundError):
+        read_committed(warehouse, "star_deliveries")
