@@ -16,7 +16,7 @@ from footfall.operators.timeline import unfold_copies
 from footfall.schema import EVENT_COLUMNS
 from footfall.sources.exports import REJECT_REASON, conform, first_unfit_field
 from footfall.sources.scratch import materialize, materialized
-from footfall.sources.tasks import small_tasks
+from footfall.sources.tasks import small_tasks, unsorted_writes
 from footfall.sources.warehouse import Warehouse
 
 PARAM_VIEW = "events_unnested"
@@ -57,30 +57,29 @@ def validated_refresh(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     Of equal sound events one is ``clean`` and the rest are each a ``repeat``. Returns the stored
     summary: events and amounts per week and outcome.
     """
+    facts = {"fault": event_fault(), "amount": event_amount()}
+    screened = distinct_events(events).withColumns(facts)
+    screened = screened.withColumn("flagged", F.isnotnull("fault") | (F.col("copies") > 1))
     with small_tasks(events):
-        screened = materialize(distinct_events(events).withColumn("fault", event_fault()))
+        # Flagged events get a folder of their own, which is all that the quarantine has to read.
+        with unsorted_writes(warehouse.spark, folders=2):
+            screened = materialize(screened, partition_by="flagged")
         return _publish_screened(screened, warehouse)
 
 
 def _publish_screened(screened: DataFrame, warehouse: Warehouse) -> DataFrame:
     is_sound = F.isnull("fault")
-    clean = screened.where(is_sound).withColumns({"outcome": F.lit("clean"), "copies": F.lit(1)})
-    held_back = screened.withColumns(
-        {
-            "outcome": F.coalesce("fault", F.lit("repeat")),
-            "copies": F.col("copies") - is_sound.cast("long"),
-        }
-    ).where(F.col("copies") > 0)
+    clean = F.lit("clean"), is_sound.cast("long")
+    others = F.coalesce("fault", F.lit("repeat")), F.col("copies") - is_sound.cast("long")
+    outcomes = F.stack(F.lit(2), *clean, *others).alias("outcome", "copies")
+    judged = screened.select(*EVENT_COLUMNS, "amount", "flagged", outcomes).where("copies > 0")
+    held_back = judged.where("flagged AND outcome != 'clean'").drop("amount", "flagged")
 
     warehouse.replace("quarantine", unfold_copies(held_back).select(*EVENT_COLUMNS, "outcome"))
-    refresh(clean.select(*EVENT_COLUMNS), warehouse)
-    summary = (
-        clean.unionByName(held_back)
-        .groupBy(week_start().alias("week_start"), "outcome")
-        .agg(
-            F.sum("copies").alias("event_count"),
-            F.sum(event_amount() * F.col("copies")).alias("amount"),
-        )
+    refresh(screened.where(is_sound).select(*EVENT_COLUMNS), warehouse)
+    summary = judged.groupBy(week_start().alias("week_start"), "outcome").agg(
+        F.sum("copies").alias("event_count"),
+        F.sum(F.col("amount") * F.col("copies")).alias("amount"),
     )
     return warehouse.replace("validation_summary", summary)
 
