@@ -30,16 +30,26 @@ def repair(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame) -> Da
     lists = {"step": funnel_steps, "product": catalog}
     events = events.withColumns({name: _spellings(table, name) for name, table in lists.items()})
 
-    def mend(param: Column) -> Column:
+    def is_amount(param: Column) -> Column:
         key, number, text = param.key, param.value.int_value, param.value.string_value
-        is_amount = (key == "amount") & number.isNull() & text.rlike(RECOVERABLE_AMOUNT)
-        mended = F.when(is_amount, None)
+        return (key == "amount") & number.isNull() & text.rlike(RECOVERABLE_AMOUNT)
+
+    def mended_text(param: Column) -> Column:
+        key, text = param.key, param.value.string_value
+        mended = F.when(is_amount(param), None)
         mended = mended.when((key == "currency") & _fold(text).rlike(CURRENCY_CODE), _fold(text))
         for name in lists:
             mended = mended.when(key == name, F.coalesce(F.col(name)[_fold(text)], text))
-        number = F.when(is_amount, text.cast("int")).otherwise(number)
-        param = param.withField("value.int_value", number)
-        return param.withField("value.string_value", mended.otherwise(text))
+        return mended.otherwise(text)
+
+    def needs_mending(param: Column) -> Column:
+        text = param.value.string_value
+        return text.isNotNull() & ~text.eqNullSafe(mended_text(param))
+
+    def mend(param: Column) -> Column:
+        number = F.when(is_amount(param), param.value.string_value.cast("int"))
+        mended = param.withField("value.int_value", number.otherwise(param.value.int_value))
+        return mended.withField("value.string_value", mended_text(param))
 
     def change(place: Column, field: Column, old: Column, new: Column) -> Column:
         values = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
@@ -57,14 +67,18 @@ def repair(events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame) -> Da
     changes = F.array_append(
         F.nvl(F.transform("event_params", param_change), F.array()), time_change
     )
+    # Lambdas are interpreted, so only events that need it have their lists rebuilt and compared.
+    events = events.withColumn("faulty", F.exists("event_params", needs_mending))
+    faulty, params = F.col("faulty"), F.col("event_params")
+    changes = F.when(faulty | (time != old_time), F.array_compact(changes)).otherwise(F.array())
     return events.withColumns(
         {
             "old_time": time,
-            "old_params": F.col("event_params"),
+            "old_params": params,
             TIME: F.when(in_seconds, time * 1000).otherwise(time),
-            "event_params": F.transform("event_params", mend),
+            "event_params": F.when(faulty, F.transform(params, mend)).otherwise(params),
         }
-    ).select(*EVENT_COLUMNS, F.array_compact(changes).alias("changes"))
+    ).select(*EVENT_COLUMNS, changes.alias("changes"))
 
 
 def repair_log(repaired: DataFrame) -> DataFrame:
@@ -78,9 +92,9 @@ def _fold(text: Column) -> Column:
 
 def _spellings(table: DataFrame, name: str) -> Column:
     """A map from folded text to the only listed value that folds to it."""
-    values = table.select(name).dropna().distinct()
-    if values.count() > MOST_LISTED_VALUES:
+    values = table.select(name).dropna()
+    if table.count() > MOST_LISTED_VALUES and values.distinct().count() > MOST_LISTED_VALUES:
         raise ValueError(f"More than {MOST_LISTED_VALUES} values of {name} are listed")
     alike = values.groupBy(_fold(F.col(name)).alias("folded"))
-    unique = alike.agg(F.min(name).alias(name), F.count("*").alias("n")).where("n = 1")
+    unique = alike.agg(F.min(name).alias(name), F.max(name).alias("other")).where(f"{name} = other")
     return unique.agg(F.map_from_entries(F.collect_list(F.struct("folded", name)))).scalar()

@@ -88,8 +88,14 @@ def repaired_refresh(
     events: DataFrame, funnel_steps: DataFrame, catalog: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Refresh from the mended events and log each repair. Returns them with their ``repairs``."""
-    with materialized(repairs.repair(events, funnel_steps, catalog)) as repaired:
-        warehouse.replace("repair_log", repairs.repair_log(repaired))
+    mended = repairs.repair(events, funnel_steps, catalog)
+    mended = mended.withColumn("changed", F.size("changes") > 0)
+    # Changed events get a folder of their own, which is all that the log has to read.
+    with (
+        unsorted_writes(warehouse.spark, folders=2),
+        materialized(mended, partition_by="changed") as repaired,
+    ):
+        warehouse.replace("repair_log", repairs.repair_log(repaired.where("changed")))
         counted = repaired.select(*EVENT_COLUMNS, F.size("changes").alias("repairs"))
         refresh(counted, warehouse, "repaired_events")
     return warehouse.read("repaired_events", counted.schema)

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+
+from footfall.operators import repairs
 from footfall.plans import refresh
 from tests.builders import event, param
 from tests.comparison import assert_same_rows
@@ -36,3 +39,42 @@ def test_validation_scans_once_for_its_summary_and_quarantines_odd_rows(spark, f
 def test_validation_of_no_events_stores_empty_tables(frame, warehouse):
     assert refresh.validated_refresh(frame([]), warehouse).isEmpty()
     assert all(warehouse.read(table).isEmpty() for table in ("events", "quarantine"))
+
+
+def test_repair_log_reads_only_the_changed_among_odd_events(spark, frame, warehouse):
+    steps = frame([{"step": step} for step in ("landing", "landing", None)], "funnel_steps")
+    # The misspelt step and the time in seconds are made up for the test.
+    misspelt, spelt = (
+        event(None, None, None) | {"event_params": [*ODD_PARAMS, param("step", step)]}
+        for step in ("Landing ", "landing")
+    )
+    in_seconds, in_ms = (event(1_600_000_000 * unit) | {"event_params": None} for unit in (1, 1000))
+    unchanged = [*SOUND, event(1), event(None) | {"event_params": None}, event(2, step=[None, ""])]
+    export = frame([*unchanged, misspelt, misspelt, in_seconds])
+
+    with measured(spark) as work:
+        stored = refresh.repaired_refresh(export, steps, frame([], "product_catalog"), warehouse)
+
+    # The events table takes one scan, and the sessions take two.
+    assert len(SOUND) < work.rows_read < 3.5 * len(SOUND)
+    assert_same_rows(stored.where("repairs = 0").drop("repairs"), frame(unchanged))
+    assert_same_rows(stored.where("repairs = 1").drop("repairs"), frame([spelt, spelt, in_ms]))
+    logged = warehouse.read("repair_log").select("param_pos", "old_value")
+    assert_same_rows(logged, [(3, "Landing "), (3, "Landing "), (None, "1600000000")])
+
+
+def test_repair_of_no_events_stores_empty_tables(frame, warehouse):
+    listed = frame([], "funnel_steps"), frame([], "product_catalog")
+    assert refresh.repaired_refresh(frame([]), *listed, warehouse).isEmpty()
+    assert warehouse.read("repair_log").isEmpty()
+
+
+def test_only_distinct_values_count_towards_the_limit_on_listed_ones(frame, monkeypatch):
+    def repair_with(steps: str):
+        listed = frame([{"step": step} for step in steps], "funnel_steps")
+        return repairs.repair(frame([]), listed, frame([], "product_catalog"))
+
+    monkeypatch.setattr(repairs, "MOST_LISTED_VALUES", 2)
+    assert repair_with("abab").isEmpty()
+    with pytest.raises(ValueError, match="More than 2 values of step"):
+        repair_with("abc")

@@ -9,10 +9,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows that tasks have read from files and written to them."""
+    """Rows that tasks have read from files."""
 
     rows_read: int = 0
-    rows_written: int = 0
 
 
 @contextmanager
@@ -25,7 +24,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         if stage.stageId() <= before:
             break
         work.rows_read += stage.inputRecords()
-        work.rows_written += stage.outputRecords()
 
 
 def _latest_stages(spark: SparkSession) -> Iterator:
